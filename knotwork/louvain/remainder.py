@@ -1,0 +1,86 @@
+"""The top of the hierarchy, once contraction has left too few links to be worth distributing."""
+
+from __future__ import annotations
+
+from collections import Counter, deque
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from knotwork.louvain.level import Level
+from knotwork.plans.joins import Lookup
+from knotwork.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Weights = dict[int, Counter]
+
+
+def cluster_remainders(level: Level, graphs: Lookup, target: float) -> DataFrame:
+    """``(graph, id, community)`` for graphs whose links are counted and fit into one task each.
+
+    Levels follow each other until none moves a vertex or at most ``target`` communities
+    remain. Vertices without a neighbour cannot move, so they are not sent along.
+    """
+    loops = level.vertices.table.where("n_neighbors > 0").selectExpr(
+        "graph", "id AS src", "id AS dst", "loop_degree div 2 AS weight"
+    )
+    rows = level.edges.table.where("src <> dst").unionByName(loops)
+
+    def cluster(edges: pd.DataFrame) -> pd.DataFrame:
+        return _cluster(edges, target)
+
+    return (
+        graphs.select("graph", "volume", "n_vertices")
+        .join(rows, "graph")
+        .groupBy("graph")
+        .applyInPandas(cluster, rows.selectExpr("graph", "src AS id", "dst AS community").schema)
+    )
+
+
+def _cluster(edges: pd.DataFrame, target: float) -> pd.DataFrame:
+    volume = int(edges["volume"].iat[0])
+    links = list(zip(*(edges[column].tolist() for column in ("src", "dst", "weight"))))
+    label = {vertex: vertex for vertex, _, _ in links}
+    n_unlinked = int(edges["n_vertices"].iat[0]) - len(label)
+    while True:
+        weights: Weights = {vertex: Counter() for vertex in sorted(set(label.values()))}
+        for src, dst, weight in links:
+            weights[label[src]][label[dst]] += weight
+            weights[label[dst]][label[src]] += weight
+        settled = _settle(weights, volume)
+        label = {vertex: settled[community] for vertex, community in label.items()}
+        n_communities = len(set(settled.values()))
+        if n_communities == len(weights) or n_communities + n_unlinked <= target:
+            columns = {"id": list(label), "community": list(label.values())}
+            return pd.DataFrame({"graph": edges["graph"].iat[0], **columns})
+
+
+def _settle(weights: Weights, volume: int) -> dict[int, int]:
+    """Work off a queue of vertices, which a move refills with the neighbours it leaves behind.
+
+    This is the fast local move of Traag, Waltman and van Eck (2019). Each vertex is mapped to
+    the smallest member of its community.
+    """
+    degree = {vertex: row.total() for vertex, row in weights.items()}
+    total = dict(degree)
+    community = {vertex: vertex for vertex in weights}
+    queue, queued = deque(weights), set(weights)
+    while queue:
+        vertex = queue.popleft()
+        queued.remove(vertex)
+        home, size = community[vertex], degree[vertex]
+        gains = {home: size * (size - total[home]) - volume * weights[vertex][vertex]}
+        for neighbor, weight in weights[vertex].items():
+            there = community[neighbor]
+            gains[there] = gains.get(there, -size * total[there]) + volume * weight
+        most = max(gains.values())
+        if most > gains[home]:
+            community[vertex] = chosen = min(c for c, gain in gains.items() if gain == most)
+            total[home] -= size
+            total[chosen] += size
+            woken = sorted(n for n in weights[vertex] if community[n] != chosen and n not in queued)
+            queue.extend(woken)
+            queued.update(woken)
+    smallest: dict[int, int] = {}
+    return {vertex: smallest.setdefault(there, vertex) for vertex, there in community.items()}
