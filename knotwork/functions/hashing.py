@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def seeded_hash(seed: object, *columns: str) -> str:
+    """SQL for a 64-bit hash of the columns. For one 64-bit column it is one to one.
+
+    The seed is passed as text, which Spark keeps out of generated code. A loop that changes its
+    seed with every step can then reuse the compiled code.
+    """
+    return f"xxhash64('{seed}', {', '.join(columns)})"
+
+
 def uniform(seed: int, *columns: str) -> Column:
     """A number in [0, 1) that depends only on the seed and the values of the columns."""
-    return F.expr(f"shiftrightunsigned(xxhash64({seed}L, {', '.join(columns)}), 11) / {2**53}D")
+    return F.expr(f"shiftrightunsigned({seeded_hash(seed, *columns)}, 11) / {2**53}D")

@@ -89,29 +89,35 @@ def _adjacency(level: Level, vertices: Lookup) -> Adjacency:
 
 
 def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
-    """Each vertex's community, its ``choice`` and that choice's ``advantage`` over staying."""
-    offers = with_community_totals(state, BY_GRAPH, total="sum(degree)")
-    others = "(total - if(is_own, degree, 0))"
-    gain = f"(double(volume) * links - {penalty}D * degree * {others})"
+    """Each vertex's community, its ``choice`` and that choice's ``advantage`` over staying.
+
+    The penalty is applied per vertex, before the join. The code that Spark generates for the
+    work per edge is then the same in every sweep, and is compiled only once.
+    """
+    offers = with_community_totals(state, BY_GRAPH, total="sum(degree)").selectExpr(
+        "graph",
+        "id",
+        "community",
+        "total",
+        f"{penalty}D * total AS price",
+        f"{penalty}D * (total - degree) AS own_price",
+    )
+    gain = "(double(volume) * links - degree * price)"
     return (
-        adjacency.gather(offers.select("graph", "id", "community", "total"))
+        adjacency.gather(offers)
         .groupBy("graph", "id", "degree", "volume", "community", "total")
-        .agg(F.expr("sum(weight) AS links"), F.expr("max(id = neighbor) AS is_own"))
-        .groupBy("graph", "id", "degree", "volume")
         .agg(
-            F.expr(f"min(struct(-{gain} AS loss, NOT is_own, community)) AS best"),
-            F.expr(f"max(if(is_own, struct(community, links, total, {gain} AS gain), NULL)) AS own"),
+            F.expr("sum(weight) AS links"),
+            F.expr("max(id = neighbor) AS is_own"),
+            F.expr("min(if(id = neighbor, own_price, price)) AS price"),
         )
-        .selectExpr(
-            "graph",
-            "id",
-            "degree",
-            "volume",
-            "own.community",
-            "own.links AS own_links",
-            "own.total AS own_total",
-            "best.community AS choice",
-            "-best.loss - own.gain AS advantage",
+        .groupBy("graph", "id", "degree", "volume")
+        .agg(
+            F.expr("max(if(is_own, community, NULL)) AS community"),
+            F.expr("max(if(is_own, links, NULL)) AS own_links"),
+            F.expr("max(if(is_own, total, NULL)) AS own_total"),
+            F.expr(f"min(struct(-{gain}, NOT is_own, community)).community AS choice"),
+            F.expr(f"max({gain}) - max(if(is_own, {gain}, NULL)) AS advantage"),
         )
     )
 

@@ -65,13 +65,16 @@ def with_community_totals(
 ) -> DataFrame:
     """Add aggregates over each row's community, given as SQL.
 
-    This is a window over the community in effect, but a giant one is never held by one task.
+    A window does that only if the whole table is counted as small. Otherwise the aggregates are
+    joined back, so that a giant community is never held by one task.
     """
     members = Lookup.of(assignment)
     keys = [*by, "community"]
-    totals = members.table.groupBy(*keys).agg(
-        *[F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    )
+    over = f"OVER (PARTITION BY {', '.join(keys)})" if members.is_small else ""
+    columns = [F.expr(f"{aggregate} {over} AS {name}") for name, aggregate in aggregates.items()]
+    if members.is_small:
+        return members.table.select("*", *columns)
+    totals = members.table.groupBy(*keys).agg(*columns)
     return Lookup(totals, members.size).join(members.table, keys)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.functions.hashing import seeded_hash
 from knotwork.functions.pairs import from_both_ends
 from knotwork.operators.assignments import (
     Assignment,
@@ -16,6 +19,10 @@ from knotwork.operators.assignments import (
 from knotwork.operators.graph import canonical_edges
 from knotwork.plans.checkpoints import checkpoint, checkpoint_counted
 from knotwork.plans.joins import Lookup
+from knotwork.plans.limits import TASK_EDGES
+from knotwork.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor 2020). In each step every vertex
     takes the name of the first of itself and its neighbours in a fresh hashed order, and equal
     names become one vertex. The graph shrinks by a constant factor per step whatever its shape,
-    so a long chain needs no more steps than a dense graph of its size.
+    so even a long chain takes few steps. One task finishes the last, counted edges.
     """
     remaining = checkpoint(edges.select("src", "dst"))
     steps: list[Lookup] = []
@@ -42,8 +49,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
         remaining, n_remaining = checkpoint_counted(
             canonical_edges(renamed.selectExpr("src_community AS src", "dst_community AS dst"))
         )
-        if n_remaining == 0:
-            return compose_steps(steps)
+        if n_remaining <= TASK_EDGES.get(edges.sparkSession):
+            break
+    if n_remaining:
+        labels = remaining.groupBy().applyInArrow(_label_remainder, "id bigint, community bigint")
+        steps.append(Lookup.of(labels))
+    return compose_steps(steps)
 
 
 def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
@@ -65,11 +76,24 @@ def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
 
 
 def _first_in_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
-    # For a fixed seed the hash of one 64-bit value is one to one, so there are no ties.
-    first = f"if(xxhash64({seed}, id) < xxhash64({seed}, neighbor), id, neighbor)"
+    first = f"if({seeded_hash(seed, 'id')} < {seeded_hash(seed, 'neighbor')}, id, neighbor)"
     return (
         edges.select(from_both_ends())
         .selectExpr("id", f"{first} AS name")
         .groupBy("id")
-        .agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS community"))
+        .agg(F.expr(f"min_by(name, {seeded_hash(seed, 'name')}) AS community"))
     )
+
+
+def _label_remainder(edges: pa.Table) -> pa.Table:
+    """Hook the root of each edge's one end under that of the other until all ends agree."""
+    ids, ends = np.unique(np.column_stack([edges["src"], edges["dst"]]), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    root = np.arange(len(ids))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return pa.table({"id": ids, "community": ids[root]})

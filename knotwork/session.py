@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops leave a checkpoint per step; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Edge rows compress to a few bytes but fan out; do not pack them into too few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep the generated code of a whole loop, so that later steps run it already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down plans built in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
