@@ -59,15 +59,19 @@ def approx_similar_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_vertices(edges, min_jaccard=0.5, min_common=5)
 
 
+# Of five common neighbours, at least one is none of the four largest hubs.
 APPROX_SIMILAR_VERTICES_SQL = f"""{WITH_GRAPHS},
-shared AS (
-    SELECT a.id AS id_a, b.id AS id_b, count(*) AS n_common
-    FROM adjacent a JOIN adjacent b ON a.neighbor = b.neighbor AND a.id < b.id
-    GROUP BY ALL HAVING count(*) >= 5
+hubs AS (SELECT id AS neighbor FROM degrees ORDER BY degree DESC, id LIMIT 4),
+sets AS (SELECT id, list(neighbor) AS around, count(*) AS n FROM adjacent GROUP BY id),
+meeting AS (
+    SELECT DISTINCT a.id AS id_a, b.id AS id_b
+    FROM (FROM adjacent ANTI JOIN hubs USING (neighbor)) a
+    JOIN adjacent b ON a.neighbor = b.neighbor AND a.id < b.id
 )
-SELECT shared.*, n_common / (a.degree + b.degree - n_common) AS jaccard
-FROM shared JOIN degrees a ON a.id = id_a JOIN degrees b ON b.id = id_b
-WHERE jaccard >= 0.5
+SELECT id_a, id_b, len(list_intersect(a.around, b.around)) AS n_common,
+       n_common / (a.n + b.n - n_common) AS jaccard
+FROM meeting JOIN sets a ON a.id = id_a JOIN sets b ON b.id = id_b AND a.n / b.n BETWEEN 0.5 AND 2
+WHERE n_common >= 5 AND jaccard >= 0.5
 """
 
 
