@@ -15,6 +15,6 @@ def seeded_hash(seed: object, *columns: str) -> str:
     return f"xxhash64('{seed}', {', '.join(columns)})"
 
 
-def uniform(seed: int, *columns: str) -> Column:
+def uniform(seed: object, *columns: str) -> Column:
     """A number in [0, 1) that depends only on the seed and the values of the columns."""
     return F.expr(f"shiftrightunsigned({seeded_hash(seed, *columns)}, 11) / {2**53}D")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knotwork.jobs.loading import screen_edge_files
 from knotwork.louvain.method import DEFAULT_TARGET, louvain
@@ -14,6 +15,7 @@ from knotwork.operators.triangles import triangle_counts
 from knotwork.plans.checkpoints import checkpoint, checkpoint_counted
 from knotwork.sources.edge_files import read_edge_list
 from knotwork.sources.reports import write_community_report, write_triangle_report
+from knotwork.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +24,8 @@ READINGS = {"simple": simple_edges, "multigraph": weighted_edges}
 # A larger community continues on further lines of the report.
 MEMBERS_PER_LINE = 1_000_000
 
+REFUSED_FILES = "refused"
+
 
 def run_triangle_report(spark: SparkSession, input_path: str, output_path: str) -> str:
     """Count the triangles of edge-list files, skipping malformed lines, and write the report.
@@ -41,15 +45,14 @@ def run_community_report(
 ) -> str:
     """Find the Louvain communities of edge-list files and write the report.
 
-    A file with a malformed line is refused whole and named in the log. The reported edge count
-    is that of distinct pairs in the simple reading, and of edge lines in the multigraph reading.
+    A file with a malformed line is refused whole and named under ``<output_path>/refused``. The
+    edge count is that of distinct pairs in the simple reading, and else that of edge lines.
     Returns the folder of the report, which replaces any earlier one under ``output_path``.
     """
     if reading not in READINGS:
         raise ValueError(f"reading must be one of {sorted(READINGS)}, not {reading!r}.")
     raw, checks = screen_edge_files(spark, input_path)
-    for file in checks.where("n_malformed > 0").toLocalIterator():
-        logger.warning("Refused %s: line %d is malformed", file.file_name, file.first_malformed)
+    _name_refused_files(checks, f"{output_path}/{REFUSED_FILES}")
 
     edges = checkpoint(READINGS[reading](raw))
     assignment, n_vertices = checkpoint_counted(
@@ -59,3 +62,12 @@ def run_community_report(
         f"{n_vertices}L AS n_vertices", "total_weight AS n_edges"
     )
     return write_community_report(summary, assignment, output_path, MEMBERS_PER_LINE)
+
+
+def _name_refused_files(checks: DataFrame, path: str) -> None:
+    complaint = F.format_string("%s: line %d is malformed", "file_name", "first_malformed")
+    refused = checks.where("n_malformed > 0").select(complaint)
+    with Versions(checks.sparkSession, path).publish() as folder:
+        refused.write.text(folder)
+    if n_refused := refused.count():
+        logger.warning("Refused %d file(s), which are named in %s", n_refused, folder)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.operators.changes import latest_changes
+from knotwork.operators.graph import edges_touching, vertices
 from knotwork.operators.triangle_measures import triangle_count_changes
 from knotwork.operators.triangles import triangle_counts
+from knotwork.plans.checkpoints import checkpoint
+from knotwork.plans.joins import Lookup
 from knotwork.sources.stored_table import StoredTable, summed_by
 
+_CHANGE_SCHEMA = "src bigint, dst bigint, change_id bigint, weight bigint"
+
 
 class EdgeTable:
     """A weighted edge table that takes inserts, overwrites and deletes.
@@ -19,8 +26,7 @@ class EdgeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "src bigint, dst bigint, change_id bigint, weight bigint"
-        self._table = StoredTable(spark, path, schema, latest_changes)
+        self._table = StoredTable(spark, path, _CHANGE_SCHEMA, latest_changes)
 
     def create(self, edges: DataFrame) -> None:
         """Store the graph to start from, unless the table has been written before."""
@@ -32,14 +38,17 @@ class EdgeTable:
             version = self._table.latest_version() + 1
         self._table.upsert(version, latest_changes(changes))
 
-    def states(self, before: int | None = None) -> DataFrame:
-        """``(src, dst, change_id, removed, weight)`` of every pair that the table has seen."""
-        rows = self._table.read(before)
+    def states(self, before: int | None = None, around: Lookup | None = None) -> DataFrame:
+        """``(src, dst, change_id, removed, weight)`` of every pair that the table has seen.
+
+        ``before`` asks for the state before a version, and ``around`` for the pairs of some ids.
+        """
+        rows = self._table.read(before, around and partial(edges_touching, ids=around))
         return rows.selectExpr("src", "dst", "change_id", "weight IS NULL AS removed", "weight")
 
-    def edges(self, before: int | None = None) -> DataFrame:
+    def edges(self) -> DataFrame:
         """``(src, dst, weight)`` of the pairs that are edges."""
-        return self.states(before).where("NOT removed").select("src", "dst", "weight")
+        return self.states().where("NOT removed").select("src", "dst", "weight")
 
 
 class TriangleCountTable:
@@ -47,9 +56,7 @@ class TriangleCountTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._graph = EdgeTable(spark, f"{path}/edges")
-        self._log = StoredTable(
-            spark, f"{path}/last_changes", "src bigint, dst bigint, change_id bigint, weight bigint"
-        )
+        self._log = StoredTable(spark, f"{path}/last_changes", _CHANGE_SCHEMA)
         self._counts = StoredTable(
             spark, f"{path}/counts", "id bigint, triangles bigint", summed_by("id")
         )
@@ -67,30 +74,36 @@ class TriangleCountTable:
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply a change log; return ``(id, triangles_before, triangles_after)`` where they differ.
 
-        The accepted changes are written down first. If a run stops after that, the next one
+        The changes are written down first. If a run stops after that, the next one
         completes it before turning to its own changes, so graph and counts cannot drift apart.
         """
         if self._counts.latest_version() < 0:
             raise RuntimeError("Create the table before applying changes to it.")
-        first = version = self._counts.latest_version() + 1
-        if self._log.latest_version() == version:
-            self._complete(version)
-            version += 1
-        known = self._graph.states().selectExpr("src", "dst", "change_id AS applied")
-        newer = latest_changes(changes.where("src <> dst")).join(known, ["src", "dst"], "left")
-        self._log.replace(version, newer.where("applied IS NULL OR change_id > applied"))
-        self._complete(version)
-
-        before = self._counts.read(before=first).toDF("id", "triangles_before")
-        after = self._counts.read().toDF("id", "triangles_after")
-        compared = before.join(after, "id", "full").fillna(0)
-        return compared.where("triangles_before <> triangles_after")
-
-    def _complete(self, version: int) -> None:
-        changes = self._log.read()
-        differences = triangle_count_changes(
-            self._graph.edges(before=version),
-            changes.selectExpr("src", "dst", "weight IS NOT NULL AS present"),
+        differences = []
+        if self._log.latest_version() > self._counts.latest_version():
+            differences.append(self._apply_logged())
+        self._log.replace(self._counts.latest_version() + 1, changes.where("src <> dst"))
+        differences.append(self._apply_logged())
+
+        summed = summed_by("id")(reduce(DataFrame.union, differences))
+        changed = Lookup.of(summed.where("triangles <> 0").toDF("id", "step"))
+        after = self._counts.read(restrict=partial(changed.join, on="id", how="semi"))
+        return changed.join(after, "id").selectExpr(
+            "id", "triangles - step AS triangles_before", "triangles AS triangles_after"
+        )
+
+    def _apply_logged(self) -> DataFrame:
+        """Carry the logged changes into graph and counts, and return the counts' differences."""
+        version = self._log.latest_version()
+        changes = latest_changes(self._log.read())
+        nearby = checkpoint(self._graph.states(version, around=Lookup.of(vertices(changes))))
+        applied = nearby.selectExpr("src", "dst", "change_id AS applied")
+        effective = (
+            changes.join(applied, ["src", "dst"], "left")
+            .where("applied IS NULL OR change_id > applied")
+            .selectExpr("src", "dst", "weight IS NOT NULL AS present")
         )
+        differences = checkpoint(triangle_count_changes(nearby.where("NOT removed"), effective))
         self._graph.merge(changes, version)
         self._counts.upsert(version, differences)
+        return differences

@@ -51,7 +51,8 @@ def structural_roles(edges: Graph, n_roles: int = 5, n_starts: int = 4) -> DataF
         " + ".join(f"pow(log1p({name}) - {x!r}D, 2)" for name, x in zip(ROLE_FEATURES, center))
         for center in sorted(center.tolist() for center in centers)
     ]
-    return features.selectExpr("*", f"array({', '.join(distances) or '0D'}) AS distances").selectExpr(
+    measured = features.withColumn("distances", F.array(*map(F.expr, distances or ["0D"])))
+    return measured.selectExpr(
         *features.columns, "int(array_position(distances, array_min(distances))) - 1 AS role_no"
     )
 

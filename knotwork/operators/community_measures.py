@@ -24,8 +24,10 @@ def community_cohesion(edges: DataFrame, assignment: Assignment) -> DataFrame:
     """
     labelled = checkpoint(assign_ends(edges.select("src", "dst"), assignment))
     inner = triangle_counts(labelled.where("src_community = dst_community").select("src", "dst"))
-    members = labelled.select(from_both_ends(["community"])).groupBy("id").agg(
-        F.min("community").alias("community"), F.count("*").alias("n_ends")
+    members = (
+        labelled.select(from_both_ends(["community"]))
+        .groupBy("id")
+        .agg(F.min("community").alias("community"), F.count("*").alias("n_ends"))
     )
     communities = checkpoint(
         members.join(inner, "id", "left")

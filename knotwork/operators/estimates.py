@@ -12,11 +12,12 @@ from knotwork.functions.hashing import uniform
 from knotwork.functions.pairs import from_both_ends, unordered_pair
 from knotwork.operators.assignments import Assignment, assign_ends
 from knotwork.operators.stored_graph import Graph, StoredGraph
+from knotwork.operators.triangles import triangles
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 
-# The first attempt at the total aims at the triangles of about this many edges.
-_PILOT_EDGES = 20_000
+# A sample for the total aims at this many times the triangles that it needs.
+_SAMPLE_RESERVE = 1.5
 
 # The first attempt at per-vertex counts pairs each edge with at most about this many others.
 _FIRST_PARTNERS = 16
@@ -32,23 +33,23 @@ _BYTES_PER_ROW = 64
 
 
 def estimate_triangle_total(
-    edges: Graph, relative_error: float = 0.0125, seed: int = 0
+    edges: Graph, relative_error: float = 0.015, seed: int = 0
 ) -> DataFrame:
     """One row ``(n_edges, estimate)``, with at most the given relative standard error.
 
-    The sample grows until it holds enough triangles for that error. A graph with few triangles
-    is therefore counted exactly.
+    The sample's size depends on the error and not on the graph, so beyond counting degrees the
+    edges are only scanned, never shuffled. It grows until it holds enough triangles; a graph
+    with few of them is therefore counted exactly.
     """
     graph = StoredGraph.of(edges)
-    n_needed = relative_error**-2
-    n_colors = max(1, graph.n_edges // _PILOT_EDGES)
-    while True:
-        n_found = _sampled_triangles(graph, str(n_colors), seed).count()
-        if n_found >= n_needed * (1 - 1 / n_colors):
-            break
-        n_colors = max(1, int(n_colors * max(n_found, 1) / (2 * n_needed)))
+    n_needed = 2 / relative_error**2
+    # The first attempt is enough if there is about one triangle per edge, or more.
+    rate = _SAMPLE_RESERVE * n_needed / max(graph.n_edges, 1)
+    while rate < 1 and (n_found := _count_sampled_triangles(graph, rate, seed)) < n_needed:
+        rate *= _SAMPLE_RESERVE * n_needed / max(n_found, 1)
+    estimate = n_found / rate if rate < 1 else triangles(graph).count()
     return graph.edges.sparkSession.range(1).selectExpr(
-        f"{graph.n_edges}L AS n_edges", f"{n_found * n_colors}D AS estimate"
+        f"{graph.n_edges}L AS n_edges", f"{estimate}D AS estimate"
     )
 
 
@@ -63,7 +64,7 @@ def estimate_triangle_counts(edges: Graph, relative_error: float = 0.1, seed: in
     n_partners = _FIRST_PARTNERS
     while True:
         estimates, measured = checkpoint_measured(
-            _sampled_triangles(graph, f"ceil(degree / {n_partners})", seed)
+            _one_colored_triangles(graph, n_partners, seed)
             .selectExpr("explode(array(low, src, dst)) AS id", "double(n_colors) AS weight")
             .unionByName(graph.degrees.table, allowMissingColumns=True)
             .groupBy("id")
@@ -107,7 +108,7 @@ def estimate_clustering_by_degree(edges: Graph, n_wedges: int = 15_000, seed: in
         .selectExpr("id", "degree", "band", f"ceil({n_wedges} / n_vertices) AS n_draws")
     )
     # Pairs are drawn from a random pool of neighbours, so no hub's whole list is ever held.
-    wedges = (
+    wedges = Lookup.of(
         centers.join(graph.neighbor_rows(), "id")
         .where(uniform(seed, "id", "neighbor") < F.expr("(2 * n_draws + 30) / degree"))
         .groupBy("id", "band", "n_draws")
@@ -123,11 +124,11 @@ def estimate_clustering_by_degree(edges: Graph, n_wedges: int = 15_000, seed: in
         .groupBy("band", *unordered_pair())
         .agg(F.count("*").alias("n_drawn"))
     )
+    closed = wedges.join(graph.edges, ["src", "dst"]).selectExpr("band", "n_drawn AS n_closed")
     closure = (
-        Lookup(graph.edges.selectExpr("src", "dst", "true AS closed"), graph.n_edges)
-        .join(wedges, ["src", "dst"], "left")
+        wedges.table.unionByName(closed, allowMissingColumns=True)
         .groupBy("band")
-        .agg(F.expr("sum(if(closed, n_drawn, 0)) / sum(n_drawn) AS mean_clustering"))
+        .agg(F.expr("coalesce(sum(n_closed), 0) / sum(n_drawn) AS mean_clustering"))
     )
     return bands.join(closure, "band").select("band", "n_vertices", "mean_clustering")
 
@@ -156,7 +157,7 @@ def estimate_community_reach(
     )
     return (
         Lookup(sketches, measured["size"])
-        .join(within_one_hop, "id")
+        .join(within_one_hop, "id", sample_by=["community"])
         .groupBy("community")
         .agg(
             F.expr("count_if(is_member) AS n_members"),
@@ -168,18 +169,34 @@ def estimate_community_reach(
     )
 
 
-def _sampled_triangles(graph: StoredGraph, n_colors: str, seed: int) -> DataFrame:
-    """``(low, src, dst, n_colors)``: each triangle with probability ``1 / n_colors``.
+def _count_sampled_triangles(graph: StoredGraph, rate: float, seed: int) -> int:
+    """Count each triangle with probability ``rate``, by its two edges at its lowest vertex.
 
-    A triangle's lowest vertex colours its outgoing edges, and the triangle is kept if its two
-    edges there match. ``n_colors`` is SQL over that vertex's ``degree``. Any two triangles are
-    kept independently, even if they share an edge, so hubs add nothing to the variance.
+    Some edges are drawn first, and each is then paired with at most one other on average. So
+    triangles are hardly drawn together, and the count's variance is at most twice its mean.
     """
-    colored = (
-        graph.oriented("least(src_degree, dst_degree) AS degree")
-        .selectExpr("low", "high", f"bigint({n_colors}) AS n_colors")
-        .withColumn("color", F.expr(f"pmod(xxhash64({seed}, low, high), n_colors)"))
+    out = graph.oriented(f"least({rate}D * least(src_degree, dst_degree), 1D) AS first_rate")
+    firsts = out.where(uniform(seed, "low", "high") < F.col("first_rate"))
+    wedges = (
+        Lookup.of(firsts.selectExpr("low", "high AS src"))
+        .join(out.withColumnRenamed("high", "dst"), "low")
+        .where("src < dst")
+        .where(uniform(seed, "low", "src", "dst") < rate / F.col("first_rate"))
     )
+    drawn = Lookup.of(wedges.groupBy("src", "dst").count())
+    return drawn.join(graph.edges, ["src", "dst"]).agg(F.sum("count")).first()[0] or 0
+
+
+def _one_colored_triangles(graph: StoredGraph, n_partners: int, seed: int) -> DataFrame:
+    """``(low, src, dst, n_colors)``: each triangle with probability ``1 / n_colors``.
+
+    A vertex colours its outgoing edges, with one colour per ``n_partners`` neighbours, and a
+    triangle is kept if its two edges at its lowest vertex match. Any two triangles are kept
+    independently, even if they share an edge, so hubs add nothing to the variance.
+    """
+    colored = graph.oriented(
+        f"ceil(least(src_degree, dst_degree) / {n_partners}) AS n_colors"
+    ).withColumn("color", F.expr(f"pmod(xxhash64({seed}, low, high), n_colors)"))
     wedges = (
         colored.repartition(graph.n_partitions, "low", "color")
         .groupBy("low", "color", "n_colors")
@@ -190,4 +207,4 @@ def _sampled_triangles(graph: StoredGraph, n_colors: str, seed: int) -> DataFram
         )
     )
     existing = Lookup(graph.edges.select("src", "dst"), graph.n_edges)
-    return existing.join(wedges, ["src", "dst"], "semi")
+    return existing.join(wedges, ["src", "dst"], "semi", sample_by=["low"])

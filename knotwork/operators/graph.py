@@ -130,6 +130,12 @@ def edges_within(edges: DataFrame, groups: DataFrame, column: str) -> DataFrame:
     )
 
 
+def edges_touching(edges: DataFrame, ids: DataFrame | Lookup) -> DataFrame:
+    """The rows with at least one end among the distinct ``ids``."""
+    marked = Lookup.of(ids).select("id", "true AS touched").join_ends(edges, "left")
+    return marked.where("src_touched OR dst_touched").select(*edges.columns)
+
+
 def total_weight(edges: DataFrame) -> DataFrame:
     """One row with the summed weight of all edges, which is half the sum of all degrees."""
     return edges.agg(F.expr("coalesce(sum(weight), 0) AS total_weight"))

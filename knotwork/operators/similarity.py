@@ -27,7 +27,7 @@ def common_neighbors(edges: Graph, pairs: DataFrame) -> DataFrame:
     an edge to the other end. A pair with a hub costs no more than one without.
     """
     graph = StoredGraph.of(edges)
-    distinct = pairs.where("src <> dst").select(*unordered_pair()).distinct()
+    distinct = checkpoint(pairs.where("src <> dst").select(*unordered_pair()).distinct())
     walks = Lookup.of(
         graph.degrees.join_ends(distinct).selectExpr(
             "if(src_degree <= dst_degree, src, dst) AS id",
@@ -38,9 +38,8 @@ def common_neighbors(edges: Graph, pairs: DataFrame) -> DataFrame:
         "id", "other", "neighbor", *unordered_pair("other", "neighbor")
     )
     existing = Lookup(graph.edges.select("src", "dst"), graph.n_edges)
-    return existing.join(probes, ["src", "dst"], "semi").select(
-        *unordered_pair("id", "other"), "neighbor"
-    )
+    found = existing.join(probes, ["src", "dst"], "semi", sample_by=["id"])
+    return found.select(*unordered_pair("id", "other"), "neighbor")
 
 
 def pair_similarity(edges: Graph, pairs: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def pair_similarity(edges: Graph, pairs: DataFrame) -> DataFrame:
     graph = StoredGraph.of(edges)
     shared = (
         graph.degrees.select("id AS neighbor", "degree")
-        .join(common_neighbors(graph, pairs), "neighbor")
+        .join(checkpoint(common_neighbors(graph, pairs)), "neighbor")
         .groupBy(F.col("src").alias("_low"), F.col("dst").alias("_high"))
         .agg(F.expr("count(1) AS n_common"), F.expr("sum(1 / ln(degree)) AS rarity_score"))
     )
@@ -102,7 +101,7 @@ def similar_vertices(edges: Graph, min_jaccard: float = 0.5, min_common: int = 5
         raise ValueError("min_jaccard must lie in (0, 1] and min_common must be at least 1.")
     graph = StoredGraph.of(edges)
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
-    counted = (
+    counted = checkpoint(
         common_neighbors(graph, _candidate_pairs(graph, threshold, min_common))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("n_common"))
@@ -129,7 +128,7 @@ def _is_enough(
 
 def _candidate_pairs(graph: StoredGraph, threshold: Fraction, min_common: int) -> DataFrame:
     rarity = f"neighbor_degree * {_TIE_CLASSES} + pmod(hash(neighbor), {_TIE_CLASSES})"
-    members = (
+    members = checkpoint(
         graph.degrees.join_ends(graph.edges)
         .select(from_both_ends(["degree"]))
         .where(f"degree >= {min_common} AND neighbor_degree > 1")

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.pairs import from_both_ends, unordered_pair
-from knotwork.operators.graph import vertices
 from knotwork.operators.stored_graph import StoredGraph
 from knotwork.operators.triangles import triangles_with_values
-from knotwork.plans.joins import Lookup
 
 
 def directed_triangle_kinds(raw: DataFrame) -> DataFrame:
@@ -96,20 +94,14 @@ def triangle_growth(raw: DataFrame, time_column: str) -> DataFrame:
 def triangle_count_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """``(id, triangles)``: the non-zero differences that ``changes`` make to the counts.
 
-    ``changes`` has one row ``(src, dst, present)`` per canonical pair. All edges of an affected
-    triangle touch an end of a changed pair, so only that part of the graph is searched. Each
-    triangle is judged as a whole, however many of its edges change.
+    ``changes`` has one row ``(src, dst, present)`` per canonical pair. Each triangle is judged as
+    a whole, however many of its edges change. All edges of an affected triangle touch an end of
+    a changed pair, so ``edges`` need only hold that part of the graph; see `edges_touching`.
     """
-    changes = Lookup.of(changes.select("src", "dst", "present")).table
-    touched = Lookup.of(vertices(changes).selectExpr("id", "true AS touched"))
-    nearby = (
-        touched.join_ends(edges, "left")
-        .where("src_touched OR dst_touched")
-        .selectExpr("src", "dst", "1 AS before")
-    )
     # An edge's step is +1 if it appears, -1 if it disappears and 0 if it stays.
     stepped = (
-        nearby.join(changes, ["src", "dst"], "full")
+        edges.selectExpr("src", "dst", "1 AS before")
+        .join(changes, ["src", "dst"], "full")
         .where("before IS NOT NULL OR present")
         .selectExpr("src", "dst", "int(coalesce(present, true)) - coalesce(before, 0) AS step")
     )

@@ -7,65 +7,46 @@ lowest vertices, as a member of both out-lists. Open wedges never become rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.pairs import unordered_pair
 from knotwork.operators.stored_graph import Graph, StoredGraph
 from knotwork.plans.checkpoints import checkpoint_counted
 from knotwork.plans.joins import Lookup
 
 # Array elements that take as much room in a broadcast as one row of a vertex table.
-_ELEMENTS_PER_ROW = 4
+_ELEMENTS_PER_ROW = 8
+
+# The vertices that close a triangle on a row of `_meet_lists`.
+_APEXES = "array_intersect(b_out, a_out)"
 
 
 def out_lists(graph: StoredGraph, value: str | None = None) -> Lookup:
-    """``(id, out)``: the higher neighbours of each vertex that has any.
+    """``(id, out)``: the higher neighbours of each vertex that has any, lowest first.
 
     With ``value``, ``out_values`` holds that column of the same edges in the same order.
     """
     carried = [] if value is None else [value]
-    grouped = graph.oriented(*carried).repartition(graph.n_partitions, "low").groupBy("low")
-    if value is None:
-        lists = grouped.agg(F.collect_list("high").alias("out"))
-    else:
-        lists = grouped.agg(F.collect_list(F.struct("high", value)).alias("entries")).selectExpr(
-            "low", "entries.high AS out", f"entries.{value} AS out_values"
+    entry = F.struct("high_degree", "high", *carried)
+    stored, n_lists = checkpoint_counted(
+        graph.oriented("greatest(src_degree, dst_degree) AS high_degree", *carried)
+        .repartition(graph.n_partitions, "low")
+        .groupBy("low")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(
+            "low AS id", "entries.high AS out", *[f"entries.{v} AS out_values" for v in carried]
         )
-    stored, n_lists = checkpoint_counted(lists.withColumnRenamed("low", "id"))
-    return Lookup(stored, n_lists + graph.n_edges * (1 + len(carried)) // _ELEMENTS_PER_ROW)
-
-
-def triangle_fans(starts: DataFrame, lists: Lookup) -> DataFrame:
-    """``(a, b, apexes)``: per out-edge in ``starts``, the vertices that close a triangle on it.
-
-    ``starts`` holds out-lists or parts of them; its further columns are kept.
-    """
-    extra = [name for name in starts.columns if name not in ("id", "out")]
-    edges = starts.selectExpr("id AS a", "explode(out) AS b", "out AS a_out", *extra)
-    return (
-        lists.select("id AS b", "out AS b_out")
-        .join(edges.where("size(a_out) > 1"), "b")
-        .selectExpr("a", "b", "array_intersect(a_out, b_out) AS apexes", *extra)
     )
-
-
-def fan_corners(fans: DataFrame, *columns: str) -> DataFrame:
-    """``(id, triangles)`` for every vertex of every fan: ``a`` and ``b`` lie in all of them."""
-    return fans.selectExpr(
-        "posexplode(concat(array(a, b), apexes)) AS (position, id)",
-        "size(apexes) AS n_apexes",
-        *columns,
-    ).selectExpr("id", "if(position < 2, n_apexes, 1L) AS triangles", *columns)
+    return Lookup(stored, n_lists + graph.n_edges * (1 + len(carried)) // _ELEMENTS_PER_ROW)
 
 
 def triangles(edges: Graph) -> DataFrame:
     """Every triangle once, as ``id_a < id_b < id_c``."""
-    lists = out_lists(StoredGraph.of(edges))
     return (
-        triangle_fans(lists.table, lists)
-        .selectExpr("a", "b", "explode_outer(apexes) AS c")
-        .where("c IS NOT NULL")
+        _meet_lists(out_lists(StoredGraph.of(edges)))
+        .selectExpr("a", "b", f"explode({_APEXES}) AS c")
         .selectExpr(
             "least(a, b, c) AS id_a",
             "greatest(least(a, b), least(greatest(a, b), c)) AS id_b",
@@ -79,21 +60,16 @@ def triangles_with_values(edges: Graph, value: str) -> DataFrame:
 
     The values travel in the out-lists, so triangles are never joined back to the edges.
     """
-    lists = out_lists(StoredGraph.of(edges), value)
-    starts = lists.table.where("size(out) > 1").selectExpr(
-        "id AS a", "posexplode(out) AS (position, b)", "out AS a_out", "out_values AS a_values"
-    )
     return (
-        lists.select("id AS b", "out AS b_out", "out_values AS b_values")
-        .join(starts, "b")
-        .selectExpr("*", "explode(array_intersect(a_out, b_out)) AS c")
+        _meet_lists(out_lists(StoredGraph.of(edges), value))
+        .selectExpr("*", f"explode({_APEXES}) AS c")
         .selectExpr(
             "a",
             "b",
             "c",
-            "a_values[position] AS ab",
-            "element_at(a_values, int(array_position(a_out, c))) AS ac",
-            "element_at(b_values, int(array_position(b_out, c))) AS bc",
+            "element_at(a_out_values, 1) AS ab",
+            "element_at(a_out_values, int(array_position(a_out, c))) AS ac",
+            "element_at(b_out_values, int(array_position(b_out, c))) AS bc",
         )
     )
 
@@ -101,10 +77,15 @@ def triangles_with_values(edges: Graph, value: str) -> DataFrame:
 def triangle_counts(edges: Graph) -> DataFrame:
     """``(id, degree, triangles)`` for every vertex, also those in no triangle."""
     graph = StoredGraph.of(edges)
-    lists = out_lists(graph)
+    # The two ends of an edge lie in all the triangles found on it, and each apex in one.
+    credits = (
+        _meet_lists(out_lists(graph))
+        .selectExpr("a", "b", f"{_APEXES} AS apexes")
+        .selectExpr("posexplode(concat(array(a, b), apexes)) AS (place, id)", "size(apexes) AS n")
+        .selectExpr("id", "if(place < 2, n, 1L) AS triangles")
+    )
     return (
-        fan_corners(triangle_fans(lists.table, lists))
-        .unionByName(graph.degrees.table, allowMissingColumns=True)
+        credits.unionByName(graph.degrees.table, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.expr("max(degree) AS degree"), F.expr("coalesce(sum(triangles), 0) AS triangles"))
     )
@@ -116,27 +97,26 @@ def with_clustering(counts: DataFrame) -> DataFrame:
     return counts.withColumn("clustering", F.expr(share))
 
 
-def triangle_totals(counts: DataFrame) -> DataFrame:
-    """One row ``(n_triangles, floor_total, n_wedges, transitivity)`` from per-vertex counts.
+def triangle_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(n_triangles, floor_total, n_wedges, transitivity)`` per graph, from per-vertex counts.
 
     ``floor_total`` truncates each vertex's third before summing. It undercounts, and is only
     there to reconcile with older reports that were computed that way.
     """
-    return counts.agg(
+    totals = counts.groupBy(*by).agg(
         F.expr("coalesce(sum(triangles), 0) div 3 AS n_triangles"),
         F.expr("coalesce(sum(triangles div 3), 0) AS floor_total"),
         F.expr("coalesce(sum(cast(degree AS decimal(19)) * (degree - 1)) div 2, 0) AS n_wedges"),
-    ).withColumn("transitivity", F.expr("try_divide(3D * n_triangles, n_wedges)"))
+    )
+    return totals.withColumn("transitivity", F.expr("try_divide(3D * n_triangles, n_wedges)"))
 
 
 def edge_support(edges: Graph) -> DataFrame:
     """``(src, dst, triangles)`` for every edge, also those in no triangle."""
     graph = StoredGraph.of(edges)
-    lists = out_lists(graph)
-    fans = triangle_fans(lists.table, lists).selectExpr("a", "b", "explode_outer(apexes) AS c")
-    sides = fans.where("c IS NOT NULL").selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
     return (
-        sides.select(*unordered_pair())
+        triangles(graph)
+        .selectExpr("stack(3, id_a, id_b, id_a, id_c, id_b, id_c) AS (src, dst)")
         .unionByName(graph.edges.select("src", "dst"))
         .groupBy("src", "dst")
         .agg(F.expr("count(1) - 1 AS triangles"))
@@ -152,3 +132,16 @@ def edge_overlap(edges: Graph) -> DataFrame:
         "triangles",
         "try_divide(triangles, src_degree + dst_degree - 2 - triangles) AS overlap",
     )
+
+
+def _meet_lists(lists: Lookup) -> DataFrame:
+    """Each edge from ``a`` up to ``b``, with the lists of both as ``a_<list>`` and ``b_<list>``.
+
+    Only a vertex above ``b`` can close a triangle here, so the lists of ``a`` are cut to start at
+    ``b``. That halves what a shuffle has to carry.
+    """
+    names = lists.table.columns[1:]
+    edges = lists.table.selectExpr(
+        "id AS a", "posexplode(slice(out, 1, size(out) - 1)) AS (place, b)", *names
+    ).selectExpr("a", "b", *[f"slice({name}, place + 1, size(out)) AS a_{name}" for name in names])
+    return lists.select("id AS b", *[f"{name} AS b_{name}" for name in names]).join(edges, "b")

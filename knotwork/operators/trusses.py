@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,42 +18,40 @@ from knotwork.plans.limits import partitions_for
 
 _SIDES = ("ab", "ac", "bc")
 
-# Peeling that goes on for this many steps is following a long chain of removals.
-_STEPS_BETWEEN_CASCADES = 8
+# Peeling that goes on for this many steps is following long chains of removals.
+_PLAIN_STEPS = 16
 
 
 def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
     """``(src, dst, triangles)`` of the ``k``-truss of a canonical graph, for ``k >= 3``.
 
     That is the largest set of edges in which each lies in ``k - 2`` triangles of the set
-    (Cohen 2008). Triangles are listed once; each step recounts those whose edges all remain.
+    (Cohen 2008). Triangles are listed and counted once. Each step then removes the edges with
+    too few and subtracts just the triangles that this breaks, so as soon as few edges fall,
+    nothing large is shuffled any more.
     """
     if k < 3:
         raise ValueError(f"A truss needs k of at least 3, not {k}.")
     numbered, listed = _numbered_triangles(edges)
-    listed, n_triangles = checkpoint_counted(listed.select("a", *_SIDES))
-    n_partitions = partitions_for(edges.sparkSession, 3 * n_triangles)
-    intact, step = listed, 0
-    while True:
+    intact, n_triangles = checkpoint_counted(listed.select("a", *_SIDES))
+    support = _count_sides(intact).selectExpr("id", f"n - {k - 2} AS slack")
+    for step in itertools.count():
         support, measured = checkpoint_measured(
-            intact.select(F.explode(F.array(*_SIDES)).alias("id"))
-            .groupBy("id")
-            .agg(F.expr(f"count(1) - {k - 2} AS slack")),
-            size="count(1)",
-            n_weak="count_if(slack < 0)",
+            support, size="count(1)", n_weak="count_if(slack < 0)"
         )
         if not measured["n_weak"]:
-            kept = numbered.join(support, "id")
-            return kept.selectExpr("src", "dst", f"slack + {k - 2} AS triangles")
-        step += 1
-        slacks = Lookup(support, measured["size"])
-        if step % _STEPS_BETWEEN_CASCADES:
-            strong = slacks.where("slack >= 0")
+            break
+        if step < _PLAIN_STEPS:
+            fallen = Lookup(support.where("slack < 0"), measured["n_weak"])
         else:
-            blocks = _with_slacks(listed, slacks).repartitionByRange(n_partitions, "a", "ab")
-            fallen = fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES])
-            strong = Lookup.of(support.join(fallen, "id", "anti"))
-        intact = _with_slacks(listed, strong)
+            fallen = _follow_chains(intact, n_triangles, Lookup(support, measured["size"]))
+        intact, losses = _break_triangles(intact, fallen)
+        support = (
+            losses.join(support, "id", "left")
+            .selectExpr("id", "slack - coalesce(n, 0) AS slack")
+            .where(f"slack + {k - 2} > 0")
+        )
+    return numbered.join(support, "id").selectExpr("src", "dst", f"slack + {k - 2} AS triangles")
 
 
 def triangle_linked_communities(edges: DataFrame) -> DataFrame:
@@ -76,8 +76,23 @@ def _numbered_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return graph.edges, triangles_with_values(graph, "id")
 
 
-def _with_slacks(listed: DataFrame, slacks: Lookup) -> DataFrame:
-    """The triangles whose three sides are all in ``slacks``."""
-    for side in _SIDES:
-        listed = slacks.select(f"id AS {side}", f"slack AS {side}_slack").join(listed, side)
-    return listed
+def _count_sides(listed: DataFrame) -> DataFrame:
+    sides = listed.selectExpr(f"explode(array({', '.join(_SIDES)})) AS id")
+    return sides.groupBy("id").agg(F.expr("count(1) AS n"))
+
+
+def _break_triangles(intact: DataFrame, fallen: Lookup) -> tuple[DataFrame, Lookup]:
+    """The triangles without a fallen side, and how many of the others each edge loses."""
+    marked = fallen.select("id", "true AS fell").join_ends(intact, "left", ends=_SIDES)
+    marked, measured = checkpoint_measured(
+        marked.selectExpr("a", *_SIDES, "coalesce(ab_fell, ac_fell, bc_fell, false) AS broken"),
+        n_broken="count_if(broken)",
+    )
+    losses = Lookup(_count_sides(marked.where("broken")), len(_SIDES) * measured["n_broken"])
+    return marked.where("NOT broken"), losses
+
+
+def _follow_chains(intact: DataFrame, n_triangles: int, support: Lookup) -> Lookup:
+    n_partitions = partitions_for(intact.sparkSession, n_triangles)
+    blocks = support.join_ends(intact, ends=_SIDES).repartitionByRange(n_partitions, "a", "ab")
+    return Lookup.of(fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES]))

@@ -31,7 +31,7 @@ class Adjacency:
             self._salting = None
             layout = [*by, "id"]
         else:
-            self._salting = Salting(rows, self._keys)
+            self._salting = Salting.of(rows, self._keys)
             rows, layout = self._salting.scatter(rows), self._salting.join_keys
         self._rows = rows.repartition(n_partitions, *layout).sortWithinPartitions(*layout).persist()
 

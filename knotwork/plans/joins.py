@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
+from knotwork.functions.hashing import uniform
 from knotwork.plans.checkpoints import checkpoint_counted
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 
@@ -19,32 +20,48 @@ MAX_HOT_KEYS = 100_000
 _SAMPLE_HITS = 100
 
 
+@dataclass(frozen=True)
 class Salting:
     """Spreads the rows of each hot key over as many join keys as its size calls for.
 
-    The hot keys are found in a sample of ``rows`` and stored, so that both sides of the join,
-    and every retried task, see the same list.
+    ``hot`` lists those keys, or is None if there are none. It is stored, so that both sides of
+    the join, and every retried task, see the same list.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    keys: list[str]
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str] = ()) -> Salting:
+        """Find the hot keys in a sample of ``rows``.
+
+        ``sample_by`` names columns that vary among a key's rows. A sample by their hash is a
+        filter that Spark pushes down to the source, so ``rows`` are not computed in full for it.
+        """
         limit = HOT_KEY_ROWS.get(rows.sparkSession)
         fraction = min(1.0, _SAMPLE_HITS / limit)
-        self._keys = list(keys)
-        self._hot, self._n_hot = checkpoint_counted(
-            rows.select(*keys)
-            .dropna()
-            .sample(fraction, seed=0)
+        if sample_by:
+            sample = rows.where(uniform("hot keys", *sample_by) < fraction)
+        else:
+            sample = rows.sample(fraction, seed=0)
+        hot, n_hot = checkpoint_counted(
+            sample.dropna(subset=list(keys))
             .groupBy(*keys)
             .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_n_salts"))
             .where("_n_salts > 1")
             .orderBy(F.desc("_n_salts"))
             .limit(MAX_HOT_KEYS)
         )
-        self.join_keys = [*keys, "_salt"] if self._n_hot else list(keys)
+        return cls(list(keys), hot if n_hot else None)
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which scattered rows are joined."""
+        return self.keys if self.hot is None else [*self.keys, "_salt"]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of the skewed side one of its key's salts."""
-        if not self._n_hot:
+        if self.hot is None:
             return rows
         # Sums of fractions and collected arrays may differ in a retried task; salts must not.
         stable = [
@@ -58,13 +75,13 @@ class Salting:
 
     def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to ``table``, whose rows are copied once per salt of their key."""
-        if self._n_hot:
+        if self.hot is not None:
             salts = F.expr("explode(sequence(0L, _n_salts - 1))")
             table = self._with_salt_count(table).withColumn("_salt", salts).drop("_n_salts")
         return scattered.join(table, self.join_keys, how).drop("_salt")
 
     def _with_salt_count(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot), self._keys, "left").fillna({"_n_salts": 1})
+        return frame.join(F.broadcast(self.hot), self.keys, "left").fillna({"_n_salts": 1})
 
 
 @dataclass(frozen=True)
@@ -72,8 +89,7 @@ class Lookup:
     """A table with few rows per key and a proven bound on its size, to join to skewed rows.
 
     Within the broadcast limit the table is broadcast and the rows stay where they are. Beyond
-    it both sides are shuffled and the hot keys of the rows are salted; finding those keys
-    evaluates the rows once more, so they should be stored or cheap to compute.
+    it both sides are shuffled and the hot keys of the rows are salted.
     """
 
     table: DataFrame
@@ -97,21 +113,42 @@ class Lookup:
         """The lookup with fewer rows, under the same bound."""
         return Lookup(self.table.where(condition), self.size)
 
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, on, how)`` for an inner, left, semi or anti join."""
-        keys = [on] if isinstance(on, str) else list(on)
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), keys, how)
-        salting = Salting(rows, keys)
-        return salting.join(salting.scatter(rows), self.table, how)
+    def join(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        sample_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """``rows.join(table, on, how)`` for an inner, left, semi or anti join.
+
+        Give ``sample_by`` (see `Salting.of`) unless the rows are stored or cheap to compute.
+        """
+        return self._join(rows, [on] if isinstance(on, str) else list(on), how, rows, sample_by)
 
-    def join_ends(self, edges: DataFrame, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
-        """Add the values of a table keyed by ``by`` and ``id`` to both ends of each edge.
+    def join_ends(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        by: Sequence[str] = (),
+        ends: Sequence[str] = ("src", "dst"),
+    ) -> DataFrame:
+        """Add the values of a table keyed by ``by`` and ``id`` to each end of the rows.
 
         A column ``degree`` arrives as ``src_degree`` and ``dst_degree``.
         """
         values = [name for name in self.table.columns if name not in (*by, "id")]
-        for end in ("src", "dst"):
-            renamed = [f"{name} AS {end}_{name}" for name in values]
-            edges = self.select(*by, f"id AS {end}", *renamed).join(edges, [*by, end], how)
-        return edges
+        joined = rows
+        for end in ends:
+            renamed = self.select(*by, f"id AS {end}", *[f"{v} AS {end}_{v}" for v in values])
+            joined = renamed._join(joined, [*by, end], how, rows, ends)
+        return joined
+
+    def _join(
+        self, rows: DataFrame, keys: list[str], how: str, like: DataFrame, sample_by: Sequence[str]
+    ) -> DataFrame:
+        """Join ``rows``, whose hot keys are those of ``like``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), keys, how)
+        salting = Salting.of(like, keys, sample_by)
+        return salting.join(salting.scatter(rows), self.table, how)

@@ -135,6 +135,11 @@ FROM members GROUP BY community
 """
 
 
+def community_member_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -> DataFrame:
+    """The same members in rows of about ``page_size``, for communities too large for one row."""
+    return assignments.community_members(_assigned_vertices(spark, data_dir), page_size)
+
+
 def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text report of the partition on the simple graph, and return its lines."""
     summary = graph.graph_summary(graph.simple_edges(read_table(spark, data_dir, "citations")))
@@ -280,7 +285,8 @@ def community_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMMUNITY_MERGE_CANDIDATES_SQL = f"""{WITH_GRAPHS},
 mergers AS (
-    SELECT a.community, other, m, sum(weight) AS weight, m * sum(weight) - a.total * b.total AS score
+    SELECT a.community, other, m, sum(weight) AS weight,
+           m * sum(weight) - a.total * b.total AS score
     FROM labelled JOIN communities a USING (community) JOIN communities b ON b.community = other,
          volume
     WHERE a.community <> other GROUP BY a.community, other, m, a.total, b.total

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs.upkeep import TriangleCountTable
 from knotwork.operators import baskets, triangle_measures, triangles
+from knotwork.operators.graph import edges_within
 from knotwork.operators.links import supplied_edges
 from knotwork.plans.checkpoints import scratch_path
 from knotwork.queries.inputs import WITH_GRAPHS, canonical_graph
@@ -38,6 +39,34 @@ FROM (
 """
 
 
+def subject_triangle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles and transitivity of each subject's own graph, to compare how closely they knit."""
+    papers = read_table(spark, data_dir, "papers").select("id", "subject")
+    inside = edges_within(canonical_graph(spark, data_dir), papers, "subject").select("src", "dst")
+    counts = triangles.triangle_counts(inside).join(papers, "id")
+    return triangles.triangle_totals(counts, by=["subject"]).drop("floor_total")
+
+
+SUBJECT_TRIANGLE_TOTALS_SQL = f"""{WITH_GRAPHS},
+wedges AS (
+    SELECT x.subject, count(*) * (count(*) - 1) // 2 AS n
+    FROM adjacent JOIN papers x USING (id)
+    JOIN papers y ON y.id = neighbor AND y.subject = x.subject
+    GROUP BY x.subject, x.id
+),
+closed AS (
+    SELECT min(subject) AS subject
+    FROM (SELECT *, unnest([a, b, c]) AS id FROM triples) JOIN papers USING (id)
+    GROUP BY a, b, c HAVING count(subject) = 3 AND min(subject) = max(subject)
+)
+SELECT subject, (SELECT count(*) FROM closed WHERE closed.subject = wedges.subject) AS n_triangles,
+       sum(n)::BIGINT AS n_wedges,
+       3 * (SELECT count(*) FROM closed WHERE closed.subject = wedges.subject) / nullif(sum(n), 0)
+           AS transitivity
+FROM wedges GROUP BY subject
+"""
+
+
 def triangle_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triangle once."""
     return triangles.triangles(canonical_graph(spark, data_dir))

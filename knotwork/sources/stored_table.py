@@ -10,10 +10,15 @@ from pyspark.sql.types import StructType
 
 from knotwork.sources.versions import CHANGES, WHOLE, Version, Versions
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def summed_by(*keys: str) -> Merge:
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge rule of a log, which only grows."""
+    return rows
+
+
+def summed_by(*keys: str) -> Transform:
     """The merge rule under which rows with equal keys add up."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -27,9 +32,8 @@ class StoredTable:
     """A table in numbered `Versions`, such as one per micro-batch.
 
     An upsert writes only its own rows; ``merge`` combines the rows of equal keys on reading, and
-    every ``compact_every`` upserts the merged table is written whole. Without ``merge`` the
-    table is a log that only grows. Writing a version that exists does nothing, which is what
-    makes a repeated batch harmless.
+    every ``compact_every`` upserts the merged table is written whole. Writing a version that
+    exists does nothing, which is what makes a repeated batch harmless.
     """
 
     def __init__(
@@ -37,7 +41,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Merge | None = None,
+        merge: Transform = keep_all,
         compact_every: int = 16,
     ):
         self._spark = spark
@@ -50,15 +54,21 @@ class StoredTable:
         """The number of the newest version, or -1 for a table that was never written."""
         return self._versions.latest_number()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before version ``before``."""
+    def read(self, before: int | None = None, restrict: Transform | None = None) -> DataFrame:
+        """The table as it is, or as it was before version ``before``.
+
+        ``restrict`` picks rows by their keys before they are merged, so that only the wanted
+        part of a large table is shuffled.
+        """
         parts = self._parts(before)
         rows = self._spark.read.schema(self._schema).parquet(*[part.folder for part in parts])
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        if restrict is not None:
+            rows = restrict(rows)
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Merge in ``rows``, which must not repeat a key."""
-        if self._merge and len(self._parts()) >= self._compact_every:
+        if len(self._parts()) >= self._compact_every:
             self.replace(version, self._merge(self.read().unionByName(rows.to(self._schema))))
         else:
             self._write(version, CHANGES, rows)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.pairs import from_both_ends
 from knotwork.jobs.upkeep import EdgeTable
 from knotwork.operators.graph import weighted_edges
-from knotwork.plans.checkpoints import checkpoint
+from knotwork.plans.checkpoints import checkpoint_measured
+from knotwork.plans.joins import Lookup
 from knotwork.plans.ordering import top_per_group
 from knotwork.sources.stored_table import summed_by
 from knotwork.streaming.job import StreamJob
@@ -69,10 +72,12 @@ class HubAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.where("src <> dst").select(from_both_ends(), "received_at")
-        fresh = checkpoint(
-            self._earliest(arrivals).join(self._alerts.read(before=batch_id), "id", "anti")
+        fresh, measured = checkpoint_measured(
+            self._earliest(arrivals).join(self._alerts.read(before=batch_id), "id", "anti"),
+            n_ids="count_if(place = 1)",
         )
-        known = self._contacts.read(before=batch_id).join(fresh.where("place = 1"), "id", "semi")
+        ids = Lookup(fresh.where("place = 1"), measured["n_ids"])
+        known = self._contacts.read(batch_id, restrict=partial(ids.join, on="id", how="semi"))
         ranked = self._earliest(known.unionByName(fresh.drop("place")))
         reached = ranked.where(f"place = {self._threshold}")
         self._alerts.upsert(batch_id, reached.selectExpr("id", "received_at AS reached_at"))

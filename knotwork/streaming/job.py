@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from knotwork.sources.stored_table import Merge, StoredTable
+from knotwork.sources.stored_table import StoredTable, Transform, keep_all
 
 
 class StreamJob(ABC):
@@ -45,5 +45,5 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, merge: Merge | None = None) -> StoredTable:
+    def _table(self, name: str, schema: str, merge: Transform = keep_all) -> StoredTable:
         return StoredTable(self._spark, f"{self._path}/{name}", schema, merge)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.hashing import uniform
-from knotwork.operators.graph import canonical_edges, vertices, weighted_edges
+from knotwork.operators.graph import canonical_edges, edges_touching, vertices, weighted_edges
 from knotwork.operators.stored_graph import StoredGraph
 from knotwork.operators.triangle_measures import triangle_count_changes
 from knotwork.operators.triangles import triangles_with_values
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.plans.joins import Lookup
 from knotwork.sources.stored_table import summed_by
 from knotwork.streaming.job import StreamJob
 
@@ -21,13 +22,14 @@ class TriangleCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._counts = self._table("counts", "id bigint, triangles bigint", summed_by("id"))
-        self._edges = self._table("edges", "src bigint, dst bigint", merge=lambda rows: rows)
+        self._edges = self._table("edges", "src bigint, dst bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._edges.read(before=batch_id)
-        new = checkpoint(canonical_edges(batch).join(known, ["src", "dst"], "anti"))
-        gained = triangle_count_changes(known, new.selectExpr("src", "dst", "true AS present"))
-        seen = vertices(new).selectExpr("id", "0L AS triangles")
+        ends = Lookup.of(vertices(batch.where("src <> dst")))
+        nearby = edges_touching(self._edges.read(before=batch_id), ends)
+        new = checkpoint(canonical_edges(batch).join(nearby, ["src", "dst"], "anti"))
+        gained = triangle_count_changes(nearby, new.selectExpr("src", "dst", "true AS present"))
+        seen = ends.table.selectExpr("id", "0L AS triangles")
         self._counts.upsert(batch_id, summed_by("id")(gained.unionByName(seen)))
         self._edges.upsert(batch_id, new)
 

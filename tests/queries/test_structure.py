@@ -1,8 +1,8 @@
-"""The iterative queries agree with brute force."""
+"""The exact queries that SQL cannot state agree with brute force."""
 
 from collections import Counter
 
-from knotwork.queries import similarity, structure
+from knotwork.queries import partitions, similarity, structure
 from tests.support import brute_force
 from tests.support.frames import keyed, sorted_rows
 
@@ -23,6 +23,16 @@ def test_community_connected_pieces(spark, tables):
     assert sorted_rows(structure.community_connected_pieces(spark, tables.folder)) == expected
 
 
+def test_member_pages_list_every_vertex_once(spark, tables):
+    filed = tables.filed_under(brute_force.degrees(tables.multigraph))
+    sizes = Counter(filed.values())
+    pages = partitions.community_member_pages(spark, tables.folder, page_size=8).collect()
+
+    listed = [(vertex, page.community) for page in pages for vertex in page.members]
+    assert sorted(listed) == sorted(filed.items())
+    assert all(page.n_members == sizes[page.community] and len(page.members) < 30 for page in pages)
+
+
 def test_core_numbers(spark, tables):
     found = keyed(structure.core_numbers(spark, tables.folder), "core_number")
     assert found == brute_force.core_numbers(tables.canonical)

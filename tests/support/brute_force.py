@@ -94,7 +94,8 @@ def walk_shares(edges: Edges, starts: Iterable[int], restart: float) -> dict[int
     for start in starts:
         shares = home = (ids == start).astype(float)
         for _ in range(120):
-            shares = restart * home + (1 - restart) * np.bincount(targets, (shares / degree)[sources])
+            moved = np.bincount(targets, (shares / degree)[sources])
+            shares = restart * home + (1 - restart) * moved
         found[start] = dict(zip(ids.tolist(), shares))
     return found
 
@@ -155,7 +156,8 @@ def serial_louvain(edges: Edges, target: int = 1, start: Labels | None = None) -
 
 
 def kmeans_cost(points: np.ndarray, roles: np.ndarray) -> float:
-    return sum(points[roles == role].var(axis=0).sum() * (roles == role).sum() for role in set(roles))
+    clusters = [points[roles == role] for role in set(roles)]
+    return sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)
 
 
 def best_kmeans_cost(points: np.ndarray, k: int, n_runs: int) -> float:

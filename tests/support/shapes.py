@@ -42,8 +42,11 @@ def ring_of_cliques(n_cliques: int, size: int) -> Edges:
 def planted(n_groups: int, size: int, inside: float, between: float, seed: int = 0) -> Edges:
     """A random graph whose groups of consecutive ids are denser inside than between."""
     draw = random.Random(seed).random
-    pairs = combinations(range(n_groups * size), 2)
-    return unit((a, b) for a, b in pairs if draw() < (inside if a // size == b // size else between))
+    return unit(
+        (a, b)
+        for a, b in combinations(range(n_groups * size), 2)
+        if draw() < (inside if a // size == b // size else between)
+    )
 
 
 DIAMOND = clique([1, 2, 3]) | clique([2, 3, 4])

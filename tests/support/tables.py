@@ -110,9 +110,9 @@ def odd_rows() -> dict[str, list[tuple]]:
         "pair_requests": [(number, *some_pair()) for number in range(80)]
         + [(80, 3, 3), (81, 3, None), (82, None, 3), (83, None, None), (84, 998, 999)],
         "link_reviews": [
-            (number, *some_pair(), date(2024, 1 + number % 12, 1), chance.choice([True, False, None]))
-            for number in range(120)
+            (n, *some_pair(), date(2024, 1 + n % 12, 1), chance.choice([True, False, None]))
+            for n in range(120)
         ],
         "watchlist": [(vertex,) for vertex in (hub, 3, 3, SMALLEST_ID, 109, 210, 300, 999, None)],
-        "lineitem": [(chance.randrange(40), some_id()) for _ in range(160)] + [(77, 777), (77, 777)],
+        "lineitem": [(chance.randrange(40), some_id()) for _ in range(160)] + [(77, 777)] * 2,
     }

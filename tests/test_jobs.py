@@ -1,4 +1,7 @@
-"""Whole jobs: their reports, and what a second run or a stop does to their output."""
+"""Whole jobs: their reports, and what a second run or a stop does to their output.
+
+The broken input lines are made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -27,7 +30,8 @@ def report_lines(spark, path):
 
 
 def test_triangle_report_is_replaced_only_by_a_finished_run(spark, tmp_path):
-    first = write_files(tmp_path / "first", {"a": ["# note", "10 9", "broken"], "b": ["2 9", "2 10"]})
+    files = {"a": ["# note", "10 9", "broken"], "b": ["2 9", "2 10"]}
+    first = write_files(tmp_path / "first", files)
     second = write_files(tmp_path / "second", {"a": ["5 5"]})
     output = str(tmp_path / "out")
 
@@ -49,7 +53,8 @@ def test_community_report_names_refused_files(spark, tmp_path, caplog, reading,
     folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
     cli.main(["community-report", folder, output, "--reading", reading, "--target", "2"], spark)
 
-    assert "Refused bad: line 2 is malformed" in caplog.text
+    assert "Refused 1 file(s)" in caplog.text
+    assert report_lines(spark, f"{output}/refused") == ["bad: line 2 is malformed"]
     assert report_lines(spark, output) == [
         "图的节点数: 6",
         f"图的边数: {n_edges}",
