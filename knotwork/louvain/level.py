@@ -38,7 +38,7 @@ class Level:
 
     @classmethod
     def bottom(cls, edges: DataFrame, by: str | None = None) -> Level:
-        """Level 0 of one graph, or of one graph per non-null value of the column ``by``."""
+        """Level 0 of one graph, or of one graph per value of the column ``by``."""
         graphs = edges.selectExpr(f"{by or 0} AS graph", "src", "dst", "weight")
         return cls(graphs if number_type(graphs) == EXACT else _with_whole_weights(graphs))
 

@@ -9,6 +9,7 @@ from knotwork.functions.arithmetic import surplus
 from knotwork.functions.pairs import from_both_ends
 from knotwork.louvain.level import BY_GRAPH, Level
 from knotwork.operators.assignments import label_by_smallest_member
+from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
 from knotwork.plans.ordering import top_per_group
 
@@ -35,13 +36,14 @@ def rising_mergers(level: Level, graphs: Lookup) -> DataFrame:
     )
 
 
-def merge_safely(mergers: DataFrame) -> DataFrame:
+def merge_safely(level: Level, graphs: Lookup) -> DataFrame:
     """``(graph, id, community)`` for a set of `rising_mergers` that do not spoil each other.
 
     A *host* is a vertex that wants to join no heavier one. Every other vertex asks its best
     host, which admits guests from the most attached down for as long as each still gains with
     all earlier ones inside. A graph with any rising merger makes at least one.
     """
+    mergers = checkpoint(rising_mergers(level, graphs))
     guests = Lookup.of(mergers.selectExpr("graph", "id AS neighbor").distinct())
     gain = surplus("volume", "weight", "degree", "neighbor_degree")
     to_hosts = guests.join(mergers, ["graph", "neighbor"], "anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from knotwork.louvain.level import BY_GRAPH, Level
 from knotwork.louvain.mergers import merge_safely, rising_mergers
 from knotwork.louvain.remainder import cluster_remainders
-from knotwork.louvain.sweeps import cluster_by_sweeps, improve_by_sweeps
+from knotwork.louvain.sweeps import MILDEST_PENALTY, cluster_by_sweeps, improve_by_sweeps
 from knotwork.operators.assignments import label_by_smallest_member
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import TASK_EDGES
@@ -29,7 +29,9 @@ _TINY_GRAPH_LINKS = 1_000
 _FEW_MERGERS = 0.25
 
 _MAX_SWEEPS = 30
-_SWEEP_TOLERANCE = 0.03
+
+# Before further levels, another sweep is not worth a rise in modularity below this.
+_NEGLIGIBLE_RISE = 0.002
 
 
 def louvain(
@@ -45,8 +47,8 @@ def louvain(
     `exact_communities`. The result does not depend on row order or partitioning.
 
     ``start`` is an assignment to improve on instead of starting from single vertices.
-    ``by`` names a column with one graph per value. These are all clustered together, each as
-    it would be alone, and the column is returned too.
+    ``by`` names a column without nulls that has one graph per value. These are all clustered
+    together, each as it would be alone, and the column is returned too.
     """
     if start is not None and by is not None:
         raise ValueError("A start partition can only be given for a single graph.")
@@ -59,13 +61,13 @@ def louvain(
 
 def local_moving(edges: DataFrame, start: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
     """Improve an assignment by moving single vertices. Labels stay; modularity never falls."""
-    moved = improve_by_sweeps(Level.bottom(edges), start, max_sweeps, _SWEEP_TOLERANCE)
+    moved = improve_by_sweeps(Level.bottom(edges), start, max_sweeps, negligible=0.0)
     return moved.table.select("id", "community")
 
 
 def warm_level(bottom: Level, start: DataFrame) -> Level:
     """Level 1 of a single graph, reached by local moving from the assignment ``start``."""
-    moved = improve_by_sweeps(bottom, start, _MAX_SWEEPS, _SWEEP_TOLERANCE)
+    moved = improve_by_sweeps(bottom, start, _MAX_SWEEPS, _NEGLIGIBLE_RISE)
     return bottom.merged(label_by_smallest_member(moved, BY_GRAPH))
 
 
@@ -107,27 +109,34 @@ def _climb_distributed(level: Level, graphs: Lookup, other_moves: list[DataFrame
     ``other_moves``, which concern other graphs, are made at the same time.
     """
     logger.info("Level %d: %d edges, %d open graphs", level.number, level.edges.size, graphs.size)
-    moves = list(other_moves)
-    swept = graphs
+    moves, swept = list(other_moves), graphs
     if level.number > 0:
-        mergers = Lookup.of(rising_mergers(level, graphs))
-        if mergers.size == 0:
+        gaining = _count_clear_gains(level, graphs)
+        if gaining.size == 0:
             return None
-        counts = mergers.table.groupBy("graph").agg(F.count("*").alias("n_mergers"))
-        swept = Lookup.of(
-            graphs.table.join(counts, "graph").where(f"n_mergers >= {_FEW_MERGERS} * n_links")
-        )
-        if swept.size < graphs.size:
-            moves.append(merge_safely(swept.join(mergers.table, "graph", "anti")))
+        swept = Lookup.of(gaining.table.where(f"n_clear >= {_FEW_MERGERS} * n_links"))
+        if swept.size < gaining.size:
+            moves.append(merge_safely(level, gaining.where(f"n_clear < {_FEW_MERGERS} * n_links")))
     if swept.size:
         moves.append(cluster_by_sweeps(level, swept))
-    all_moves = reduce(DataFrame.unionByName, moves)
-    higher = level.merged(all_moves)
+    higher = _merge_verified(level, reduce(DataFrame.unionByName, moves), swept)
+    return higher if higher.vertices.size < level.vertices.size else None
+
 
-    # Simultaneous moves can cancel out. Where they did, take the certain gains instead.
+def _count_clear_gains(level: Level, graphs: Lookup) -> Lookup:
+    """The graphs with a rising merger, and ``n_clear``: how many of those a sweep would take."""
+    is_clear = f"weight / degree > {MILDEST_PENALTY}D * neighbor_degree / volume"
+    mergers = rising_mergers(level, graphs)
+    counts = mergers.groupBy("graph").agg(F.expr(f"count_if({is_clear}) AS n_clear"))
+    return Lookup.of(graphs.join(counts, "graph"))
+
+
+def _merge_verified(level: Level, moves: DataFrame, swept: Lookup) -> Level:
+    """Make the moves. Where a swept graph's moves cancel out, take its certain gains instead."""
+    higher = level.merged(moves)
     reached = higher.graphs.table.selectExpr("graph", "score AS reached")
     stalled = Lookup.of(swept.table.join(reached, "graph").where("reached <= score"))
-    if stalled.size:
-        sure = merge_safely(Lookup.of(rising_mergers(level, stalled)).table)
-        higher = level.merged(stalled.join(all_moves, "graph", "anti").unionByName(sure))
-    return higher if higher.vertices.size < level.vertices.size else None
+    if stalled.size == 0:
+        return higher
+    certain = merge_safely(level, stalled)
+    return level.merged(stalled.join(moves, "graph", "anti").unionByName(certain))

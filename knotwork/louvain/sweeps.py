@@ -22,30 +22,40 @@ from knotwork.plans.joins import Lookup
 
 # (share of vertices that may move, factor on the penalty for a community's size) per sweep.
 # A hub looks attractive to each neighbour alone but not to all of them at once, so size is
-# penalised heavily until the natural groups have formed, and at its true rate only in the end.
-COOLING = ((0.7, 8.0), (0.9, 6.0), (0.9, 4.0), (0.9, 3.0), (0.9, 2.0), (0.8, 1.5), (0.5, 1.0))
+# penalised heavily until the natural groups have formed. Gains too slight to pass even the last
+# factor are the ones that simultaneous moves spoil; `knotwork.louvain.mergers` collects them.
+FIRST_COOLING = ((0.7, 8.0), (0.9, 5.0), (0.9, 3.0), (0.8, 2.0), (0.6, 1.5))
+
+# Above the first level, summed weights already say who belongs together.
+LATER_COOLING = ((0.7, 4.0), (0.9, 2.5), (0.8, 1.5), (0.6, 1.2))
+MILDEST_PENALTY = LATER_COOLING[-1][1]
 
 # The share of vertices that may move while a supplied partition is improved.
 _IMPROVING_SHARE = 0.85
 
+# Improving may leave gains untaken that add up to this share of what it has gained.
+_LEFT_ON_OFFER = 0.03
+
 
 def cluster_by_sweeps(level: Level, graphs: Lookup) -> DataFrame:
     """``(graph, id, community)`` for the given graphs of a level, starting from singletons."""
     size = level.vertices.size
     vertices = _with_volume(level, graphs)
-    state = vertices.table.selectExpr("graph", "id", "degree", "id AS community")
+    state = level.vertices.table.selectExpr("graph", "id", "degree", "id AS community")
+    cooling = LATER_COOLING if level.number else FIRST_COOLING
     with _adjacency(level, vertices) as adjacency:
-        for number, (share, penalty) in enumerate(COOLING):
+        for number, (share, penalty) in enumerate(cooling):
             choices = _choose(adjacency, Lookup(state, size), penalty)
-            state = checkpoint(_move(choices, share, seed=level.number * len(COOLING) + number))
+            state = checkpoint(_move(choices, share, seed=(level.number, number)))
     return label_by_smallest_member(Lookup(state, size), BY_GRAPH)
 
 
-def improve_by_sweeps(level: Level, start: DataFrame, max_sweeps: int, tolerance: float) -> Lookup:
+def improve_by_sweeps(level: Level, start: DataFrame, max_sweeps: int, negligible: float) -> Lookup:
     """Move the vertices of a level's only graph, starting from ``(id, community)``.
 
     A sweep is kept only if modularity rises, exactly; after a loss, fewer vertices may move.
-    Sweeps end when the gains still on offer are below ``tolerance`` times the rise so far.
+    Sweeps end when the gains still on offer are small beside the rise so far, or add up to no
+    more than the ``negligible`` amount of modularity.
     """
     size = level.vertices.size
     vertices = _with_volume(level, level.graphs)
@@ -55,13 +65,15 @@ def improve_by_sweeps(level: Level, start: DataFrame, max_sweeps: int, tolerance
             _choose(adjacency, Lookup(state, size), penalty=1.0),
             score=F.sum(surplus("volume", "own_links", "degree", "own_total")),
             on_offer="2 * sum(advantage)",
+            negligible=f"{negligible}D * pow(max(volume), 2)",
         )
 
     with _adjacency(level, vertices) as adjacency:
         choices, first = evaluate(checkpoint(assign(vertices.table, start)))
         kept, share = first, _IMPROVING_SHARE
         for number in range(max_sweeps if size else 0):
-            if kept["on_offer"] <= tolerance * float(kept["score"] - first["score"]):
+            rise = float(kept["score"] - first["score"])
+            if kept["on_offer"] <= max(_LEFT_ON_OFFER * rise, kept["negligible"]):
                 break
             trial, measured = evaluate(_move(choices, share, seed=number))
             if measured["score"] > kept["score"]:
@@ -69,6 +81,7 @@ def improve_by_sweeps(level: Level, start: DataFrame, max_sweeps: int, tolerance
             elif measured["score"] < kept["score"]:
                 share /= 2
             else:
+                # Nobody moved, or neighbours traded places. Even odds end both soonest.
                 share = 0.5
     return Lookup(choices.select("graph", "id", "community"), size)
 
@@ -122,6 +135,6 @@ def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
     )
 
 
-def _move(choices: DataFrame, share: float, seed: int) -> DataFrame:
+def _move(choices: DataFrame, share: float, seed: object) -> DataFrame:
     moved = F.when(uniform(seed, "id") < share, F.col("choice")).otherwise(F.col("community"))
     return choices.select("graph", "id", "degree", moved.alias("community"))

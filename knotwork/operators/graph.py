@@ -67,7 +67,7 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def neighbor_counts(edges: DataFrame) -> DataFrame:
-    """``(id, degree)`` of a graph without self-loops, ignoring weights."""
+    """``(id, degree)``: how often each id is an end, so its neighbours in a canonical graph."""
     ends = edges.selectExpr("explode(array(src, dst)) AS id")
     return ends.groupBy("id").agg(F.count("*").alias("degree"))
 

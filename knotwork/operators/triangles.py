@@ -101,14 +101,21 @@ def triangle_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(n_triangles, floor_total, n_wedges, transitivity)`` per graph, from per-vertex counts.
 
     ``floor_total`` truncates each vertex's third before summing. It undercounts, and is only
-    there to reconcile with older reports that were computed that way.
+    there to reconcile with older reports that were computed that way. A hub with billions of
+    neighbours has more wedges than 64 bits hold; then ``n_wedges`` alone is null.
     """
     totals = counts.groupBy(*by).agg(
         F.expr("coalesce(sum(triangles), 0) div 3 AS n_triangles"),
         F.expr("coalesce(sum(triangles div 3), 0) AS floor_total"),
-        F.expr("coalesce(sum(cast(degree AS decimal(19)) * (degree - 1)) div 2, 0) AS n_wedges"),
+        F.expr("coalesce(sum(cast(degree AS decimal(19)) * (degree - 1)) / 2, 0) AS wedges"),
+    )
+    return totals.selectExpr(
+        *by,
+        "n_triangles",
+        "floor_total",
+        "try_cast(wedges AS bigint) AS n_wedges",
+        "try_divide(3D * n_triangles, wedges) AS transitivity",
     )
-    return totals.withColumn("transitivity", F.expr("try_divide(3D * n_triangles, n_wedges)"))
 
 
 def edge_support(edges: Graph) -> DataFrame:

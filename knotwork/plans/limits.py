@@ -29,8 +29,8 @@ BROADCAST_ROWS = Limit("spark.knotwork.broadcastRows", 1_000_000)
 # Most rows of one key that a shuffle join sends to one task. Keys with more are salted.
 HOT_KEY_ROWS = Limit("spark.knotwork.hotKeyRows", 500_000)
 
-# Most edges that one Python task holds: a block of a graph, or what contraction has left of it.
-TASK_EDGES = Limit("spark.knotwork.taskEdges", 150_000)
+# Most edges that contraction may have left of a graph for one task to finish it.
+TASK_EDGES = Limit("spark.knotwork.taskEdges", 50_000)
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:

@@ -139,6 +139,9 @@ class CommunityUpkeep(StreamJob):
     much smaller graph of cells.
     """
 
+    # Stored cells that cover less than this share of the vertices are no use as a start.
+    MIN_KNOWN_SHARE = 0.4
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._edges = self._table(
@@ -151,11 +154,11 @@ class CommunityUpkeep(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._edges.upsert(batch_id, weighted_edges(batch))
         bottom = Level.bottom(self._edges.read())
-        if batch_id == 0:
-            cells = next_level(bottom) or bottom
-        else:
-            stored = self._assignment.read(before=batch_id)
+        stored = self._assignment.read(before=batch_id)
+        if stored.count() > self.MIN_KNOWN_SHARE * bottom.vertices.size:
             cells = warm_level(bottom, stored.selectExpr("id", "cell AS community"))
+        else:
+            cells = next_level(bottom) or bottom
         cell_of = cells.assignment().selectExpr("id", "community AS cell")
         self._assignment.replace(batch_id, top_level(cells).assignment().join(cell_of, "id"))
 

@@ -5,7 +5,7 @@ import pytest
 from knotwork.louvain import exact_communities, local_moving, louvain, sweeps
 from knotwork.louvain.evolution import track_communities
 from knotwork.louvain.level import Level
-from knotwork.louvain.mergers import merge_safely, rising_mergers
+from knotwork.louvain.mergers import merge_safely
 from knotwork.louvain.method import next_level
 from tests.support import brute_force, checks, shapes
 from tests.support.frames import assignment_frame, edge_frame, frame, keyed, sorted_rows
@@ -74,7 +74,7 @@ def test_target_stops_early(spark):
 
 def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, no_single_task, monkeypatch):
     # If everybody moves at once, the two ends of each edge merely trade places.
-    monkeypatch.setattr(sweeps, "COOLING", ((1.0, 1.0),))
+    monkeypatch.setattr(sweeps, "FIRST_COOLING", ((1.0, 1.0),))
     higher = next_level(Level.bottom(edge_frame(spark, shapes.unit([(1, 2), (3, 4)]))))
     assert labels_of(higher.assignment()) == {1: 1, 2: 1, 3: 3, 4: 3}
 
@@ -83,7 +83,7 @@ def test_host_turns_guests_away_before_they_lose(spark):
     # Each leaf gains by joining the centre alone, but all of them together would score 0.
     edges = dict.fromkeys(shapes.star(0, range(1, 21)), 4) | {(n, n): 1 for n in range(1, 21)}
     level = Level.bottom(edge_frame(spark, edges))
-    moves = labels_of(merge_safely(rising_mergers(level, level.graphs)))
+    moves = labels_of(merge_safely(level, level.graphs))
     labels = {vertex: moves.get(vertex, vertex) for vertex in range(21)}
 
     assert 1 < len(moves) < 21
