@@ -95,7 +95,7 @@ def _with_volume(level: Level, graphs: Lookup) -> Lookup:
 def _adjacency(level: Level, vertices: Lookup) -> Adjacency:
     """Weighted neighbour rows. A weightless row to itself tells each vertex its own community."""
     links = level.edges.table.where("src <> dst").select("graph", from_both_ends(), "weight")
-    rows = vertices.join(links, ["graph", "id"]).unionByName(
+    rows = vertices.join(links, ["id", "graph"]).unionByName(
         vertices.table.selectExpr("*", "id AS neighbor", "0L AS weight")
     )
     return Adjacency(rows, 2 * level.edges.size + vertices.size, vertices.size, BY_GRAPH)
@@ -118,13 +118,13 @@ def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
     gain = "(double(volume) * links - degree * price)"
     return (
         adjacency.gather(offers)
-        .groupBy("graph", "id", "degree", "volume", "community", "total")
+        .groupBy("id", "graph", "degree", "volume", "community", "total")
         .agg(
             F.expr("sum(weight) AS links"),
             F.expr("max(id = neighbor) AS is_own"),
             F.expr("min(if(id = neighbor, own_price, price)) AS price"),
         )
-        .groupBy("graph", "id", "degree", "volume")
+        .groupBy("id", "graph", "degree", "volume")
         .agg(
             F.expr("max(if(is_own, community, NULL)) AS community"),
             F.expr("max(if(is_own, links, NULL)) AS own_links"),

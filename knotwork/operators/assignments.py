@@ -28,7 +28,7 @@ def resolve_assignment(filed: DataFrame) -> DataFrame:
 
 def assign(ids: DataFrame, assignment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``community`` to a table with one row per ``id``."""
-    labelled = ids.join(assignment.select(*by, "id", "community"), [*by, "id"], "left")
+    labelled = ids.join(assignment.select(*by, "id", "community"), ["id", *by], "left")
     return labelled.withColumn("community", F.coalesce("community", "id"))
 
 
@@ -44,7 +44,7 @@ def compose_assignments(fine: DataFrame, coarse: Assignment, by: Sequence[str] =
     """``(id, fine_community, community)``, where ``coarse`` groups the communities of ``fine``."""
     parents = Lookup.of(coarse).select(*by, "id AS fine_community", "community")
     members = fine.selectExpr(*by, "id", "community AS fine_community")
-    return parents.join(members, [*by, "fine_community"], "left").selectExpr(
+    return parents.join(members, ["fine_community", *by], "left").selectExpr(
         *by, "id", "fine_community", "coalesce(community, fine_community) AS community"
     )
 
@@ -69,7 +69,7 @@ def with_community_totals(
     joined back, so that a giant community is never held by one task.
     """
     members = Lookup.of(assignment)
-    keys = [*by, "community"]
+    keys = ["community", *by]
     over = f"OVER (PARTITION BY {', '.join(keys)})" if members.is_small else ""
     columns = [F.expr(f"{aggregate} {over} AS {name}") for name, aggregate in aggregates.items()]
     if members.is_small:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,15 @@ from knotwork.operators.cascade import fallen_members
 from knotwork.operators.components import component_labels
 from knotwork.operators.stored_graph import StoredGraph
 from knotwork.operators.triangles import triangles_with_values
-from knotwork.plans.checkpoints import checkpoint_counted, checkpoint_measured
+from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import partitions_for
 
 _SIDES = ("ab", "ac", "bc")
 
+# While at most this share of the edges has fallen, the tables are not worth rewriting.
+_FEW_FALLEN = 0.2
+
 # Peeling that goes on for this many steps is following long chains of removals.
 _PLAIN_STEPS = 16
 
@@ -26,32 +27,35 @@ def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
     """``(src, dst, triangles)`` of the ``k``-truss of a canonical graph, for ``k >= 3``.
 
     That is the largest set of edges in which each lies in ``k - 2`` triangles of the set
-    (Cohen 2008). Triangles are listed and counted once. Each step then removes the edges with
-    too few and subtracts just the triangles that this breaks, so as soon as few edges fall,
-    nothing large is shuffled any more.
+    (Cohen 2008). Triangles are listed and counted once. Then edges with too few fall, and just
+    the triangles that this breaks are subtracted. As soon as few edges fall, a step only reads
+    the large tables and shuffles nothing but the losses.
     """
     if k < 3:
         raise ValueError(f"A truss needs k of at least 3, not {k}.")
     numbered, listed = _numbered_triangles(edges)
-    intact, n_triangles = checkpoint_counted(listed.select("a", *_SIDES))
-    support = _count_sides(intact).selectExpr("id", f"n - {k - 2} AS slack")
-    for step in itertools.count():
-        support, measured = checkpoint_measured(
-            support, size="count(1)", n_weak="count_if(slack < 0)"
+    intact = Lookup.of(listed.select("a", *_SIDES))
+    counted = _count_sides(intact.table).selectExpr("id", f"n - {k - 2} AS slack")
+    has_long_chains = False
+    while True:
+        counted, measured = checkpoint_measured(
+            counted, size="count(1)", n_weak="count_if(slack < 0)"
         )
         if not measured["n_weak"]:
             break
-        if step < _PLAIN_STEPS:
-            fallen = Lookup(support.where("slack < 0"), measured["n_weak"])
-        else:
-            fallen = _follow_chains(intact, n_triangles, Lookup(support, measured["size"]))
+        support = Lookup(counted, measured["size"])
+        fallen = Lookup(counted.where("slack < 0"), measured["n_weak"])
+        if has_long_chains:
+            fallen = _follow_chains(intact, support)
+        elif fallen.size <= _FEW_FALLEN * support.size:
+            fallen, has_long_chains = _follow_steps(intact, support, fallen, k)
         intact, losses = _break_triangles(intact, fallen)
-        support = (
-            losses.join(support, "id", "left")
+        counted = (
+            losses.join(counted, "id", "left")
             .selectExpr("id", "slack - coalesce(n, 0) AS slack")
             .where(f"slack + {k - 2} > 0")
         )
-    return numbered.join(support, "id").selectExpr("src", "dst", f"slack + {k - 2} AS triangles")
+    return numbered.join(counted, "id").selectExpr("src", "dst", f"slack + {k - 2} AS triangles")
 
 
 def triangle_linked_communities(edges: DataFrame) -> DataFrame:
@@ -81,18 +85,39 @@ def _count_sides(listed: DataFrame) -> DataFrame:
     return sides.groupBy("id").agg(F.expr("count(1) AS n"))
 
 
-def _break_triangles(intact: DataFrame, fallen: Lookup) -> tuple[DataFrame, Lookup]:
+def _mark_broken(listed: DataFrame, fallen: Lookup) -> DataFrame:
+    marked = fallen.select("id", "true AS fell").join_ends(listed, "left", ends=_SIDES)
+    return marked.selectExpr("a", *_SIDES, "coalesce(ab_fell, ac_fell, bc_fell, false) AS broken")
+
+
+def _break_triangles(intact: Lookup, fallen: Lookup) -> tuple[Lookup, Lookup]:
     """The triangles without a fallen side, and how many of the others each edge loses."""
-    marked = fallen.select("id", "true AS fell").join_ends(intact, "left", ends=_SIDES)
     marked, measured = checkpoint_measured(
-        marked.selectExpr("a", *_SIDES, "coalesce(ab_fell, ac_fell, bc_fell, false) AS broken"),
-        n_broken="count_if(broken)",
+        _mark_broken(intact.table, fallen), n_broken="count_if(broken)"
     )
     losses = Lookup(_count_sides(marked.where("broken")), len(_SIDES) * measured["n_broken"])
-    return marked.where("NOT broken"), losses
+    return Lookup(marked.where("NOT broken"), intact.size), losses
+
+
+def _follow_steps(intact: Lookup, support: Lookup, fallen: Lookup, k: int) -> tuple[Lookup, bool]:
+    """Add the edges that the fallen ones bring down, and say whether they are still falling."""
+    n_broken = (k - 3) * fallen.size
+    for _ in range(_PLAIN_STEPS):
+        broken = _mark_broken(intact.table, fallen).where("broken")
+        losses = Lookup(_count_sides(broken), len(_SIDES) * n_broken)
+        more, measured = checkpoint_measured(
+            losses.join(support.table, "id").where("slack < n"),
+            size="count(1)",
+            n_triangles=f"sum(slack + {k - 2})",
+        )
+        if measured["size"] == fallen.size:
+            return fallen, False
+        fallen, n_broken = Lookup(more, measured["size"]), measured["n_triangles"]
+    return fallen, True
 
 
-def _follow_chains(intact: DataFrame, n_triangles: int, support: Lookup) -> Lookup:
-    n_partitions = partitions_for(intact.sparkSession, n_triangles)
-    blocks = support.join_ends(intact, ends=_SIDES).repartitionByRange(n_partitions, "a", "ab")
+def _follow_chains(intact: Lookup, support: Lookup) -> Lookup:
+    n_partitions = partitions_for(intact.table.sparkSession, intact.size)
+    rows = support.join_ends(intact.table, ends=_SIDES)
+    blocks = rows.repartitionByRange(n_partitions, "a", "ab")
     return Lookup.of(fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES]))

@@ -26,10 +26,11 @@ class Adjacency:
     def __init__(self, rows: DataFrame, n_rows: int, state_size: int, by: Sequence[str] = ()):
         spark = rows.sparkSession
         n_partitions = partitions_for(spark, n_rows)
-        self._keys = [*by, "neighbor"]
+        # The id leads every key, since sorts compare the first column fastest.
+        self._keys = ["neighbor", *by]
         if state_size <= BROADCAST_ROWS.get(spark):
             self._salting = None
-            layout = [*by, "id"]
+            layout = ["id", *by]
         else:
             self._salting = Salting.of(rows, self._keys)
             rows, layout = self._salting.scatter(rows), self._salting.join_keys

@@ -141,7 +141,7 @@ class Lookup:
         joined = rows
         for end in ends:
             renamed = self.select(*by, f"id AS {end}", *[f"{v} AS {end}_{v}" for v in values])
-            joined = renamed._join(joined, [*by, end], how, rows, ends)
+            joined = renamed._join(joined, [end, *by], how, rows, ends)
         return joined
 
     def _join(

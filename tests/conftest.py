@@ -26,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Tiny inputs would spend their time clearing full-sized memory pages.
+            "spark.buffer.pageSize": "1m",
             # A zone with daylight saving shows up any dependence on the session's clock.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
