@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from knotwork.operators import cores
 from knotwork.operators.components import connected_components
 from knotwork.operators.cores import core_numbers
 from knotwork.operators.label_propagation import label_propagation
@@ -33,6 +34,13 @@ def test_cores_peel_a_long_chain(spark):
     assert found == brute_force.core_numbers(edges)
 
 
+def test_cores_cut_a_crowded_shell_into_ranges(spark, monkeypatch):
+    monkeypatch.setattr(cores, "MAX_PARTITION_ROWS", 1000)
+    edges = shapes.path(range(-1, 15_000)) | shapes.clique(range(-5, 0))
+    found = keyed(core_numbers(edge_frame(spark, edges)), "core_number")
+    assert found == brute_force.core_numbers(edges)
+
+
 def test_truss_unravels_a_long_tube_from_its_ends(spark):
     # On a triangulated tube, only the edges of the two rims lie in a single triangle.
     tube = shapes.unit((a, a + step) for a in range(2000) for step in (1, 4, 5))
@@ -41,7 +49,7 @@ def test_truss_unravels_a_long_tube_from_its_ends(spark):
     assert sorted_rows(found) == [(*edge, 3) for edge in solid]
 
 
-def test_higher_truss(spark):
+def test_higher_truss_with_salted_joins(spark, large_joins):
     expected = sorted((*edge, n) for edge, n in brute_force.truss(WITH_HUB, 6).items())
     assert expected
     assert sorted_rows(truss_edges(edge_frame(spark, WITH_HUB), k=6)) == expected

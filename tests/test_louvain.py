@@ -66,6 +66,11 @@ def test_fully_distributed_run_ends_without_a_gaining_merger(spark, no_single_ta
     checks.assert_good_louvain(WITH_HUB, labels, target=1)
 
 
+def test_fully_distributed_run_cuts_a_path_well(spark, no_single_task):
+    edges = shapes.path(range(1000))
+    checks.assert_good_louvain(edges, labels_of(louvain(edge_frame(spark, edges))), 5, margin=0.01)
+
+
 def test_target_stops_early(spark):
     edges = edge_frame(spark, shapes.path(range(600)))
     early, late = (len(set(labels_of(louvain(edges, n)).values())) for n in (200, 1))

@@ -69,6 +69,16 @@ def test_adjacency_spreads_a_hub(spark, skewed):
         assert gathered.where("value = -neighbor").count() == skewed.dropna().count()
 
 
+@pytest.mark.parametrize(("state_size", "n_shuffles"), [(100, 0), (1000, 2)])
+def test_a_step_never_shuffles_the_adjacency(spark, skewed, plan_of, state_size, n_shuffles):
+    state = spark.range(state_size).selectExpr("id", "-id AS value")
+    with settings(spark, SHUFFLE_IN_FULL), Adjacency(skewed, N_ROWS, state_size) as adjacency:
+        adjacency.gather(state).count()
+        plan = plan_of(adjacency.gather(state).groupBy("id").sum("value"))
+    # At most the state and the partial sums move.
+    assert plan.count("ENSURE_REQUIREMENTS") == n_shuffles
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of):
     def strategy(n_rows):
         table = Lookup.of(spark.range(n_rows).selectExpr("id", "-id AS value"))
