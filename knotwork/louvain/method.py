@@ -23,7 +23,7 @@ DEFAULT_TARGET = 5
 
 # An input graph with more links than this is swept by the cluster first, even if it would fit
 # into a task. Below it, too few vertices are left for simultaneous moves to average out.
-_TINY_GRAPH_LINKS = 1_000
+_TINY_GRAPH_LINKS = 2_000
 
 # With fewer rising mergers per link than this, making them directly beats a series of sweeps.
 _FEW_MERGERS = 0.25

@@ -41,7 +41,7 @@ def cluster_remainders(level: Level, graphs: Lookup, target: float) -> DataFrame
 def _cluster(edges: pd.DataFrame, target: float) -> pd.DataFrame:
     volume = int(edges["volume"].iat[0])
     links = list(zip(*(edges[column].tolist() for column in ("src", "dst", "weight"))))
-    label = {vertex: vertex for vertex, _, _ in links}
+    label = {vertex: vertex for link in links for vertex in link[:2]}
     n_unlinked = int(edges["n_vertices"].iat[0]) - len(label)
     while True:
         weights: Weights = {vertex: Counter() for vertex in sorted(set(label.values()))}

@@ -11,9 +11,8 @@ from tests.support import brute_force, checks, shapes
 from tests.support.frames import assignment_frame, edge_frame, frame, keyed, sorted_rows
 
 # Large enough to be swept, with a hub that touches every vertex.
-WITH_HUB = shapes.planted(12, 25, inside=0.3, between=0.004) | dict.fromkeys(
-    shapes.star(999, range(300)), 2
-)
+WITH_HUB = shapes.planted(18, 25, inside=0.3, between=0.004)
+WITH_HUB |= dict.fromkeys(shapes.star(999, range(450)), 2)
 
 
 def labels_of(result):
@@ -50,7 +49,7 @@ def test_result_ignores_row_order_and_join_strategy(spark, hub_labels, large_joi
 
 
 def test_graphs_of_one_run_do_not_affect_each_other(spark, hub_labels):
-    graphs = {"hub": WITH_HUB, "grid": shapes.grid(30), "pairs": shapes.path([1, 2, 3, 4])}
+    graphs = {"hub": WITH_HUB, "grid": shapes.grid(33), "pairs": shapes.path([1, 2, 3, 4])}
     rows = [(name, *edge, weight) for name in graphs for edge, weight in graphs[name].items()]
     edges = frame(spark, rows, "name string, src bigint, dst bigint, weight bigint")
     found = louvain(edges, by="name").collect()
