@@ -21,7 +21,8 @@ def build_hierarchy(edges: DataFrame, path: str, last_level: int | None = None)
     Level 0 has every vertex alone; each further level only merges communities and strictly
     raises modularity. A level is the tables ``assignment`` and ``graph``, and counts only when
     both are whole. It is computed from the stored level below and nothing else, so stops and
-    resumes leave no trace, and ``edges`` is only read if level 0 is missing.
+    resumes leave no trace, and ``edges`` is only read if level 0 is missing. Give another graph
+    another ``path``. Fractional weights are stored scaled up to whole numbers.
     """
     spark = edges.sparkSession
     levels = Versions(spark, path)

@@ -18,7 +18,7 @@ _CHANGE_SCHEMA = "src bigint, dst bigint, change_id bigint, weight bigint"
 
 
 class EdgeTable:
-    """A weighted edge table that takes inserts, overwrites and deletes.
+    """An edge table with whole-number weights that takes inserts, overwrites and deletes.
 
     Every pair remembers the change that decided it, and a removed pair stays as a tombstone. So
     logs may be merged in any order and any number of times. A merge writes only its own

@@ -74,6 +74,8 @@ def triangle_outliers(counts: DataFrame) -> DataFrame:
 
 
 def _best_kmeans(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
+    """The cheapest of several runs, which share the cluster at the same time."""
+
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, weightCol="count", maxIter=30, tol=0.01).fit(points)

@@ -13,7 +13,7 @@ from knotwork.louvain.level import BY_GRAPH, Level
 from knotwork.louvain.mergers import merge_safely, rising_mergers
 from knotwork.louvain.remainder import cluster_remainders
 from knotwork.louvain.sweeps import MILDEST_PENALTY, cluster_by_sweeps, improve_by_sweeps
-from knotwork.operators.assignments import label_by_smallest_member
+from knotwork.operators.assignments import label_by_smallest_member, singleton_communities
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import TASK_EDGES
 
@@ -59,9 +59,17 @@ def louvain(
     return result.withColumnRenamed("graph", by) if by else result.drop("graph")
 
 
-def local_moving(edges: DataFrame, start: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
-    """Improve an assignment by moving single vertices. Labels stay; modularity never falls."""
-    moved = improve_by_sweeps(Level.bottom(edges), start, max_sweeps, negligible=0.0)
+def local_moving(
+    edges: DataFrame, start: DataFrame | None = None, max_sweeps: int = _MAX_SWEEPS
+) -> DataFrame:
+    """Improve an assignment, by default that of single vertices, by moving vertices.
+
+    Communities keep their labels, and modularity never falls.
+    """
+    level = Level.bottom(edges)
+    if start is None:
+        start = singleton_communities(level.vertices.table)
+    moved = improve_by_sweeps(level, start, max_sweeps, negligible=0.0)
     return moved.table.select("id", "community")
 
 

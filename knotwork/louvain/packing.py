@@ -38,6 +38,7 @@ def exact_communities(edges: DataFrame, n_communities: int = DEFAULT_TARGET) ->
 
 
 def _pack(level: Level, n_groups: int) -> DataFrame:
+    """Group a level's vertices. Only the heaviest few, and the links among them, are collected."""
     communities = level.vertices.table
     heaviest = communities.orderBy(F.desc("degree"), "id").select("id", "degree").take(_PLACED)
     position = {row["id"]: number for number, row in enumerate(heaviest)}

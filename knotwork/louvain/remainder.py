@@ -39,6 +39,7 @@ def cluster_remainders(level: Level, graphs: Lookup, target: float) -> DataFrame
 
 
 def _cluster(edges: pd.DataFrame, target: float) -> pd.DataFrame:
+    """One graph's remaining levels, in Python's integers so that every comparison is exact."""
     volume = int(edges["volume"].iat[0])
     links = list(zip(*(edges[column].tolist() for column in ("src", "dst", "weight"))))
     label = {vertex: vertex for link in links for vertex in link[:2]}

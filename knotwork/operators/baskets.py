@@ -59,7 +59,10 @@ def _listed_edges(rows: DataFrame) -> DataFrame:
 
 
 def _kinds(rows: DataFrame) -> tuple[Lookup, Lookup]:
-    """``(id, kind)``, and ``(kind, other, n_other)`` for kinds that meet, itself included."""
+    """``(id, kind)``, and the meetings ``(kind, other, n_kind, n_other)`` with both sizes.
+
+    A kind meets itself, and any other meeting is listed in both directions.
+    """
     fingerprint = "struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket)))"
     alike = rows.groupBy("id").agg(F.expr(f"{fingerprint} AS community"))
     kind_of = Lookup.of(label_by_smallest_member(alike).withColumnRenamed("community", "kind"))

@@ -76,6 +76,7 @@ def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
 
 
 def _first_in_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
+    """Name each vertex after whichever of itself and its neighbours has the smallest hash."""
     first = f"if({seeded_hash(seed, 'id')} < {seeded_hash(seed, 'neighbor')}, id, neighbor)"
     return (
         edges.select(from_both_ends())

@@ -127,6 +127,7 @@ def _is_enough(
 
 
 def _candidate_pairs(graph: StoredGraph, threshold: Fraction, min_common: int) -> DataFrame:
+    """The pairs ``(src, dst)`` that pass both filters, once for each rare neighbour they share."""
     rarity = f"neighbor_degree * {_TIE_CLASSES} + pmod(hash(neighbor), {_TIE_CLASSES})"
     members = checkpoint(
         graph.degrees.join_ends(graph.edges)

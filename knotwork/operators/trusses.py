@@ -46,8 +46,8 @@ def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
         support = Lookup(counted, measured["size"])
         fallen = Lookup(counted.where("slack < 0"), measured["n_weak"])
         if has_long_chains:
-            fallen = _follow_chains(intact, support)
-        elif fallen.size <= _FEW_FALLEN * support.size:
+            fallen, has_long_chains = _follow_chains(intact, support), False
+        elif fallen.is_small and fallen.size <= _FEW_FALLEN * support.size:
             fallen, has_long_chains = _follow_steps(intact, support, fallen, k)
         intact, losses = _break_triangles(intact, fallen)
         counted = (
@@ -81,6 +81,7 @@ def _numbered_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _count_sides(listed: DataFrame) -> DataFrame:
+    """``(id, n)``: in how many of the listed triangles each edge lies."""
     sides = listed.selectExpr(f"explode(array({', '.join(_SIDES)})) AS id")
     return sides.groupBy("id").agg(F.expr("count(1) AS n"))
 
@@ -101,6 +102,7 @@ def _break_triangles(intact: Lookup, fallen: Lookup) -> tuple[Lookup, Lookup]:
 
 def _follow_steps(intact: Lookup, support: Lookup, fallen: Lookup, k: int) -> tuple[Lookup, bool]:
     """Add the edges that the fallen ones bring down, and say whether they are still falling."""
+    # An upper bound: each of the first fallen edges lies in fewer than k - 2 triangles.
     n_broken = (k - 3) * fallen.size
     for _ in range(_PLAIN_STEPS):
         broken = _mark_broken(intact.table, fallen).where("broken")
@@ -117,6 +119,7 @@ def _follow_steps(intact: Lookup, support: Lookup, fallen: Lookup, k: int) -> tu
 
 
 def _follow_chains(intact: Lookup, support: Lookup) -> Lookup:
+    """The edges that fall when each range of nearby triangles is peeled to its end."""
     n_partitions = partitions_for(intact.table.sparkSession, intact.size)
     rows = support.join_ends(intact.table, ends=_SIDES)
     blocks = rows.repartitionByRange(n_partitions, "a", "ab")

@@ -81,6 +81,18 @@ def test_similarity_filters_lose_no_pair(spark, min_jaccard, min_common):
     assert sorted_rows(found) == expected
 
 
+def test_shared_hubs_alone_make_no_candidates(spark):
+    # Pairing the 50,000 readers of the same five hubs would take over a billion rows.
+    readers = spark.range(50_000).selectExpr(
+        "explode(array(-1, -2, -3, -4, -5, -10 - id, -11 - id, -100000 - id, -200000 - id, "
+        "-300000 - id)) AS src",
+        "id AS dst",
+    )
+    twins = edge_frame(spark, shapes.unit((a, 10**6 + b) for a in (-6, -7) for b in range(5)))
+    found = similar_vertices(readers.union(twins.drop("weight")))
+    assert sorted_rows(found) == [(-7, -6, 5, 1.0)]
+
+
 def test_rewiring_keeps_degrees_and_destroys_structure(spark):
     edges = shapes.ring_of_cliques(100, 6) | shapes.star(-1, range(0, 600, 2))
     rows = sorted_rows(rewired_copies(edge_frame(spark, edges), n_copies=2))

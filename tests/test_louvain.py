@@ -103,7 +103,7 @@ def test_local_moving_leaves_an_optimum_alone(spark):
 
 
 def test_local_moving_breaks_the_tie_of_a_single_edge(spark):
-    moved = local_moving(edge_frame(spark, {(1, 2): 1}), assignment_frame(spark, {}))
+    moved = local_moving(edge_frame(spark, {(1, 2): 1}))
     assert len(set(labels_of(moved).values())) == 1
 
 
