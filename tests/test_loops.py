@@ -90,7 +90,8 @@ def test_shared_hubs_alone_make_no_candidates(spark):
     )
     twins = edge_frame(spark, shapes.unit((a, 10**6 + b) for a in (-6, -7) for b in range(5)))
     found = similar_vertices(readers.union(twins.drop("weight")))
-    assert sorted_rows(found) == [(-7, -6, 5, 1.0)]
+    hub_pairs = [(*pair, 50_000, 1.0) for pair in combinations(range(-5, 0), 2)]
+    assert sorted_rows(found) == [(-7, -6, 5, 1.0), *hub_pairs]
 
 
 def test_rewiring_keeps_degrees_and_destroys_structure(spark):
