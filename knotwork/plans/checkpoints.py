@@ -57,6 +57,13 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: compressed, and later steps read only their columns."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _reset_runaway_estimate(stored: DataFrame) -> DataFrame:
     """Forget a size estimate that has grown absurd.
 
