@@ -84,6 +84,12 @@ class Salting:
         return frame.join(F.broadcast(self.hot), self.keys, "left").fillna({"_n_salts": 1})
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored, skewed rows to a table of about their own size."""
+    salting = Salting.of(rows, [key])
+    return salting.join(salting.scatter(rows), table)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key and a proven bound on its size, to join to skewed rows.
