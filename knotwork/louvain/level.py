@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.arithmetic import EXACT, number_type, per_squared_volume, product
@@ -23,16 +23,27 @@ BY_GRAPH = ("graph",)
 # Fractional weights are scaled to whole numbers that sum to at most 2 to this power.
 _WEIGHT_BITS = 60
 
+# Weights are multiplied by this, so that a volume stays whole when it is divided by a resolution.
+_RESOLUTION_SCALE = 256
+
 
 class Level:
     """Graphs ``(graph, src, dst, weight)`` whose vertices are communities of original vertices.
 
     Weights are whole numbers. ``steps`` are the assignments that led here from level 0. The
-    tables are stored when they are first asked for.
+    tables are stored when they are first asked for. ``volume`` is the aggregate over a graph's
+    vertices against which the size of a community is weighed.
     """
 
-    def __init__(self, edges: DataFrame, number: int = 0, steps: Sequence[Lookup] = ()):
+    def __init__(
+        self,
+        edges: DataFrame,
+        number: int = 0,
+        steps: Sequence[Lookup] = (),
+        volume: str = "sum(degree)",
+    ):
         self.number = number
+        self._volume = volume
         self._planned_edges = edges
         self._steps = tuple(steps)
 
@@ -42,6 +53,25 @@ class Level:
         graphs = edges.selectExpr(f"{by or 0} AS graph", "src", "dst", "weight")
         return cls(graphs if number_type(graphs) == EXACT else _with_whole_weights(graphs))
 
+    @classmethod
+    def at_resolutions(cls, edges: DataFrame, resolutions: Sequence[float]) -> Level:
+        """Level 0 of one copy of a graph per resolution, which is also the copy's ``graph``.
+
+        Multiplying the penalty for size ranks partitions just as dividing the volume does. The
+        ``modularity`` that such a level states is the quality times the resolution.
+        """
+        if not all(1 / _RESOLUTION_SCALE <= each <= _RESOLUTION_SCALE for each in resolutions):
+            raise ValueError(f"A resolution must be within a factor of {_RESOLUTION_SCALE} of 1.")
+        if number_type(edges) != EXACT:
+            edges = _with_whole_weights(edges, _WEIGHT_BITS - 2 * _RESOLUTION_SCALE.bit_length())
+        copies = edges.select(
+            F.explode(F.lit(list(resolutions))).alias("graph"),
+            "src",
+            "dst",
+            F.expr(f"weight * {_RESOLUTION_SCALE}L AS weight"),
+        )
+        return cls(copies, volume="sum(degree) div cast(graph AS decimal(12, 8))")
+
     @cached_property
     def edges(self) -> Lookup:
         """The stored edges."""
@@ -58,14 +88,19 @@ class Level:
 
         ``n_links`` leaves self-loops out, and ``score`` is exactly modularity times ``volume**2``.
         """
-        return Lookup.of(_describe_graphs(self.vertices.table))
+        return Lookup.of(_describe_graphs(self.vertices.table, F.expr(self._volume)))
+
+    def vertices_of(self, graphs: Lookup) -> Lookup:
+        """``(graph, id, degree, volume)`` for the vertices of some of the `graphs`."""
+        vertices = self.vertices.table.select("graph", "id", "degree")
+        return Lookup(graphs.select("graph", "volume").join(vertices, "graph"), self.vertices.size)
 
     def merged(self, moves: DataFrame) -> Level:
         """The next level, with ``(graph, id, community)`` contracted. Other vertices stay."""
         ids = self.vertices.table.select("graph", "id")
         step = Lookup.of(assign(ids, moves, BY_GRAPH))
         contracted = contract_graph(self.edges.table, step, BY_GRAPH)
-        return Level(contracted, self.number + 1, (*self._steps, step))
+        return Level(contracted, self.number + 1, (*self._steps, step), self._volume)
 
     def rebased(self) -> Level:
         """This level with its own vertices counting as the original ones."""
@@ -73,23 +108,29 @@ class Level:
         level._steps = ()
         return level
 
-    def assignment(self) -> DataFrame:
-        """``(graph, id, community, modularity)`` for the original vertices."""
+    def members(self) -> DataFrame:
+        """``(graph, id, community)`` for the original vertices."""
         if self._steps:
-            members = compose_steps(self._steps, BY_GRAPH)
-            described = _describe_graphs(degrees(self._planned_edges, BY_GRAPH))
-            graphs = Lookup(described, self._steps[-1].size)
-        else:
-            members = self.vertices.table.selectExpr("graph", "id", "id AS community")
-            graphs = self.graphs
-        scores = graphs.table.select(
+            return compose_steps(self._steps, BY_GRAPH)
+        return self.vertices.table.selectExpr("graph", "id", "id AS community")
+
+    def assignment(self, ids: DataFrame | None = None) -> DataFrame:
+        """The `members` with the ``modularity`` of their graph.
+
+        For a single graph, further distinct ``ids`` are added as communities of their own.
+        """
+        members = self.members()
+        if ids is not None:
+            members = members.join(ids.select("id").dropna(), "id", "full").selectExpr(
+                "0 AS graph", "id", "coalesce(community, id) AS community"
+            )
+        scores = self.graphs.table.select(
             "graph", per_squared_volume("score", "volume").alias("modularity")
         )
-        return Lookup(scores, graphs.size).join(members, "graph", "left")
+        return Lookup(scores, self.graphs.size).join(members, "graph", "left")
 
 
-def _describe_graphs(vertices: DataFrame) -> DataFrame:
-    volume = F.sum("degree")
+def _describe_graphs(vertices: DataFrame, volume: Column) -> DataFrame:
     return vertices.groupBy("graph").agg(
         F.expr("count(1) AS n_vertices"),
         F.expr("sum(n_neighbors) div 2 AS n_links"),
@@ -98,7 +139,7 @@ def _describe_graphs(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _with_whole_weights(edges: DataFrame) -> DataFrame:
+def _with_whole_weights(edges: DataFrame, n_bits: int = _WEIGHT_BITS) -> DataFrame:
     """Scale fractional weights up and drop what is left of the fractions.
 
     Modularity ignores the scale, and whole numbers add up to the same sums in any order, so
@@ -108,5 +149,5 @@ def _with_whole_weights(edges: DataFrame) -> DataFrame:
     if not math.isfinite(measured["total"]):
         raise ValueError("The edge weights must have a finite sum.")
     unit = math.ldexp(0.5, math.frexp(measured["total"])[1])
-    whole = f"greatest(1L, bigint(rint(weight / {unit!r}D * {2 ** (_WEIGHT_BITS - 1)}D)))"
+    whole = f"greatest(1L, bigint(rint(weight / {unit!r}D * {2 ** (n_bits - 1)}D)))"
     return stored.withColumn("weight", F.expr(whole))

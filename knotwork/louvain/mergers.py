@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.arithmetic import surplus
 from knotwork.functions.pairs import from_both_ends
 from knotwork.louvain.level import BY_GRAPH, Level
 from knotwork.operators.assignments import label_by_smallest_member
-from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
-from knotwork.plans.ordering import top_per_group
-
-# A host weighs this many guests at one level. The others ask again at the next.
-_GUESTS_PER_LEVEL = 1_000
+from knotwork.plans.ordering import top_per_group, with_running_sum
 
 
 def rising_mergers(level: Level, graphs: Lookup) -> DataFrame:
     """Every link of the given graphs whose two ends would raise modularity by merging.
 
-    A row leads from the lighter end, ``id``, to the heavier, ``neighbor``.
+    A row leads from the lighter end, ``id``, to the heavier, ``neighbor``, and has the
+    ``n_links`` of its graph.
     """
-    links = graphs.select("graph", "volume").join(level.edges.table.where("src <> dst"), "graph")
+    links = graphs.select("graph", "volume", "n_links").join(
+        level.edges.table.where("src <> dst"), "graph"
+    )
     lighter = (
         "degree < neighbor_degree "
         "OR (degree = neighbor_degree AND xxhash64(id) < xxhash64(neighbor))"
@@ -31,31 +30,29 @@ def rising_mergers(level: Level, graphs: Lookup) -> DataFrame:
         level.vertices.select("graph", "id", "degree")
         .join_ends(links, by=BY_GRAPH)
         .where(surplus("volume", "weight", "src_degree", "dst_degree") > 0)
-        .select("graph", "volume", "weight", from_both_ends(["degree"]))
+        .select("graph", "volume", "n_links", "weight", from_both_ends(["degree"]))
         .where(lighter)
     )
 
 
-def merge_safely(level: Level, graphs: Lookup) -> DataFrame:
-    """``(graph, id, community)`` for a set of `rising_mergers` that do not spoil each other.
+def merge_safely(mergers: Lookup) -> DataFrame:
+    """``(graph, id, community)`` for a set of stored `rising_mergers` that do not spoil each other.
 
     A *host* is a vertex that wants to join no heavier one. Every other vertex asks its best
-    host, which admits guests from the most attached down for as long as each still gains with
+    host, which admits guests from the most attached down, however many, if each still gains with
     all earlier ones inside. A graph with any rising merger makes at least one.
     """
-    mergers = checkpoint(rising_mergers(level, graphs))
-    guests = Lookup.of(mergers.selectExpr("graph", "id AS neighbor").distinct())
+    guests = mergers.select("graph", "id AS neighbor").table.distinct()
+    to_hosts = Lookup(guests, mergers.size).join(mergers.table, ["neighbor", "graph"], "anti")
     gain = surplus("volume", "weight", "degree", "neighbor_degree")
-    to_hosts = guests.join(mergers, ["graph", "neighbor"], "anti")
-    requests = top_per_group(to_hosts, ["graph", "id"], [gain.desc(), "neighbor"], 1)
+    requests = top_per_group(to_hosts, ["id", "graph"], [gain.desc(), "neighbor"], 1)
 
-    host, order = ["graph", "neighbor"], [F.expr("weight / degree").desc(), "id"]
-    queue = Window.partitionBy(*host).orderBy("place")
-    total_before = F.sum("degree").over(queue) + F.expr("neighbor_degree - degree")
+    order = [F.expr("weight / degree").desc(), "id"]
+    total_before = F.expr("running - degree + neighbor_degree")
+    host_too = "if(running = degree, array(id, neighbor), array(id))"
     admitted = (
-        top_per_group(requests, host, order, _GUESTS_PER_LEVEL)
-        .withColumn("gain", surplus("volume", "weight", "degree", total_before))
-        .where("gain > 0")
-        .selectExpr("graph", "explode(array(id, neighbor)) AS id", "neighbor AS community")
+        with_running_sum(Lookup(requests, mergers.size), ["neighbor", "graph"], order, "degree")
+        .where(surplus("volume", "weight", "degree", total_before) > 0)
+        .selectExpr("graph", f"explode({host_too}) AS id", "neighbor AS community")
     )
-    return label_by_smallest_member(admitted.distinct(), BY_GRAPH)
+    return label_by_smallest_member(Lookup(admitted, 2 * mergers.size), BY_GRAPH)

@@ -1,37 +1,50 @@
-"""The Louvain loop: group the vertices of a level, contract the groups, and go on."""
+"""The Louvain loop: group the vertices of a level, contract the groups, and go on.
+
+Graphs of every size take the same distributed steps, so no setting changes a result.
+"""
 
 from __future__ import annotations
 
 import logging
-import math
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from knotwork.louvain import sweeps
 from knotwork.louvain.level import BY_GRAPH, Level
 from knotwork.louvain.mergers import merge_safely, rising_mergers
-from knotwork.louvain.remainder import cluster_remainders
-from knotwork.louvain.sweeps import MILDEST_PENALTY, cluster_by_sweeps, improve_by_sweeps
-from knotwork.operators.assignments import label_by_smallest_member, singleton_communities
+from knotwork.louvain.moving import move_until_settled
+from knotwork.operators.assignments import assign, label_by_smallest_member, singleton_communities
+from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
-from knotwork.plans.limits import TASK_EDGES
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET = 5
 
-# An input graph with more links than this is swept by the cluster first, even if it would fit
-# into a task. Below it, too few vertices are left for simultaneous moves to average out.
-_TINY_GRAPH_LINKS = 2_000
-
 # With fewer rising mergers per link than this, making them directly beats a series of sweeps.
 _FEW_MERGERS = 0.25
 
-_MAX_SWEEPS = 30
 
-# Before further levels, another sweep is not worth a rise in modularity below this.
-_NEGLIGIBLE_RISE = 0.002
+@dataclass(frozen=True)
+class Stops:
+    """When to end a run before nothing gains any more. By default, never."""
+
+    target_communities: int = 1
+    max_levels: int | None = None
+    max_sweeps: int | None = None
+
+    def __post_init__(self) -> None:
+        if any(limit is not None and limit < 1 for limit in (self.max_levels, self.max_sweeps)):
+            raise ValueError("A limit on levels or sweeps must be at least 1.")
+
+    def ends_at(self, level: Level) -> bool:
+        """Whether no level may follow this one."""
+        return self.max_levels is not None and level.number >= self.max_levels
+
+    def shorten(self, schedule: sweeps.Schedule) -> sweeps.Schedule:
+        """As many of a schedule's last sweeps as are allowed."""
+        return schedule[-self.max_sweeps :] if self.max_sweeps else schedule
 
 
 def louvain(
@@ -39,6 +52,9 @@ def louvain(
     target_communities: int = DEFAULT_TARGET,
     start: DataFrame | None = None,
     by: str | None = None,
+    vertices: DataFrame | None = None,
+    max_levels: int | None = None,
+    max_sweeps: int | None = None,
 ) -> DataFrame:
     """``(id, community, modularity)``; a community is named after its smallest member.
 
@@ -49,102 +65,102 @@ def louvain(
     ``start`` is an assignment to improve on instead of starting from single vertices.
     ``by`` names a column without nulls that has one graph per value. These are all clustered
     together, each as it would be alone, and the column is returned too.
+    ``vertices`` has further distinct ``id``. Those without an edge stay alone, and do not count
+    towards the target.
+    ``max_levels`` and ``max_sweeps``, per level, trade quality for a bounded number of passes.
     """
-    if start is not None and by is not None:
-        raise ValueError("A start partition can only be given for a single graph.")
-    level = Level.bottom(edges, by)
-    if start is not None:
-        level = warm_level(level, start)
-    result = top_level(level, target_communities).assignment()
+    if by is not None and (start is not None or vertices is not None):
+        raise ValueError("A start partition or further vertices need a single graph.")
+    top = polished_top(
+        Level.bottom(edges, by), Stops(target_communities, max_levels, max_sweeps), start
+    )
+    result = top.assignment(vertices)
     return result.withColumnRenamed("graph", by) if by else result.drop("graph")
 
 
 def local_moving(
-    edges: DataFrame, start: DataFrame | None = None, max_sweeps: int = _MAX_SWEEPS
+    edges: DataFrame, start: DataFrame | None = None, max_sweeps: int | None = None
 ) -> DataFrame:
-    """Improve an assignment, by default that of single vertices, by moving vertices.
+    """Improve an assignment, by default that of single vertices, until no single move gains.
 
-    Communities keep their labels, and modularity never falls.
+    Communities keep their labels, and modularity never falls. ``max_sweeps`` may end it sooner.
     """
     level = Level.bottom(edges)
     if start is None:
         start = singleton_communities(level.vertices.table)
-    moved = improve_by_sweeps(level, start, max_sweeps, negligible=0.0)
-    return moved.table.select("id", "community")
-
+    return move_until_settled(level, start, max_sweeps).table.select("id", "community")
 
-def warm_level(bottom: Level, start: DataFrame) -> Level:
-    """Level 1 of a single graph, reached by local moving from the assignment ``start``."""
-    moved = improve_by_sweeps(bottom, start, _MAX_SWEEPS, _NEGLIGIBLE_RISE)
-    return bottom.merged(label_by_smallest_member(moved, BY_GRAPH))
 
+def polished_top(bottom: Level, stops: Stops = Stops(), start: DataFrame | None = None) -> Level:
+    """Climb from level 0, let the original vertices move once more, and finish the climb.
 
-def top_level(level: Level, target: int = 1) -> Level:
+    Simultaneous moves misplace some vertices early on, and mergers never take that back. A run
+    from a ``start`` assignment has settled its vertices first, and needs no polish.
+    """
+    if start is not None:
+        moved = move_until_settled(bottom, start, stops.max_sweeps)
+        return top_level(bottom.merged(label_by_smallest_member(moved, BY_GRAPH)), stops)
+    top = top_level(bottom, stops)
+    if top is bottom or stops.ends_at(top):
+        return top
+    members = Lookup.of(assign(bottom.vertices_of(bottom.graphs).table, top.members(), BY_GRAPH))
+    moved = sweeps.sweep(bottom.edges, members, stops.shorten(sweeps.POLISHING), seed=-1)
+    moves = label_by_smallest_member(moved, BY_GRAPH)
+    polished = bottom.merged(moves)
+    spoiled = _graphs_where(top.graphs, polished, "reached < score")
+    if spoiled.size:
+        earlier = spoiled.join(members.table, "graph", "semi").select(moves.columns)
+        polished = bottom.merged(spoiled.join(moves, "graph", "anti").unionByName(earlier))
+    return top_level(polished, stops)
+
+
+def top_level(level: Level, stops: Stops = Stops()) -> Level:
     """Climb until every graph has reached the target or has no merger left that gains."""
-    while True:
-        small, large = _open_graphs(level, target)
-        finished = [cluster_remainders(level, small, target)] if small.size else []
-        higher = _climb_distributed(level, large, finished) if large.size else None
-        if higher is None:
-            return level.merged(finished[0]) if finished else level
+    while not stops.ends_at(level) and (higher := next_level(level, stops)):
         level = higher
+    return level
 
 
-def next_level(level: Level) -> Level | None:
-    """The level above that of a single graph, with strictly higher modularity, if there is one."""
-    small, large = _open_graphs(level, target=1)
-    if large.size:
-        return _climb_distributed(level, large, [])
-    higher = level.merged(cluster_remainders(level, small, target=math.inf))
-    return higher if higher.vertices.size < level.vertices.size else None
-
-
-def _open_graphs(level: Level, target: int) -> tuple[Lookup, Lookup]:
-    """The graphs that may still improve: those that fit into a task, and the others."""
-    limit = TASK_EDGES.get(level.graphs.table.sparkSession)
+def next_level(level: Level, stops: Stops = Stops()) -> Level | None:
+    """A level at which each unfinished graph has strictly gained, or None if none can."""
+    logger.info("Level %d has %d edges", level.number, level.edges.size)
     if level.number == 0:
-        limit, target = min(limit, _TINY_GRAPH_LINKS), 1
-    unfinished = level.graphs.table.where(f"n_links > 0 AND n_vertices > {target}")
-    return (
-        Lookup.of(unfinished.where(f"n_links <= {limit}")),
-        Lookup.of(unfinished.where(f"n_links > {limit}")),
+        return _sweep_level(level, level.graphs, None, stops) if level.edges.size else None
+    unfinished = level.graphs.where(f"n_vertices > {stops.target_communities}")
+    mergers, measured = checkpoint_measured(
+        rising_mergers(level, unfinished), size="count(1)", per_link="sum(1 / n_links)"
     )
-
-
-def _climb_distributed(level: Level, graphs: Lookup, other_moves: list[DataFrame]) -> Level | None:
-    """A level at which each given graph that can gain has gained, or None if none can.
-
-    ``other_moves``, which concern other graphs, are made at the same time.
-    """
-    logger.info("Level %d: %d edges, %d open graphs", level.number, level.edges.size, graphs.size)
-    moves, swept = list(other_moves), graphs
-    if level.number > 0:
-        gaining = _count_clear_gains(level, graphs)
-        if gaining.size == 0:
-            return None
-        swept = Lookup.of(gaining.table.where(f"n_clear >= {_FEW_MERGERS} * n_links"))
-        if swept.size < gaining.size:
-            moves.append(merge_safely(level, gaining.where(f"n_clear < {_FEW_MERGERS} * n_links")))
-    if swept.size:
-        moves.append(cluster_by_sweeps(level, swept))
-    higher = _merge_verified(level, reduce(DataFrame.unionByName, moves), swept)
+    if not measured["size"]:
+        return None
+    # If all graphs together have clearly few mergers, there is no need to count those of each.
+    if measured["per_link"] < 0.99 * _FEW_MERGERS:
+        return level.merged(merge_safely(Lookup(mergers, measured["size"])))
+    counted = unfinished.join(mergers.groupBy("graph").count(), "graph")
+    swept = Lookup.of(counted.where(f"count >= {_FEW_MERGERS} * n_links"))
+    others = Lookup(swept.join(mergers, "graph", "anti"), measured["size"])
+    certain = merge_safely(others) if swept.size < level.graphs.size else None
+    return _sweep_level(level, swept, certain, stops)
+
+
+def _sweep_level(
+    level: Level, swept: Lookup, other_moves: DataFrame | None, stops: Stops
+) -> Level | None:
+    """Sweep some graphs. Where a graph's moves cancel out, take its certain gains instead."""
+    alone = level.vertices_of(swept).select("*", "id AS community")
+    cooling = stops.shorten(sweeps.LATER_COOLING if level.number else sweeps.FIRST_COOLING)
+    moved = sweeps.sweep(level.edges, alone, cooling, level.number)
+    moves = label_by_smallest_member(moved, BY_GRAPH)
+    if other_moves is not None:
+        moves = moves.unionByName(other_moves)
+    higher = level.merged(moves)
+    stalled = _graphs_where(swept, higher, "reached <= score")
+    if stalled.size:
+        certain = merge_safely(Lookup.of(rising_mergers(level, stalled)))
+        higher = level.merged(stalled.join(moves, "graph", "anti").unionByName(certain))
     return higher if higher.vertices.size < level.vertices.size else None
 
 
-def _count_clear_gains(level: Level, graphs: Lookup) -> Lookup:
-    """The graphs with a rising merger, and ``n_clear``: how many of those a sweep would take."""
-    is_clear = f"weight / degree > {MILDEST_PENALTY}D * neighbor_degree / volume"
-    mergers = rising_mergers(level, graphs)
-    counts = mergers.groupBy("graph").agg(F.expr(f"count_if({is_clear}) AS n_clear"))
-    return Lookup.of(graphs.join(counts, "graph"))
-
-
-def _merge_verified(level: Level, moves: DataFrame, swept: Lookup) -> Level:
-    """Make the moves. Where a swept graph's moves cancel out, take its certain gains instead."""
-    higher = level.merged(moves)
-    reached = higher.graphs.table.selectExpr("graph", "score AS reached")
-    stalled = Lookup.of(swept.table.join(reached, "graph").where("reached <= score"))
-    if stalled.size == 0:
-        return higher
-    certain = merge_safely(level, stalled)
-    return level.merged(stalled.join(moves, "graph", "anti").unionByName(certain))
+def _graphs_where(graphs: Lookup, later: Level, condition: str) -> Lookup:
+    """The graphs that meet a condition on their ``score`` and the one ``reached`` later."""
+    reached = later.graphs.select("graph", "score AS reached")
+    return Lookup.of(reached.join(graphs.table, "graph").where(condition))

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.hashing import uniform
 from knotwork.louvain.level import BY_GRAPH, Level
-from knotwork.louvain.method import DEFAULT_TARGET, top_level
+from knotwork.louvain.method import DEFAULT_TARGET, polished_top
+from knotwork.louvain.sweeps import weighted_adjacency
 from knotwork.operators.assignments import label_by_smallest_member
 from knotwork.operators.modularity import modularity_gains
-from knotwork.plans.checkpoints import checkpoint
+from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.plans.joins import Lookup
+from knotwork.plans.ordering import with_running_sum
 
-# This many of the heaviest communities are placed one by one. Any other has so small a share
-# of the volume that dealing them all out by hash costs under 1 / 300 in modularity.
-_PLACED = 300
+# A smaller gain per unit of degree than this is noise of floating-point arithmetic.
+_NOISE = 1e-12
 
 
 def exact_communities(edges: DataFrame, n_communities: int = DEFAULT_TARGET) -> DataFrame:
@@ -23,12 +23,12 @@ def exact_communities(edges: DataFrame, n_communities: int = DEFAULT_TARGET) ->
 
     Louvain runs to its end. If it leaves too many communities, they are packed into groups of
     even volume, linked ones together. If it leaves too few, the most loosely attached vertices
-    are split off.
+    are split off. Packing takes a few passes per group, so it is meant for small counts.
     """
-    if not 1 <= n_communities <= _PLACED:
-        raise ValueError(f"The number of communities must lie between 1 and {_PLACED}.")
+    if n_communities < 1:
+        raise ValueError("There must be at least one community.")
     bottom = Level.bottom(edges)
-    level = top_level(bottom)
+    level = polished_top(bottom)
     n_missing = n_communities - level.vertices.size
     if n_missing < 0:
         level = level.merged(_pack(level, n_communities))
@@ -38,49 +38,61 @@ def exact_communities(edges: DataFrame, n_communities: int = DEFAULT_TARGET) ->
 
 
 def _pack(level: Level, n_groups: int) -> DataFrame:
-    """Group a level's vertices. Only the heaviest few, and the links among them, are collected."""
-    communities = level.vertices.table
-    heaviest = communities.orderBy(F.desc("degree"), "id").select("id", "degree").take(_PLACED)
-    position = {row["id"]: number for number, row in enumerate(heaviest)}
-    listed = ", ".join(f"{label}L" for label in position)
-    among = level.edges.table.where(f"src <> dst AND src IN ({listed}) AND dst IN ({listed})")
-    volume = level.graphs.table.first()["volume"]
-
-    shares = np.array([row["degree"] / volume for row in heaviest])
-    links = np.zeros((len(shares), len(shares)))
-    for src, dst, weight in among.select("src", "dst", "weight").collect():
-        links[position[src], position[dst]] = links[position[dst], position[src]] = weight / volume
-    groups = _place(shares, links, n_groups)
-
-    room = np.maximum(1 / n_groups - np.bincount(groups, shares), 1e-12)
-    dealt = sum(
-        ((uniform(0, "id") >= float(cut)).cast("int") for cut in np.cumsum(room / room.sum())[:-1]),
-        start=F.lit(0),
+    """Group a level's vertices so that none would raise modularity by changing its group.
+
+    The heaviest ones each anchor a group. The others start in a hashed one, together with the
+    neighbour they are most closely tied to. In each step one group takes in newcomers. Links among
+    those can only add to their gains, so only the volume of earlier newcomers counts against each,
+    and every step is certain to gain.
+    """
+    vertices, groups = level.vertices_of(level.graphs), range(n_groups)
+    anchors = [row["id"] for row in vertices.table.orderBy(F.desc("degree"), "id").take(n_groups)]
+    anchored = F.array_position(F.lit(anchors).cast("array<bigint>"), F.col("id")) - 1
+    hashed = F.expr(f"pmod(xxhash64(least(id, closest)), {n_groups})")
+    links = F.array(*[F.expr(f"sum(if(community = {group}, weight, 0))") for group in groups])
+    loads = F.array(*[F.expr(f"sum(if(community = {group}, degree, 0))") for group in groups])
+    with weighted_adjacency(level.edges, vertices, vertices.size) as adjacency:
+        state = (
+            adjacency.gather(vertices.table.selectExpr("graph", "id", "degree AS far_degree"))
+            .groupBy("id", "graph")
+            .agg(F.expr("max(struct(weight / far_degree, neighbor)).neighbor AS closest"))
+            .withColumn("community", F.when(anchored >= 0, anchored).otherwise(hashed))
+        )
+        while True:
+            standing, measured = checkpoint_measured(
+                adjacency.gather(state)
+                .groupBy("id", "graph", "degree", "volume")
+                .agg(F.expr("max(if(id = neighbor, community, NULL))"), links)
+                .toDF("id", "graph", "degree", "volume", "community", "links"),
+                loads=loads,
+            )
+            movable = standing.where(anchored < 0).withColumn("loads", F.lit(measured["loads"]))
+            offers = [F.sum(F.when(_appeal(group) > _NOISE, F.col("degree"))) for group in groups]
+            willing = [degree or 0 for degree in movable.agg(*offers).first()]
+            if not any(willing):
+                return label_by_smallest_member(Lookup(standing, vertices.size), BY_GRAPH)
+            moves = _newcomers(Lookup(movable, vertices.size), willing.index(max(willing)))
+            state = moves.join(standing, "id", "left").selectExpr(
+                "graph", "id", "coalesce(target, community) AS community"
+            )
+
+
+def _appeal(group: int) -> Column:
+    """What a vertex gains by moving to a group on its own, per unit of its degree."""
+    own = "int(community)"
+    return F.expr(
+        f"(links[{group}] - links[{own}]) / degree"
+        f" - (loads[{group}] - loads[{own}] + degree) / volume"
     )
-    entries = ", ".join(f"{label}L, {group}" for label, group in zip(position, groups))
-    group = F.coalesce(F.expr(f"try_element_at(map({entries}), id)"), dealt)
-    grouped = communities.select("graph", "id", group.alias("community"))
-    return label_by_smallest_member(grouped, BY_GRAPH)
-
-
-def _place(shares: np.ndarray, links: np.ndarray, n_groups: int) -> np.ndarray:
-    """Fill the lightest group from the heaviest community down, then move any that gains."""
-    groups = np.zeros(len(shares), dtype=int)
-    loads = np.zeros(n_groups)
-    for item, share in enumerate(shares):
-        groups[item] = loads.argmin()
-        loads[groups[item]] += share
-    settled = False
-    while not settled:
-        settled = True
-        for item, share in enumerate(shares):
-            home = groups[item]
-            loads[home] -= share
-            gains = np.bincount(groups, links[item], n_groups) - share * loads
-            if gains.max() > gains[home] + 1e-12 and np.count_nonzero(groups == home) > 1:
-                groups[item], settled = gains.argmax(), False
-            loads[groups[item]] += share
-    return groups
+
+
+def _newcomers(movable: Lookup, group: int) -> Lookup:
+    """``(id, target)``: those that gain by joining a group even after all keener ones have."""
+    keen = movable.table.withColumn("appeal", _appeal(group)).where(F.col("appeal") > _NOISE)
+    order = [F.desc("appeal"), "id"]
+    queue = with_running_sum(Lookup(keen, movable.size), BY_GRAPH, order, "degree")
+    admitted = queue.where("appeal > 2D * (running - degree) / volume")
+    return Lookup(admitted.selectExpr("id", f"{group}L AS target"), movable.size)
 
 
 def _split_off(bottom: Level, members: DataFrame, n_vertices: int) -> DataFrame:

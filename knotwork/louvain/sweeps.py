@@ -8,106 +8,71 @@ row order, partitioning and retried tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.arithmetic import surplus
 from knotwork.functions.hashing import uniform
 from knotwork.functions.pairs import from_both_ends
-from knotwork.louvain.level import BY_GRAPH, Level
-from knotwork.operators.assignments import assign, label_by_smallest_member, with_community_totals
+from knotwork.louvain.level import BY_GRAPH
+from knotwork.operators.assignments import with_community_totals
 from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
 
 # (share of vertices that may move, factor on the penalty for a community's size) per sweep.
+Schedule = Sequence[tuple[float, float]]
+
 # A hub looks attractive to each neighbour alone but not to all of them at once, so size is
-# penalised heavily until the natural groups have formed. Gains too slight to pass even the last
-# factor are the ones that simultaneous moves spoil; `knotwork.louvain.mergers` collects them.
+# penalised heavily until the natural groups have formed.
 FIRST_COOLING = ((0.7, 8.0), (0.9, 5.0), (0.9, 3.0), (0.8, 2.0), (0.6, 1.5))
 
 # Above the first level, summed weights already say who belongs together.
-LATER_COOLING = ((0.7, 4.0), (0.9, 2.5), (0.8, 1.5), (0.6, 1.2))
-MILDEST_PENALTY = LATER_COOLING[-1][1]
-
-# The share of vertices that may move while a supplied partition is improved.
-_IMPROVING_SHARE = 0.85
+LATER_COOLING = ((0.6, 3.0), (0.7, 1.5), (0.6, 1.1), (0.5, 1.0))
 
-# Improving may leave gains untaken that add up to this share of what it has gained.
-_LEFT_ON_OFFER = 0.03
+# Finished communities give up the vertices that an early level put on the wrong side.
+POLISHING = ((0.7, 1.0), (0.6, 1.0), (0.6, 1.0))
 
 
-def cluster_by_sweeps(level: Level, graphs: Lookup) -> DataFrame:
-    """``(graph, id, community)`` for the given graphs of a level, starting from singletons."""
-    size = level.vertices.size
-    vertices = _with_volume(level, graphs)
-    state = level.vertices.table.selectExpr("graph", "id", "degree", "id AS community")
-    cooling = LATER_COOLING if level.number else FIRST_COOLING
-    with _adjacency(level, vertices) as adjacency:
-        for number, (share, penalty) in enumerate(cooling):
-            choices = _choose(adjacency, Lookup(state, size), penalty)
-            state = checkpoint(_move(choices, share, seed=(level.number, number)))
-    return label_by_smallest_member(Lookup(state, size), BY_GRAPH)
+def sweep(
+    edges: Lookup, movable: Lookup, schedule: Schedule, seed: object, fixed: Lookup | None = None
+) -> Lookup:
+    """``(graph, id, community)`` for the ``movable`` vertices after the sweeps of a schedule.
 
-
-def improve_by_sweeps(level: Level, start: DataFrame, max_sweeps: int, negligible: float) -> Lookup:
-    """Move the vertices of a level's only graph, starting from ``(id, community)``.
-
-    A sweep is kept only if modularity rises, exactly; after a loss, fewer vertices may move.
-    Sweeps end when the gains still on offer are small beside the rise so far, or add up to no
-    more than the ``negligible`` amount of modularity.
+    They come as ``(graph, id, degree, volume, community)``, and ``edges`` holds all their edges.
+    Any other vertices of their graphs must be given as ``fixed``; these are never scored.
     """
-    size = level.vertices.size
-    vertices = _with_volume(level, level.graphs)
-
-    def evaluate(state: DataFrame) -> tuple[DataFrame, dict]:
-        return checkpoint_measured(
-            _choose(adjacency, Lookup(state, size), penalty=1.0),
-            score=F.sum(surplus("volume", "own_links", "degree", "own_total")),
-            on_offer="2 * sum(advantage)",
-            negligible=f"{negligible}D * pow(max(volume), 2)",
-        )
-
-    with _adjacency(level, vertices) as adjacency:
-        choices, first = evaluate(checkpoint(assign(vertices.table, start)))
-        kept, share = first, _IMPROVING_SHARE
-        for number in range(max_sweeps if size else 0):
-            rise = float(kept["score"] - first["score"])
-            if kept["on_offer"] <= max(_LEFT_ON_OFFER * rise, kept["negligible"]):
-                break
-            trial, measured = evaluate(_move(choices, share, seed=number))
-            if measured["score"] > kept["score"]:
-                choices, kept, share = trial, measured, min(1.5 * share, _IMPROVING_SHARE)
-            elif measured["score"] < kept["score"]:
-                share /= 2
-            else:
-                # Nobody moved, or neighbours traded places. Even odds end both soonest.
-                share = 0.5
-    return Lookup(choices.select("graph", "id", "community"), size)
-
-
-def _with_volume(level: Level, graphs: Lookup) -> Lookup:
-    """``(graph, id, degree, volume)`` for the vertices of the given graphs."""
-    vertices = level.vertices.table.select("graph", "id", "degree")
-    return Lookup(graphs.select("graph", "volume").join(vertices, "graph"), level.vertices.size)
-
-
-def _adjacency(level: Level, vertices: Lookup) -> Adjacency:
-    """Weighted neighbour rows. A weightless row to itself tells each vertex its own community."""
-    links = level.edges.table.where("src <> dst").select("graph", from_both_ends(), "weight")
+    columns = ["graph", "id", "degree", "community"]
+    size = movable.size + (fixed.size if fixed else 0)
+    state = movable.table.select(columns)
+    with weighted_adjacency(edges, movable, size) as adjacency:
+        for number, (share, penalty) in enumerate(schedule):
+            everyone = Lookup(state.union(fixed.table.select(columns)) if fixed else state, size)
+            moves = F.col("is_tempted") & (uniform((seed, number), "id") < share)
+            community = F.when(moves, F.col("rival.community")).otherwise(F.col("community"))
+            compared = compare_offers(adjacency.gather(offers(everyone, penalty)))
+            state = checkpoint(compared.withColumn("community", community).select(columns))
+    return Lookup(state.drop("degree"), movable.size)
+
+
+def weighted_adjacency(edges: Lookup, vertices: Lookup, state_size: int) -> Adjacency:
+    """The vertices' neighbour rows. A weightless row to itself tells each its own community."""
+    vertices = vertices.select("graph", "id", "degree", "volume")
+    links = edges.table.where("src <> dst").select("graph", from_both_ends(), "weight")
     rows = vertices.join(links, ["id", "graph"]).unionByName(
         vertices.table.selectExpr("*", "id AS neighbor", "0L AS weight")
     )
-    return Adjacency(rows, 2 * level.edges.size + vertices.size, vertices.size, BY_GRAPH)
+    return Adjacency(rows, 2 * edges.size + vertices.size, state_size, BY_GRAPH)
 
 
-def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
-    """Each vertex's community, its ``choice`` and that choice's ``advantage`` over staying.
+def offers(state: Lookup, penalty: float = 1.0) -> DataFrame:
+    """What each vertex tells its neighbours: its community, and that one's total and price.
 
-    The penalty is applied per vertex, before the join. The code that Spark generates for the
-    work per edge is then the same in every sweep, and is compiled only once.
+    The penalty is applied here, before the join. The code that Spark generates for the work per
+    edge is then the same in every sweep, and is compiled only once.
     """
-    offers = with_community_totals(state, BY_GRAPH, total="sum(degree)").selectExpr(
+    return with_community_totals(state, BY_GRAPH, total="sum(degree)").selectExpr(
         "graph",
         "id",
         "community",
@@ -115,10 +80,14 @@ def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
         f"{penalty}D * total AS price",
         f"{penalty}D * (total - degree) AS own_price",
     )
+
+
+def compare_offers(gathered: DataFrame) -> DataFrame:
+    """Each vertex's own community, the best other one as ``rival``, and whether that is better."""
     gain = "(double(volume) * links - degree * price)"
+    rival = f"struct(-{gain} AS loss, community, links, total)"
     return (
-        adjacency.gather(offers)
-        .groupBy("id", "graph", "degree", "volume", "community", "total")
+        gathered.groupBy("id", "graph", "degree", "volume", "community", "total")
         .agg(
             F.expr("sum(weight) AS links"),
             F.expr("max(id = neighbor) AS is_own"),
@@ -129,12 +98,7 @@ def _choose(adjacency: Adjacency, state: Lookup, penalty: float) -> DataFrame:
             F.expr("max(if(is_own, community, NULL)) AS community"),
             F.expr("max(if(is_own, links, NULL)) AS own_links"),
             F.expr("max(if(is_own, total, NULL)) AS own_total"),
-            F.expr(f"min(struct(-{gain}, NOT is_own, community)).community AS choice"),
-            F.expr(f"max({gain}) - max(if(is_own, {gain}, NULL)) AS advantage"),
+            F.expr(f"min(if(is_own, NULL, {rival})) AS rival"),
+            F.expr(f"max({gain}) > max(if(is_own, {gain}, NULL)) AS is_tempted"),
         )
     )
-
-
-def _move(choices: DataFrame, share: float, seed: object) -> DataFrame:
-    moved = F.when(uniform(seed, "id") < share, F.col("choice")).otherwise(F.col("community"))
-    return choices.select("graph", "id", "degree", moved.alias("community"))

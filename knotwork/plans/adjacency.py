@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.joins import Salting
+from knotwork.plans.joins import Lookup, Salting
 from knotwork.plans.limits import BROADCAST_ROWS, partitions_for
 
 
@@ -36,12 +36,19 @@ class Adjacency:
             rows, layout = self._salting.scatter(rows), self._salting.join_keys
         self._rows = rows.repartition(n_partitions, *layout).sortWithinPartitions(*layout).persist()
 
-    def gather(self, state: DataFrame) -> DataFrame:
-        """Every row with the columns that ``state``, keyed by ``id``, holds for its neighbour."""
-        state = state.withColumnRenamed("id", "neighbor")
+    def gather(self, state: DataFrame, only: Lookup | None = None) -> DataFrame:
+        """Every row with the columns that ``state``, keyed by ``id``, holds for its neighbour.
+
+        ``only`` has distinct ids, and restricts the rows to theirs.
+        """
+        state, rows = state.withColumnRenamed("id", "neighbor"), self._rows
+        if only is not None:
+            # That join may need a salt of its own.
+            chosen = only.select("id").join(rows.withColumnRenamed("_salt", "_kept"), "id", "semi")
+            rows = chosen.withColumnRenamed("_kept", "_salt")
         if self._salting is None:
-            return self._rows.join(F.broadcast(state), self._keys)
-        return self._salting.join(self._rows, state)
+            return rows.join(F.broadcast(state), self._keys)
+        return self._salting.join(rows, state)
 
     def __enter__(self) -> Adjacency:
         return self

@@ -29,7 +29,7 @@ BROADCAST_ROWS = Limit("spark.knotwork.broadcastRows", 1_000_000)
 # Most rows of one key that a shuffle join sends to one task. Keys with more are salted.
 HOT_KEY_ROWS = Limit("spark.knotwork.hotKeyRows", 500_000)
 
-# Most edges that contraction may have left of a graph for one task to finish it.
+# Most edges that contraction may have left for one task to finish finding components.
 TASK_EDGES = Limit("spark.knotwork.taskEdges", 50_000)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.plans.checkpoints import checkpoint
+from knotwork.plans.joins import Lookup
 
 
 def top_per_group(
@@ -22,6 +23,39 @@ def top_per_group(
     return frame.withColumn("place", place).where(f"place <= {k}")
 
 
+def with_running_sum(
+    rows: Lookup, group: Sequence[str], order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Add ``running``: the sum of a column over a group's rows up to this one, in a total order.
+
+    Unless the rows are counted as few, they are cut into ranges, so a large group is summed by
+    many tasks. Only the first group of a range can have begun in an earlier one, which makes at
+    most one row per range to broadcast.
+    """
+
+    def so_far(*keys: str) -> Column:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        return F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+
+    if rows.is_small:
+        return rows.table.withColumn("running", so_far(*group))
+    ranged = checkpoint(
+        rows.table.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    earlier = F.sum("_part").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_part")
+    carried = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.sum(column).alias("_part"))
+        .select(*group, "_range", earlier.alias("_carried"))
+        .where("_carried <> 0")
+    )
+    return (
+        ranged.join(F.broadcast(carried), [*group, "_range"], "left")
+        .withColumn("running", so_far(*group, "_range") + F.coalesce("_carried", F.lit(0)))
+        .drop("_range", "_carried")
+    )
+
+
 def with_previous(frame: DataFrame, column: str) -> DataFrame:
     """Add ``previous``: the next smaller value of a column of distinct values, null if none.
 

@@ -1,16 +1,19 @@
 """Louvain on graphs with known communities, and the steps that keep it safe."""
 
+import random
+
 import pytest
 
-from knotwork.louvain import exact_communities, local_moving, louvain, sweeps
+from knotwork.louvain import chains, exact_communities, local_moving, louvain, moving, sweeps
 from knotwork.louvain.evolution import track_communities
 from knotwork.louvain.level import Level
-from knotwork.louvain.mergers import merge_safely
+from knotwork.louvain.mergers import merge_safely, rising_mergers
 from knotwork.louvain.method import next_level
+from knotwork.plans.joins import Lookup
 from tests.support import brute_force, checks, shapes
 from tests.support.frames import assignment_frame, edge_frame, frame, keyed, sorted_rows
 
-# Large enough to be swept, with a hub that touches every vertex.
+# Planted groups, and a hub that touches every vertex.
 WITH_HUB = shapes.planted(18, 25, inside=0.3, between=0.004)
 WITH_HUB |= dict.fromkeys(shapes.star(999, range(450)), 2)
 
@@ -19,6 +22,11 @@ def labels_of(result):
     return keyed(result, "community")
 
 
+def safe_moves(spark, edges):
+    level = Level.bottom(edge_frame(spark, edges))
+    return labels_of(merge_safely(Lookup.of(rising_mergers(level, level.graphs))))
+
+
 @pytest.fixture(scope="module")
 def hub_labels(spark):
     return labels_of(louvain(edge_frame(spark, WITH_HUB)))
@@ -60,12 +68,12 @@ def test_graphs_of_one_run_do_not_affect_each_other(spark, hub_labels):
     checks.assert_good_louvain(graphs["grid"], labels["grid"], target=5)
 
 
-def test_fully_distributed_run_ends_without_a_gaining_merger(spark, no_single_task):
+def test_run_without_a_target_ends_without_a_gaining_merger(spark):
     labels = labels_of(louvain(edge_frame(spark, WITH_HUB), target_communities=1))
     checks.assert_good_louvain(WITH_HUB, labels, target=1)
 
 
-def test_fully_distributed_run_cuts_a_path_well(spark, no_single_task):
+def test_a_path_is_cut_well(spark):
     edges = shapes.path(range(1000))
     checks.assert_good_louvain(edges, labels_of(louvain(edge_frame(spark, edges))), 5, margin=0.01)
 
@@ -76,7 +84,7 @@ def test_target_stops_early(spark):
     assert late < 50 < early <= 200
 
 
-def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, no_single_task, monkeypatch):
+def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, monkeypatch):
     # If everybody moves at once, the two ends of each edge merely trade places.
     monkeypatch.setattr(sweeps, "FIRST_COOLING", ((1.0, 1.0),))
     higher = next_level(Level.bottom(edge_frame(spark, shapes.unit([(1, 2), (3, 4)]))))
@@ -86,8 +94,7 @@ def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, no_single_tas
 def test_host_turns_guests_away_before_they_lose(spark):
     # Each leaf gains by joining the centre alone, but all of them together would score 0.
     edges = dict.fromkeys(shapes.star(0, range(1, 21)), 4) | {(n, n): 1 for n in range(1, 21)}
-    level = Level.bottom(edge_frame(spark, edges))
-    moves = labels_of(merge_safely(level, level.graphs))
+    moves = safe_moves(spark, edges)
     labels = {vertex: moves.get(vertex, vertex) for vertex in range(21)}
 
     assert 1 < len(moves) < 21
@@ -96,6 +103,52 @@ def test_host_turns_guests_away_before_they_lose(spark):
     )
 
 
+def test_host_admits_thousands_of_guests_at_once(spark, large_joins):
+    assert safe_moves(spark, shapes.star(0, range(1, 5001))) == dict.fromkeys(range(5001), 0)
+
+
+def test_further_vertices_stay_alone(spark):
+    ids = frame(spark, [(0,), (1,), (99,)], "id bigint")
+    rows = louvain(edge_frame(spark, shapes.BARBELL), 1, vertices=ids).collect()
+    assert labels_of(rows) == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 99: 99}
+    assert [row.modularity for row in rows] == pytest.approx([5 / 14] * 8)
+
+
+def test_limits_on_levels_and_sweeps_are_kept(spark):
+    edges = edge_frame(spark, shapes.path(range(300)))
+    first_level = labels_of(next_level(Level.bottom(edges)).assignment())
+    assert labels_of(louvain(edges, max_levels=1)) == first_level
+    # After one sweep from single vertices, a community is at most a vertex and its neighbours.
+    hasty = labels_of(louvain(edges, max_levels=1, max_sweeps=1))
+    assert hasty != first_level and all(vertex - label <= 2 for vertex, label in hasty.items())
+    with pytest.raises(ValueError, match="at least 1"):
+        louvain(edges, max_sweeps=0)
+
+
+@pytest.mark.parametrize("improve", [local_moving, louvain])
+def test_a_chain_of_moves_is_followed_to_its_end(spark, monkeypatch, improve):
+    # Each move makes the next one possible, a thousand times over and through several blocks.
+    monkeypatch.setattr(chains, "_BLOCK_ROWS", 900)
+    edges, start = shapes.path(range(2000)), {v: 0 if v < 5 else 5 for v in range(2000)}
+    moved = improve(edge_frame(spark, edges), start=assignment_frame(spark, start), max_sweeps=25)
+    assert float(brute_force.modularity(edges, labels_of(moved))) == pytest.approx(0.4995, abs=1e-4)
+
+
+def test_local_moving_settles_alike_on_a_frontier(spark, monkeypatch, request):
+    edges = shapes.planted(4, 15, inside=0.5, between=0.02) | shapes.path(range(59, 90))
+    chance = random.Random(0)
+    start = {v: chance.randrange(4) if v % 6 == 0 else v // 15 for v in range(60)}
+    start |= {v: 3 if v < 88 else 9 for v in range(60, 90)}
+    monkeypatch.setattr(moving, "_PLAIN_SWEEPS", 2)
+    monkeypatch.setattr(moving, "_FEW_MOVES", 1.0)
+    inputs = edge_frame(spark, edges), assignment_frame(spark, start)
+
+    settled = labels_of(local_moving(*inputs))
+    assert settled != start and brute_force.serial_sweep(edges, settled) == settled
+    request.getfixturevalue("large_joins")
+    assert labels_of(local_moving(*inputs)) == settled
+
+
 def test_local_moving_leaves_an_optimum_alone(spark):
     start = {1: 70, 2: 70, 3: 70, 4: 80, 5: 80, 6: 80}
     moved = local_moving(edge_frame(spark, shapes.BARBELL), assignment_frame(spark, start))
@@ -121,6 +174,16 @@ def test_many_islands_are_packed_evenly(spark):
     assert rows[0].modularity == pytest.approx(0.8, abs=0.005)
 
 
+def test_packing_keeps_linked_communities_together(spark):
+    # 800 communities, in pairs that are linked too weakly for Louvain to merge them.
+    pairs = [(2 * n, 2 * n + 1) for n in range(400)]
+    edges = {(v, v): 1_000 for v in range(800)} | dict.fromkeys(pairs, 2)
+    labels = labels_of(exact_communities(edge_frame(spark, edges), 5))
+    assert len(set(labels.values())) == 5
+    assert sum(labels[a] == labels[b] for a, b in pairs) > 0.9 * len(pairs)
+    assert brute_force.modularity(edges, labels) > 0.799
+
+
 def test_every_kind_of_event_is_recognised(spark):
     states = {
         2000: [[1, 2, 3], [4, 5], [6, 7, 8, 9, 10], [11]],

@@ -11,7 +11,7 @@ from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.checkpoints import checkpoint, shared_folder
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, partitions_for
-from knotwork.plans.ordering import top_per_group, with_previous
+from knotwork.plans.ordering import top_per_group, with_previous, with_running_sum
 from knotwork.sources.tables import read_table
 from tests.support.frames import keyed, settings, sorted_rows
 
@@ -100,6 +100,14 @@ def test_previous_value_crosses_range_borders(spark):
     assert found == {value: value - 3 if value else None for value in range(0, 3000, 3)}
 
 
+def test_running_sum_crosses_range_borders(spark, large_joins):
+    rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id % 7) AS team")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_running_sum(Lookup.of(rows), ["team"], [F.desc("id")], "id").collect()
+    for row in found:
+        assert row.running == sum(r.id for r in found if r.team == row.team and r.id >= row.id)
+
+
 def test_self_joining_loop_keeps_a_sane_size_estimate(spark):
     state = spark.range(3)
     for _ in range(12):
