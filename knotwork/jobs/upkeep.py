@@ -7,8 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.operators.changes import latest_changes
-from knotwork.operators.graph import edges_touching, vertices
-from knotwork.operators.triangle_measures import triangle_count_changes
+from knotwork.operators.triangle_changes import triangle_count_changes
 from knotwork.operators.triangles import triangle_counts
 from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
@@ -38,14 +37,15 @@ class EdgeTable:
             version = self._table.latest_version() + 1
         self._table.upsert(version, latest_changes(changes))
 
-    def states(self, before: int | None = None, around: Lookup | None = None) -> DataFrame:
-        """``(src, dst, change_id, removed, weight)`` of every pair that the table has seen.
-
-        ``before`` asks for the state before a version, and ``around`` for the pairs of some ids.
-        """
-        rows = self._table.read(before, around and partial(edges_touching, ids=around))
+    def states(self) -> DataFrame:
+        """``(src, dst, change_id, removed, weight)`` of every pair that the table has seen."""
+        rows = self._table.read()
         return rows.selectExpr("src", "dst", "change_id", "weight IS NULL AS removed", "weight")
 
+    def history(self, before: int) -> DataFrame:
+        """All rows written before a version. `latest_changes` picks the one of each pair."""
+        return self._table.unmerged(before)
+
     def edges(self) -> DataFrame:
         """``(src, dst, weight)`` of the pairs that are edges."""
         return self.states().where("NOT removed").select("src", "dst", "weight")
@@ -95,15 +95,22 @@ class TriangleCountTable:
     def _apply_logged(self) -> DataFrame:
         """Carry the logged changes into graph and counts, and return the counts' differences."""
         version = self._log.latest_version()
-        changes = latest_changes(self._log.read())
-        nearby = checkpoint(self._graph.states(version, around=Lookup.of(vertices(changes))))
-        applied = nearby.selectExpr("src", "dst", "change_id AS applied")
+        changes = Lookup.of(latest_changes(self._log.read()))
+        history = self._graph.history(before=version)
+        applied = latest_changes(changes.join(history, ["src", "dst"], "semi")).selectExpr(
+            "src", "dst", "change_id AS applied", "weight AS old_weight"
+        )
         effective = (
-            changes.join(applied, ["src", "dst"], "left")
+            changes.table.join(applied, ["src", "dst"], "left")
             .where("applied IS NULL OR change_id > applied")
-            .selectExpr("src", "dst", "weight IS NOT NULL AS present")
+            .selectExpr("src", "dst", "int(old_weight IS NULL) - int(weight IS NULL) AS step")
+            .where("step <> 0")
         )
-        differences = checkpoint(triangle_count_changes(nearby.where("NOT removed"), effective))
-        self._graph.merge(changes, version)
+        differences = checkpoint(triangle_count_changes(history, effective, _edges_in))
+        self._graph.merge(changes.table, version)
         self._counts.upsert(version, differences)
         return differences
+
+
+def _edges_in(history: DataFrame) -> DataFrame:
+    return latest_changes(history).where("weight IS NOT NULL")

@@ -89,29 +89,3 @@ def triangle_growth(raw: DataFrame, time_column: str) -> DataFrame:
         .withColumn("total_edges", F.sum("new_edges").over(so_far))
         .withColumn("total_triangles", F.sum("new_triangles").over(so_far))
     )
-
-
-def triangle_count_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """``(id, triangles)``: the non-zero differences that ``changes`` make to the counts.
-
-    ``changes`` has one row ``(src, dst, present)`` per canonical pair. Each triangle is judged as
-    a whole, however many of its edges change. All edges of an affected triangle touch an end of
-    a changed pair, so ``edges`` need only hold that part of the graph; see `edges_touching`.
-    """
-    # An edge's step is +1 if it appears, -1 if it disappears and 0 if it stays.
-    stepped = (
-        edges.selectExpr("src", "dst", "1 AS before")
-        .join(changes, ["src", "dst"], "full")
-        .where("before IS NOT NULL OR present")
-        .selectExpr("src", "dst", "int(coalesce(present, true)) - coalesce(before, 0) AS step")
-    )
-    exists_after, existed_before = "least(ab, ac, bc) >= 0", "greatest(ab, ac, bc) <= 0"
-    return (
-        triangles_with_values(stepped, "step")
-        .selectExpr(
-            "explode(array(a, b, c)) AS id", f"int({exists_after}) - int({existed_before}) AS step"
-        )
-        .groupBy("id")
-        .agg(F.sum("step").alias("triangles"))
-        .where("triangles <> 0")
-    )

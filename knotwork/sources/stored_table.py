@@ -32,8 +32,9 @@ class StoredTable:
     """A table in numbered `Versions`, such as one per micro-batch.
 
     An upsert writes only its own rows; ``merge`` combines the rows of equal keys on reading, and
-    every ``compact_every`` upserts the merged table is written whole. Writing a version that
-    exists does nothing, which is what makes a repeated batch harmless.
+    every ``compact_every`` upserts the merged table is written whole. A log has nothing to merge
+    and is never rewritten. Writing a version that exists does nothing, which is what makes a
+    repeated batch harmless.
     """
 
     def __init__(
@@ -60,15 +61,19 @@ class StoredTable:
         ``restrict`` picks rows by their keys before they are merged, so that only the wanted
         part of a large table is shuffled.
         """
-        parts = self._parts(before)
-        rows = self._spark.read.schema(self._schema).parquet(*[part.folder for part in parts])
+        rows = self.unmerged(before)
         if restrict is not None:
             rows = restrict(rows)
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._merge(rows) if len(self._parts(before)) > 1 else rows
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows as they were written, perhaps several per key. Reading them needs no shuffle."""
+        folders = [part.folder for part in self._parts(before)]
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Merge in ``rows``, which must not repeat a key."""
-        if len(self._parts()) >= self._compact_every:
+        if self._merge is not keep_all and len(self._parts()) >= self._compact_every:
             self.replace(version, self._merge(self.read().unionByName(rows.to(self._schema))))
         else:
             self._write(version, CHANGES, rows)

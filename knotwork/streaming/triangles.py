@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.hashing import uniform
-from knotwork.operators.graph import canonical_edges, edges_touching, vertices, weighted_edges
+from knotwork.operators.graph import canonical_edges, vertices, weighted_edges
 from knotwork.operators.stored_graph import StoredGraph
-from knotwork.operators.triangle_measures import triangle_count_changes
+from knotwork.operators.triangle_changes import triangle_count_changes
 from knotwork.operators.triangles import triangles_with_values
-from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.sources.stored_table import summed_by
 from knotwork.streaming.job import StreamJob
@@ -25,13 +25,14 @@ class TriangleCounts(StreamJob):
         self._edges = self._table("edges", "src bigint, dst bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ends = Lookup.of(vertices(batch.where("src <> dst")))
-        nearby = edges_touching(self._edges.read(before=batch_id), ends)
-        new = checkpoint(canonical_edges(batch).join(nearby, ["src", "dst"], "anti"))
-        gained = triangle_count_changes(nearby, new.selectExpr("src", "dst", "true AS present"))
-        seen = ends.table.selectExpr("id", "0L AS triangles")
+        arrived, stored = Lookup.of(canonical_edges(batch)), self._edges.read(before=batch_id)
+        known = Lookup(arrived.join(stored, ["src", "dst"], "semi"), arrived.size)
+        unknown = known.join(arrived.table, ["src", "dst"], "anti")
+        new = Lookup.of(unknown.selectExpr("src", "dst", "1 AS step"))
+        gained = triangle_count_changes(stored, new)
+        seen = vertices(new.table).selectExpr("id", "0L AS triangles")
         self._counts.upsert(batch_id, summed_by("id")(gained.unionByName(seen)))
-        self._edges.upsert(batch_id, new)
+        self._edges.upsert(batch_id, new.table)
 
     def result(self) -> DataFrame:
         """``(id, triangles)`` for every vertex so far."""
@@ -44,15 +45,20 @@ class TriangleEstimate(StreamJob):
     An edge is held if its hash is below the sampling rate, so repeats change nothing and a lower
     rate only thins the sample. Everything is held until there are ``exact_edges``. From then on
     the rate falls to ``max_rate``, and further whenever the sample has triangles to spare, so the
-    larger the graph, the smaller the share that is kept. Edges between the few largest hubs are
-    always held: each closes so many triangles that leaving it to chance would swamp the rest.
+    larger the graph, the smaller the share that is kept.
+
+    An edge between two hubs may close so many triangles that leaving it to chance would swamp the
+    rest. So a share of the room goes to the edges whose lighter end has the most neighbours, by
+    what the sample and the whole new batch show. That cannot save an edge that was let go before
+    its ends began to grow, so one such edge that later lies in a large share of all triangles
+    makes the estimate miss by up to a few times that share.
     """
 
     # Sampled triangles that keep the standard error near one per cent.
     ENOUGH_TRIANGLES = 20_000
 
-    # The hubs whose mutual edges, at most 780, are always held.
-    N_HUBS = 40
+    # The heavy edges that are held on top of the drawn ones, as a share of those.
+    HEAVY_SHARE = 0.02
 
     def __init__(
         self,
@@ -84,10 +90,11 @@ class TriangleEstimate(StreamJob):
             n_rows="coalesce(sum(n_rows), 0)",
             n_drawn=f"count_if(draw < {rate}D)",
         )
+        n_edges = measured["n_drawn"] / rate
         if measured["n_drawn"] > self._exact_edges:
-            rate = min(rate, max(self._max_rate, rate * self._exact_edges / measured["n_drawn"]))
+            rate = min(rate, max(self._max_rate, self._exact_edges / n_edges))
 
-        sample = StoredGraph.of(self._thin(candidates, rate))
+        sample = StoredGraph.of(_thin(candidates, rate, self.HEAVY_SHARE * rate * n_edges))
         n_found, estimate = (
             triangles_with_values(sample, "chance")
             .selectExpr("count(1)", "coalesce(sum(1 / (ab * ac * bc)), 0)")
@@ -111,19 +118,25 @@ class TriangleEstimate(StreamJob):
         names = ("n_rows", "estimate", "n_kept")
         return self._estimates.read().selectExpr(*[f"coalesce(max({n}), 0) AS {n}" for n in names])
 
-    def _thin(self, candidates: DataFrame, rate: float) -> DataFrame:
-        """The edges to hold, each with the ``chance`` that it had of being held."""
-        if rate == 1:
-            return candidates.select("src", "dst", "chance")
-        hubs = (
-            candidates.selectExpr("explode(array(src, dst)) AS id", "chance")
-            .groupBy("id")
-            .agg(F.expr("sum(bigint(1 / chance)) AS degree"))
-            .orderBy(F.desc("degree"), "id")
-            .take(self.N_HUBS)
-        )
-        ids = [hub["id"] for hub in hubs]
-        pinned = F.col("src").isin(ids) & F.col("dst").isin(ids)
-        return candidates.where(pinned | (F.col("draw") < rate)).select(
-            "src", "dst", F.when(pinned, F.col("chance")).otherwise(rate).alias("chance")
-        )
+
+def _thin(candidates: DataFrame, rate: float, max_heavy: float) -> DataFrame:
+    """The edges to hold, each with the ``chance`` that it had of being held."""
+    if rate == 1:
+        return candidates.select("src", "dst", "chance")
+    # Degrees are put into bands, eight to a doubling, so their histogram has at most 512 rows.
+    bands = Lookup.of(
+        candidates.selectExpr("explode(array(src, dst)) AS id", "chance")
+        .groupBy("id")
+        .agg(F.expr("int(8 * log2(sum(bigint(1 / chance)))) AS band"))
+    )
+    banded = bands.join_ends(candidates).withColumn("band", F.least("src_band", "dst_band"))
+    too_common, n_heavy = -1, 0
+    for band, n_edges in sorted(banded.groupBy("band").count().collect(), reverse=True):
+        n_heavy += n_edges
+        if n_heavy > max_heavy:
+            too_common = band
+            break
+    is_heavy = F.col("band") > too_common
+    return banded.where(is_heavy | (F.col("draw") < rate)).select(
+        "src", "dst", F.when(is_heavy, F.col("chance")).otherwise(rate).alias("chance")
+    )

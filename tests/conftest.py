@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
 from knotwork.session import build_session
 from tests.support.frames import settings
-from tests.support.tables import Tables, odd_rows, write_tables
+from tests.support.tables import Tables, given_tables, odd_rows, write_tables
 
 # "odd" and "empty" are built here. Any other name is a folder under TEST_DATA_DIR.
 DATASETS = os.environ.get("TEST_DATASETS", "sf0.001,odd,empty").split(",")
@@ -43,7 +43,7 @@ def tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFact
         return request.getfixturevalue("odd_tables")
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"), {})
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +61,6 @@ def large_joins(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def no_single_task(spark: SparkSession) -> Iterator[None]:
-    """Keep loops distributed to their very end."""
+    """Contract components to their very end."""
     with settings(spark, {TASK_EDGES.key: "0"}):
         yield

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import date, datetime, timedelta
 from functools import cached_property
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from knotwork.queries.inputs import WITH_GRAPHS
 from knotwork.sources.tables import SCHEMAS
@@ -47,6 +49,16 @@ class Tables:
         return {vertex: filed.get(vertex, vertex) for vertex in ids}
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def given_tables(name: str) -> Tables:
+    return Tables(given_folder(name))
+
+
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Tables:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")

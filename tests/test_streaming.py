@@ -2,21 +2,24 @@
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from knotwork.sources.edge_files import stream_edge_lines
-from knotwork.sources.tables import SCHEMAS, stream_table
+from knotwork.sources.tables import SCHEMAS, read_table, stream_table
+from knotwork.streaming import communities
 from knotwork.streaming.communities import CommunityTraffic, CommunityUpkeep, ModularityMonitor
 from knotwork.streaming.edges import EdgeChangeFeed, EdgeFileIngest, HubAlerts
 from knotwork.streaming.triangles import TriangleCounts, TriangleEstimate
 from tests.support import brute_force, checks, shapes
 from tests.support.files import stopped_at_write, write_files
-from tests.support.frames import arrow_table, assignment_frame, frame, keyed, sorted_rows
-from tests.support.tables import odd_rows
+from tests.support.frames import arrow_table, assignment_frame, frame, keyed, raw_frame, sorted_rows
+from tests.support.tables import given_tables, odd_rows
 
 IN_ORDER = sorted(odd_rows()["citations"], key=lambda row: row[3])
 WITH_ENDS = [row for row in IN_ORDER if None not in row[:2]]
@@ -132,12 +135,43 @@ def test_traffic_knows_redeliveries_from_earlier_batches(spark, tmp_path):
 
 
 def test_community_upkeep(replay, odd_tables):
-    rows = replay(CommunityUpkeep, shuffled(IN_ORDER), n_writes=2).result().collect()
+    rows = replay(CommunityUpkeep, shuffled(IN_ORDER), n_writes=3).result().collect()
     labels = keyed(rows, "community")
     checks.assert_good_louvain(odd_tables.multigraph, labels, target=1, margin=0.05)
     checks.assert_states_modularity(rows, odd_tables.multigraph, labels)
 
 
+def test_small_batch_scores_only_the_vertices_it_touches(spark, tmp_path, monkeypatch):
+    edges, job = shapes.ring_of_cliques(12, 5), CommunityUpkeep(spark, str(tmp_path))
+    job.process(raw_frame(spark, edges), 0)
+    monkeypatch.setattr(communities, "sweep", sweep := Mock(wraps=communities.sweep))
+    job.process(raw_frame(spark, [(2, 99)]), 1)
+
+    nearby, movable = sweep.call_args.args[:2]
+    assert (nearby.size, sorted_rows(movable.table.select("id"))) == (5, [(2,), (99,)])
+    rows, edges = job.result().collect(), edges | {(2, 99): 1}
+    checks.assert_good_louvain(edges, keyed(rows, "community"), target=1, margin=0.05)
+    checks.assert_states_modularity(rows, edges, keyed(rows, "community"))
+
+
+def test_triangle_estimate_in_arrival_order_holds_for_twenty_seeds(spark, tmp_path):
+    tables = given_tables("sf0.1")
+    citations = read_table(spark, tables.folder, "citations")
+    batches = [citations.where(f"year(received_at) {side} 2021") for side in ("<", ">=")]
+    truth = brute_force.triangle_total(tables.canonical)
+
+    def estimate(seed):
+        job = TriangleEstimate(spark, str(tmp_path / str(seed)), seed=seed)
+        for batch_id, batch in enumerate(batches):
+            job.process(batch, batch_id)
+        return job.result().first()
+
+    with ThreadPoolExecutor(4) as pool:
+        rows = list(pool.map(estimate, range(20)))
+    assert all(50_000 < row.n_kept <= len(tables.canonical) / 4 for row in rows)
+    assert sum(abs(row.estimate / truth - 1) <= 0.15 for row in rows) >= 19
+
+
 def test_triangle_estimate_holds_a_fraction_of_the_edges(replay):
     # The edge between the two hubs lies in a seventh of all triangles.
     edges = shapes.ring_of_cliques(10_000, 5) | shapes.star(-1, range(50_000))
