@@ -3,7 +3,8 @@
 The pairs of an ordinary basket are listed as edges. A large basket would give quadratically
 many, so its clique is never built. Instead, items that lie in exactly the same large baskets
 form a *kind*; two kinds *meet* if they share one; and every triangle that uses an unlisted
-edge is counted, exactly, by arithmetic on the kinds.
+edge is counted, exactly, by arithmetic on the kinds. At worst every item is a kind of its own,
+and the work is that of counting the triangles of the listed graph.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.pairs import from_both_ends
 from knotwork.operators.assignments import label_by_smallest_member
+from knotwork.operators.graph import weighted_edges
+from knotwork.operators.similarity import common_neighbors
 from knotwork.operators.stored_graph import StoredGraph
-from knotwork.operators.triangles import triangle_counts
+from knotwork.operators.triangles import triangle_counts, triangles
 from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
 
@@ -79,28 +82,35 @@ def _kinds(rows: DataFrame) -> tuple[Lookup, Lookup]:
 def _unlisted_counts(listed: DataFrame, kind_of: Lookup, meetings: Lookup) -> DataFrame:
     """``(id, degree, corners)``: unlisted edges, and twice the triangles that use one."""
     arcs = listed.select(from_both_ends(["kind"]))
-    # Linked ordered pairs of items between two kinds, and the third kinds that meet both.
-    linked = meetings.table.selectExpr(
-        "kind", "other AS neighbor_kind", "n_kind * n_other AS n_links"
-    ).union(arcs.dropna().groupBy("kind", "neighbor_kind").count())
-    trios = checkpoint(
-        meetings.select("kind AS neighbor_kind", "other").join(
-            meetings.join(linked, "kind"), ["neighbor_kind", "other"], "semi"
-        )
+    sizes = meetings.where("kind = other").select("kind AS id", "n_kind AS size")
+    met = StoredGraph.of(meetings.where("kind < other").select("kind AS src", "other AS dst").table)
+    # The listed edges between two kinds, and each third kind that meets both.
+    bridges = Lookup.of(weighted_edges(listed.selectExpr("src_kind AS src", "dst_kind AS dst")))
+    bridged = bridges.join(common_neighbors(met, bridges.table), ["src", "dst"])
+
+    # Both of the item's own edges are unlisted: count the linked ordered pairs among all the items
+    # it meets, less those that pair an item with itself or involve this one.
+    within_or_with_own = meetings.table.selectExpr(
+        "kind",
+        "n_other AS n_met",
+        "n_other * (n_other + if(kind = other, 0, 2 * n_kind)) AS n_links",
     )
-
-    # Both of the item's own edges are unlisted: count the links among all the items it meets,
-    # less those that pair an item with itself or involve this one.
     per_kind = (
-        meetings.table.groupBy("kind")
-        .agg(F.sum("n_other").alias("n_met"))
-        .join(trios.groupBy(F.expr("other AS kind")).agg(F.expr("sum(n_links) AS n_links")), "kind")
+        within_or_with_own.union(_links_across_triangles(met, sizes))
+        .union(bridged.selectExpr("neighbor", "0L", "2 * weight"))
+        .groupBy("kind")
+        .agg(F.sum("n_met").alias("n_met"), F.sum("n_links").alias("n_links"))
         .selectExpr("kind", "n_met - 1 AS degree", "n_links - 3 * n_met + 2 AS corners")
     )
     between_unlisted = Lookup.of(per_kind).join(kind_of.table, "kind").drop("kind")
 
     # One listed edge, closed by any item that meets both of its ends.
-    closers = trios.groupBy("kind", "neighbor_kind").agg(F.expr("2 * sum(n_other) AS corners"))
+    closers = (
+        sizes.join_ends(bridged, ends=["neighbor"])
+        .groupBy("src", "dst")
+        .agg(F.expr("2 * sum(neighbor_size) AS corners"))
+        .selectExpr("stack(2, src, dst, dst, src) AS (kind, neighbor_kind)", "corners")
+    )
     on_one_listed = Lookup.of(closers).join(arcs, ["kind", "neighbor_kind"])
 
     # Two listed edges from one item, whose far ends meet.
@@ -117,3 +127,14 @@ def _unlisted_counts(listed: DataFrame, kind_of: Lookup, meetings: Lookup) -> Da
     )
     on_listed = on_one_listed.select("id", "corners").union(on_two_listed)
     return between_unlisted.unionByName(on_listed.selectExpr("*", "0L AS degree"))
+
+
+def _links_across_triangles(met: StoredGraph, sizes: Lookup) -> DataFrame:
+    """For each corner of each triangle of kinds, the ordered pairs between the other two.
+
+    The triangles stream out of oriented lists into the caller's sum and are never stored.
+    """
+    sized = sizes.join_ends(triangles(met).toDF("a", "b", "c"), ends=["a", "b", "c"])
+    return sized.selectExpr(
+        "stack(3, a, b_size * c_size, b, a_size * c_size, c, a_size * b_size) AS (kind, n_pairs)"
+    ).selectExpr("kind", "0L AS n_met", "2 * n_pairs AS n_links")

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +12,13 @@ from knotwork.operators import estimates, triangles
 from knotwork.operators.baskets import basket_triangle_counts
 from knotwork.operators.graph import canonical_edges
 from knotwork.operators.stored_graph import StoredGraph
-from knotwork.operators.triangle_measures import triangle_count_changes
+from knotwork.operators.triangle_changes import changed_triangles, triangle_count_changes
+from knotwork.plans.joins import Lookup
 from tests.support import brute_force, shapes
 from tests.support.frames import edge_frame, frame, keyed, raw_frame, sorted_rows
 
+STEPS = "src bigint, dst bigint, step int"
+
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 pair_lists = st.lists(st.tuples(st.integers(-3, 5), st.integers(-3, 5)), min_size=15, max_size=50)
 
@@ -46,15 +50,38 @@ def test_counts_ignore_repeats_direction_and_self_loops(spark, pairs):
 def test_count_changes_equal_two_full_counts(spark, first, second):
     before, after = (shapes.unit((a, b) for a, b in rows if a != b) for rows in (first, second))
     touched = (before.keys() ^ after.keys()) | {(0, 1), (4, 5)}
-    changes = [(*pair, pair in after) for pair in touched]
-    found = triangle_count_changes(
-        edge_frame(spark, before), frame(spark, changes, "src bigint, dst bigint, present boolean")
-    )
+    changes = [(*pair, (pair in after) - (pair in before)) for pair in touched]
+    found = triangle_count_changes(edge_frame(spark, before), frame(spark, changes, STEPS))
     old, new = brute_force.triangle_counts(before), brute_force.triangle_counts(after)
     steps = {vertex: new.get(vertex, 0) - old.get(vertex, 0) for vertex in old | new}
     assert keyed(found, "triangles") == {vertex: step for vertex, step in steps.items() if step}
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_walked_changes_equal_two_full_counts(spark, seed):
+    # The changes crowd into one corner, so that many triangles have two or three of them.
+    before = shapes.planted(1, 40, inside=0.5, between=0, seed=seed)
+    flipped = random.Random(seed).sample(list(combinations(range(10), 2)), 25)
+    old, new = map(brute_force.triangle_counts, (before, shapes.unit(before.keys() ^ set(flipped))))
+    changes = frame(spark, [(*pair, -1 if pair in before else 1) for pair in flipped], STEPS)
+    found = keyed(triangle_count_changes(edge_frame(spark, before), changes), "triangles")
+    assert found == {v: new[v] - old[v] for v in old if new[v] != old[v]}
+
+
+def test_new_hub_edge_lists_none_of_the_old_triangles(spark):
+    wheel = shapes.star(0, range(1, 5001)) | shapes.path(range(1, 5002))
+    n_read = []
+
+    def settle(rows):
+        n_read.append(rows.count())
+        return rows
+
+    change = Lookup.of(frame(spark, [(0, 5001, 1)], STEPS))
+    found = changed_triangles(edge_frame(spark, wheel), change, settle)
+    assert sorted_rows(found) == [(5001, 0, 5000, 1, 0, 0)]
+    assert n_read == [1, 1]
+
+
 def test_hub_never_gets_a_long_list(spark):
     wheel = shapes.star(0, range(1, 5001)) | shapes.path(range(1, 5001))
     graph = StoredGraph.of(edge_frame(spark, wheel))
@@ -76,6 +103,17 @@ def test_large_baskets_count_like_listed_ones(spark, large_basket):
     assert keyed(found, "triangles") == brute_force.triangle_counts(edges)
 
 
+def test_large_baskets_that_overlap_at_random(spark):
+    chance = random.Random(0)
+    rows = [(cart, item) for cart in range(12) for item in chance.sample(range(600), 300)]
+    holds = np.zeros((12, 600))
+    holds[tuple(zip(*rows))] = 1
+    linked = (holds.T @ holds > 0) * (1 - np.eye(600))
+    expected = {item: n for item, n in enumerate((linked @ linked * linked).sum(axis=1) / 2) if n}
+    found = basket_triangle_counts(frame(spark, rows, "cart bigint, item bigint"), "cart", "item")
+    assert keyed(found, "triangles") == expected
+
+
 def test_giant_basket_is_never_paired(spark):
     n = 200_000
     lines = spark.range(n).selectExpr("0L AS cart", "id AS item")
