@@ -41,22 +41,27 @@ def component_labels(edges: DataFrame) -> DataFrame:
     names become one vertex. The graph shrinks by a constant factor per step whatever its shape,
     so even a long chain takes few steps. One task finishes the last, counted edges.
     """
-    remaining = checkpoint(edges.select("src", "dst"))
-    steps: list[Lookup] = []
-    while True:
-        steps.append(Lookup.of(_first_in_neighborhood(remaining, seed=len(steps))))
-        renamed = steps[-1].join_ends(remaining)
-        remaining, n_remaining = checkpoint_counted(
-            canonical_edges(renamed.selectExpr("src_community AS src", "dst_community AS dst"))
-        )
-        if n_remaining <= TASK_EDGES.get(edges.sparkSession):
-            break
+    steps, remaining, n_remaining = _contract(edges, TASK_EDGES.get(edges.sparkSession))
     if n_remaining:
         labels = remaining.groupBy().applyInArrow(_label_remainder, "id bigint, community bigint")
         steps.append(Lookup.of(labels))
     return compose_steps(steps)
 
 
+def locality_keys(edges: DataFrame) -> DataFrame:
+    """``(id, locality)``: a sort key under which any range of vertices is a few connected pieces.
+
+    It lists the names that contraction gives a vertex, from the last one back to the first.
+    """
+    steps, _, _ = _contract(edges, 0)
+    keys = steps.pop().select("id", "array(community) AS locality")
+    for step in reversed(steps):
+        above = keys.select("id AS community", "locality").join(step.table, "community", "left")
+        longer = "concat(coalesce(locality, array()), array(community)) AS locality"
+        keys = Lookup(above.selectExpr("id", longer), step.size)
+    return keys.table
+
+
 def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
     """``(id, community, piece, n_pieces)``: every community split into its connected parts."""
     labels = Lookup.of(assignment)
@@ -75,6 +80,20 @@ def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
     return counted.select("id", "community", "piece", "n_pieces")
 
 
+def _contract(edges: DataFrame, max_remaining: int) -> tuple[list[Lookup], DataFrame, int]:
+    """The renamings that leave at most so many edges, those edges, and their number."""
+    remaining = checkpoint(edges.select("src", "dst"))
+    steps: list[Lookup] = []
+    while True:
+        steps.append(Lookup.of(_first_in_neighborhood(remaining, seed=len(steps))))
+        renamed = steps[-1].join_ends(remaining)
+        remaining, n_remaining = checkpoint_counted(
+            canonical_edges(renamed.selectExpr("src_community AS src", "dst_community AS dst"))
+        )
+        if n_remaining <= max_remaining:
+            return steps, remaining, n_remaining
+
+
 def _first_in_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
     """Name each vertex after whichever of itself and its neighbours has the smallest hash."""
     first = f"if({seeded_hash(seed, 'id')} < {seeded_hash(seed, 'neighbor')}, id, neighbor)"
