@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
+from knotwork.learning.memberships import fit_memberships
 from knotwork.learning.roles import structural_roles
 from knotwork.queries import learning
 from tests.support import shapes
-from tests.support.frames import edge_frame, keyed, sorted_rows
+from tests.support.frames import assignment_frame, edge_frame, keyed, sorted_rows
 from tests.support.tables import odd_rows, write_tables
 
 BEFORE_EVERYTHING = date(1900, 1, 1)
@@ -43,6 +44,18 @@ def test_even_odds_without_verdicts(spark, odd_tables):
     assert {row.probability for row in rows} == {0.5}
 
 
+def test_planted_overlap_is_recovered_with_a_rising_likelihood(spark):
+    # Two cliques share the vertices 10 and 11, which start in the first alone.
+    edges = edge_frame(spark, shapes.clique(range(12)) | shapes.clique(range(10, 22)))
+    start = assignment_frame(spark, {v: 0 if v < 12 else 12 for v in range(22)})
+    memberships, fits = fit_memberships(edges, start, tolerance=1e-4)
+    in_first = keyed(memberships.where("community = 0"), "strength")
+
+    assert fits == sorted(fits) and fits[-1] - fits[-2] < 1e-4 < fits[1] - fits[0]
+    expected = [1] * 10 + [0.5] * 2 + [0] * 10
+    assert [in_first.get(v, 0) for v in range(22)] == pytest.approx(expected, abs=0.02)
+
+
 def test_fewer_distinct_points_than_roles(spark):
     roles = structural_roles(edge_frame(spark, shapes.star(0, [1, 2, 3])))
     assert keyed(roles, "role_no") == {0: 1, 1: 0, 2: 0, 3: 0}
