@@ -154,8 +154,12 @@ def graph_summary(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 
 def dense_vertices(edges: DataFrame) -> DataFrame:
-    """Every id from 0 to the largest end. For sparse ids, prefer `dense_vertex_ranges`."""
-    smallest, largest = edges.agg(F.min("src"), F.max("dst")).first()
+    """Every id from 0 to the largest end of the rows that have both. Raw rows will do.
+
+    For sparse ids, prefer `dense_vertex_ranges`.
+    """
+    pairs = edges.where(HAS_BOTH_ENDS).select(*unordered_pair())
+    smallest, largest = pairs.agg(F.min("src"), F.max("dst")).first()
     if smallest is not None and smallest < 0:
         raise ValueError(f"A dense vertex set starts at 0, but the graph has the id {smallest}.")
     return edges.sparkSession.range(0 if largest is None else largest + 1)

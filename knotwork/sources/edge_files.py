@@ -15,7 +15,8 @@ def read_edge_lines(spark: SparkSession, path: str, comment: str = COMMENT_PREFI
 
     ``kind`` is ``comment``, ``edge`` or ``malformed``; only an edge has both ends. Large files
     are split between tasks; ``file_path`` and ``block_start`` say where a line came from.
-    As everywhere in Spark, files whose names start with ``_`` or ``.`` are not input.
+    As everywhere in Spark, files whose names start with ``_`` or ``.`` are not input, and a
+    byte-order mark at the very start of a file states its encoding and is no part of a line.
     """
     return _classify(spark.read.text(path, lineSep="\n"), comment)
 

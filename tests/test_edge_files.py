@@ -56,6 +56,12 @@ def test_malformed_line_fails_or_is_dropped(spark, tmp_path):
         read_edge_list(spark, folder, "%").collect()
 
 
+def test_byte_order_mark_is_skipped_only_at_the_start_of_a_file(spark, tmp_path):
+    marked = ["\N{BYTE ORDER MARK}1 2", "\N{BYTE ORDER MARK}3 4"]
+    lines = read_edge_lines(spark, write_files(tmp_path / "marked", {"a": marked}))
+    assert sorted_rows(lines.select("kind", "src")) == [("edge", 1), ("malformed", None)]
+
+
 def test_later_filters_cannot_hide_a_malformed_line(spark, tmp_path):
     folder = write_files(tmp_path, {"a.txt": ["1 2", "x y"]})
     with pytest.raises(Exception, match="Malformed line in a.txt: x y"):

@@ -37,6 +37,10 @@ def test_dense_vertices_fill_the_gaps(spark):
     assert keyed(isolated, "degree") == dict.fromkeys([0, 4, 5, 6, 7, 8], 0)
 
 
+def test_dense_vertices_take_raw_rows_in_any_order(spark):
+    assert graph.dense_vertices(raw_frame(spark, [(9, 1), (2, 3), (None, 50)])).count() == 10
+
+
 def test_dense_vertices_refuse_negative_ids(spark):
     with pytest.raises(ValueError, match="-1"):
         graph.dense_vertices(edge_frame(spark, {(-1, 2): 1}))
