@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.operators.assignments import with_community_totals
@@ -22,6 +24,9 @@ _FEW_FALLEN = 0.2
 # Peeling that goes on for this many steps is following long chains of removals.
 _PLAIN_STEPS = 16
 
+# The first steps lower the bounds on truss numbers a long way; chains only matter after them.
+_PLAIN_LOWERINGS = 4
+
 
 def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
     """``(src, dst, triangles)`` of the ``k``-truss of a canonical graph, for ``k >= 3``.
@@ -58,6 +63,34 @@ def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
     return numbered.join(counted, "id").selectExpr("src", "dst", f"slack + {k - 2} AS triangles")
 
 
+def truss_numbers(edges: DataFrame) -> DataFrame:
+    """``(src, dst, truss_number)``: the largest ``k`` whose ``k``-truss holds each edge.
+
+    Triangles are listed once. Every edge keeps an upper bound on ``k - 2``, at first its number
+    of triangles. A triangle is as strong as its weakest side, and a bound falls to the h-index of
+    the edge's triangles until none changes (Sariyüce, Seshadhri and Pinar 2018). All values of
+    ``k`` settle at the same time, and every other step follows chains of single drops.
+    """
+    numbered, listed = _numbered_triangles(edges)
+    intact = Lookup.of(listed.select("a", *_SIDES))
+    bounds = Lookup.of(_count_sides(intact.table).toDF("id", "bound"))
+    for step in itertools.count():
+        judged, measured = checkpoint_measured(
+            _judge_bounds(intact.table, bounds), n_too_high="count_if(slack < 0)"
+        )
+        if not measured["n_too_high"]:
+            break
+        lowered = judged.selectExpr("id", "h_index AS bound")
+        if step >= _PLAIN_LOWERINGS and step % 2 == 0:
+            fallen = _follow_equal_bounds(intact, Lookup(judged, bounds.size))
+            dropped = fallen.select("id", "1 AS drop").join(judged, "id", "left")
+            lowered = dropped.selectExpr("id", "least(bound - drop, h_index) AS bound")
+        bounds = Lookup(lowered, bounds.size)
+    return numbered.join(judged, "id", "left").selectExpr(
+        "src", "dst", "coalesce(bound, 0) + 2 AS truss_number"
+    )
+
+
 def triangle_linked_communities(edges: DataFrame) -> DataFrame:
     """``(src, dst, group_src, group_dst, n_edges)`` for every edge in a triangle.
 
@@ -86,6 +119,49 @@ def _count_sides(listed: DataFrame) -> DataFrame:
     return sides.groupBy("id").agg(F.expr("count(1) AS n"))
 
 
+def _with_strength(listed: DataFrame, bounds: Lookup) -> DataFrame:
+    weakest = F.least(*[f"{side}_bound" for side in _SIDES])
+    return bounds.join_ends(listed, ends=_SIDES).withColumn("strength", weakest)
+
+
+def _judge_bounds(listed: DataFrame, bounds: Lookup) -> DataFrame:
+    """``(id, bound, h_index, slack)``; the slack is the spare triangles that reach the bound.
+
+    Triangles are counted per distinct strength first, so even a hub edge's window is short.
+    """
+    sides = ", ".join(f"{side}, {side}_bound" for side in _SIDES)
+    from_top = Window.partitionBy("id").orderBy(F.desc("strength"))
+    return (
+        _with_strength(listed, bounds)
+        .selectExpr(f"stack(3, {sides}) AS (id, bound)", "strength")
+        .groupBy("id", "bound", "strength")
+        .count()
+        .withColumn("reach", F.sum("count").over(from_top))
+        .groupBy("id", "bound")
+        .agg(
+            F.expr("max(least(strength, reach)) AS h_index"),
+            F.expr("sum(if(strength = bound, count, 0)) - bound AS slack"),
+        )
+    )
+
+
+def _follow_equal_bounds(intact: Lookup, judged: Lookup) -> Lookup:
+    """The edges whose bounds fall when drops spread among the weakest sides of triangles.
+
+    A stronger side loses nothing by such a drop, so a stand-in that never falls takes its place.
+    """
+    is_weakest = {side: f"{side}_bound = strength" for side in _SIDES}
+    rows = _with_strength(intact.table, judged.select("id", "bound", "slack")).selectExpr(
+        "strength",
+        "a",
+        *[f"if({is_weakest[side]}, {side}, -1L) AS {side}" for side in _SIDES],
+        *[f"if({is_weakest[side]}, {side}_slack, {2**62}L) AS {side}_slack" for side in _SIDES],
+    )
+    n_partitions = partitions_for(intact.table.sparkSession, intact.size)
+    blocks = rows.repartitionByRange(n_partitions, "strength", "a", "ab")
+    return Lookup.of(fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES]))
+
+
 def _mark_broken(listed: DataFrame, fallen: Lookup) -> DataFrame:
     marked = fallen.select("id", "true AS fell").join_ends(listed, "left", ends=_SIDES)
     return marked.selectExpr("a", *_SIDES, "coalesce(ab_fell, ac_fell, bc_fell, false) AS broken")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from knotwork.queries import partitions, similarity, structure
 from tests.support import brute_force
 from tests.support.frames import keyed, sorted_rows
@@ -43,6 +45,42 @@ def test_truss_edges(spark, tables):
     assert sorted_rows(structure.truss_edges(spark, tables.folder)) == expected
 
 
+def test_truss_numbers(spark, tables):
+    expected, edges, k = {}, tables.canonical, 2
+    while edges := brute_force.truss(edges, k):
+        expected, k = expected | dict.fromkeys(edges, k), k + 1
+    found = sorted_rows(structure.truss_numbers(spark, tables.folder))
+    assert found == sorted((*edge, number) for edge, number in expected.items())
+
+
+def test_influence_scores(spark, tables):
+    arcs = tables.rows("SELECT DISTINCT src, dst FROM citations WHERE src <> dst")
+    rows = structure.paper_influence_scores(spark, tables.folder).collect()
+    assert Counter(keyed(rows, "n_citing")) == Counter(dst for _, dst in arcs)
+    assert keyed(rows, "score") == pytest.approx(brute_force.page_ranks(arcs, 0.85), rel=3e-4)
+
+
+def test_shared_neighbor_clusters(spark, tables):
+    around = brute_force.neighbor_sets(tables.canonical)
+    close = {v: set() for v in around} | brute_force.neighbor_sets(
+        (a, b)
+        for (a, b), n in brute_force.edge_support(tables.canonical).items()
+        if 4 * (n + 2) ** 2 >= (len(around[a]) + 1) * (len(around[b]) + 1)
+    )
+    cores = {v for v in close if len(close[v]) >= 3}
+    cluster = brute_force.components((a, b) for a in cores for b in {a} | close[a] & cores)
+    borders = {v for v in around.keys() - cores if close[v] & cores}
+    cluster |= {v: min(map(cluster.get, close[v] & cores)) for v in borders}
+
+    def kind(vertex):
+        if vertex in cluster:
+            return "core" if vertex in cores else "border"
+        return "bridge" if len(set(map(cluster.get, around[vertex])) - {None}) > 1 else "outlier"
+
+    found = sorted_rows(structure.shared_neighbor_clusters(spark, tables.folder))
+    assert found == [(v, kind(v), cluster.get(v)) for v in sorted(around)]
+
+
 def test_triangle_linked_communities(spark, tables):
     around = brute_force.neighbor_sets(tables.canonical)
     group = brute_force.components(

@@ -100,6 +100,16 @@ def walk_shares(edges: Edges, starts: Iterable[int], restart: float) -> dict[int
     return found
 
 
+def page_ranks(arcs: list[tuple[int, int]], damping: float) -> dict[int, float]:
+    ids, ends = np.unique(np.array(arcs, dtype=np.int64), return_inverse=True)
+    sources, targets = ends.reshape(-1, 2).T
+    n_out, scores = np.bincount(sources, minlength=len(ids)), np.ones(len(ids))
+    for _ in range(200):
+        followed = damping * np.bincount(targets, scores[sources] / n_out[sources], len(ids))
+        scores = followed + 1 - followed.sum() / max(len(ids), 1)
+    return dict(zip(ids.tolist(), scores))
+
+
 def contract(edges: Edges, labels: Labels) -> Edges:
     between = Counter()
     for (a, b), weight in edges.items():
@@ -107,28 +117,29 @@ def contract(edges: Edges, labels: Labels) -> Edges:
     return dict(between)
 
 
-def modularity(edges: Edges, labels: Labels) -> Fraction:
+def modularity(edges: Edges, labels: Labels, resolution: float = 1) -> Fraction:
     between = contract(edges, labels)
     volume = Fraction(2 * sum(between.values()))
     return sum(
-        2 * Fraction(between.get((label, label), 0)) / volume - (Fraction(total) / volume) ** 2
+        2 * Fraction(between.get((label, label), 0)) / volume
+        - Fraction(resolution) * (Fraction(total) / volume) ** 2
         for label, total in degrees(between).items()
     )
 
 
-def best_merger(edges: Edges, labels: Labels) -> float:
+def best_merger(edges: Edges, labels: Labels, resolution: float = 1) -> float:
     """The largest rise in modularity that merging two linked communities gives."""
     between = contract(edges, labels)
     totals, volume = degrees(between), 2 * sum(between.values())
     rises = (
-        2 * (volume * weight - totals[a] * totals[b]) / volume**2
+        2 * (volume * weight - resolution * totals[a] * totals[b]) / volume**2
         for (a, b), weight in between.items()
         if a != b
     )
     return max(rises, default=0)
 
 
-def serial_sweep(edges: Edges, labels: Labels) -> Labels:
+def serial_sweep(edges: Edges, labels: Labels, resolution: float = 1) -> Labels:
     """By ascending id, each vertex takes the neighbouring community of highest positive gain."""
     labels, around, degree = dict(labels), neighbor_sets(edges), degrees(edges)
     totals, volume = degrees(contract(edges, labels)), degree.total()
@@ -137,21 +148,24 @@ def serial_sweep(edges: Edges, labels: Labels) -> Labels:
         for other in around[vertex]:
             links[labels[other]] += edges[min(vertex, other), max(vertex, other)]
         totals[own] -= degree[vertex]
-        ranked = [(degree[vertex] * totals[c] - volume * links[c], c != own, c) for c in links]
+        price = resolution * degree[vertex]
+        ranked = [(price * totals[c] - volume * links[c], c != own, c) for c in links]
         labels[vertex] = min([(0, False, own), *ranked])[2]
         totals[labels[vertex]] += degree[vertex]
     return labels
 
 
-def serial_louvain(edges: Edges, target: int = 1, start: Labels | None = None) -> Labels:
+def serial_louvain(
+    edges: Edges, target: int = 1, start: Labels | None = None, resolution: float = 1
+) -> Labels:
     """The yardstick for quality: one serial sweep per level."""
     labels = {vertex: vertex for vertex in degrees(edges)}
-    moved = serial_sweep(edges, start or labels)
+    moved = serial_sweep(edges, start or labels, resolution)
     while True:
         labels = {vertex: moved[label] for vertex, label in labels.items()}
         edges = contract(edges, moved)
         alone = {label: label for label in moved.values()}
-        if len(alone) <= target or (moved := serial_sweep(edges, alone)) == alone:
+        if len(alone) <= target or (moved := serial_sweep(edges, alone, resolution)) == alone:
             return labels
 
 

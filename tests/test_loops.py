@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +12,7 @@ from knotwork.operators.cores import core_numbers
 from knotwork.operators.label_propagation import label_propagation
 from knotwork.operators.rewiring import rewired_copies
 from knotwork.operators.similarity import similar_vertices
-from knotwork.operators.trusses import truss_edges
+from knotwork.operators.trusses import truss_edges, truss_numbers
 from tests.support import brute_force, shapes
 from tests.support.frames import edge_frame, keyed, sorted_rows
 
@@ -34,11 +35,13 @@ def test_cores_peel_a_long_chain(spark):
     assert found == brute_force.core_numbers(edges)
 
 
-def test_cores_cut_a_crowded_shell_into_ranges(spark, monkeypatch):
+def test_cores_cut_a_crowded_shell_into_connected_pieces(spark, monkeypatch):
     monkeypatch.setattr(cores, "MAX_PARTITION_ROWS", 1000)
-    edges = shapes.path(range(-1, 15_000)) | shapes.clique(range(-5, 0))
+    monkeypatch.setattr(cores, "_judge_bounds", judge := Mock(wraps=cores._judge_bounds))
+    edges = shapes.path([-1, *shuffled(range(15_000))]) | shapes.clique(range(-5, 0))
     found = keyed(core_numbers(edge_frame(spark, edges)), "core_number")
     assert found == brute_force.core_numbers(edges)
+    assert judge.call_count < 20
 
 
 def test_truss_unravels_a_long_tube_from_its_ends(spark):
@@ -47,6 +50,8 @@ def test_truss_unravels_a_long_tube_from_its_ends(spark):
     solid = shapes.clique(range(-5, 0))
     found = truss_edges(edge_frame(spark, tube | solid))
     assert sorted_rows(found) == [(*edge, 3) for edge in solid]
+    numbers = truss_numbers(edge_frame(spark, tube | solid)).where("truss_number > 3")
+    assert sorted_rows(numbers) == [(*edge, 5) for edge in solid]
 
 
 def test_higher_truss_with_salted_joins(spark, large_joins):
