@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs import loading, reports
 from knotwork.jobs.hierarchy import build_hierarchy
+from knotwork.jobs.legacy_reports import run_legacy_reports
 from knotwork.jobs.upkeep import EdgeTable, TriangleCountTable
 from knotwork.louvain.method import DEFAULT_TARGET
 from knotwork.operators.assignments import resolve_assignment
@@ -88,13 +89,19 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     text_in_and_out = {"input": "edge-list file or folder", "output": "folder for the result"}
-    add("triangle-report", _triangle_report, **text_in_and_out)
+    target = {"type": int, "default": DEFAULT_TARGET, "help": "stop at so few communities"}
+    command = add("triangle-report", _triangle_report, **text_in_and_out)
+    command.add_argument("--floor-total", action="store_true", help="truncate each vertex's share")
 
     command = add("community-report", _community_report, **text_in_and_out)
     command.add_argument("--reading", choices=reports.READINGS, default="simple")
-    command.add_argument(
-        "--target", type=int, default=DEFAULT_TARGET, help="stop at this many communities or fewer"
-    )
+    command.add_argument("--target", **target)
+
+    paths = {"input": "Parquet rows (src, dst)", "output": "folder for both reports"}
+    command = add("legacy-reports", _legacy_reports, **paths)
+    command.add_argument("--target", **target)
+    command.add_argument("--max-levels", type=int, help="stop after this many Louvain levels")
+    command.add_argument("--max-sweeps", type=int, help="sweep each level at most this often")
 
     command = add("load", _load, **text_in_and_out)
     command.add_argument("--strict", action="store_true", help="refuse whole files, not lines")
@@ -122,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _triangle_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the triangles of edge-list files and write the text report."""
-    print(reports.run_triangle_report(spark, args.input, args.output))
+    print(reports.run_triangle_report(spark, args.input, args.output, args.floor_total))
 
 
 def _community_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,6 +137,12 @@ def _community_report(spark: SparkSession, args: argparse.Namespace) -> None:
     print(reports.run_community_report(spark, args.input, args.output, args.target, args.reading))
 
 
+def _legacy_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write both reports with the truncated triangle total and with unused ids as vertices."""
+    limits = (args.target, args.max_levels, args.max_sweeps)
+    print(*run_legacy_reports(spark, args.input, args.output, *limits), sep="\n")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load edge-list files into a Parquet table."""
     load = loading.load_edge_files_strictly if args.strict else loading.load_edge_files_leniently

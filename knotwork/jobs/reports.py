@@ -27,13 +27,16 @@ MEMBERS_PER_LINE = 1_000_000
 REFUSED_FILES = "refused"
 
 
-def run_triangle_report(spark: SparkSession, input_path: str, output_path: str) -> str:
+def run_triangle_report(
+    spark: SparkSession, input_path: str, output_path: str, floor_total: bool = False
+) -> str:
     """Count the triangles of edge-list files, skipping malformed lines, and write the report.
 
+    ``floor_total`` states the total as older reports did; see `write_triangle_report`.
     Returns the folder of the report, which replaces any earlier one under ``output_path``.
     """
     raw = read_edge_list(spark, input_path, on_malformed="drop")
-    return write_triangle_report(triangle_counts(canonical_edges(raw)), output_path)
+    return write_triangle_report(triangle_counts(canonical_edges(raw)), output_path, floor_total)
 
 
 def run_community_report(

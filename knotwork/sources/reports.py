@@ -24,11 +24,18 @@ PARTITION_LINE = "最终社区划分："
 COMMUNITY_LINE = "社区 %s: 包含节点 %s"
 MEMBER_SEPARATOR = ", "
 
+# "Isolated vertices A to B: a community each", for a run of ids without an edge.
+ISOLATED_RUN_LINE = "孤立节点 %s 至 %s: 各自成为一个社区"
 
-def write_triangle_report(counts: DataFrame, path: str) -> str:
-    """Write the total and then a line per ``(id, triangles)``. Returns the report's folder."""
+
+def write_triangle_report(counts: DataFrame, path: str, floor_total: bool = False) -> str:
+    """Write the total and then a line per ``(id, triangles)``. Returns the report's folder.
+
+    With ``floor_total`` each vertex's third is truncated before summing, as in older reports.
+    """
+    total = "sum(triangles div 3)" if floor_total else "sum(triangles) div 3"
     counts, measured = checkpoint_measured(
-        counts.select("id", "triangles"), total="coalesce(sum(triangles), 0) div 3"
+        counts.select("id", "triangles"), total=f"coalesce({total}, 0)"
     )
     body = counts.select(
         F.col("id").alias("position"),
@@ -38,12 +45,17 @@ def write_triangle_report(counts: DataFrame, path: str) -> str:
 
 
 def write_community_report(
-    summary: DataFrame, assignment: DataFrame, path: str, members_per_line: int | None = None
+    summary: DataFrame,
+    assignment: DataFrame,
+    path: str,
+    members_per_line: int | None = None,
+    isolated: DataFrame | None = None,
 ) -> str:
     """Write the graph's size and then each community's members. Returns the report's folder.
 
     ``summary`` is one row ``(n_vertices, n_edges)``. With ``members_per_line``, a larger
     community takes several lines of about that many members, so that none has to fit into one.
+    ``isolated`` has runs ``(first_id, last_id)`` of ids without an edge, which get a line each.
     """
     size = summary.first()
     head = [VERTEX_COUNT_LINE % size["n_vertices"], EDGE_COUNT_LINE % size["n_edges"]]
@@ -52,6 +64,9 @@ def write_community_report(
         F.col("community").alias("position"),
         F.format_string(COMMUNITY_LINE, "community", members).alias("line_text"),
     )
+    if isolated is not None:
+        run = F.format_string(ISOLATED_RUN_LINE, "first_id", "last_id")
+        body = body.union(isolated.select("first_id", run))
     return _write_report([*head, PARTITION_LINE], checkpoint(body), path)
 
 
@@ -63,10 +78,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def read_community_report(spark: SparkSession, path: str) -> DataFrame:
     """The current community report as ``(id, community, n_vertices, n_edges)``."""
     lines = read_report(spark, path)
-
-    def stated_count(template: str) -> Column:
-        return lines.agg(F.max(_field(template, 1).try_cast("bigint"))).scalar()
-
     communities = lines.select(
         _field(COMMUNITY_LINE, 1).try_cast("bigint").alias("community"),
         F.split(_field(COMMUNITY_LINE, 2), MEMBER_SEPARATOR).alias("members"),
@@ -74,11 +85,22 @@ def read_community_report(spark: SparkSession, path: str) -> DataFrame:
     return (
         communities.where("community IS NOT NULL")
         .selectExpr("explode(cast(members AS array<bigint>)) AS id", "community")
-        .withColumn("n_vertices", stated_count(VERTEX_COUNT_LINE))
-        .withColumn("n_edges", stated_count(EDGE_COUNT_LINE))
+        .withColumn("n_vertices", stated_number(lines, VERTEX_COUNT_LINE))
+        .withColumn("n_edges", stated_number(lines, EDGE_COUNT_LINE))
     )
 
 
+def stated_number(lines: DataFrame, template: str) -> Column:
+    """The number in a report's head line of the given form."""
+    return lines.agg(F.max(_field(template, 1).try_cast("bigint"))).scalar()
+
+
+def stated_rows(lines: DataFrame, template: str, *names: str) -> DataFrame:
+    """The numbers in all of a report's lines of the given form, under the given names."""
+    fields = [_field(template, place + 1).try_cast("bigint") for place in range(len(names))]
+    return lines.select(fields).toDF(*names).dropna()
+
+
 def _field(template: str, number: int) -> Column:
     """What stands in a line for the template's n-th placeholder; empty for other lines."""
     pattern = "(.+?)".join(re.escape(part) for part in template.split("%s"))

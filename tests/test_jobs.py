@@ -124,6 +124,36 @@ def test_triangle_table_completes_a_stopped_update_and_ignores_a_repeat(spark, t
     assert keyed(table.counts(), "triangles") == expected
 
 
+def test_triangle_report_can_state_the_truncated_total(spark, tmp_path):
+    inbox = write_files(tmp_path / "in", {"a": lines_of(shapes.DIAMOND)})
+    cli.main(["triangle-report", inbox, str(tmp_path / "out"), "--floor-total"], spark)
+    first = reports.read_report(spark, str(tmp_path / "out")).first()
+    assert first.line_text == reports.TRIANGLE_TOTAL_LINE % 0
+
+
+def test_legacy_reports_name_unused_ids_and_replace_earlier_ones(spark, tmp_path):
+    for number, edges in enumerate([{(0, 1): 1}, {(2, 7): 1}]):
+        edge_frame(spark, edges).write.parquet(rows := str(tmp_path / f"rows-{number}"))
+        cli.main(["legacy-reports", rows, str(tmp_path / "out"), "--max-levels", "1"], spark)
+    lines = reports.read_report(spark, str(tmp_path / "out" / "communities")).collect()
+    assert [row.line_text for row in lines] == [
+        reports.VERTEX_COUNT_LINE % 8,
+        reports.EDGE_COUNT_LINE % 1,
+        reports.PARTITION_LINE,
+        reports.ISOLATED_RUN_LINE % (0, 1),
+        reports.COMMUNITY_LINE % (2, "2, 7"),
+        reports.ISOLATED_RUN_LINE % (3, 6),
+    ]
+
+
+def test_a_log_is_never_rewritten(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for version in range(4):
+        log.upsert(version, spark.range(version, version + 1))
+    assert sorted_rows(log.read()) == [(0,), (1,), (2,), (3,)]
+    assert [part.kind for part in Versions(spark, str(tmp_path)).finished()] == ["changes"] * 4
+
+
 def test_hierarchy_resumes_from_the_last_finished_level(spark, tmp_path):
     edges = edge_frame(spark, shapes.ring_of_cliques(16, 3))
     unbroken = sorted_rows(build_hierarchy(edges, str(tmp_path / "unbroken")))
