@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 from knotwork.llm.kernels.html_blocks import Block, Element, Page
@@ -26,19 +26,23 @@ FEATURES = (
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 _BOILERPLATE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr legal login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo promotion recommended
-    related replies reply respond responses search share sharing side sidebar signup skip social
-    sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle alert aside banner complementary consent contentinfo copyright dialog
+    disclaimer discussion disqus foot gdpr legal login masthead menu modal nav notice pager
+    pagination popup promo promotion recommended related replies reply respond responses search
+    share sharing side signup skip social subscribe toolbar topbar trending widget""".split()
+)
+_BOILERPLATE_STEM = re.compile(
+    "advert|breadcrumb|comment(?!ary)|cookie|footer|navbar|navigation|newsletter|sidebar|sponsor"
 )
 _HEADER_NAMES = frozenset(("head", "header"))
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 
 # Names such as "has-sidebar" or "tag-social" say what goes with an element, not what it is.
 _INCIDENTAL_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-_NAME = re.compile("[a-z]+")
+
+# A name may be numbered, but the letters inside a generated one such as "x7ad3f" mean nothing.
+_NAME = re.compile(r"(?<![a-z\d])[a-z]+(?=\d?(?![a-z\d]))")
+
 _NOTICE = re.compile(
     r"©|all rights reserved|use[s ]+cookies|accept cookies|privacy policy|terms of (?:use|service)"
     r"|our newsletter|^advertisement|^sponsored|^share (?:this|on)|^leave a (?:comment|reply)"
@@ -101,13 +105,13 @@ class Layout:
         return has_headline and share > 0.5 and element.tag in ("article", "div", "form", "section")
 
     def _find_headline(self, title: str) -> int | None:
-        """The heading that best repeats the title, or failing that the first of the top rank."""
+        """The block that best repeats the title, or failing that the first top-rank heading."""
         claims = {}
         for index in self._candidates:
             text, _, element = self._blocks[index]
-            echo = len(text) if element.tag in _HEADINGS and text in title else 0
+            echo = len(text) if text in title else 0
             if element.tag == "h1" or 2 * echo > len(title):
-                claims[index] = (self._marks[element], echo, -index)
+                claims[index] = (self._marks[element], echo, element.tag == "h1", -index)
         return max(claims, key=claims.get, default=None)
 
     def _main_region(self) -> set[int]:
@@ -124,12 +128,39 @@ class Layout:
             loose = (each for each in self._elements if each.parent is holder)
             return {*run, *_blocks_in([each for each in loose if each.tag in _PARTS_OF_PROSE])}
 
-        # An article may go on in further containers of the same kind, and start with a lead.
-        parts = [holder]
-        if holder.tag == "section" or "class" in holder.attributes:
-            parts = [each for each in self._elements if self._kinds[each] == self._kinds[holder]]
         lead = range(self._headline, run[0]) if self._is_under_headline(run[0]) else ()
-        return {*lead, *_blocks_in(parts)}
+        region = {*lead, *self._blocks_with_twins(holder, is_vouched_for=bool(lead))}
+        return region - self._trailing_boxes(self._kinds[first], region)
+
+    def _blocks_with_twins(self, holder: Element, is_vouched_for: bool) -> list[int]:
+        """An article may go on in further containers of one kind, with loose prose between."""
+        if not (is_vouched_for or holder.tag == "section" or "class" in holder.attributes):
+            return _blocks_in([holder])
+        twins = [each for each in self._elements if self._kinds[each] == self._kinds[holder]]
+        between = [
+            each
+            for each in self._elements
+            if each.parent is holder.parent
+            and each.tag in _PARTS_OF_PROSE
+            and twins[0].first <= each.first < twins[-1].end
+        ]
+        return _blocks_in(twins + between)
+
+    def _trailing_boxes(self, main_kind: int, region: set[int]) -> set[int]:
+        """Like boxes that repeat after the article's last paragraph, as comments and teasers do."""
+        end = max(index for index in region if self.kind(self._blocks[index]) == main_kind)
+        boxes = [
+            each
+            for each in self._elements
+            if each.tag in ("article", "div")
+            and end < each.first < each.end
+            and self._blocks[each.first].element.tag not in ("h2", "h3")
+        ]
+        n_alike, found = Counter(self._kinds[each] for each in boxes), set()
+        for each in boxes:
+            if n_alike[self._kinds[each]] > 1 and each.first not in found:
+                found.update(range(each.first, each.end))
+        return found
 
     def _claim(self, run: list[int]) -> float:
         """The prose of a run, counted more if it is marked as content or follows the headline."""
@@ -157,12 +188,15 @@ class Layout:
 
 
 def _own_mark(element: Element, inherited: int) -> int:
-    names = {element.tag}
+    given = ""
     # The id of a heading is often made from its own words.
     if element.attributes and element.tag not in _HEADINGS:
         given = " ".join(element.attributes.get(key, "") for key in _NAMING_ATTRIBUTES)
-        names.update(_NAME.findall(_INCIDENTAL_NAME.sub("", given)))
-    if element.tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
+        given = _INCIDENTAL_NAME.sub("", given)
+    if element.tag in _BOILERPLATE_TAGS or _BOILERPLATE_STEM.search(given):
+        return BOILERPLATE
+    names = {element.tag, *_NAME.findall(given)}
+    if names & _BOILERPLATE_NAMES:
         return BOILERPLATE
     if names & _HEADER_NAMES and inherited != CONTENT and not names & (_CONTENT_NAMES - {"main"}):
         return BOILERPLATE

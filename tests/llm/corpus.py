@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import re
 from functools import cached_property
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.llm.tables import SCHEMAS
 from tests.support.frames import arrow_table, frame
+from tests.support.tables import given_folder
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha".split(),
@@ -99,7 +99,7 @@ class Corpus:
 
     @classmethod
     def given(cls, name: str) -> Corpus:
-        return cls(os.path.join(os.environ["TEST_DATA_DIR"], name))
+        return cls(given_folder(name))
 
     @classmethod
     def written(cls, folder: Path, rows: dict[str, list[tuple]]) -> Corpus:

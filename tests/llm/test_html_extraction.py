@@ -35,6 +35,11 @@ DESIGNS = {
     "nameless": f"""<div class=q1>{{menu}}</div><div class=q2>{{other}}</div><div class=q3>
         <h1>{{title}}</h1>{BODY}</div><div class=q4><div class=q5><b>ann</b><p>{{remark}}</div>
         <div class=q5><b>bo</b><p>{{remark}}</div></div><div class=q6><p>{{other}}</div>""",
+    "nested_comments": f"""{{menu}}<div class=x7ad3f><h1>{{title}}</h1>{BODY}<div class=k1>
+        <div class=k2><b>ann</b><p>{{remark}}</div><div class=k2><b>bo</b><p>{{remark}}</div></div>
+        </div><div id=siteFooter><p>{{remark}}</div>""",
+    "wrapped_paragraphs": """<title>{title} | Site</title><div>{other}</div><div><div>{title}</div>
+        <div><p>{first}</div><h2>{short}</h2><div><p>{last}</div></div><div><p>{other}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}<br><br>{short}<br>{last}
         <tr><td colspan=2>&copy; Somebody</table>""",
     "flat": f"{{menu}}<h1>{{title}}</h1>{BODY}<div>{{other}}</div>",
