@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +43,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     names become one vertex. The graph shrinks by a constant factor per step whatever its shape,
     so even a long chain takes few steps. One task finishes the last, counted edges.
     """
-    steps, remaining, n_remaining = _contract(edges, TASK_EDGES.get(edges.sparkSession))
+    limit = TASK_EDGES.get(edges.sparkSession)
+    steps, remaining, n_remaining = _contract(edges, _first_in_neighborhood, limit)
     if n_remaining:
         labels = remaining.groupBy().applyInArrow(_label_remainder, "id bigint, community bigint")
         steps.append(Lookup.of(labels))
@@ -53,7 +56,7 @@ def locality_keys(edges: DataFrame) -> DataFrame:
 
     It lists the names that contraction gives a vertex, from the last one back to the first.
     """
-    steps, _, _ = _contract(edges, 0)
+    steps, _, _ = _contract(edges, _connected_stars, 0)
     keys = steps.pop().select("id", "array(community) AS locality")
     for step in reversed(steps):
         above = keys.select("id AS community", "locality").join(step.table, "community", "left")
@@ -80,12 +83,14 @@ def connected_pieces(edges: DataFrame, assignment: Assignment) -> DataFrame:
     return counted.select("id", "community", "piece", "n_pieces")
 
 
-def _contract(edges: DataFrame, max_remaining: int) -> tuple[list[Lookup], DataFrame, int]:
+def _contract(
+    edges: DataFrame, rename: Callable[[DataFrame, int], DataFrame], max_remaining: int
+) -> tuple[list[Lookup], DataFrame, int]:
     """The renamings that leave at most so many edges, those edges, and their number."""
     remaining = checkpoint(edges.select("src", "dst"))
     steps: list[Lookup] = []
     while True:
-        steps.append(Lookup.of(_first_in_neighborhood(remaining, seed=len(steps))))
+        steps.append(Lookup.of(rename(remaining, len(steps))))
         renamed = steps[-1].join_ends(remaining)
         remaining, n_remaining = checkpoint_counted(
             canonical_edges(renamed.selectExpr("src_community AS src", "dst_community AS dst"))
@@ -105,6 +110,16 @@ def _first_in_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _connected_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """The same, but a vertex whose name others take keeps it, so that equal names are connected."""
+    return (
+        _first_in_neighborhood(edges, seed)
+        .selectExpr("explode(array(id, community)) AS id", "community")
+        .groupBy("id")
+        .agg(F.expr("max_by(community, id = community) AS community"))
+    )
+
+
 def _label_remainder(edges: pa.Table) -> pa.Table:
     """Hook the root of each edge's one end under that of the other until all ends agree."""
     ids, ends = np.unique(np.column_stack([edges["src"], edges["dst"]]), return_inverse=True)

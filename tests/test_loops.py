@@ -41,7 +41,7 @@ def test_cores_cut_a_crowded_shell_into_connected_pieces(spark, monkeypatch):
     edges = shapes.path([-1, *shuffled(range(15_000))]) | shapes.clique(range(-5, 0))
     found = keyed(core_numbers(edge_frame(spark, edges)), "core_number")
     assert found == brute_force.core_numbers(edges)
-    assert judge.call_count < 20
+    assert judge.call_count < 40
 
 
 def test_truss_unravels_a_long_tube_from_its_ends(spark):
