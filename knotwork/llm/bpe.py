@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from knotwork.llm.columns import text_or_empty
+from knotwork.llm.columns import text_or_empty, unused_name
 from knotwork.llm.kernels.backtracking import BacktrackingEncoder
-from knotwork.llm.kernels.buffers import binary_array, offsets_and_bytes, offsets_of
+from knotwork.llm.kernels.buffers import binary_array, offsets_and_bytes, offsets_of, slices_of
 from knotwork.llm.kernels.pieces import BYTE_LETTERS, PieceEncoder, plain_word
 from knotwork.llm.tasks import PerWorker, use_small_batches
 from knotwork.llm.tokenizer_file import read_tokenizer
 
+_IDS_PER_STEP = 2**19
+
 
 def encode(docs: DataFrame, tokenizer_path: str, output: str = "token_ids") -> DataFrame:
     """Add the ids of each whole ``text`` as an array column, replacing any column of that name.
@@ -35,8 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str, output: str = "token_ids") -> D
 
     @F.arrow_udf("array<int>")
     def bpe_ids(texts: pa.Array) -> pa.Array:
-        offsets, ids = encoder.get().encode(texts)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        return _encode(encoder.get(), texts)
 
     # Unless it is marked so, the optimizer repeats the call in every expression that reads the ids.
     return docs.withColumn(output, bpe_ids.asNondeterministic()(text_or_empty()))
@@ -60,6 +61,27 @@ def decode(
     return encoded.withColumn(output, bpe_text(ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``token_ids`` as `encode` does, and ``decoded`` from them as `decode` does.
+
+    Calling the two in turn gives the same rows, but keeps a second Python worker in each task.
+    """
+    spark, tokenizer_json = docs.sparkSession, read_tokenizer(tokenizer_path)
+    use_small_batches(spark)
+    encoder = PerWorker(spark, text_encoder, tokenizer_json)
+    table = PerWorker(spark, _offset_table, tokenizer_json)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def bpe_both(texts: pa.Array) -> pa.Array:
+        ids = _encode(encoder.get(), texts)
+        decoded = _decode(table.get(), ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both = unused_name(docs, "both")
+    fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn(both, bpe_both(text_or_empty())).withColumns(fields).drop(both)
+
+
 def text_encoder(tokenizer_json: str) -> PieceEncoder:
     """The backtracking encoder for batches of whole texts."""
     spec = json.loads(tokenizer_json)
@@ -100,10 +122,23 @@ def _offset_table(tokenizer_json: str) -> pa.LargeBinaryArray:
     return binary_array(offsets, np.frombuffer(b"".join(entries), np.uint8))
 
 
+def _encode(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    offsets, ids = encoder.encode(texts)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
 def _decode(table: pa.LargeBinaryArray, id_lists: pa.ListArray) -> pa.StringArray:
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
-    nothing = len(table) - 1
-    offsets, data = offsets_and_bytes(table.take(np.where(ids < 0, nothing, ids.clip(max=nothing))))
-    starts = offsets[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
-    texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, starts[1:])]
-    return pa.array(texts, pa.string())
+    def texts_of(some: pa.ListArray) -> pa.StringArray:
+        ids, nothing = some.flatten().fill_null(-1).to_numpy(), len(table) - 1
+        spelled = table.take(np.where(ids < 0, nothing, ids.clip(max=nothing)))
+        offsets, data = offsets_and_bytes(spelled)
+        starts = offsets[_list_offsets(some)]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, starts[1:])]
+        return pa.array(texts, pa.string())
+
+    parts = slices_of(id_lists, _list_offsets(id_lists), _IDS_PER_STEP)
+    return pa.concat_arrays(list(map(texts_of, parts)))
+
+
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

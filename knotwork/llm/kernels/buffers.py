@@ -20,6 +20,12 @@ def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def slices_of(values: pa.Array, offsets: np.ndarray, size: int) -> list[pa.Array]:
+    """Cut an array between its values into at least one slice of about ``size`` elements."""
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist() or [0]
+    return [values[first:end] for first, end in zip(firsts, [*firsts[1:], len(values)])]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -16,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from knotwork.llm.kernels.buffers import binary_array, offsets_and_bytes
+from knotwork.llm.kernels.buffers import binary_array, offsets_and_bytes, offsets_of, slices_of
 
 # The last two UTF-8 bytes of each white-space character beyond ASCII, as 16-bit numbers.
 _WIDE_SPACE_ENDS = [
@@ -33,6 +33,7 @@ BYTE_LETTERS = "".join(
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
+_BYTES_PER_STEP = 2 * 2**20
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 32
 
@@ -47,13 +48,18 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row: where those of each text start, and the ids."""
+        parts = slices_of(texts, offsets_and_bytes(texts)[0], _BYTES_PER_STEP)
+        lengths, ids = map(np.concatenate, zip(*map(self._lengths_and_ids, parts)))
+        return offsets_of(lengths), ids
+
+    def _lengths_and_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts, data = offsets_and_bytes(texts)
         cuts = _cut_positions(data, starts)
         pieces = binary_array(cuts, data).dictionary_encode()
         distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         packed = pa.array(self._packed_ids(distinct.tolist()), pa.large_binary())
         offsets, ids = offsets_and_bytes(packed.take(pieces.indices))
-        return offsets[np.searchsorted(cuts, starts)] // 4, ids.view(np.int32)
+        return np.diff(offsets[np.searchsorted(cuts, starts)]) // 4, ids.view(np.int32)
 
     def _packed_ids(self, pieces: list[str]) -> list[bytes]:
         packed = list(map(self._cache.get, pieces))

@@ -175,9 +175,7 @@ def with_bpe_digests(docs: DataFrame) -> DataFrame:
 
     The digests let a reader check the ids, and that they lose nothing, without the texts.
     """
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
