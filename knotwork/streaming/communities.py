@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.arithmetic import per_squared_volume, product
 from knotwork.functions.pairs import from_both_ends
-from knotwork.louvain.level import Level
-from knotwork.louvain.method import top_level
-from knotwork.louvain.sweeps import FIRST_COOLING, sweep
-from knotwork.operators.assignments import Assignment, assign_ends, with_community_totals
-from knotwork.operators.graph import degrees, edges_touching, weighted_edges
-from knotwork.operators.modularity import contract_graph
-from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.louvain.cells import Cells, cluster_cells
+from knotwork.operators.assignments import Assignment, assign_ends
+from knotwork.operators.graph import weighted_edges
+from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
 from knotwork.sources.stored_table import summed_by
 from knotwork.sources.tables import SCHEMAS
@@ -137,10 +132,8 @@ class CommunityTraffic(StreamJob):
 class CommunityUpkeep(StreamJob):
     """Keeps Louvain communities of the growing multigraph.
 
-    Final communities are too coarse to start from, since moves and mergers cannot split one
-    that later edges show to be two. So the job also stores each vertex's first-level ``cell`` and
-    the graph of cells. A batch scores only the vertices that it touches, on their edges alone,
-    and corrects the graph of cells by those edges. The levels above are built anew from it.
+    Beside the edges, the job stores the graph's `Cells`. A batch scores only the vertices that it
+    touches, and the communities are then built anew from the much smaller graph of cells.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -155,51 +148,17 @@ class CommunityUpkeep(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = checkpoint(weighted_edges(batch))
-        gains = Lookup.of(degrees(added).selectExpr("id", "degree AS gained"))
-        earlier = checkpoint(self._edges.read(batch_id, partial(edges_touching, ids=gains)))
-        nearby = Lookup.of(weighted_edges(earlier.union(added), "weight"))
-        before, after = self._regroup(nearby, gains, batch_id)
-
-        undone = contract_graph(earlier, before).withColumn("weight", -F.col("weight"))
-        parts = self._cell_edges.read(before=batch_id).unionByName(undone)
-        summed = weighted_edges(parts.unionByName(contract_graph(nearby.table, after)), "weight")
-        cells = Level(summed.where("weight > 0").selectExpr("0 AS graph", "*"), number=1)
-        parents = Lookup(top_level(cells).assignment(), cells.vertices.size)
-        members = parents.select("id AS cell", "community", "modularity").join(
-            after.table.selectExpr("id", "degree", "community AS cell"), "cell"
-        )
-        named = with_community_totals(members, smallest="min(id)")
+        known = Cells(self._assignment.read(batch_id), self._cell_edges.read(batch_id))
+        cells = known.grown(added, self._edges.unmerged(before=batch_id), seed=batch_id)
+        members, edges = (rows.selectExpr("0 AS graph", "*") for rows in cells)
         self._edges.upsert(batch_id, added)
-        self._cell_edges.replace(batch_id, cells.edges.table)
-        self._assignment.replace(batch_id, named.withColumn("community", F.col("smallest")))
+        self._cell_edges.replace(batch_id, cells.edges)
+        self._assignment.replace(batch_id, cluster_cells(members, edges))
 
     def result(self) -> DataFrame:
         """``(id, community, modularity)`` for every vertex so far."""
         return self._assignment.read().drop("degree", "cell")
 
-    def _regroup(self, nearby: Lookup, gains: Lookup, batch_id: int) -> tuple[Lookup, Lookup]:
-        """Every vertex with its cell as ``community``, before and after the touched ones move."""
-        state, measured = checkpoint_measured(
-            self._assignment.read(before=batch_id)
-            .join(gains.table, "id", "full")
-            .selectExpr(
-                "0 AS graph",
-                "id",
-                "coalesce(degree, 0) + coalesce(gained, 0) AS degree",
-                "coalesce(cell, id) AS community",
-                "gained IS NOT NULL AS is_touched",
-            ),
-            size="count(1)",
-            volume="coalesce(sum(degree), 0)",
-        )
-        before = Lookup(state, measured["size"])
-        touched = state.where("is_touched").selectExpr("*", f"{measured['volume']}L AS volume")
-        fixed = Lookup(state.where("NOT is_touched"), before.size - gains.size)
-        edges = nearby.select("0 AS graph", "*")
-        moved = sweep(edges, Lookup(touched, gains.size), FIRST_COOLING, batch_id, fixed)
-        after = moved.select("id", "community AS target").join(state, "id", "left")
-        return before, Lookup.of(after.withColumn("community", F.coalesce("target", "community")))
-
 
 def _running_modularity(sums: DataFrame) -> DataFrame:
     """Accumulate the monthly sums. Both windows see one row per calendar month."""

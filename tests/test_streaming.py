@@ -10,9 +10,9 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from knotwork.louvain import cells
 from knotwork.sources.edge_files import stream_edge_lines
 from knotwork.sources.tables import SCHEMAS, read_table, stream_table
-from knotwork.streaming import communities
 from knotwork.streaming.communities import CommunityTraffic, CommunityUpkeep, ModularityMonitor
 from knotwork.streaming.edges import EdgeChangeFeed, EdgeFileIngest, HubAlerts
 from knotwork.streaming.triangles import TriangleCounts, TriangleEstimate
@@ -144,7 +144,7 @@ def test_community_upkeep(replay, odd_tables):
 def test_small_batch_scores_only_the_vertices_it_touches(spark, tmp_path, monkeypatch):
     edges, job = shapes.ring_of_cliques(12, 5), CommunityUpkeep(spark, str(tmp_path))
     job.process(raw_frame(spark, edges), 0)
-    monkeypatch.setattr(communities, "sweep", sweep := Mock(wraps=communities.sweep))
+    monkeypatch.setattr(cells, "sweep", sweep := Mock(wraps=cells.sweep))
     job.process(raw_frame(spark, [(2, 99)]), 1)
 
     nearby, movable = sweep.call_args.args[:2]
