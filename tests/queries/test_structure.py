@@ -60,6 +60,14 @@ def test_influence_scores(spark, tables):
     assert keyed(rows, "score") == pytest.approx(brute_force.page_ranks(arcs, 0.85), rel=3e-4)
 
 
+def test_cycle_groups(spark, tables):
+    arcs = tables.rows("SELECT DISTINCT src, dst FROM citations WHERE src <> dst")
+    group = brute_force.cycle_groups(arcs)
+    sizes, inside = Counter(group.values()), Counter((group[a], group[b]) for a, b in arcs)
+    expected = sorted((v, label, sizes[label], inside[label, label]) for v, label in group.items())
+    assert sorted_rows(structure.citation_cycle_groups(spark, tables.folder)) == expected
+
+
 def test_shared_neighbor_clusters(spark, tables):
     around = brute_force.neighbor_sets(tables.canonical)
     close = {v: set() for v in around} | brute_force.neighbor_sets(

@@ -55,6 +55,21 @@ def components(pairs: Iterable[tuple]) -> dict:
     return found
 
 
+def cycle_groups(arcs: Iterable[tuple[int, int]]) -> Labels:
+    """The smallest vertex that each vertex reaches and is reached by."""
+    following, reached = defaultdict(set), {}
+    for a, b in arcs:
+        following[a].add(b)
+        reached[a], reached[b] = {a}, {b}
+    for seen in reached.values():
+        waiting = list(seen)
+        while waiting:
+            new = following[waiting.pop()] - seen
+            seen |= new
+            waiting += new
+    return {v: min(other for other in reached[v] if v in reached[other]) for v in reached}
+
+
 def core_numbers(edges: Edges) -> dict[int, int]:
     around, found, k = neighbor_sets(edges), {}, 0
     while around:

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from knotwork.operators import cores
+from knotwork.operators import cores, cycles
 from knotwork.operators.components import connected_components
 from knotwork.operators.cores import core_numbers
 from knotwork.operators.label_propagation import label_propagation
@@ -14,7 +14,7 @@ from knotwork.operators.rewiring import rewired_copies
 from knotwork.operators.similarity import similar_vertices
 from knotwork.operators.trusses import truss_edges, truss_numbers
 from tests.support import brute_force, shapes
-from tests.support.frames import edge_frame, keyed, sorted_rows
+from tests.support.frames import edge_frame, keyed, raw_frame, sorted_rows
 
 WITH_HUB = shapes.planted(4, 12, inside=0.6, between=0.03) | shapes.star(99, range(48))
 
@@ -29,6 +29,15 @@ def test_components_of_a_long_chain(spark, no_single_task):
     assert found == brute_force.components(edges)
 
 
+def test_long_cycles_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "partitions_for", lambda _, n_rows: 1 + n_rows // 400)
+    ids = shuffled(range(500))
+    rings = [ids[:400], ids[400:]]
+    arcs = [arc for ring in rings for arc in zip(ring, [*ring[1:], ring[0]])] + [(ids[0], ids[-1])]
+    found = keyed(cycles.cycle_groups(raw_frame(spark, arcs)), "cycle_group")
+    assert found == {vertex: min(ring) for ring in rings for vertex in ring}
+
+
 def test_cores_peel_a_long_chain(spark):
     edges = shapes.path([-1, *shuffled(range(5000))]) | shapes.clique(range(-5, 0))
     found = keyed(core_numbers(edge_frame(spark, edges)), "core_number")
