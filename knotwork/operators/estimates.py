@@ -5,6 +5,8 @@ All sampling is by hash, so a result depends only on the graph and the seed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from knotwork.operators.triangles import triangles
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 
-# A sample for the total aims at this many times the triangles that it needs.
+# A sample aims at this many times the triangles that it needs.
 _SAMPLE_RESERVE = 1.5
 
 # The first attempt at per-vertex counts pairs each edge with at most about this many others.
@@ -87,7 +89,9 @@ def estimate_triangle_counts(edges: Graph, relative_error: float = 0.1, seed: in
             return estimates.selectExpr(
                 "id", "degree", "least(estimate, degree * (degree - 1D) / 2) AS estimate"
             )
-        n_partners *= 4
+        # The variance falls in proportion to the partners, so one more attempt usually suffices.
+        shortfall = ((measured["error"] or 0) / relative_error) ** 2
+        n_partners = math.ceil(n_partners * max(2, _SAMPLE_RESERVE * shortfall))
 
 
 def estimate_clustering_by_degree(edges: Graph, n_wedges: int = 15_000, seed: int = 0) -> DataFrame:
