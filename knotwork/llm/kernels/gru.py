@@ -16,8 +16,7 @@ import numpy as np
 
 from knotwork.llm.kernels.adam import Adam, Weights
 
-N_CLASSES = 32
-CLASS_SIZE = 32
+N_CLASSES = CLASS_SIZE = 32
 N_SYMBOLS = N_CLASSES * CLASS_SIZE
 
 # The symbol that closes every text. As an input, it says that a text begins.
@@ -25,15 +24,15 @@ END = 0
 
 # Gradients flow back through this many steps.
 _TRUNCATION = 16
-_TRAINING_LANES = (8, 250)
+_TRAINING_LANES = (8, 600)
 _UPDATES_PER_BATCH = 64
 
 _MAX_SCORING_LANES = 500
-_SCORING_WINDOW_SYMBOLS = 4_000
+_SCORING_WINDOW_SYMBOLS = 8_000
 
 
 class _Trace(NamedTuple):
-    """What a window computed, each as ``(..., step, lane, unit)``."""
+    """What a window computed, each as ``(step, ..., unit, lane)``."""
 
     before: np.ndarray
     gates: np.ndarray
@@ -48,13 +47,13 @@ def initial_weights(frequencies: np.ndarray, n_units: int, seed: int) -> Weights
     """
     random = np.random.default_rng(seed)
     weights = {
-        "input": random.normal(0, 0.1, (3, N_SYMBOLS, n_units)),
+        "input": random.normal(0, 0.1, (N_SYMBOLS, 3, n_units)),
         "recurrent": random.normal(0, 0.1, (3, n_units, n_units)),
         "classes": np.zeros((N_CLASSES, n_units + 1)),
         "members": np.zeros((N_CLASSES, CLASS_SIZE, n_units + 1)),
     }
     # The units start with memories that range from one word to dozens.
-    weights["input"][0] += np.linspace(-1, 3.5, n_units)
+    weights["input"][:, 0] += np.linspace(-1, 3.5, n_units)
     by_class = frequencies.reshape(N_CLASSES, CLASS_SIZE)
     weights["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
     weights["members"][:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
@@ -65,7 +64,7 @@ def learn(optimizer: Adam, symbols: np.ndarray) -> None:
     """Train on every symbol of consecutive texts, by truncated backpropagation through time."""
     n_lanes = int(np.clip(len(symbols) // (_TRUNCATION * _UPDATES_PER_BATCH), *_TRAINING_LANES))
     shape = (n_lanes, math.ceil(len(symbols) / n_lanes))
-    inputs, targets = np.resize(np.roll(symbols, 1), shape).T, np.resize(symbols, shape).T
+    inputs, targets = (np.resize(np.roll(symbols, lag), shape).T.copy() for lag in (1, 0))
     state = _blank_state(optimizer.weights, n_lanes)
     for first in range(0, len(inputs), _TRUNCATION):
         window = slice(first, first + _TRUNCATION)
@@ -97,36 +96,40 @@ def gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of a window's mean negative log-probability, and the state after it."""
-    before, (update, reset, candidate), recalled, after = _run(weights, inputs, state)
+    before, gates, recalled, after = _run(weights, inputs, state)
+    update, reset, candidate = gates.swapaxes(0, 1)
     slopes, from_output = _Prediction(weights, after, targets).gradients()
 
-    # How a step's new state depends on the sums that enter the update gate, the reset gate and,
-    # from the old state and from the input, the candidate.
-    local = np.empty((4, *after.shape), after.dtype)
-    local[3] = (1 - update) * (1 - candidate * candidate)
-    local[2] = local[3] * reset
-    local[1] = local[2] * recalled * (1 - reset)
-    local[0] = (after - candidate) * (1 - update)
-    backwards = np.ascontiguousarray(weights["recurrent"].transpose(0, 2, 1))
-    carried, begins = np.zeros_like(state), inputs == END
-    for step, arriving in reversed(list(enumerate(from_output.reshape(after.shape)))):
-        carried += arriving
-        local[:, step] *= carried
+    # How a step's new state depends on the sums that enter the candidate from the input, the update
+    # gate, the reset gate, and the candidate from the old state.
+    n_steps, n_units, n_lanes = after.shape
+    local = np.empty((n_steps, 4, n_units, n_lanes), after.dtype)
+    renewal = 1 - update
+    np.multiply(renewal, 1 - candidate * candidate, out=local[:, 0])
+    np.multiply(renewal, after - candidate, out=local[:, 1])
+    np.multiply(local[:, 0], reset, out=local[:, 3])
+    np.multiply(local[:, 3], recalled * (1 - reset), out=local[:, 2])
+    of_state = local.reshape(n_steps, -1, n_lanes)[:, n_units:]
+    backwards = np.hstack(weights["recurrent"])
+    carried, goes_on = np.zeros_like(state), (inputs != END).astype(state.dtype)
+    for step in reversed(range(n_steps)):
+        carried += from_output[step]
+        local[step] *= carried
         carried *= update[step]
-        carried += (local[:3, step] @ backwards).sum(axis=0)
-        carried[begins[step]] = 0
-
-    n_units = state.shape[1]
-    local = local.reshape(4, -1, n_units)
-    slopes["recurrent"] = before.reshape(-1, n_units).T @ local[:3]
-    slots = (inputs.reshape(-1, 1).astype(np.intp) * n_units + np.arange(n_units)).ravel()
-    sums = [np.bincount(slots, local[gate].ravel(), N_SYMBOLS * n_units) for gate in (0, 1, 3)]
-    slopes["input"] = np.array(sums, state.dtype).reshape(weights["input"].shape)
+        carried += backwards.dot(of_state[step])
+        carried *= goes_on[step]
+
+    by_unit = (of_state @ before.swapaxes(1, 2)).sum(axis=0)
+    slopes["recurrent"] = by_unit.reshape(3, n_units, n_units).swapaxes(1, 2)
+    slopes["input"] = np.zeros_like(weights["input"])
+    slots = (3 * n_units * inputs[:, None].astype(np.intp) + np.arange(n_units)[:, None]).ravel()
+    for gate, part in enumerate((1, 2, 0)):
+        np.add.at(slopes["input"].ravel()[gate * n_units :], slots, local[:, part].ravel())
     return slopes, after[-1]
 
 
 def _blank_state(weights: Weights, n_lanes: int) -> np.ndarray:
-    return np.zeros((n_lanes, weights["input"].shape[-1]), weights["input"].dtype)
+    return np.zeros((weights["input"].shape[-1], n_lanes), weights["input"].dtype)
 
 
 def _first_cells(lengths: np.ndarray, n_lanes: int) -> np.ndarray:
@@ -141,81 +144,77 @@ def _first_cells(lengths: np.ndarray, n_lanes: int) -> np.ndarray:
 def _run(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     """Read a window of ``(step, lane)`` symbols."""
     # The logistic function is (1 + tanh(x / 2)) / 2, so the weights of both switches are halved.
-    halves = np.array([0.5, 0.5, 1], state.dtype)[:, None, None]
-    gates = (halves * weights["input"]).take(inputs, axis=1)
-    recurrent = halves * weights["recurrent"]
-    before, recalled, after = np.empty_like(gates)
-    begins = inputs == END
-    for step, any_begins in enumerate(begins.any(axis=1).tolist()):
-        old, switches, candidate = before[step], gates[:2, step], gates[2, step]
-        old[:] = state
-        if any_begins:
-            old[begins[step]] = 0
-        sums = old @ recurrent
-        recalled[step], opening = sums[2], sums[:2]
-        opening += switches
-        np.tanh(opening, out=opening)
-        opening += 1
-        np.multiply(opening, 0.5, out=switches)
-        candidate += switches[1] * sums[2]
-        np.tanh(candidate, out=candidate)
-        state = np.add(candidate, switches[0] * (old - candidate), out=after[step])
-    return _Trace(before, gates, recalled, after)
+    one, half = np.array(1, state.dtype), np.array(0.5, state.dtype)
+    scales = np.repeat([half, half, one], len(state))
+    recurrent = np.ascontiguousarray((scales * np.hstack(weights["recurrent"])).T)
+    given = (scales * weights["input"].reshape(N_SYMBOLS, -1)).take(inputs, axis=0)
+    gates = np.ascontiguousarray(given.swapaxes(1, 2)).reshape(len(inputs), 3, *state.shape)
+    sums = np.empty_like(gates)
+    before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
+    stacked, goes_on = sums.reshape(len(inputs), len(scales), -1), inputs != END
+    steps = zip(gates[:, :2], gates[:, 2], sums[:, :2], sums[:, 2], stacked, before, after)
+    for mask, (switches, candidate, switching, recalled, product, old, new) in zip(
+        goes_on.astype(state.dtype), steps
+    ):
+        np.dot(recurrent, np.multiply(state, mask, old), product)
+        switches += switching
+        np.tanh(switches, switches)
+        switches += one
+        switches *= half
+        candidate += np.multiply(switches[1], recalled, new)
+        np.tanh(candidate, candidate)
+        state = np.subtract(old, candidate, new)
+        state *= switches[0]
+        state += candidate
+    return _Trace(before, gates, sums[:, 2], after)
 
 
 class _Prediction:
-    """Both softmax layers for a window. Sorted by class, each class takes one matrix product."""
+    """Both softmax layers for a window. Sorted by class, each class takes one matrix product.
+
+    States lie between -1 and 1, which keeps the scores far from where ``exp`` would overflow.
+    """
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
         classes, members = np.divmod(targets.ravel(), CLASS_SIZE)
         order = np.argsort(classes.astype(np.uint8), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(N_CLASSES + 1)).tolist()
-        self._weights = weights
+        self._n_steps, n_targets = len(states), len(order)
         self._spans = [slice(*ends) for ends in zip(bounds, bounds[1:])]
         self._places = np.empty_like(order)
-        self._places[order] = np.arange(len(order))
-        self._states = np.ones((len(order), states.shape[-1] + 1), states.dtype)
-        self._states[:, :-1] = states.reshape(len(order), -1).take(order, axis=0)
-
-        of_members = np.empty((CLASS_SIZE, len(order)), states.dtype)
-        for layer, span in zip(weights["members"], self._spans):
-            np.matmul(layer, self._states[span].T, out=of_members[:, span])
-        self._of_classes = _Softmax(weights["classes"] @ self._states.T, classes[order])
-        self._of_members = _Softmax(of_members, members[order])
+        self._places[order] = np.arange(n_targets)
+        with_bias = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
+        with_bias[:, :, :-1] = states.swapaxes(1, 2)
+        self._states = with_bias.reshape(n_targets, -1).take(order, axis=0)
+
+        # Per class, the layer that scores all classes beside the one that scores its members.
+        self._layers = np.empty((N_CLASSES, 2 * CLASS_SIZE, states.shape[1] + 1), states.dtype)
+        self._layers[:, :N_CLASSES] = weights["classes"]
+        self._layers[:, N_CLASSES:] = weights["members"]
+        scores = np.empty((n_targets, 2 * CLASS_SIZE), states.dtype)
+        for layer, span in zip(self._layers, self._spans):
+            np.dot(self._states[span], layer.T, scores[span])
+        self._odds = np.exp(scores, scores).reshape(-1, CLASS_SIZE)
+        self._totals = self._odds @ np.ones(CLASS_SIZE, states.dtype)
+        rights = np.column_stack([classes[order], members[order]]).ravel()
+        self._right = np.arange(0, scores.size, CLASS_SIZE) + rights
 
     def logs(self) -> np.ndarray:
         """The log-probability of each target."""
-        return (self._of_classes.logs() + self._of_members.logs())[self._places]
+        shares = self._odds.take(self._right) / self._totals
+        return np.log(shares[::2] * shares[1::2]).take(self._places)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradients of the mean loss for both layers and for the states. Call it once, last."""
-        of_classes, of_members = self._of_classes.gradients(), self._of_members.gradients()
-        for_states = of_classes.T @ self._weights["classes"][:, :-1]
-        for_members = np.empty_like(self._weights["members"])
-        for layer, slopes, span in zip(self._weights["members"], for_members, self._spans):
-            np.matmul(of_members[:, span], self._states[span], out=slopes)
-            for_states[span] += of_members[:, span].T @ layer[:, :-1]
-        layers = {"classes": of_classes @ self._states, "members": for_members}
-        return layers, for_states.take(self._places, axis=0)
-
-
-class _Softmax:
-    """The softmax of each column of ``scores``, which it overwrites, with one right row each.
-
-    States lie between -1 and 1, which keeps the scores far from where ``exp`` would overflow.
-    """
-
-    def __init__(self, scores: np.ndarray, right_rows: np.ndarray):
-        self._odds = np.exp(scores, out=scores)
-        self._totals = self._odds.sum(axis=0)
-        self._right = right_rows.astype(np.intp) * len(right_rows) + np.arange(len(right_rows))
-
-    def logs(self) -> np.ndarray:
-        """The log-probability of each column's right row."""
-        return np.log(self._odds.take(self._right) / self._totals)
-
-    def gradients(self) -> np.ndarray:
-        """The gradients of the mean negative log-probability, written over the scores."""
         self._odds.ravel()[self._right] -= self._totals
-        self._odds *= 1 / (len(self._totals) * self._totals)
-        return self._odds
+        self._odds *= 1 / (len(self._states) * self._totals[:, None])
+        errors = self._odds.reshape(len(self._states), -1)
+        inward = np.ascontiguousarray(self._layers[:, :, :-1])
+        for_layers = np.empty(self._layers.shape, errors.dtype)
+        for_states = np.empty((len(errors), inward.shape[-1]), errors.dtype)
+        for layer, slopes, span in zip(inward, for_layers, self._spans):
+            np.dot(errors[span].T, self._states[span], slopes)
+            np.dot(errors[span], layer, for_states[span])
+        of_classes, of_members = for_layers[:, :N_CLASSES].sum(axis=0), for_layers[:, N_CLASSES:]
+        in_order = for_states.take(self._places.reshape(self._n_steps, -1), axis=0)
+        return {"classes": of_classes, "members": of_members}, in_order.swapaxes(1, 2)

@@ -33,10 +33,12 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def shapes_of(tokens: pa.Array) -> np.ndarray:
     """The shape of each token, below `N_SHAPES`."""
     offsets, data = offsets_and_bytes(tokens)
-    data, lengths = np.pad(data, (0, 2)), np.diff(offsets)
-    opening = 31 * data[offsets[:-1]].astype(np.int32) + data[offsets[:-1] + 1] * (lengths > 1)
-    ends_sentence = np.isin(data[offsets[1:] - 1], list(b".!?"))
-    return (2 * opening + ends_sentence) % N_SHAPES * (lengths > 0)
+    data, starts, lengths = np.pad(data, (0, 2)), offsets[:-1], np.diff(offsets)
+    # There are as many shapes as bytes, so the arithmetic may wrap around.
+    opening = 31 * data.take(starts) + data[1:].take(starts) * (lengths > 1)
+    last = data.take(offsets[1:] - 1)
+    ends_sentence = (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
+    return ((2 * opening + ends_sentence) * (lengths > 0)).astype(np.int32)
 
 
 class Lexicon:
@@ -48,11 +50,11 @@ class Lexicon:
     """
 
     def __init__(self, tokens: pa.Array, counts: np.ndarray, shape_masses: np.ndarray):
-        self._tokens, self._counts = tokens, counts
+        self._tokens, self._counts = tokens, np.append(counts, -1)
         n_own = min(len(tokens), N_SYMBOLS - N_SHAPES)
-        shapes, own_masses = shapes_of(tokens), counts[:n_own] + PSEUDO_COUNT
+        shapes, own_masses = shapes_of(tokens[:n_own]), counts[:n_own] + PSEUDO_COUNT
         shared = shape_masses + PSEUDO_COUNT
-        shared -= np.bincount(shapes[:n_own], own_masses * (counts[:n_own] > 0), N_SHAPES)
+        shared -= np.bincount(shapes, own_masses * (counts[:n_own] > 0), N_SHAPES)
         unused = np.full(N_SYMBOLS - N_SHAPES - n_own, 1e-6)
         masses = np.concatenate([own_masses, shared, unused])
 
@@ -60,12 +62,24 @@ class Lexicon:
         symbols = np.argsort(by_frequency).astype(np.int16)
         self.masses = masses[by_frequency]
         self._shape_symbols = symbols[n_own : n_own + N_SHAPES]
-        self._symbols = np.concatenate([symbols[:n_own], self._shape_symbols[shapes[n_own:]]])
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and the count of each token. The count is -1 unless the token is common."""
-        places = pc.index_in(tokens, value_set=self._tokens).fill_null(-1).to_numpy()
-        symbols, counts, rare = self._symbols[places], self._counts[places], places < 0
-        symbols[rare] = self._shape_symbols[shapes_of(tokens.filter(rare))]
-        counts[rare] = -1
-        return symbols, counts
+        self._symbols = symbols[:n_own]
+        self._own_counts = np.full(N_SYMBOLS, -1)
+        self._own_counts[self._symbols] = counts[:n_own]
+
+    def symbols(self, tokens: pa.Array) -> np.ndarray:
+        """The symbol of each token."""
+        places = _places_among(self._tokens[: N_SYMBOLS - N_SHAPES], tokens)
+        symbols, others = self._symbols.take(places), np.flatnonzero(places < 0)
+        symbols[others] = self._shape_symbols.take(shapes_of(tokens.take(others)))
+        return symbols
+
+    def counts(self, tokens: pa.Array, symbols: np.ndarray) -> np.ndarray:
+        """The count of each token, or -1 unless it is common. Most follow from their `symbols`."""
+        counts = self._own_counts.take(symbols)
+        others = np.flatnonzero(counts < 0)
+        counts[others] = self._counts.take(_places_among(self._tokens, tokens.take(others)))
+        return counts
+
+
+def _places_among(known: pa.Array, tokens: pa.Array) -> np.ndarray:
+    return pc.index_in(tokens, value_set=known).fill_null(-1).to_numpy()

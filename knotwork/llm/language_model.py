@@ -140,7 +140,7 @@ def _ranked_tokens(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
 def _train(texts: DataFrame, lexicon: PerWorker[Lexicon], weights: Weights) -> Weights:
     def learn_batch(optimizer: Adam, batch: pa.RecordBatch) -> int:
-        symbols, _ = lexicon.get().look_up(tokenize(batch["text"])[1])
+        symbols = lexicon.get().symbols(tokenize(batch["text"])[1])
         learn(optimizer, symbols)
         return len(symbols)
 
@@ -154,7 +154,8 @@ def _train(texts: DataFrame, lexicon: PerWorker[Lexicon], weights: Weights) -> W
 def _partial_scores(weights: Weights, lexicon: Lexicon, batch: pa.RecordBatch) -> pa.RecordBatch:
     """All of a document's scores but the counts of its rare tokens, which are listed instead."""
     offsets, tokens = tokenize(batch["text"])
-    symbols, counts = lexicon.look_up(tokens)
+    symbols = lexicon.symbols(tokens)
+    counts = lexicon.counts(tokens, symbols)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets[:-1])

@@ -26,7 +26,7 @@ def weights():
 def plain_log_likelihood(weights, symbols):
     state, total = np.zeros(4), 0
     for previous, symbol in zip([gru.END, *symbols], symbols):
-        given, recalled = weights["input"][:, previous], state @ weights["recurrent"]
+        given, recalled = weights["input"][previous], state @ weights["recurrent"]
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
         group, member = divmod(symbol, gru.CLASS_SIZE)
@@ -59,7 +59,7 @@ def test_state_is_carried_across_windows_but_not_across_texts(weights, monkeypat
 def test_gradients_match_finite_differences(weights, name):
     texts = [[5, 900, 5, gru.END], [77, 5, gru.END]]
     targets = np.concatenate(texts).astype(np.int16)[:, None]
-    slopes, _ = gru.gradients(weights, np.roll(targets, 1), targets, np.zeros((1, 4)))
+    slopes, _ = gru.gradients(weights, np.roll(targets, 1), targets, np.zeros((4, 1)))
     nudge = np.random.default_rng(2).normal(0, 1e-6, weights[name].shape)
     up, down = (
         sum(plain_log_likelihood({**weights, name: weights[name] + way}, text) for text in texts)
@@ -72,7 +72,7 @@ def test_tokens_of_a_symbol_share_exactly_its_probability():
     counts = {"": 3, **dict(Counter(prose(0, 20_000).split()).most_common())}
     tokens, n = pa.array(list(counts)), np.array(list(counts.values()))
     lexicon = Lexicon(tokens[:900], n[:900], np.bincount(shapes_of(tokens), n + 0.5, N_SHAPES))
-    unclaimed = lexicon.masses - np.bincount(lexicon.look_up(tokens)[0], n + 0.5, gru.N_SYMBOLS)
+    unclaimed = lexicon.masses - np.bincount(lexicon.symbols(tokens), n + 0.5, gru.N_SYMBOLS)
     assert Counter(unclaimed) == {0: gru.N_SYMBOLS - N_SHAPES, 0.5: N_SHAPES}
 
 
