@@ -25,7 +25,7 @@ from knotwork.llm.tasks import PerWorker, use_small_batches
 from knotwork.operators.assignments import assign
 from knotwork.operators.components import component_labels
 from knotwork.plans.checkpoints import checkpoint
-from knotwork.plans.joins import Lookup
+from knotwork.plans.joins import Lookup, salted_join
 from knotwork.plans.limits import partitions_for
 
 SHINGLE_WORDS = 3
@@ -44,11 +44,9 @@ def near_duplicates(
     """
     rows = _fingerprint_rows(docs, shingle_words)
     members = _grouped_fingerprints(rows, max_distance)
-    leaders = Lookup(_leaders(members), members.size).select("community", "key.doc_id")
-    named = leaders.join(members.table, "community").selectExpr(
-        "id AS fingerprint", "doc_id AS component_id"
-    )
-    labelled = Lookup(named, members.size).join(rows, "fingerprint")
+    leaders = _leaders(members).selectExpr("community", "key.doc_id AS component_id")
+    named = salted_join(members, leaders, "community").withColumnRenamed("id", "fingerprint")
+    labelled = salted_join(rows, named, "fingerprint")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -135,14 +133,14 @@ def _fingerprint_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
     return checkpoint(docs.select(document_key().alias("key"), bits.alias("fingerprint")))
 
 
-def _grouped_fingerprints(rows: DataFrame, max_distance: int) -> Lookup:
+def _grouped_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
     """``(id, first, community)``: each distinct fingerprint, its first document and its group."""
     first = F.expr("min(struct(key.doc_id IS NULL AS has_no_id, key)) AS first")
     distinct = Lookup.of(rows.groupBy(F.col("fingerprint").alias("id")).agg(first))
     groups = component_labels(link_fingerprints(distinct, max_distance))
-    return Lookup.of(assign(distinct.table, groups))
+    return checkpoint(assign(distinct.table, groups))
 
 
-def _leaders(members: Lookup) -> DataFrame:
+def _leaders(members: DataFrame) -> DataFrame:
     """``(community, key)``: the first document of each group."""
-    return members.table.groupBy("community").agg(F.min("first")["key"].alias("key"))
+    return members.groupBy("community").agg(F.min("first")["key"].alias("key"))
