@@ -39,16 +39,25 @@ _LONGEST_CACHED_PIECE = 32
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_piece``, remembering a bounded number of its answers."""
-
-    def __init__(self, encode_piece: Callable[[str], list[int]], capacity: int = _CACHED_PIECES):
+    """Encodes texts through ``encode_piece``, remembering a bounded number of its answers.
+
+    Larger steps look each piece up less often, and need more memory.
+    """
+
+    def __init__(
+        self,
+        encode_piece: Callable[[str], list[int]],
+        capacity: int = _CACHED_PIECES,
+        step_bytes: int = _BYTES_PER_STEP,
+    ):
+        self._step_bytes = step_bytes
         self._encode_piece = encode_piece
         self._capacity = capacity
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row: where those of each text start, and the ids."""
-        parts = slices_of(texts, offsets_and_bytes(texts)[0], _BYTES_PER_STEP)
+        parts = slices_of(texts, offsets_and_bytes(texts)[0], self._step_bytes)
         lengths, ids = map(np.concatenate, zip(*map(self._lengths_and_ids, parts)))
         return offsets_of(lengths), ids
 

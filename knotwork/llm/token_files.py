@@ -23,7 +23,7 @@ from knotwork.llm.columns import id_and_text
 from knotwork.llm.kernels.buffers import binary_array
 from knotwork.llm.kernels.pieces import PieceEncoder, plain_word
 from knotwork.llm.kernels.sequence_file import Documents, SequenceFile, write_sequences
-from knotwork.llm.tasks import PerWorker, use_small_batches
+from knotwork.llm.tasks import BATCH_BYTES, PerWorker, use_small_batches
 from knotwork.llm.tokenizer_file import read_tokenizer
 from knotwork.plans.checkpoints import checkpoint
 from knotwork.sources.versions import Versions
@@ -132,7 +132,7 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
             return [token.id for token in tokenize_word(word)]
         return tokenizer.encode(piece, add_special_tokens=False).ids
 
-    return PieceEncoder(encode_piece)
+    return PieceEncoder(encode_piece, step_bytes=BATCH_BYTES)
 
 
 def _largest_id(tokenizer_json: str) -> int:
