@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.pairs import from_both_ends, unordered_pair
 from knotwork.operators.stored_graph import Graph, StoredGraph
 from knotwork.plans.checkpoints import checkpoint
-from knotwork.plans.joins import Lookup
+from knotwork.plans.joins import Lookup, grid_join
 from knotwork.plans.ordering import top_per_group
 
 # Neighbours of equal degree are told apart by this many hash classes.
@@ -145,9 +145,9 @@ def _candidate_pairs(graph: StoredGraph, threshold: Fraction, min_common: int) -
 
     differing = " + ".join(f"bit_count(src_{bits} ^ dst_{bits})" for bits in _SIGNATURE)
     most_shared = f"(src_degree + dst_degree - ({differing})) div 2"
+    smaller = Lookup.of(prefixes("src", "last_rank_if_smaller"))
     return (
-        Lookup.of(prefixes("src", "last_rank_if_smaller"))
-        .join(prefixes("dst", "last_rank_if_larger"), "neighbor")
+        grid_join(smaller, prefixes("dst", "last_rank_if_larger"), "neighbor")
         .where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
         .where(_is_enough(f"least(src_degree, {most_shared})", threshold, min_common))
     )

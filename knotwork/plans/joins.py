@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
 from knotwork.functions.hashing import uniform
-from knotwork.plans.checkpoints import checkpoint_counted
-from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS
+from knotwork.plans.checkpoints import checkpoint_counted, checkpoint_measured
+from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, partitions_for
 
 # The hottest keys that are salted. Any other key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -19,6 +20,9 @@ MAX_HOT_KEYS = 100_000
 # How often a key at the hot limit is expected to show up in the sample that looks for it.
 _SAMPLE_HITS = 100
 
+# Forming and testing this many pairs inside a join costs about as much as shuffling one row.
+_PAIRS_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -63,14 +67,7 @@ class Salting:
         """Give each row of the skewed side one of its key's salts."""
         if self.hot is None:
             return rows
-        # Sums of fractions and collected arrays may differ in a retried task; salts must not.
-        stable = [
-            field.name
-            for field in rows.schema
-            if isinstance(field.dataType, AtomicType)
-            and not isinstance(field.dataType, FractionalType)
-        ]
-        salt = F.pmod(F.xxhash64(*stable), "_n_salts")
+        salt = F.pmod(_row_hash(rows), "_n_salts")
         return self._with_salt_count(rows).withColumn("_salt", salt).drop("_n_salts")
 
     def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -158,3 +155,62 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
         salting = Salting.of(like, keys, sample_by)
         return salting.join(salting.scatter(rows), self.table, how)
+
+
+def grid_join(left: Lookup, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``right`` is read twice.
+
+    The work of a key is the product of its two row counts, which can be huge while neither side
+    is hot. Such a key is cut into a grid of cells with a bounded number of pairs: a left row is
+    copied along one line of it and a right row along one column, so each pair meets just once.
+    """
+    limit = HOT_KEY_ROWS.get(right.sparkSession)
+    height = f"least(n_left, greatest({math.isqrt(limit)}, {limit} div n_right))"
+    crowded, measured = checkpoint_measured(
+        left.table.selectExpr(key, "true AS is_left")
+        .union(right.selectExpr(key, "false"))
+        .dropna()
+        .groupBy(key)
+        .agg(
+            # A hot key has to be spread even if the other side lacks it.
+            F.expr("greatest(count_if(is_left), 1) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
+        )
+        .where(f"double(n_left) * n_right > {limit}")
+        .selectExpr(
+            key,
+            f"ceil(n_left / {height}) AS _n_lines",
+            f"ceil(n_right / ({limit} div {height})) AS _n_columns",
+        ),
+        n_keys="count(1)",
+        n_cells="sum(_n_lines * _n_columns)",
+    )
+    if not measured["n_keys"]:
+        return right.join(F.broadcast(left.table) if left.is_small else left.table, key)
+
+    grids = Lookup(crowded, measured["n_keys"])
+    cell = [key, "_line", "_column"]
+    n_tasks = partitions_for(right.sparkSession, measured["n_cells"] * limit // _PAIRS_PER_ROW)
+
+    def elsewhere(rows: DataFrame) -> DataFrame:
+        return grids.join(rows, key, "anti")
+
+    def dealt(rows: DataFrame, one: str, every: str) -> DataFrame:
+        chosen = F.pmod(_row_hash(rows), f"_n{one}s").alias(one)
+        copies = F.expr(f"explode(sequence(0L, _n{every}s - 1)) AS {every}")
+        placed = grids.join(rows, key).select(*rows.columns, chosen, copies)
+        # Cells are small in bytes, so Spark would pack them into few tasks if it could choose.
+        return placed.repartition(n_tasks, *cell).hint("merge")
+
+    in_cells = dealt(right, "_column", "_line").join(dealt(left.table, "_line", "_column"), cell)
+    return elsewhere(right).join(elsewhere(left.table), key).unionByName(in_cells.drop(*cell[1:]))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Sums of fractions and collected arrays may differ in a retried task; this hash does not."""
+    stable = [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+    return F.xxhash64(*stable)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from knotwork.operators.graph import canonical_edges
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.checkpoints import checkpoint, shared_folder
-from knotwork.plans.joins import Lookup
+from knotwork.plans.joins import Lookup, grid_join
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, partitions_for
 from knotwork.plans.ordering import top_per_group, with_previous, with_running_sum
 from knotwork.sources.tables import read_table
@@ -60,6 +60,27 @@ def test_hot_key_is_spread_over_all_tasks(spark, skewed):
         assert largest_share(Lookup.of(table).join(skewed, "neighbor")) < 1 / 5
 
 
+@pytest.mark.parametrize("max_pairs", ["7", "200", "1000000"])
+def test_grid_join_equals_a_plain_join(spark, max_pairs):
+    # The keys 0, 1 and 2 are crowded on both sides, on the left and on the right. Rows repeat.
+    left = spark.range(400).selectExpr(
+        "CASE WHEN id < 40 THEN 0 WHEN id < 350 THEN 1 WHEN id < 390 THEN id - 348 END AS key",
+        "id div 2 AS a",
+    )
+    right = left.selectExpr("if(key IN (1, 2), 3 - key, key) AS key", "a AS b")
+    with settings(spark, {**SHUFFLE_IN_FULL, HOT_KEY_ROWS.key: max_pairs}):
+        found = sorted_rows(grid_join(Lookup.of(left), right, "key"))
+    assert found == sorted_rows(right.join(left, "key"))
+
+
+def test_grid_join_spreads_a_key_that_is_hot_on_neither_side(spark):
+    left, right = (spark.range(3_000).selectExpr("id % 1 AS key", f"id AS {n}") for n in "ab")
+    with settings(spark, {HOT_KEY_ROWS.key: "10000"}):
+        pairs = grid_join(Lookup.of(left), right, "key")
+        assert pairs.count() == 3_000**2
+        assert largest_share(pairs) < 0.6
+
+
 def test_adjacency_spreads_a_hub(spark, skewed):
     state = spark.range(1000).selectExpr("id", "-id AS value")
     with settings(spark, SHUFFLE_IN_FULL), Adjacency(skewed, N_ROWS, 1000) as adjacency:
