@@ -40,15 +40,18 @@ def estimate_triangle_total(
     """One row ``(n_edges, estimate)``, with at most the given relative standard error.
 
     The sample's size depends on the error and not on the graph, so beyond counting degrees the
-    edges are only scanned, never shuffled. It grows until it holds enough triangles; a graph
-    with few of them is therefore counted exactly.
+    edges are only scanned, never shuffled. Further samples are added to the earlier ones until
+    they hold enough triangles; a graph with few of them is therefore counted exactly.
     """
     graph = StoredGraph.of(edges)
     n_needed = 2 / relative_error**2
-    # The first attempt is enough if there is about one triangle per edge, or more.
-    rate = _SAMPLE_RESERVE * n_needed / max(graph.n_edges, 1)
-    while rate < 1 and (n_found := _count_sampled_triangles(graph, rate, seed)) < n_needed:
-        rate *= _SAMPLE_RESERVE * n_needed / max(n_found, 1)
+    # The first sample is sized for the densest case, since its cost grows with the triangles.
+    rate, drawn, n_found = _SAMPLE_RESERVE * n_needed / _most_triangles(graph), 0.0, 0
+    while rate < 1:
+        n_found += _count_sampled_triangles(graph, rate - drawn, (seed, drawn))
+        if n_found >= n_needed:
+            break
+        drawn, rate = rate, rate * _SAMPLE_RESERVE * n_needed / max(n_found, 1)
     estimate = n_found / rate if rate < 1 else triangles(graph).count()
     return graph.edges.sparkSession.range(1).selectExpr(
         f"{graph.n_edges}L AS n_edges", f"{estimate}D AS estimate"
@@ -173,7 +176,13 @@ def estimate_community_reach(
     )
 
 
-def _count_sampled_triangles(graph: StoredGraph, rate: float, seed: int) -> int:
+def _most_triangles(graph: StoredGraph) -> float:
+    """A positive bound: no vertex has more triangles than neighbour pairs, or than the edges."""
+    per_vertex = f"least(cast(degree AS decimal(19)) * (degree - 1), {2 * graph.n_edges})"
+    return int(graph.degrees.table.selectExpr(f"sum({per_vertex})").first()[0] or 1) / 6
+
+
+def _count_sampled_triangles(graph: StoredGraph, rate: float, seed: object) -> int:
     """Count each triangle with probability ``rate``, by its two edges at its lowest vertex.
 
     Some edges are drawn first, and each is then paired with at most one other on average. So

@@ -133,6 +133,20 @@ def test_estimates_sample_a_dense_graph_and_stay_close(spark):
     assert found == pytest.approx(truth, rel=0.25)
 
 
+def test_the_total_of_a_dense_graph_takes_no_more_triangles_than_it_needs(spark, monkeypatch):
+    edges, found = shapes.planted(1, 400, inside=0.3, between=0), []
+    count = estimates._count_sampled_triangles
+
+    def recorded(*arguments):
+        found.append(count(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(estimates, "_count_sampled_triangles", recorded)
+    total = estimates.estimate_triangle_total(edge_frame(spark, edges)).first().estimate
+    assert total == pytest.approx(brute_force.triangle_total(edges), rel=0.05)
+    assert len(found) == 2 and sum(found) < 15_000 < total / 10
+
+
 def test_estimates_widen_the_sample_where_triangles_are_rare(spark):
     edges = shapes.planted(1, 2500, inside=0.014, between=0)
     truth = brute_force.triangle_counts(edges)
