@@ -16,9 +16,9 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """``(doc_id long, text)`` without null texts. All other columns are left behind."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+    """``(doc_id long, text, *more)`` without null texts. All other columns are left behind."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more)
 
 
 def words_of(text: Column) -> Column:

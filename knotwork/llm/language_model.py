@@ -8,6 +8,9 @@ smoothed counts, which leaves a share for unknown ones.
 Counts and weights are both learned from every training token. The counts are a table that grows
 with the corpus. A bounded number of common tokens is broadcast, which takes all hot keys out of
 the join that looks up the rest.
+
+The texts are read twice: to count their tokens, and to store them as symbols of two bytes each.
+Training and scoring read only those.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.hashing import uniform
 from knotwork.llm.columns import id_and_text
 from knotwork.llm.kernels.adam import Adam, Weights
+from knotwork.llm.kernels.buffers import binary_array, offsets_and_bytes
 from knotwork.llm.kernels.gru import initial_weights, learn, log_likelihoods
 from knotwork.llm.kernels.lexicon import (
     END_TOKEN,
@@ -41,21 +45,29 @@ from knotwork.plans.checkpoints import checkpoint_as_table
 # The first slices are short, so that the copies agree on their units before they drift apart.
 _SCHEDULE = ((0.1, 0.03), (0.3, 0.02), (0.6, 0.01), (1.0, 0.004))
 
-_PARTIAL_SCORE_SCHEMA = """
-    doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_context double,
+_SYMBOL = np.dtype("<i2")
+
+_ENCODED_SCHEMA = """
+    doc_id bigint, held_out boolean, symbols binary, n_known bigint, log_counts double,
     rare array<struct<token: string, n_uses: bigint>>
 """
 
+_IN_CONTEXT_SCHEMA = """
+    row_no bigint, doc_id bigint, n_known bigint, log_counts double, n_tokens bigint,
+    log_context double
+"""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network with the counts of its ``n_tokens`` training tokens."""
+    """A trained network, the counts of its ``n_tokens`` training tokens, and its stored corpus."""
 
     weights: Weights
     lexicon: PerWorker[Lexicon]
     rare_counts: DataFrame
     n_tokens: int
     n_distinct: int
+    corpus: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for every row.
@@ -64,15 +76,22 @@ class LanguageModel:
         smoothed counts alone, and ``n_known`` counts the tokens seen in training. Null ids and
         repeated rows are scored like any others, and other columns are ignored.
         """
+        return self._score_encoded(_encode(_marked_texts(docs, True), self.lexicon))
+
+    def score_corpus(self) -> DataFrame:
+        """`score` the rows given to `train_language_model`, held out or not, from their symbols."""
+        return self._score_encoded(self.corpus)
+
+    def _score_encoded(self, encoded: DataFrame) -> DataFrame:
         weights, lexicon = self.weights, self.lexicon
 
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_partial_scores(weights, lexicon.get(), batch) for batch in batches)
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_read_in_context(weights, lexicon.get(), batch) for batch in batches)
 
-        scored = id_and_text(docs).mapInArrow(score_batches, _PARTIAL_SCORE_SCHEMA)
-        partial = checkpoint_as_table(scored.withColumn("row_no", F.monotonically_increasing_id()))
+        inputs = encoded.select("row_no", "doc_id", "n_known", "log_counts", "symbols")
+        partial = inputs.mapInArrow(read, _IN_CONTEXT_SCHEMA)
         of_rare = (
-            partial.select("row_no", F.inline("rare"))
+            encoded.select("row_no", F.inline("rare"))
             .join(self.rare_counts, "token", "left")
             .groupBy("row_no")
             .agg(
@@ -92,18 +111,24 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, n_units: int = 12, max_common_tokens: int = 200_000, seed: int = 0
+    docs: DataFrame,
+    n_units: int = 12,
+    max_common_tokens: int = 200_000,
+    seed: int = 0,
+    held_out: Column | bool = False,
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train a network of ``n_units`` on all of them.
 
+    Rows for which ``held_out`` is true, and not null, teach nothing but are there to be scored.
     Repeated rows count as often as they occur. ``max_common_tokens`` bounds what is broadcast.
     Without documents, the model knows no token. The weights depend on how the rows are
     partitioned, as in any data-parallel training; the counts do not.
     """
     use_small_batches(docs.sparkSession)
-    texts = id_and_text(docs)
+    texts = _marked_texts(docs, held_out)
     counts = checkpoint_as_table(
-        texts.select("text")
+        texts.where("NOT held_out")
+        .select("text")
         .mapInArrow(_count_tokens, "token string, shape int, n bigint")
         .groupBy("token", "shape")
         .agg(F.sum("n").alias("n"))
@@ -119,9 +144,15 @@ def train_language_model(
     masses = np.bincount(shapes, n_tokens + PSEUDO_COUNT * n_distinct, N_SHAPES)
     entries = (*_ranked_tokens(counts.where(is_common)), masses)
     lexicon = PerWorker(docs.sparkSession, Lexicon, *entries)
-    weights = _train(texts, lexicon, initial_weights(Lexicon(*entries).masses, n_units, seed))
+    corpus = _encode(texts, lexicon)
+    weights = _train(corpus, initial_weights(Lexicon(*entries).masses, n_units, seed))
     rare_counts = counts.where(~is_common).select("token", "n")
-    return LanguageModel(weights, lexicon, rare_counts, int(n_tokens.sum()), int(n_distinct.sum()))
+    totals = int(n_tokens.sum()), int(n_distinct.sum())
+    return LanguageModel(weights, lexicon, rare_counts, *totals, corpus)
+
+
+def _marked_texts(docs: DataFrame, held_out: Column | bool) -> DataFrame:
+    return id_and_text(docs, F.lit(held_out).eqNullSafe(True).alias("held_out"))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,41 +169,69 @@ def _ranked_tokens(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
     return pa.array(list(counts), pa.string()), np.array(list(counts.values()))
 
 
-def _train(texts: DataFrame, lexicon: PerWorker[Lexicon], weights: Weights) -> Weights:
-    def learn_batch(optimizer: Adam, batch: pa.RecordBatch) -> int:
-        symbols = lexicon.get().symbols(tokenize(batch["text"])[1])
-        learn(optimizer, symbols)
-        return len(symbols)
+def _encode(texts: DataFrame, lexicon: PerWorker[Lexicon]) -> DataFrame:
+    """Store all that the model needs to know of each text, under a distinct ``row_no``."""
 
-    draw, start = uniform("training slices", "doc_id"), 0.0
-    for end, rate in _SCHEDULE:
-        some = texts.where((draw >= start) & (draw < end)).select("text")
-        weights, start = train_and_average(some, weights, rate, learn_batch), end
-    return weights
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_encode_batch(lexicon.get(), batch) for batch in batches)
+
+    encoded = texts.mapInArrow(encode, _ENCODED_SCHEMA)
+    return checkpoint_as_table(encoded.withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def _partial_scores(weights: Weights, lexicon: Lexicon, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """All of a document's scores but the counts of its rare tokens, which are listed instead."""
+def _encode_batch(lexicon: Lexicon, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The symbols of each text, and sums over its common tokens. Rare ones are listed instead."""
     offsets, tokens = tokenize(batch["text"])
     symbols = lexicon.symbols(tokens)
     counts = lexicon.counts(tokens, symbols)
+    packed = binary_array(_SYMBOL.itemsize * offsets, symbols.astype(_SYMBOL, copy=False))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets[:-1])
 
-    log_masses = per_text(np.log10(lexicon.masses)[symbols])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
+            "held_out": batch["held_out"],
+            "symbols": packed.cast(pa.binary()),
             "n_known": per_text((counts > 0).astype(np.int64)),
             "log_counts": per_text(np.log10(np.where(counts < 0, 1, counts + PSEUDO_COUNT))),
-            "log_context": log_likelihoods(weights, symbols, offsets) / math.log(10) - log_masses,
             "rare": _tally(tokens, np.flatnonzero(counts < 0), offsets),
         }
     )
 
 
+def _stored_symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's symbols start, and all symbols."""
+    offsets, data = offsets_and_bytes(batch["symbols"])
+    return offsets // _SYMBOL.itemsize, data.view(_SYMBOL)
+
+
+def _train(corpus: DataFrame, weights: Weights) -> Weights:
+    def learn_batch(optimizer: Adam, batch: pa.RecordBatch) -> int:
+        _, symbols = _stored_symbols(batch)
+        learn(optimizer, symbols)
+        return len(symbols)
+
+    taught, draw, start = corpus.where("NOT held_out"), uniform("training slices", "doc_id"), 0.0
+    for end, rate in _SCHEDULE:
+        some = taught.where((draw >= start) & (draw < end)).select("symbols")
+        weights, start = train_and_average(some, weights, rate, learn_batch), end
+    return weights
+
+
+def _read_in_context(weights: Weights, lexicon: Lexicon, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the symbols by their number, and by their log10 probability per unit of count."""
+    offsets, symbols = _stored_symbols(batch)
+    log_masses = np.add.reduceat(np.log10(lexicon.masses).take(symbols), offsets[:-1])
+    log_context = log_likelihoods(weights, symbols, offsets) / math.log(10) - log_masses
+    return (
+        batch.drop_columns("symbols")
+        .append_column("n_tokens", pa.array(np.diff(offsets)))
+        .append_column("log_context", pa.array(log_context))
+    )
+
+
 def _tally(tokens: pa.Array, places: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Per text, the distinct tokens at the given places and how often each is used."""
     chosen = tokens.take(places).dictionary_encode()

@@ -127,10 +127,9 @@ FROM digested
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that was trained on four folds of five."""
-    docs = read_table(spark, data_dir, "documents")
     held_out = _in_fold(1)
-    model = train_language_model(docs.where(~held_out))
-    return model.score(docs).select(
+    model = train_language_model(read_table(spark, data_dir, "documents"), held_out=held_out)
+    return model.score_corpus().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

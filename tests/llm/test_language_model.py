@@ -14,6 +14,7 @@ from knotwork.llm.kernels import gru
 from knotwork.llm.kernels.lexicon import N_SHAPES, Lexicon, shapes_of
 from knotwork.llm.language_model import train_language_model
 from tests.llm.corpus import AWKWARD_ROWS, docs_frame, prose, with_clashing_columns, words_in
+from tests.support.frames import sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +107,14 @@ def test_awkward_rows_and_joined_counts(spark):
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in rows]
     assert len(found) == len(AWKWARD_ROWS)
     assert all((doc_id, *plain_counts(text, counts)) in found for doc_id, text in AWKWARD_ROWS)
+
+
+def test_held_out_rows_teach_nothing_and_score_as_new_texts_do(spark):
+    rows = [(1, prose(1)), (2, "unheard " * 30), (3, None), (None, prose(2))]
+    docs = docs_frame(spark, rows).selectExpr("*", "'clash' AS held_out", "'clash' AS symbols")
+    model = train_language_model(docs, max_common_tokens=5, held_out=docs.doc_id > 1)
+    stored = model.score_corpus()
+
+    assert model.n_tokens == len(tokens_of(prose(1))) + len(tokens_of(prose(2)))
+    assert stored.where("doc_id = 2").first().n_known == 1
+    assert sorted_rows(stored) == [pytest.approx(row) for row in sorted_rows(model.score(docs))]
