@@ -30,6 +30,9 @@ _UPDATES_PER_BATCH = 64
 _MAX_SCORING_LANES = 500
 _SCORING_WINDOW_SYMBOLS = 8_000
 
+# A matrix product over this many states stays in the cache, and is twice as fast as a longer one.
+_PRODUCT_ROWS = 1_000
+
 
 class _Trace(NamedTuple):
     """What a window computed, each as ``(step, ..., unit, lane)``."""
@@ -170,7 +173,7 @@ def _run(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
 
 
 class _Prediction:
-    """Both softmax layers for a window. Sorted by class, each class takes one matrix product.
+    """Both softmax layers for a window. Sorted by class, runs of states share a matrix product.
 
     States lie between -1 and 1, which keeps the scores far from where ``exp`` would overflow.
     """
@@ -180,7 +183,11 @@ class _Prediction:
         order = np.argsort(classes.astype(np.uint8), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(N_CLASSES + 1)).tolist()
         self._n_steps, n_targets = len(states), len(order)
-        self._spans = [slice(*ends) for ends in zip(bounds, bounds[1:])]
+        self._runs = [
+            (group, slice(first, min(first + _PRODUCT_ROWS, bounds[group + 1])))
+            for group in range(N_CLASSES)
+            for first in range(bounds[group], bounds[group + 1], _PRODUCT_ROWS)
+        ]
         self._places = np.empty_like(order)
         self._places[order] = np.arange(n_targets)
         with_bias = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
@@ -192,8 +199,9 @@ class _Prediction:
         self._layers[:, :N_CLASSES] = weights["classes"]
         self._layers[:, N_CLASSES:] = weights["members"]
         scores = np.empty((n_targets, 2 * CLASS_SIZE), states.dtype)
-        for layer, span in zip(self._layers, self._spans):
-            np.dot(self._states[span], layer.T, scores[span])
+        outward = np.ascontiguousarray(self._layers.swapaxes(1, 2))
+        for group, run in self._runs:
+            np.matmul(self._states[run], outward[group], scores[run])
         self._odds = np.exp(scores, scores).reshape(-1, CLASS_SIZE)
         self._totals = self._odds @ np.ones(CLASS_SIZE, states.dtype)
         rights = np.column_stack([classes[order], members[order]]).ravel()
@@ -210,11 +218,12 @@ class _Prediction:
         self._odds *= 1 / (len(self._states) * self._totals[:, None])
         errors = self._odds.reshape(len(self._states), -1)
         inward = np.ascontiguousarray(self._layers[:, :, :-1])
-        for_layers = np.empty(self._layers.shape, errors.dtype)
+        by_unit = np.zeros((N_CLASSES, self._states.shape[1], errors.shape[1]), errors.dtype)
         for_states = np.empty((len(errors), inward.shape[-1]), errors.dtype)
-        for layer, slopes, span in zip(inward, for_layers, self._spans):
-            np.dot(errors[span].T, self._states[span], slopes)
-            np.dot(errors[span], layer, for_states[span])
+        for group, run in self._runs:
+            by_unit[group] += self._states[run].T @ errors[run]
+            np.dot(errors[run], inward[group], for_states[run])
+        for_layers = by_unit.swapaxes(1, 2)
         of_classes, of_members = for_layers[:, :N_CLASSES].sum(axis=0), for_layers[:, N_CLASSES:]
         in_order = for_states.take(self._places.reshape(self._n_steps, -1), axis=0)
         return {"classes": of_classes, "members": of_members}, in_order.swapaxes(1, 2)
