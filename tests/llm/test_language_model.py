@@ -57,7 +57,9 @@ def test_state_is_carried_across_windows_but_not_across_texts(weights, monkeypat
 
 
 @pytest.mark.parametrize("name", ["input", "recurrent", "classes", "members"])
-def test_gradients_match_finite_differences(weights, name):
+@pytest.mark.parametrize("product_rows", [2, 1_000])
+def test_gradients_match_finite_differences(weights, monkeypatch, name, product_rows):
+    monkeypatch.setattr(gru, "_PRODUCT_ROWS", product_rows)
     texts = [[5, 900, 5, gru.END], [77, 5, gru.END]]
     targets = np.concatenate(texts).astype(np.int16)[:, None]
     slopes, _ = gru.gradients(weights, np.roll(targets, 1), targets, np.zeros((4, 1)))
