@@ -34,6 +34,12 @@ def surplus(
     return product(volume, weight, numbers) - product(a, b, numbers)
 
 
+def surplus_sql(volume: str, weight: str, a: str, b: str, numbers: str = EXACT) -> str:
+    """The `surplus` of four SQL expressions, as SQL. Loops build their plans faster from text."""
+    volume, weight, a, b = (f"cast({each} AS {numbers})" for each in (volume, weight, a, b))
+    return f"({volume} * {weight} - {a} * {b})"
+
+
 def per_squared_volume(numerator: Operand, volume: Operand) -> Column:
     """``numerator / volume**2`` as a double, null for an empty graph."""
     return F.try_divide(_column(numerator).cast("double"), product(volume, volume, APPROXIMATE))

@@ -34,7 +34,11 @@ class Adjacency:
         else:
             self._salting = Salting.of(rows, self._keys)
             rows, layout = self._salting.scatter(rows), self._salting.join_keys
-        self._rows = rows.repartition(n_partitions, *layout).sortWithinPartitions(*layout).persist()
+        if self._salting is None and partitions_for(spark, max(n_rows, state_size)) == 1:
+            self._rows = rows.coalesce(1)
+        else:
+            self._rows = rows.repartition(n_partitions, *layout).sortWithinPartitions(*layout)
+            self._rows.persist()
 
     def gather(self, state: DataFrame, only: Lookup | None = None) -> DataFrame:
         """Every row with the columns that ``state``, keyed by ``id``, holds for its neighbour.

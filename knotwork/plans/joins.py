@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, FractionalType
 
 from knotwork.functions.hashing import uniform
 from knotwork.plans.checkpoints import checkpoint_counted, checkpoint_measured
-from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, partitions_for
+from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, partitions_for
 
 # The hottest keys that are salted. Any other key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -116,6 +116,15 @@ class Lookup:
         """The lookup with fewer rows, under the same bound."""
         return Lookup(self.table.where(condition), self.size)
 
+    def compact(self) -> Lookup:
+        """The lookup in one partition if it is that small, so that grouping it needs no shuffle.
+
+        The bound must also hold for what the table is computed from, back to the last shuffle.
+        """
+        if self.is_small and self.size <= TASK_EDGES.get(self.table.sparkSession):
+            return Lookup(self.table.coalesce(1), self.size)
+        return self
+
     def join(
         self,
         rows: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# Array elements that take as much room in a broadcast as one row of a vertex table.
+ELEMENTS_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -29,7 +33,7 @@ BROADCAST_ROWS = Limit("spark.knotwork.broadcastRows", 1_000_000)
 # Most rows of one key that a shuffle join sends to one task. Keys with more are salted.
 HOT_KEY_ROWS = Limit("spark.knotwork.hotKeyRows", 500_000)
 
-# Most edges that contraction may have left for one task to finish finding components.
+# Most counted rows of a graph that are not worth spreading over several tasks.
 TASK_EDGES = Limit("spark.knotwork.taskEdges", 50_000)
 
 
@@ -37,3 +41,15 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count that keeps all cores busy without making tasks tiny or huge."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
     return max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
+def block_sizes(spark: SparkSession) -> Iterator[int]:
+    """Rows per block for each step of a loop whose tasks follow chains inside their blocks.
+
+    Small blocks keep many tasks busy while most rows are open. What stays open lies on long
+    chains, and those cross fewer blocks the larger these are.
+    """
+    size = max(1, TASK_EDGES.get(spark))
+    while True:
+        yield size
+        size = min(2 * size, MAX_PARTITION_ROWS)
