@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.operators.dense_cores import MIN_SAVED_ENTRIES, core_triangle_counts, dense_core
 from knotwork.operators.stored_graph import Graph, StoredGraph
-from knotwork.plans.checkpoints import checkpoint_counted
+from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
-
-# Array elements that take as much room in a broadcast as one row of a vertex table.
-_ELEMENTS_PER_ROW = 8
+from knotwork.plans.limits import ELEMENTS_PER_ROW
 
 # The vertices that close a triangle on a row of `_meet_lists`.
 _APEXES = "array_intersect(b_out, a_out)"
@@ -28,18 +27,7 @@ def out_lists(graph: StoredGraph, value: str | None = None) -> Lookup:
 
     With ``value``, ``out_values`` holds that column of the same edges in the same order.
     """
-    carried = [] if value is None else [value]
-    entry = F.struct("high_degree", "high", *carried)
-    stored, n_lists = checkpoint_counted(
-        graph.oriented("greatest(src_degree, dst_degree) AS high_degree", *carried)
-        .repartition(graph.n_partitions, "low")
-        .groupBy("low")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(
-            "low AS id", "entries.high AS out", *[f"entries.{v} AS out_values" for v in carried]
-        )
-    )
-    return Lookup(stored, n_lists + graph.n_edges * (1 + len(carried)) // _ELEMENTS_PER_ROW)
+    return _measured_out_lists(graph, value)[0]
 
 
 def triangles(edges: Graph) -> DataFrame:
@@ -55,6 +43,12 @@ def triangles(edges: Graph) -> DataFrame:
     )
 
 
+def apex_lists(edges: Graph) -> DataFrame:
+    """``(a, b, apexes)``: every triangle once, as an apex over its two lowest vertices."""
+    met = _meet_lists(out_lists(StoredGraph.of(edges)))
+    return met.selectExpr("a", "b", f"{_APEXES} AS apexes")
+
+
 def triangles_with_values(edges: Graph, value: str) -> DataFrame:
     """Every triangle once as ``(a, b, c)``, with its edges' ``value`` as ``(ab, ac, bc)``.
 
@@ -75,15 +69,22 @@ def triangles_with_values(edges: Graph, value: str) -> DataFrame:
 
 
 def triangle_counts(edges: Graph) -> DataFrame:
-    """``(id, degree, triangles)`` for every vertex, also those in no triangle."""
+    """``(id, degree, triangles)`` for every vertex, also those in no triangle.
+
+    If the graph has a dense core, the triangles inside it are counted on bit sets instead.
+    """
     graph = StoredGraph.of(edges)
+    lists, n_entries = _measured_out_lists(graph)
+    core = dense_core(graph, lists) if n_entries > MIN_SAVED_ENTRIES * graph.n_edges else None
     # The two ends of an edge lie in all the triangles found on it, and each apex in one.
     credits = (
-        _meet_lists(out_lists(graph))
+        _meet_lists(lists, skipped=core)
         .selectExpr("a", "b", f"{_APEXES} AS apexes")
         .selectExpr("posexplode(concat(array(a, b), apexes)) AS (place, id)", "size(apexes) AS n")
         .selectExpr("id", "if(place < 2, n, 1L) AS triangles")
     )
+    if core is not None:
+        credits = credits.union(core_triangle_counts(graph, core))
     return (
         credits.unionByName(graph.degrees.table, allowMissingColumns=True)
         .groupBy("id")
@@ -141,14 +142,34 @@ def edge_overlap(edges: Graph) -> DataFrame:
     )
 
 
-def _meet_lists(lists: Lookup) -> DataFrame:
+def _measured_out_lists(graph: StoredGraph, value: str | None = None) -> tuple[Lookup, float]:
+    """The `out_lists`, and about how many entries of them all intersections will read."""
+    carried = [] if value is None else [value]
+    entry = F.struct("high_degree", "high", *carried)
+    stored, measured = checkpoint_measured(
+        graph.oriented("greatest(src_degree, dst_degree) AS high_degree", *carried)
+        .repartition(graph.n_partitions, "low")
+        .groupBy("low")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(
+            "low AS id", "entries.high AS out", *[f"entries.{v} AS out_values" for v in carried]
+        ),
+        n_lists="count(1)",
+        n_entries="coalesce(sum(pow(size(out), 2)), 0)",
+    )
+    size = measured["n_lists"] + graph.n_edges * (1 + len(carried)) // ELEMENTS_PER_ROW
+    return Lookup(stored, size), measured["n_entries"]
+
+
+def _meet_lists(lists: Lookup, skipped: Lookup | None = None) -> DataFrame:
     """Each edge from ``a`` up to ``b``, with the lists of both as ``a_<list>`` and ``b_<list>``.
 
     Only a vertex above ``b`` can close a triangle here, so the lists of ``a`` are cut to start at
-    ``b``. That halves what a shuffle has to carry.
+    ``b``. That halves what a shuffle has to carry. The ids of ``skipped`` are never ``a``.
     """
     names = lists.table.columns[1:]
-    edges = lists.table.selectExpr(
+    lows = lists.table if skipped is None else skipped.join(lists.table, "id", "anti")
+    edges = lows.selectExpr(
         "id AS a", "posexplode(slice(out, 1, size(out) - 1)) AS (place, b)", *names
     ).selectExpr("a", "b", *[f"slice({name}, place + 1, size(out)) AS a_{name}" for name in names])
     return lists.select("id AS b", *[f"{name} AS b_{name}" for name in names]).join(edges, "b")

@@ -55,6 +55,37 @@ def components(pairs: Iterable[tuple]) -> dict:
     return found
 
 
+def shortest_paths(edges: Edges, sources: Iterable) -> list[tuple]:
+    """``(source, vertex, hops, smallest neighbour that is nearer)``, sorted."""
+    around, found = neighbor_sets(edges), []
+    for source in around.keys() & set(sources):
+        hops, queue = {source: 0}, [source]
+        for vertex in queue:
+            new = [other for other in around[vertex] if other not in hops]
+            hops |= dict.fromkeys(new, hops[vertex] + 1)
+            queue += new
+        for vertex, n in hops.items():
+            nearer = (other for other in around[vertex] if hops[other] < n)
+            found.append((source, vertex, n, min(nearer, default=None)))
+    return sorted(found)
+
+
+def maximal_cliques(edges: Edges) -> list[list[int]]:
+    """Those of three or more, sorted. Vertices are added one at a time to all cliques so far."""
+    around, holding = neighbor_sets(edges), {}
+    for vertex in sorted(around, key=lambda vertex: -len(around[vertex])):
+        known = {other for other in around[vertex] if other in holding}
+        parts = {clique & known for other in known for clique in holding[other]} or {frozenset()}
+        holding[vertex] = set()
+        for part in parts:
+            if not any(part < larger for larger in parts):
+                for member in part | {vertex}:
+                    holding[member].discard(part)
+                    holding[member].add(part | {vertex})
+    cliques = {clique for some in holding.values() for clique in some}
+    return sorted(sorted(clique) for clique in cliques if len(clique) > 2)
+
+
 def cycle_groups(arcs: Iterable[tuple[int, int]]) -> Labels:
     """The smallest vertex that each vertex reaches and is reached by."""
     following, reached = defaultdict(set), {}
@@ -154,6 +185,30 @@ def best_merger(edges: Edges, labels: Labels, resolution: float = 1) -> float:
     return max(rises, default=0)
 
 
+def best_move(edges: Edges, labels: Labels) -> int:
+    """The most that one vertex gains by joining a neighbour or leaving, in units of the score."""
+    around, degree = neighbor_sets(edges), degrees(edges)
+    totals, volume, best = degrees(contract(edges, labels)), degree.total(), 0
+    for vertex, own in labels.items():
+        links = Counter({own: 0})
+        for other in around[vertex]:
+            links[labels[other]] += edges[min(vertex, other), max(vertex, other)]
+        gains = {c: volume * n - degree[vertex] * totals[c] for c, n in links.items()}
+        staying = gains.pop(own) + degree[vertex] ** 2
+        best = max(best, max([0, *gains.values()]) - staying)
+    return best
+
+
+def greedy_matching(edges: Edges) -> list[tuple[int, int]]:
+    """By descending weight and ascending ids, every edge whose ends are both still free."""
+    matched, taken = [], set()
+    for pair in sorted(edges, key=lambda pair: (-edges[pair], pair)):
+        if taken.isdisjoint(pair):
+            matched.append(pair)
+            taken.update(pair)
+    return matched
+
+
 def serial_sweep(edges: Edges, labels: Labels, resolution: float = 1) -> Labels:
     """By ascending id, each vertex takes the neighbouring community of highest positive gain."""
     labels, around, degree = dict(labels), neighbor_sets(edges), degrees(edges)

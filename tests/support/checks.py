@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import brute_force
 from tests.support.brute_force import Labels
-from tests.support.frames import nulls_first, sorted_rows
+from tests.support.frames import keyed, nulls_first, sorted_rows
 from tests.support.shapes import Edges
 from tests.support.tables import Tables
 
@@ -53,6 +53,29 @@ def assert_inside_components(edges: Edges, labels: Labels) -> None:
     assert all(component[vertex] == component[label] for vertex, label in labels.items())
 
 
+def assert_connected(edges: Edges, labels: Labels) -> None:
+    """Each community is joined by its own edges, and named after its smallest member."""
+    inner = [(a, b) for a, b in edges if labels[a] == labels[b]]
+    assert brute_force.components([*inner, *zip(labels, labels)]) == labels
+
+
+def assert_refined(edges: Edges, labels: Labels) -> None:
+    assert_good_louvain(edges, labels, target=1)
+    assert brute_force.best_move(edges, labels) == 0
+
+
+def assert_greedy_coloring(edges: Edges, rows: list) -> None:
+    """Each vertex has the first colour that no neighbour has, and there are few colours."""
+    colors, around = keyed(rows, "color"), brute_force.neighbor_sets(edges)
+    assert colors.keys() == around.keys()
+    for vertex, color in colors.items():
+        nearby = {colors[other] for other in around[vertex]}
+        assert color not in nearby and nearby >= set(range(color))
+    n_colors = len(set(colors.values()))
+    assert all(row["n_colors"] == n_colors for row in rows)
+    assert n_colors <= 2 * max(brute_force.core_numbers(edges).values(), default=0) + 1
+
+
 def assert_states_modularity(rows: list, edges: Edges, labels: Labels) -> None:
     if rows:
         (stated,) = {row["modularity"] for row in rows}
@@ -60,13 +83,19 @@ def assert_states_modularity(rows: list, edges: Edges, labels: Labels) -> None:
 
 
 def assert_good_louvain(
-    edges: Edges, labels: Labels, target: int, start: Labels | None = None, margin: float = 0.03
+    edges: Edges,
+    labels: Labels,
+    target: int,
+    start: Labels | None = None,
+    margin: float = 0.03,
+    is_connected: bool = True,
 ) -> None:
     """The partition is whole, cannot gain by a merger, and is about as good as the serial one."""
     assert labels.keys() == brute_force.degrees(edges).keys()
     assert_named_by_smallest_member(labels)
-    if start is None:
-        assert_inside_components(edges, labels)
+    assert_inside_components(edges, labels)
+    if is_connected:
+        assert_connected(edges, labels)
     if len(set(labels.values())) > target:
         is_exact = all(isinstance(weight, int) for weight in edges.values())
         assert brute_force.best_merger(edges, labels) <= (0 if is_exact else 1e-12)

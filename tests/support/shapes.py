@@ -31,6 +31,19 @@ def grid(side: int) -> Edges:
     return unit(pair for line in (*rows, *zip(*rows)) for pair in path(line))
 
 
+def hypercube(n_dimensions: int) -> Edges:
+    corners = range(2**n_dimensions)
+    return unit((corner, corner ^ 1 << axis) for corner in corners for axis in range(n_dimensions))
+
+
+def renamed(edges: Edges, keep_order: bool) -> Edges:
+    """The same graph on scattered ids."""
+    old = sorted({vertex for pair in edges for vertex in pair})
+    new = random.Random(0).sample(range(-(10**12), 10**12), len(old))
+    name = dict(zip(old, sorted(new) if keep_order else new))
+    return {tuple(sorted((name[a], name[b]))): weight for (a, b), weight in edges.items()}
+
+
 def ring_of_cliques(n_cliques: int, size: int) -> Edges:
     n = n_cliques * size
     edges = unit((start - 1, start % n) for start in range(size, n + 1, size))

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -156,3 +157,18 @@ def test_estimates_widen_the_sample_where_triangles_are_rare(spark):
     assert 3 * total == pytest.approx(sum(truth.values()), rel=0.05)
     found = keyed(estimates.estimate_triangle_counts(graph), "estimate")
     assert sum(abs(found[vertex] - n) for vertex, n in truth.items()) <= 0.25 * sum(truth.values())
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_dense_core_is_counted_on_bit_sets(spark, monkeypatch, request, is_large):
+    chance = random.Random(0)
+    fringe = ((n, other) for n in range(400, 900) for other in chance.sample(range(n), 6))
+    edges = shapes.renamed(shapes.planted(1, 330, 0.7, 0) | shapes.unit(fringe), keep_order=False)
+    count = Mock(wraps=triangles.core_triangle_counts)
+    monkeypatch.setattr(triangles, "core_triangle_counts", count)
+    if is_large:
+        request.getfixturevalue("large_joins")
+
+    found = keyed(triangles.triangle_counts(edge_frame(spark, edges)), "triangles")
+    assert found == brute_force.triangle_counts(edges)
+    assert 300 < count.call_args.args[1].size < 500
