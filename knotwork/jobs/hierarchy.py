@@ -7,22 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.louvain.level import Level
-from knotwork.louvain.method import next_level
-from knotwork.plans.joins import Lookup
+from knotwork.louvain.method import Stops, next_level
 from knotwork.sources.versions import Version, Versions
 
 _GRAPH_SCHEMA = "src bigint, dst bigint, weight bigint"
 _ASSIGNMENT_SCHEMA = "id bigint, community bigint, modularity double"
 
+# A stored level is never revisited, so its sweeps go on for longer than those of a polished run.
+_STOPS = Stops(min_gain=0.005, min_share=0.04)
+
 
 def build_hierarchy(edges: DataFrame, path: str, last_level: int | None = None) -> DataFrame:
     """Store the levels that ``path`` still lacks, up to ``last_level``, and return all of them.
 
     Level 0 has every vertex alone; each further level only merges communities and strictly
-    raises modularity. A level is the tables ``assignment`` and ``graph``, and counts only when
-    both are whole. It is computed from the stored level below and nothing else, so stops and
-    resumes leave no trace, and ``edges`` is only read if level 0 is missing. Give another graph
-    another ``path``. Fractional weights are stored scaled up to whole numbers.
+    raises modularity, and every community is connected. A level is the tables ``assignment`` and
+    ``graph``, and counts only when both are whole. It is computed from the stored level below and
+    nothing else, so stops and resumes leave no trace, and ``edges`` is only read if level 0 is
+    missing. Give another graph another ``path``. Fractional weights are stored scaled up to whole
+    numbers.
     """
     spark = edges.sparkSession
     levels = Versions(spark, path)
@@ -32,19 +35,16 @@ def build_hierarchy(edges: DataFrame, path: str, last_level: int | None = None)
     else:
         top = levels.finished()[-1]
         graph = spark.read.schema(_GRAPH_SCHEMA).parquet(f"{top.folder}/graph")
-        level = Level(graph.selectExpr("0 AS graph", "*"), top.number)
+        level = Level.bottom(graph, number=top.number)
 
     while last_level is None or level.number < last_level:
-        higher = next_level(level)
-        if higher is None:
+        level = next_level(level, _STOPS)
+        if level is None:
             break
         members = _read_assignment(spark, levels.finished()[-1])
-        parents = Lookup(higher.assignment(), level.vertices.size)
-        assignment = parents.select("id AS below", "community", "modularity").join(
-            members.selectExpr("id", "community AS below"), "below"
-        )
-        _store(levels, higher, assignment)
-        level = higher.rebased()
+        parents = level.steps[-1].select("id AS below", "community")
+        assignment = parents.join(members.selectExpr("id", "community AS below"), "below")
+        _store(levels, level, level.with_modularity(assignment))
     return read_hierarchy(spark, path)
 
 
@@ -66,5 +66,5 @@ def _read_assignment(spark: SparkSession, level: Version) -> DataFrame:
 
 def _store(levels: Versions, level: Level, assignment: DataFrame) -> None:
     with levels.publish(level.number) as folder:
-        level.edges.table.drop("graph").write.parquet(f"{folder}/graph")
+        level.edges.table.select("src", "dst", "weight").write.parquet(f"{folder}/graph")
         assignment.select("id", "community", "modularity").write.parquet(f"{folder}/assignment")

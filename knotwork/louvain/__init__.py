@@ -1,6 +1,6 @@
 """Community detection by the Louvain method (Blondel et al. 2008), and analyses built on it."""
 
-from knotwork.louvain.method import local_moving, louvain
+from knotwork.louvain.method import local_moving, louvain, refined_communities
 from knotwork.louvain.packing import exact_communities
 
-__all__ = ["exact_communities", "local_moving", "louvain"]
+__all__ = ["exact_communities", "local_moving", "louvain", "refined_communities"]

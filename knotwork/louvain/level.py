@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
-import copy
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.arithmetic import EXACT, number_type, per_squared_volume, product
-from knotwork.operators.assignments import assign, compose_steps
+from knotwork.functions.arithmetic import EXACT, number_type, surplus_sql
+from knotwork.functions.pairs import from_both_ends
+from knotwork.louvain.graphs import Graphs, ManyGraphs, OneGraph
+from knotwork.operators.assignments import compose_steps, with_community_totals
 from knotwork.operators.graph import degrees
-from knotwork.operators.modularity import contract_graph
-from knotwork.plans.checkpoints import checkpoint_measured
+from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 
-# Every table of a level starts with this column, which tells its graphs apart.
-BY_GRAPH = ("graph",)
+# What merging the two ends of an edge would add to the score, halved.
+RISE = surplus_sql("volume", "weight", "src_degree", "dst_degree")
+IS_RISING = f"(src <> dst AND {RISE} > 0)"
+
+# The score that stands for a modularity of 1, as an expression over a graph's facts.
+UNIT = "(double(volume) * double(degree_sum))"
+
+# Squared degrees sum to what the edges' weights times the degrees of their ends sum to.
+_SCORE = surplus_sql("volume", "if(src = dst, 2 * weight, 0)", "weight", "src_degree + dst_degree")
+
+_EDGE_FACTS = {
+    "score": f"sum({_SCORE})",
+    "n_rising": f"count_if({IS_RISING})",
+    "best_rise": f"max(if({IS_RISING}, {RISE}, NULL))",
+    "all_rises": f"sum(if({IS_RISING}, {RISE}, NULL))",
+    "link_weight": "sum(if(src <> dst, weight, 0))",
+    "tied_weight": f"sum(if({IS_RISING} AND src_degree = dst_degree, weight, 0))",
+}
 
 # Fractional weights are scaled to whole numbers that sum to at most 2 to this power.
 _WEIGHT_BITS = 60
@@ -28,37 +45,55 @@ _RESOLUTION_SCALE = 256
 
 
 class Level:
-    """Graphs ``(graph, src, dst, weight)`` whose vertices are communities of original vertices.
+    """Stored graphs with whole weights, whose vertices are groups of original vertices.
 
-    Weights are whole numbers. ``steps`` are the assignments that led here from level 0. The
-    tables are stored when they are first asked for. ``volume`` is the aggregate over a graph's
-    vertices against which the size of a community is weighed.
+    ``edges`` are ``(src, dst, weight, src_degree, dst_degree, volume)`` and ``vertices`` are
+    ``(id, degree, volume)``, both with the columns ``by``. The size of a community is weighed
+    against the ``volume``. ``graphs`` knows the facts of each graph, and ``steps`` are the
+    assignments that led here from the bottom.
     """
 
     def __init__(
         self,
         edges: DataFrame,
-        number: int = 0,
+        vertices: Lookup,
+        graphs: Graphs,
+        number: int,
         steps: Sequence[Lookup] = (),
-        volume: str = "sum(degree)",
     ):
+        self.edges, self.graphs = graphs.measure(edges, **_EDGE_FACTS)
+        self.vertices = vertices
+        self.by = graphs.by
         self.number = number
-        self._volume = volume
-        self._planned_edges = edges
-        self._steps = tuple(steps)
+        self.steps = tuple(steps)
+        self._adjacency: Adjacency | None = None
 
     @classmethod
-    def bottom(cls, edges: DataFrame, by: str | None = None) -> Level:
-        """Level 0 of one graph, or of one graph per value of the column ``by``."""
-        graphs = edges.selectExpr(f"{by or 0} AS graph", "src", "dst", "weight")
-        return cls(graphs if number_type(graphs) == EXACT else _with_whole_weights(graphs))
+    def bottom(
+        cls, edges: DataFrame, by: str | None = None, number: int = 0, volume: str = "sum(degree)"
+    ) -> Level:
+        """The lowest level of one graph, or of one graph per value of the column ``by``."""
+        graphs = ManyGraphs() if by else OneGraph(edges.sparkSession)
+        edges = edges.selectExpr(*([f"{by} AS graph"] if by else []), "src", "dst", "weight")
+        edges = checkpoint(edges) if number_type(edges) == EXACT else _with_whole_weights(edges)
+        ends, graphs = graphs.measure(
+            degrees(edges, graphs.by).select(*graphs.by, "id", "degree"),
+            n_vertices="count(1)",
+            degree_sum="sum(degree)",
+            volume=volume,
+        )
+        vertices, edges = (
+            graphs.attach(rows, "bigint(volume)", "volume")
+            for rows in (ends.table, ends.join_ends(edges, by=graphs.by))
+        )
+        return cls(edges, Lookup(vertices, ends.size), graphs, number)
 
     @classmethod
     def at_resolutions(cls, edges: DataFrame, resolutions: Sequence[float]) -> Level:
         """Level 0 of one copy of a graph per resolution, which is also the copy's ``graph``.
 
         Multiplying the penalty for size ranks partitions just as dividing the volume does. The
-        ``modularity`` that such a level states is the quality times the resolution.
+        ``modularity`` that such a level states is the quality at that resolution.
         """
         if not all(1 / _RESOLUTION_SCALE <= each <= _RESOLUTION_SCALE for each in resolutions):
             raise ValueError(f"A resolution must be within a factor of {_RESOLUTION_SCALE} of 1.")
@@ -70,49 +105,53 @@ class Level:
             "dst",
             F.expr(f"weight * {_RESOLUTION_SCALE}L AS weight"),
         )
-        return cls(copies, volume="sum(degree) div cast(graph AS decimal(12, 8))")
-
-    @cached_property
-    def edges(self) -> Lookup:
-        """The stored edges."""
-        return Lookup.of(self._planned_edges)
-
-    @cached_property
-    def vertices(self) -> Lookup:
-        """``(graph, id, degree, n_neighbors, loop_degree)``."""
-        return Lookup.of(degrees(self.edges.table, BY_GRAPH))
-
-    @cached_property
-    def graphs(self) -> Lookup:
-        """``(graph, n_vertices, n_links, volume, score)``.
-
-        ``n_links`` leaves self-loops out, and ``score`` is exactly modularity times ``volume**2``.
+        return cls.bottom(copies, "graph", volume="sum(degree) div cast(graph AS decimal(12, 8))")
+
+    @contextmanager
+    def adjacency(self) -> Iterator[Adjacency]:
+        """The `weighted_adjacency`. It is laid out once for all blocks inside the outermost one."""
+        if self._adjacency is not None:
+            yield self._adjacency
+            return
+        try:
+            size = self.vertices.size
+            with weighted_adjacency(self.edges, self.vertices, size, self.by) as self._adjacency:
+                yield self._adjacency
+        finally:
+            self._adjacency = None
+
+    def assigned(self, moves: Lookup) -> Lookup:
+        """The vertices with the columns of ``(id, community, ...)``. Any others stay alone."""
+        vertices = self.vertices.select(*self.by, "id", "degree", "volume").compact()
+        placed = moves.join(vertices.table, ["id", *self.by], "left")
+        return Lookup(placed.withColumn("community", F.coalesce("community", "id")), vertices.size)
+
+    def merged(self, moves: Lookup) -> Level:
+        """The next level, at which each community of `assigned` vertices is one vertex.
+
+        It is named after its smallest member, from whose move it inherits any further columns.
         """
-        return Lookup.of(_describe_graphs(self.vertices.table, F.expr(self._volume)))
-
-    def vertices_of(self, graphs: Lookup) -> Lookup:
-        """``(graph, id, degree, volume)`` for the vertices of some of the `graphs`."""
-        vertices = self.vertices.table.select("graph", "id", "degree")
-        return Lookup(graphs.select("graph", "volume").join(vertices, "graph"), self.vertices.size)
-
-    def merged(self, moves: DataFrame) -> Level:
-        """The next level, with ``(graph, id, community)`` contracted. Other vertices stay."""
-        ids = self.vertices.table.select("graph", "id")
-        step = Lookup.of(assign(ids, moves, BY_GRAPH))
-        contracted = contract_graph(self.edges.table, step, BY_GRAPH)
-        return Level(contracted, self.number + 1, (*self._steps, step), self._volume)
-
-    def rebased(self) -> Level:
-        """This level with its own vertices counting as the original ones."""
-        level = copy.copy(self)
-        level._steps = ()
-        return level
+        by, size = self.by, self.vertices.size
+        further = [name for name in moves.table.columns if name not in (*by, "id", "community")]
+        named = with_community_totals(
+            self.assigned(moves), by, smallest="min(id)", total="sum(degree)"
+        ).selectExpr(*by, "id", "degree", "volume", "smallest AS community", "total", *further)
+        step, graphs = self.graphs.measure(named, n_vertices="count_if(id = community)")
+
+        heads = step.where("id = community")
+        heads = heads.select(*by, "id", "total AS degree", "volume", *further)
+        # A table that is counted as small must not be a filter over a large one.
+        heads = heads.table if heads.is_small else checkpoint(heads.table)
+        edges = _contracted(self.edges, step.select(*by, "id", "community", "total"), by)
+        steps = (*self.steps, Lookup(step.table.drop("total", *further), size))
+        vertices = Lookup(heads, graphs.total("n_vertices"))
+        return Level(edges, vertices, graphs, self.number + 1, steps)
 
     def members(self) -> DataFrame:
-        """``(graph, id, community)`` for the original vertices."""
-        if self._steps:
-            return compose_steps(self._steps, BY_GRAPH)
-        return self.vertices.table.selectExpr("graph", "id", "id AS community")
+        """``(id, community)`` for the original vertices."""
+        if self.steps:
+            return compose_steps(self.steps, self.by)
+        return self.vertices.table.selectExpr(*self.by, "id", "id AS community")
 
     def assignment(self, ids: DataFrame | None = None) -> DataFrame:
         """The `members` with the ``modularity`` of their graph.
@@ -122,20 +161,48 @@ class Level:
         members = self.members()
         if ids is not None:
             members = members.join(ids.select("id").dropna(), "id", "full").selectExpr(
-                "0 AS graph", "id", "coalesce(community, id) AS community"
+                "id", "coalesce(community, id) AS community"
             )
-        scores = self.graphs.table.select(
-            "graph", per_squared_volume("score", "volume").alias("modularity")
-        )
-        return Lookup(scores, self.graphs.size).join(members, "graph", "left")
+        return self.with_modularity(members)
+
+    def with_modularity(self, rows: DataFrame) -> DataFrame:
+        """Add the ``modularity`` of each row's graph, with these vertices as communities."""
+        return self.graphs.attach(rows, f"try_divide(double(score), {UNIT})", "modularity")
+
 
+def weighted_adjacency(
+    edges: Lookup, vertices: Lookup, state_size: int, by: Sequence[str] = ()
+) -> Adjacency:
+    """The neighbour rows of some or all vertices, given as in a `Level` and with all their edges.
 
-def _describe_graphs(vertices: DataFrame, volume: Column) -> DataFrame:
-    return vertices.groupBy("graph").agg(
-        F.expr("count(1) AS n_vertices"),
-        F.expr("sum(n_neighbors) div 2 AS n_links"),
-        volume.alias("volume"),
-        (product(volume, F.sum("loop_degree")) - F.sum(product("degree", "degree"))).alias("score"),
+    A weightless row to itself tells each vertex its own state.
+    """
+    ends = from_both_ends(["degree"])
+    links = edges.table.where("src <> dst").select(*by, ends, "weight", "volume")
+    if vertices.size < state_size:
+        links = vertices.select(*by, "id").join(links, ["id", *by], "semi")
+    own = vertices.table.selectExpr(
+        *by, "id", "id AS neighbor", "degree", "degree AS neighbor_degree", "0L AS weight", "volume"
+    )
+    return Adjacency(links.unionByName(own), 2 * edges.size + vertices.size, state_size, by)
+
+
+def _contracted(edges: Lookup, step: Lookup, by: Sequence[str]) -> DataFrame:
+    """The edges between the communities of ``(id, community, total)``, with their totals."""
+    in_order = "src_community <= dst_community"
+    return (
+        step.join_ends(edges.compact().table, by=by)
+        .selectExpr(
+            *by,
+            "least(src_community, dst_community) AS src",
+            "greatest(src_community, dst_community) AS dst",
+            f"if({in_order}, src_total, dst_total) AS src_degree",
+            f"if({in_order}, dst_total, src_total) AS dst_degree",
+            "volume",
+            "weight",
+        )
+        .groupBy(*by, "src", "dst", "src_degree", "dst_degree", "volume")
+        .agg(F.expr("sum(weight) AS weight"))
     )
 
 

@@ -1,58 +1,73 @@
-"""Mergers of communities that are certain to raise modularity even when made all at once."""
+"""Mergers of a level's vertices that are certain to raise modularity even when made all at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.arithmetic import surplus
+from knotwork.functions.arithmetic import surplus_sql
 from knotwork.functions.pairs import from_both_ends
-from knotwork.louvain.level import BY_GRAPH, Level
-from knotwork.operators.assignments import label_by_smallest_member
+from knotwork.louvain.graphs import Graphs
+from knotwork.louvain.level import IS_RISING, RISE, Level
+from knotwork.operators.matching import greedy_matching
 from knotwork.plans.joins import Lookup
 from knotwork.plans.ordering import top_per_group, with_running_sum
 
 
-def rising_mergers(level: Level, graphs: Lookup) -> DataFrame:
-    """Every link of the given graphs whose two ends would raise modularity by merging.
+def matched_pairs(level: Level, graphs: Graphs, condition: str = "true") -> Lookup:
+    """``(src, dst)``: a greedy matching of the rising edges that meet a condition, best first.
 
-    A row leads from the lighter end, ``id``, to the heavier, ``neighbor``, and has the
-    ``n_links`` of its graph.
+    Equal rises go by ascending ids. No two pairs share a vertex, so their rises add up.
     """
-    links = graphs.select("graph", "volume", "n_links").join(
-        level.edges.table.where("src <> dst"), "graph"
-    )
-    lighter = (
-        "degree < neighbor_degree "
-        "OR (degree = neighbor_degree AND xxhash64(id) < xxhash64(neighbor))"
+    rising = _rising_edges(level, graphs).where(condition)
+    return greedy_matching(rising, [F.expr(RISE).desc()], level.by)
+
+
+def partners(level: Level, pairs: Lookup) -> DataFrame:
+    """``(id, partner, rise, community)`` for every vertex of a single graph with `matched_pairs`.
+
+    ``rise`` is what merging the two adds to modularity, and ``community`` is the smaller of them.
+    An unmatched vertex has neither partner nor rise, and is its own community.
+    """
+    matched = pairs.join(level.edges.table, ["src", "dst"], "semi").select(
+        from_both_ends(), F.expr(f"2 * double({RISE}) / (double(volume) * volume) AS rise")
     )
     return (
-        level.vertices.select("graph", "id", "degree")
-        .join_ends(links, by=BY_GRAPH)
-        .where(surplus("volume", "weight", "src_degree", "dst_degree") > 0)
-        .select("graph", "volume", "n_links", "weight", from_both_ends(["degree"]))
-        .where(lighter)
+        Lookup(matched, 2 * pairs.size)
+        .join(level.vertices.table, "id", "left")
+        .selectExpr("id", "neighbor AS partner", "rise", "least(id, neighbor) AS community")
     )
 
 
-def merge_safely(mergers: Lookup) -> DataFrame:
-    """``(graph, id, community)`` for a set of stored `rising_mergers` that do not spoil each other.
+def merge_safely(level: Level, graphs: Graphs) -> Lookup:
+    """``(id, community)`` for vertices that join a neighbour without spoiling each other's gain.
 
     A *host* is a vertex that wants to join no heavier one. Every other vertex asks its best
     host, which admits guests from the most attached down, however many, if each still gains with
     all earlier ones inside. A graph with any rising merger makes at least one.
     """
-    guests = mergers.select("graph", "id AS neighbor").table.distinct()
-    to_hosts = Lookup(guests, mergers.size).join(mergers.table, ["neighbor", "graph"], "anti")
-    gain = surplus("volume", "weight", "degree", "neighbor_degree")
-    requests = top_per_group(to_hosts, ["id", "graph"], [gain.desc(), "neighbor"], 1)
+    by, rising = level.by, _rising_edges(level, graphs)
+    lighter = (
+        "degree < neighbor_degree "
+        "OR (degree = neighbor_degree AND xxhash64(id) < xxhash64(neighbor))"
+    )
+    wishes = rising.table.select(*by, "volume", "weight", from_both_ends(["degree"])).where(lighter)
+    guests = wishes.selectExpr(*by, "id AS neighbor").distinct()
+    n_guests = min(rising.size, level.vertices.size)
+    to_hosts = Lookup(guests, n_guests).join(wishes, ["neighbor", *by], "anti")
+    gain = F.expr(surplus_sql("volume", "weight", "degree", "neighbor_degree"))
+    requests = top_per_group(to_hosts, ["id", *by], [gain.desc(), "neighbor"], 1)
 
     order = [F.expr("weight / degree").desc(), "id"]
-    total_before = F.expr("running - degree + neighbor_degree")
-    host_too = "if(running = degree, array(id, neighbor), array(id))"
+    gain_in_turn = surplus_sql("volume", "weight", "degree", "running - degree + neighbor_degree")
     admitted = (
-        with_running_sum(Lookup(requests, mergers.size), ["neighbor", "graph"], order, "degree")
-        .where(surplus("volume", "weight", "degree", total_before) > 0)
-        .selectExpr("graph", f"explode({host_too}) AS id", "neighbor AS community")
+        with_running_sum(Lookup(requests, n_guests), ["neighbor", *by], order, "degree")
+        .where(f"{gain_in_turn} > 0")
+        .selectExpr(*by, "id", "neighbor AS community")
     )
-    return label_by_smallest_member(Lookup(admitted, 2 * mergers.size), BY_GRAPH)
+    return Lookup(admitted, n_guests)
+
+
+def _rising_edges(level: Level, graphs: Graphs) -> Lookup:
+    rising = graphs.among(level.edges.compact().table.where(IS_RISING))
+    return Lookup(rising, graphs.total("n_rising"))

@@ -1,5 +1,6 @@
 """The Louvain loop: group the vertices of a level, contract the groups, and go on.
 
+A run climbs to the top, descends while groups and vertices move once more, and climbs again.
 Graphs of every size take the same distributed steps, so no setting changes a result.
 """
 
@@ -7,32 +8,47 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from knotwork.louvain import sweeps
-from knotwork.louvain.level import BY_GRAPH, Level
-from knotwork.louvain.mergers import merge_safely, rising_mergers
+from knotwork.louvain.graphs import Graphs
+from knotwork.louvain.level import UNIT, Level
+from knotwork.louvain.mergers import matched_pairs, merge_safely
 from knotwork.louvain.moving import move_until_settled
-from knotwork.operators.assignments import assign, label_by_smallest_member, singleton_communities
-from knotwork.plans.checkpoints import checkpoint_measured
+from knotwork.louvain.refinement import connected_pieces, contract_connected, descend, sweep_level
+from knotwork.louvain.sweeps import Pace
+from knotwork.operators.assignments import with_community_totals
 from knotwork.plans.joins import Lookup
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TARGET = 5
 
-# With fewer rising mergers per link than this, making them directly beats a series of sweeps.
-_FEW_MERGERS = 0.25
+# The heat of the first level, at which nothing but a hub's size speaks against joining it.
+FIRST_HEAT = 7
+
+# A target does not keep two communities apart whose merger raises modularity by more than this.
+_PLAIN_MERGER = 0.005
+
+# A graph is full of ties if so much of its links' weight lies between vertices of equal degree.
+_FULL_OF_TIES = "tied_weight > 0.25D * link_weight"
 
 
 @dataclass(frozen=True)
 class Stops:
-    """When to end a run before nothing gains any more. By default, never."""
+    """When to leave a level, and when to end a run although a merger would still gain.
+
+    A level is contracted once its moves promise less modularity than ``min_gain``, or a sweep
+    gains less than ``min_share`` of what the level has gained. On the way back down, moves go on
+    to a fifth of ``min_gain``. By default there is no target, and no limit on levels or sweeps.
+    """
 
     target_communities: int = 1
     max_levels: int | None = None
     max_sweeps: int | None = None
+    min_gain: float = 0.01
+    min_share: float = 0.15
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.max_levels, self.max_sweeps)):
@@ -42,9 +58,24 @@ class Stops:
         """Whether no level may follow this one."""
         return self.max_levels is not None and level.number >= self.max_levels
 
-    def shorten(self, schedule: sweeps.Schedule) -> sweeps.Schedule:
-        """As many of a schedule's last sweeps as are allowed."""
-        return schedule[-self.max_sweeps :] if self.max_sweeps else schedule
+    @property
+    def unfinished(self) -> str:
+        """The condition on a graph's facts under which it needs another level."""
+        is_plain = f"best_rise > {_PLAIN_MERGER / 2}D * {UNIT}"
+        return f"(n_rising > 0 AND (n_vertices > {self.target_communities} OR {is_plain}))"
+
+    @property
+    def worth_sweeping(self) -> str:
+        """The condition under which a graph's mergers together are worth more than a sweep."""
+        return f"(all_rises >= {self.min_gain}D * {UNIT})"
+
+    def climbing(self, heat: float = 0) -> Pace:
+        """The pace at which a level's vertices are first grouped."""
+        return Pace(self.min_gain, self.min_share, heat, self.max_sweeps)
+
+    def polishing(self) -> Pace:
+        """The pace at which groups change between finished communities."""
+        return Pace(self.min_gain / 5, 2 * self.min_share, 0, self.max_sweeps, self.unfinished)
 
 
 def louvain(
@@ -55,12 +86,15 @@ def louvain(
     vertices: DataFrame | None = None,
     max_levels: int | None = None,
     max_sweeps: int | None = None,
+    min_gain: float = Stops.min_gain,
+    min_share: float = Stops.min_share,
 ) -> DataFrame:
-    """``(id, community, modularity)``; a community is named after its smallest member.
+    """``(id, community, modularity)``; a community is connected and named after its smallest id.
 
     Levels are added until no merger of two communities raises modularity, or until at most
-    ``target_communities`` remain. The target is an early stop, not an exact count; for that see
-    `exact_communities`. The result does not depend on row order or partitioning.
+    ``target_communities`` remain and no merger raises it by more than 0.005. The target is an
+    early stop, not an exact count; for that see `exact_communities`. The result does not depend
+    on row order or partitioning.
 
     ``start`` is an assignment to improve on instead of starting from single vertices.
     ``by`` names a column without nulls that has one graph per value. These are all clustered
@@ -68,14 +102,15 @@ def louvain(
     ``vertices`` has further distinct ``id``. Those without an edge stay alone, and do not count
     towards the target.
     ``max_levels`` and ``max_sweeps``, per level, trade quality for a bounded number of passes.
+    Lower values of ``min_gain`` and ``min_share`` trade passes for quality; see `Stops`.
     """
     if by is not None and (start is not None or vertices is not None):
         raise ValueError("A start partition or further vertices need a single graph.")
-    top = polished_top(
-        Level.bottom(edges, by), Stops(target_communities, max_levels, max_sweeps), start
-    )
+    stops = Stops(target_communities, max_levels, max_sweeps, min_gain, min_share)
+    bottom = Level.bottom(edges, by)
+    top = polished_top(bottom, stops) if start is None else _warm_top(bottom, start, stops)
     result = top.assignment(vertices)
-    return result.withColumnRenamed("graph", by) if by else result.drop("graph")
+    return result.withColumnRenamed("graph", by) if by else result
 
 
 def local_moving(
@@ -86,81 +121,108 @@ def local_moving(
     Communities keep their labels, and modularity never falls. ``max_sweeps`` may end it sooner.
     """
     level = Level.bottom(edges)
-    if start is None:
-        start = singleton_communities(level.vertices.table)
-    return move_until_settled(level, start, max_sweeps).table.select("id", "community")
+    state = _alone(level) if start is None else _starting_from(level, start)
+    return move_until_settled(level, state, max_sweeps).vertices.table.select("id", "community")
 
 
-def polished_top(bottom: Level, stops: Stops = Stops(), start: DataFrame | None = None) -> Level:
-    """Climb from level 0, let the original vertices move once more, and finish the climb.
+def refined_communities(edges: DataFrame) -> DataFrame:
+    """``(id, community, modularity)`` for connected communities that nothing simple improves.
 
-    Simultaneous moves misplace some vertices early on, and mergers never take that back. A run
-    from a ``start`` assignment has settled its vertices first, and needs no polish.
+    No vertex gains by moving to another community or by leaving its own, and no two communities
+    gain by merging, all in exact arithmetic. Louvain's result is settled, split and merged in turn
+    until all of that holds at once. Each of the three only raises modularity, so this ends.
+    """
+    bottom = Level.bottom(edges)
+    with bottom.adjacency():
+        top = polished_top(bottom)
+        while True:
+            members = bottom.assigned(Lookup(top.members(), bottom.vertices.size))
+            settled = move_until_settled(bottom, members, may_leave=True)
+            if not settled.n_sweeps:
+                return top.assignment()
+            top = climb(contract_connected(bottom, settled.vertices))[-1]
+
+
+def polished_top(bottom: Level, stops: Stops = Stops()) -> Level:
+    """Climb while much is left to gain, let groups move on the way down, and climb to the end."""
+    with bottom.adjacency():
+        levels = climb(bottom, stops, while_worthwhile=stops.max_levels is None)
+        return levels[-1] if stops.ends_at(levels[-1]) else _polish(levels, stops)
+
+
+def climb(level: Level, stops: Stops = Stops(), while_worthwhile: bool = False) -> list[Level]:
+    """A level and all that follow it, or only those that are reached by sweeping."""
+    levels = [level]
+    while not stops.ends_at(level) and (level := next_level(level, stops, while_worthwhile)):
+        levels.append(level)
+    return levels
+
+
+def next_level(
+    level: Level, stops: Stops = Stops(), while_worthwhile: bool = False
+) -> Level | None:
+    """A level at which each unfinished graph has strictly gained, or None if all are finished.
+
+    Graphs with much to gain are swept. The others make mergers that are certain to gain, and so
+    does a graph whose moves have cancelled out.
     """
-    if start is not None:
-        moved = move_until_settled(bottom, start, stops.max_sweeps)
-        return top_level(bottom.merged(label_by_smallest_member(moved, BY_GRAPH)), stops)
-    top = top_level(bottom, stops)
-    if top is bottom or stops.ends_at(top):
-        return top
-    members = Lookup.of(assign(bottom.vertices_of(bottom.graphs).table, top.members(), BY_GRAPH))
-    moved = sweeps.sweep(bottom.edges, members, stops.shorten(sweeps.POLISHING), seed=-1)
-    moves = label_by_smallest_member(moved, BY_GRAPH)
-    polished = bottom.merged(moves)
-    spoiled = _graphs_where(top.graphs, polished, "reached < score")
-    if spoiled.size:
-        earlier = spoiled.join(members.table, "graph", "semi").select(moves.columns)
-        polished = bottom.merged(spoiled.join(moves, "graph", "anti").unionByName(earlier))
-    return top_level(polished, stops)
-
-
-def top_level(level: Level, stops: Stops = Stops()) -> Level:
-    """Climb until every graph has reached the target or has no merger left that gains."""
-    while not stops.ends_at(level) and (higher := next_level(level, stops)):
-        level = higher
-    return level
-
-
-def next_level(level: Level, stops: Stops = Stops()) -> Level | None:
-    """A level at which each unfinished graph has strictly gained, or None if none can."""
     logger.info("Level %d has %d edges", level.number, level.edges.size)
-    if level.number == 0:
-        return _sweep_level(level, level.graphs, None, stops) if level.edges.size else None
-    unfinished = level.graphs.where(f"n_vertices > {stops.target_communities}")
-    mergers, measured = checkpoint_measured(
-        rising_mergers(level, unfinished), size="count(1)", per_link="sum(1 / n_links)"
-    )
-    if not measured["size"]:
+    swept = level.graphs.where(f"{stops.unfinished} AND {stops.worth_sweeping}")
+    parts = [_swept_pieces(level, swept, stops)] if swept else []
+    if not while_worthwhile:
+        if others := level.graphs.where(f"{stops.unfinished} AND NOT {stops.worth_sweeping}"):
+            parts.append(merge_safely(level, others))
+    if not parts:
         return None
-    # If all graphs together have clearly few mergers, there is no need to count those of each.
-    if measured["per_link"] < 0.99 * _FEW_MERGERS:
-        return level.merged(merge_safely(Lookup(mergers, measured["size"])))
-    counted = unfinished.join(mergers.groupBy("graph").count(), "graph")
-    swept = Lookup.of(counted.where(f"count >= {_FEW_MERGERS} * n_links"))
-    others = Lookup(swept.join(mergers, "graph", "anti"), measured["size"])
-    certain = merge_safely(others) if swept.size < level.graphs.size else None
-    return _sweep_level(level, swept, certain, stops)
-
-
-def _sweep_level(
-    level: Level, swept: Lookup, other_moves: DataFrame | None, stops: Stops
-) -> Level | None:
-    """Sweep some graphs. Where a graph's moves cancel out, take its certain gains instead."""
-    alone = level.vertices_of(swept).select("*", "id AS community")
-    cooling = stops.shorten(sweeps.LATER_COOLING if level.number else sweeps.FIRST_COOLING)
-    moved = sweeps.sweep(level.edges, alone, cooling, level.number)
-    moves = label_by_smallest_member(moved, BY_GRAPH)
-    if other_moves is not None:
-        moves = moves.unionByName(other_moves)
-    higher = level.merged(moves)
-    stalled = _graphs_where(swept, higher, "reached <= score")
-    if stalled.size:
-        certain = merge_safely(Lookup.of(rising_mergers(level, stalled)))
-        higher = level.merged(stalled.join(moves, "graph", "anti").unionByName(certain))
-    return higher if higher.vertices.size < level.vertices.size else None
-
-
-def _graphs_where(graphs: Lookup, later: Level, condition: str) -> Lookup:
-    """The graphs that meet a condition on their ``score`` and the one ``reached`` later."""
-    reached = later.graphs.select("graph", "score AS reached")
-    return Lookup.of(reached.join(graphs.table, "graph").where(condition))
+
+    def merged(*moves: DataFrame) -> Level:
+        return level.merged(Lookup(reduce(DataFrame.unionByName, moves), level.vertices.size))
+
+    higher = merged(*(part.table for part in parts))
+    if swept and (stalled := swept.within(higher.graphs.where("score <= earlier_score"))):
+        kept = (stalled.outside(part.table) for part in parts)
+        return merged(*kept, merge_safely(level, stalled).table)
+    return higher
+
+
+def _swept_pieces(level: Level, graphs: Graphs, stops: Stops) -> Lookup:
+    """Group the vertices of some graphs, and split the groups into connected pieces.
+
+    Where nearly all offers are equal, vertices that choose at once would break their ties against
+    each other and grow ragged groups. Such a graph starts from a matching instead.
+    """
+    tied = graphs.where(_FULL_OF_TIES)
+    start = level.assigned(_tied_pairs(level, tied)) if tied else _alone(level)
+    swept = sweep_level(level, start, graphs, stops.climbing(0 if level.number else FIRST_HEAT))
+    return connected_pieces(swept, level.by).select(*level.by, "id", "community")
+
+
+def _tied_pairs(level: Level, graphs: Graphs) -> Lookup:
+    pairs = matched_pairs(level, graphs, "src_degree = dst_degree")
+    return pairs.select(*level.by, "dst AS id", "src AS community")
+
+
+def _polish(levels: list[Level], stops: Stops) -> Level:
+    pace = stops.polishing()
+    return climb(contract_connected(levels[0], descend(levels, pace), pace), stops)[-1]
+
+
+def _warm_top(bottom: Level, start: DataFrame, stops: Stops) -> Level:
+    """Settle a start partition, split what is not connected, and climb. Modularity never falls.
+
+    A start that joins no two vertices is no start at all.
+    """
+    state = _starting_from(bottom, start)
+    if with_community_totals(state, n_members="count(1)").where("n_members > 1").isEmpty():
+        return polished_top(bottom, stops)
+    with bottom.adjacency():
+        settled = move_until_settled(bottom, state, stops.max_sweeps)
+        return climb(contract_connected(bottom, settled.vertices), stops)[-1]
+
+
+def _alone(level: Level) -> Lookup:
+    return level.vertices.select(*level.by, "id", "degree", "id AS community")
+
+
+def _starting_from(level: Level, start: DataFrame) -> Lookup:
+    return level.assigned(Lookup.of(start.select("id", "community")))

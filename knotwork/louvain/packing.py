@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.louvain.level import BY_GRAPH, Level
+from knotwork.louvain.level import Level
 from knotwork.louvain.method import DEFAULT_TARGET, polished_top
-from knotwork.louvain.sweeps import weighted_adjacency
-from knotwork.operators.assignments import label_by_smallest_member
 from knotwork.operators.modularity import modularity_gains
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
@@ -33,11 +31,11 @@ def exact_communities(edges: DataFrame, n_communities: int = DEFAULT_TARGET) ->
     if n_missing < 0:
         level = level.merged(_pack(level, n_communities))
     elif n_missing > 0:
-        level = bottom.merged(_split_off(bottom, checkpoint(level.assignment()), n_missing))
-    return level.assignment().drop("graph")
+        level = bottom.merged(_split_off(bottom, checkpoint(level.members()), n_missing))
+    return level.assignment()
 
 
-def _pack(level: Level, n_groups: int) -> DataFrame:
+def _pack(level: Level, n_groups: int) -> Lookup:
     """Group a level's vertices so that none would raise modularity by changing its group.
 
     The heaviest ones each anchor a group. The others start in a hashed one, together with the
@@ -45,35 +43,35 @@ def _pack(level: Level, n_groups: int) -> DataFrame:
     those can only add to their gains, so only the volume of earlier newcomers counts against each,
     and every step is certain to gain.
     """
-    vertices, groups = level.vertices_of(level.graphs), range(n_groups)
+    vertices, groups = level.vertices, range(n_groups)
     anchors = [row["id"] for row in vertices.table.orderBy(F.desc("degree"), "id").take(n_groups)]
     anchored = F.array_position(F.lit(anchors).cast("array<bigint>"), F.col("id")) - 1
     hashed = F.expr(f"pmod(xxhash64(least(id, closest)), {n_groups})")
     links = F.array(*[F.expr(f"sum(if(community = {group}, weight, 0))") for group in groups])
     loads = F.array(*[F.expr(f"sum(if(community = {group}, degree, 0))") for group in groups])
-    with weighted_adjacency(level.edges, vertices, vertices.size) as adjacency:
+    with level.adjacency() as adjacency:
         state = (
-            adjacency.gather(vertices.table.selectExpr("graph", "id", "degree AS far_degree"))
-            .groupBy("id", "graph")
-            .agg(F.expr("max(struct(weight / far_degree, neighbor)).neighbor AS closest"))
+            adjacency.gather(vertices.table.select("id"))
+            .groupBy("id")
+            .agg(F.expr("max(struct(weight / neighbor_degree, neighbor)).neighbor AS closest"))
             .withColumn("community", F.when(anchored >= 0, anchored).otherwise(hashed))
         )
         while True:
             standing, measured = checkpoint_measured(
                 adjacency.gather(state)
-                .groupBy("id", "graph", "degree", "volume")
+                .groupBy("id", "degree", "volume")
                 .agg(F.expr("max(if(id = neighbor, community, NULL))"), links)
-                .toDF("id", "graph", "degree", "volume", "community", "links"),
+                .toDF("id", "degree", "volume", "community", "links"),
                 loads=loads,
             )
             movable = standing.where(anchored < 0).withColumn("loads", F.lit(measured["loads"]))
             offers = [F.sum(F.when(_appeal(group) > _NOISE, F.col("degree"))) for group in groups]
             willing = [degree or 0 for degree in movable.agg(*offers).first()]
             if not any(willing):
-                return label_by_smallest_member(Lookup(standing, vertices.size), BY_GRAPH)
+                return Lookup(standing.select("id", "community"), vertices.size)
             moves = _newcomers(Lookup(movable, vertices.size), willing.index(max(willing)))
             state = moves.join(standing, "id", "left").selectExpr(
-                "graph", "id", "coalesce(target, community) AS community"
+                "id", "coalesce(target, community) AS community"
             )
 
 
@@ -90,18 +88,19 @@ def _newcomers(movable: Lookup, group: int) -> Lookup:
     """``(id, target)``: those that gain by joining a group even after all keener ones have."""
     keen = movable.table.withColumn("appeal", _appeal(group)).where(F.col("appeal") > _NOISE)
     order = [F.desc("appeal"), "id"]
-    queue = with_running_sum(Lookup(keen, movable.size), BY_GRAPH, order, "degree")
+    queue = with_running_sum(Lookup(keen, movable.size), [], order, "degree")
     admitted = queue.where("appeal > 2D * (running - degree) / volume")
     return Lookup(admitted.selectExpr("id", f"{group}L AS target"), movable.size)
 
 
-def _split_off(bottom: Level, members: DataFrame, n_vertices: int) -> DataFrame:
+def _split_off(bottom: Level, members: DataFrame, n_vertices: int) -> Lookup:
     """The members without the loosest ones. Each community keeps the member it is named after."""
-    attachment = modularity_gains(bottom.edges.table, members).where("is_own").select("id", "gain")
+    edges = bottom.edges.table.select("src", "dst", "weight")
+    attachment = modularity_gains(edges, members).where("is_own").select("id", "gain")
     loosest = (
         members.where("id <> community")
         .join(attachment, "id", "left")
         .orderBy("gain", "id")
         .limit(n_vertices)
     )
-    return members.join(loosest.select("id"), "id", "anti")
+    return Lookup(members.join(loosest.select("id"), "id", "anti"), bottom.vertices.size)

@@ -2,103 +2,167 @@
 
 In a sweep every vertex finds its best neighbouring community from one snapshot. If all of them
 then moved, neighbours would trade places for ever (Lu, Halappanavar and Kalyanaraman 2015), so
-only a hashed share of them does. Hashes and total tie orders make the outcome independent of
-row order, partitioning and retried tasks.
+only a hashed share of them does. The same pass measures what the sweep before has gained, and
+each graph stops when that is too little. Hashes and total tie orders make the outcome independent
+of row order, partitioning and retried tasks.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.hashing import uniform
-from knotwork.functions.pairs import from_both_ends
-from knotwork.louvain.level import BY_GRAPH
+from knotwork.functions.arithmetic import number_type, surplus_sql
+from knotwork.functions.hashing import seeded_hash
+from knotwork.louvain.graphs import Graphs
+from knotwork.louvain.level import UNIT
 from knotwork.operators.assignments import with_community_totals
 from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup
 
-# (share of vertices that may move, factor on the penalty for a community's size) per sweep.
-Schedule = Sequence[tuple[float, float]]
+# Over the rows of `compare_offers`: a vertex's part of the score, apart from its self-loop, and
+# half of what its moving to the rival would add.
+OWN_TERM = surplus_sql("volume", "own_links", "degree", "own_total")
+ADVANTAGE = surplus_sql(
+    "volume", "rival.links - own_links", "degree", "rival.total - own_total + degree"
+)
 
-# A hub looks attractive to each neighbour alone but not to all of them at once, so size is
-# penalised heavily until the natural groups have formed.
-FIRST_COOLING = ((0.7, 8.0), (0.9, 5.0), (0.9, 3.0), (0.8, 2.0), (0.6, 1.5))
+# Of the tempted vertices, so many in a hundred move in a sweep.
+_MOVING_PERCENT = 75
 
-# Above the first level, summed weights already say who belongs together.
-LATER_COOLING = ((0.6, 3.0), (0.7, 1.5), (0.6, 1.1), (0.5, 1.0))
+# Under a higher penalty than this, little gain does not mean that there is little to gain.
+_COOL_PENALTY = 1.6
 
-# Finished communities give up the vertices that an early level put on the wrong side.
-POLISHING = ((0.7, 1.0), (0.6, 1.0), (0.6, 1.0))
+
+@dataclass(frozen=True)
+class Pace:
+    """How long a graph is swept.
+
+    It stops when all tempted vertices together promise less modularity than ``min_gain``, when a
+    sweep has gained less than half of that or than ``min_share`` of all its sweeps together, after
+    ``max_sweeps``, or at once if its facts do not meet the condition ``may_move``.
+
+    A hub looks attractive to each neighbour alone but not to all of them at once. So the penalty
+    for a community's size can start higher by the factor ``1 + heat``; the heat halves each sweep.
+    """
+
+    min_gain: float
+    min_share: float
+    heat: float = 0
+    max_sweeps: int | None = None
+    may_move: str = "true"
+
+    def penalty(self, n_done: int) -> float:
+        """The factor on the penalty for size after so many sweeps."""
+        return 1 + self.heat / 2**n_done
+
+    def goes_on(self, n_done: int) -> str:
+        """The condition on a graph's facts under which it is swept once more."""
+        if n_done == self.max_sweeps:
+            return "false"
+        conditions = [self.may_move]
+        if self.penalty(n_done) <= _COOL_PENALTY:
+            least = f"{self.min_gain / 2}D * {UNIT}"
+            conditions.append(f"promised >= {least}")
+            if n_done:
+                share = f"{self.min_share}D * (reached - at_start)"
+                conditions.append(f"reached - earlier_reached > greatest({least}, {share})")
+        return " AND ".join(f"({condition})" for condition in conditions)
 
 
 def sweep(
-    edges: Lookup, movable: Lookup, schedule: Schedule, seed: object, fixed: Lookup | None = None
+    adjacency: Adjacency, start: Lookup, graphs: Graphs, pace: Pace, fixed: Lookup | None = None
 ) -> Lookup:
-    """``(graph, id, community)`` for the ``movable`` vertices after the sweeps of a schedule.
+    """``(id, community, parent)`` after sweeping some graphs from ``(id, degree, community)``.
 
-    They come as ``(graph, id, degree, volume, community)``, and ``edges`` holds all their edges.
-    Any other vertices of their graphs must be given as ``fixed``; these are never scored.
+    ``parent`` is a neighbour in the same community that has a larger degree, or an equal one and
+    a smaller id, and null if there is none. Vertices of these graphs that are not in ``start``
+    must be given as ``fixed``; they are never scored.
     """
-    columns = ["graph", "id", "degree", "community"]
-    size = movable.size + (fixed.size if fixed else 0)
-    state = movable.table.select(columns)
-    with weighted_adjacency(edges, movable, size) as adjacency:
-        for number, (share, penalty) in enumerate(schedule):
-            everyone = Lookup(state.union(fixed.table.select(columns)) if fixed else state, size)
-            moves = F.col("is_tempted") & (uniform((seed, number), "id") < share)
-            community = F.when(moves, F.col("rival.community")).otherwise(F.col("community"))
-            compared = compare_offers(adjacency.gather(offers(everyone, penalty)))
-            state = checkpoint(compared.withColumn("community", community).select(columns))
-    return Lookup(state.drop("degree"), movable.size)
-
-
-def weighted_adjacency(edges: Lookup, vertices: Lookup, state_size: int) -> Adjacency:
-    """The vertices' neighbour rows. A weightless row to itself tells each its own community."""
-    vertices = vertices.select("graph", "id", "degree", "volume")
-    links = edges.table.where("src <> dst").select("graph", from_both_ends(), "weight")
-    rows = vertices.join(links, ["id", "graph"]).unionByName(
-        vertices.table.selectExpr("*", "id AS neighbor", "0L AS weight")
-    )
-    return Adjacency(rows, 2 * edges.size + vertices.size, state_size, BY_GRAPH)
+    by, ended = graphs.by, []
+    columns = [*by, "id", "degree", "community"]
+    state = graphs.among(start.table.select(columns))
+    for n_done in itertools.count():
+        everyone = Lookup(state, start.size)
+        if fixed is not None:
+            everyone = Lookup(state.union(fixed.table.select(columns)), start.size + fixed.size)
+        offered = offers(everyone.compact(), by, pace.penalty(n_done))
+        judged, graphs = graphs.measure(
+            compare_offers(adjacency.gather(offered), by),
+            promised=f"sum(if(is_tempted, greatest({ADVANTAGE}, 0), 0))",
+            **dict.fromkeys(["reached"] if n_done else ["reached", "at_start"], f"sum({OWN_TERM})"),
+        )
+        graphs = graphs.where(pace.goes_on(n_done))
+        ended.append(graphs.outside(judged.table.selectExpr(*by, "id", "community", "parent")))
+        if not graphs:
+            break
+        state = graphs.among(judged.table).selectExpr(*by, "id", "degree", _moved(n_done))
+    return Lookup(reduce(DataFrame.unionByName, ended), start.size)
 
 
-def offers(state: Lookup, penalty: float = 1.0) -> DataFrame:
+def offers(state: Lookup, by: Sequence[str] = (), penalty: float | None = None) -> DataFrame:
     """What each vertex tells its neighbours: its community, and that one's total and price.
 
-    The penalty is applied here, before the join. The code that Spark generates for the work per
-    edge is then the same in every sweep, and is compiled only once.
+    Prices are exact unless there is a ``penalty``. It is applied here, before the join, so the
+    code that Spark generates for the work per edge is the same in every sweep.
     """
-    return with_community_totals(state, BY_GRAPH, total="sum(degree)").selectExpr(
-        "graph",
+    factor = "1" if penalty is None else f"{penalty}D"
+    return with_community_totals(state, by, total="sum(degree)").selectExpr(
+        *by,
         "id",
         "community",
         "total",
-        f"{penalty}D * total AS price",
-        f"{penalty}D * (total - degree) AS own_price",
+        f"{factor} * total AS price",
+        f"{factor} * (total - degree) AS own_price",
     )
 
 
-def compare_offers(gathered: DataFrame) -> DataFrame:
-    """Each vertex's own community, the best other one as ``rival``, and whether that is better."""
-    gain = "(double(volume) * links - degree * price)"
-    rival = f"struct(-{gain} AS loss, community, links, total)"
+def compare_offers(gathered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each vertex's own community, the best other one as ``rival``, and whether that is better.
+
+    Of equal offers a vertex takes the one whose label is closest to its id. Where ids follow the
+    structure of a graph, as in a lattice, all its vertices then break their ties the same way.
+    """
+    gain = surplus_sql("volume", "links", "degree", "price", number_type(gathered, "price"))
+    rival = """struct(
+        -gain AS loss, abs(double(id) - community) AS distance, id ^ community AS side,
+        community, links, total, is_lone
+    )"""
+    is_senior = "neighbor_degree > degree OR (neighbor_degree = degree AND neighbor < id)"
     return (
-        gathered.groupBy("id", "graph", "degree", "volume", "community", "total")
+        gathered.groupBy("id", *by, "degree", "volume", "community", "total")
         .agg(
             F.expr("sum(weight) AS links"),
             F.expr("max(id = neighbor) AS is_own"),
+            F.expr("max(total = neighbor_degree) AS is_lone"),
             F.expr("min(if(id = neighbor, own_price, price)) AS price"),
+            F.expr(f"min(if({is_senior}, neighbor, NULL)) AS senior"),
         )
-        .groupBy("id", "graph", "degree", "volume")
+        .selectExpr("*", f"{gain} AS gain")
+        .groupBy("id", *by, "degree", "volume")
         .agg(
             F.expr("max(if(is_own, community, NULL)) AS community"),
+            F.expr("max(if(is_own, senior, NULL)) AS parent"),
             F.expr("max(if(is_own, links, NULL)) AS own_links"),
             F.expr("max(if(is_own, total, NULL)) AS own_total"),
             F.expr(f"min(if(is_own, NULL, {rival})) AS rival"),
-            F.expr(f"max({gain}) > max(if(is_own, {gain}, NULL)) AS is_tempted"),
+            F.expr("max(gain) > max(if(is_own, gain, NULL)) AS is_tempted"),
         )
     )
+
+
+def _moved(seed: int) -> str:
+    """SQL for the next ``community``. Between two lone vertices, moves go only one way."""
+    both = "(community, rival.community)"
+    pair = seeded_hash(seed, f"least{both}", f"greatest{both}")
+    has_turn = f"""if(
+        rival.is_lone AND own_total = degree,
+        ({pair} < 0) = (community < rival.community),
+        pmod({seeded_hash(seed, "id", "degree")}, 100) < {_MOVING_PERCENT}
+    )"""
+    return f"if(is_tempted AND {has_turn}, rival.community, community) AS community"

@@ -149,11 +149,10 @@ class CommunityUpkeep(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = checkpoint(weighted_edges(batch))
         known = Cells(self._assignment.read(batch_id), self._cell_edges.read(batch_id))
-        cells = known.grown(added, self._edges.unmerged(before=batch_id), seed=batch_id)
-        members, edges = (rows.selectExpr("0 AS graph", "*") for rows in cells)
+        cells = known.grown(added, self._edges.unmerged(before=batch_id))
         self._edges.upsert(batch_id, added)
         self._cell_edges.replace(batch_id, cells.edges)
-        self._assignment.replace(batch_id, cluster_cells(members, edges))
+        self._assignment.replace(batch_id, cluster_cells(*cells))
 
     def result(self) -> DataFrame:
         """``(id, community, modularity)`` for every vertex so far."""

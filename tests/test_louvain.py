@@ -4,11 +4,21 @@ import random
 
 import pytest
 
-from knotwork.louvain import chains, exact_communities, local_moving, louvain, moving, sweeps
+from knotwork.jobs.hierarchy import build_hierarchy
+from knotwork.louvain import (
+    chains,
+    exact_communities,
+    local_moving,
+    louvain,
+    moving,
+    refined_communities,
+    sweeps,
+)
 from knotwork.louvain.evolution import track_communities
 from knotwork.louvain.level import Level
-from knotwork.louvain.mergers import merge_safely, rising_mergers
-from knotwork.louvain.method import next_level
+from knotwork.louvain.mergers import merge_safely
+from knotwork.louvain.method import Stops, next_level
+from knotwork.louvain.refinement import contract_connected, descend
 from knotwork.plans.joins import Lookup
 from tests.support import brute_force, checks, shapes
 from tests.support.frames import assignment_frame, edge_frame, frame, keyed, sorted_rows
@@ -24,7 +34,11 @@ def labels_of(result):
 
 def safe_moves(spark, edges):
     level = Level.bottom(edge_frame(spark, edges))
-    return labels_of(merge_safely(Lookup.of(rising_mergers(level, level.graphs))))
+    return labels_of(merge_safely(level, level.graphs).table)
+
+
+def lookup(spark, labels):
+    return Lookup.of(assignment_frame(spark, labels))
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +87,71 @@ def test_run_without_a_target_ends_without_a_gaining_merger(spark):
     checks.assert_good_louvain(WITH_HUB, labels, target=1)
 
 
+def test_graphs_full_of_ties_keep_the_margin(spark):
+    plain = [*map(shapes.hypercube, range(6, 11)), shapes.grid(30)]
+    graphs = plain + [shapes.renamed(graph, keep) for graph in plain for keep in (True, False)]
+    rows = [(number, *edge, 1) for number, graph in enumerate(graphs) for edge in graph]
+    edges = frame(spark, rows, "number int, src bigint, dst bigint, weight bigint")
+    found = louvain(edges, by="number").collect()
+    for number, graph in enumerate(graphs):
+        labels = labels_of(row for row in found if row.number == number)
+        checks.assert_good_louvain(graph, labels, target=5)
+
+
+@pytest.mark.parametrize("edges", [shapes.hypercube(9), shapes.grid(30)], ids=["cube", "grid"])
+def test_hierarchy_keeps_the_margin_by_merging_alone(spark, tmp_path, edges):
+    rows = build_hierarchy(edge_frame(spark, edges), str(tmp_path)).collect()
+    last = max(row.level_no for row in rows)
+    checks.assert_good_louvain(edges, labels_of(r for r in rows if r.level_no == last), target=1)
+
+
+def test_a_community_is_contracted_into_its_connected_parts(spark):
+    edges = shapes.renamed(shapes.path(range(60)), keep_order=False)
+    cut = sorted(edges)[0][0]
+    bottom = Level.bottom(edge_frame(spark, edges))
+    labels = {vertex: int(vertex == cut) for vertex in brute_force.degrees(edges)}
+    found = labels_of(contract_connected(bottom, bottom.assigned(lookup(spark, labels))).members())
+    assert found == brute_force.components([(cut, cut), *(e for e in edges if cut not in e)])
+
+
+def test_a_whole_group_changes_sides_on_the_way_down(spark):
+    # The third clique is tied to the fourth but filed with the first two. No member leaves alone.
+    edges = shapes.ring_of_cliques(4, 4) | shapes.unit((n, n + 4) for n in (0, 1, 2, 8, 9, 10))
+    levels = [Level.bottom(edge_frame(spark, edges))]
+    for moves in ({v: v // 4 * 4 for v in range(16)}, {4: 0}, {8: 0}):
+        levels.append(levels[-1].merged(lookup(spark, moves)))
+    found = labels_of(descend(levels, Stops().polishing()).table)
+    assert found == {vertex: 0 if vertex < 8 else 12 for vertex in range(16)}
+
+
+def test_refined_communities_of_a_grid_with_heavy_self_loops(spark):
+    edges = shapes.grid(14) | {(vertex, vertex): 30 for vertex in range(0, 196, 23)}
+    checks.assert_refined(edges, labels_of(refined_communities(edge_frame(spark, edges))))
+
+
+def test_a_vertex_may_leave_to_be_alone(spark):
+    level = Level.bottom(edge_frame(spark, {(1, 1): 9, (2, 2): 9, (3, 3): 9, (1, 2): 1}))
+    start = level.assigned(lookup(spark, {1: 1, 2: 1, 3: 1}))
+    assert moving.move_until_settled(level, start).n_sweeps == 0
+    settled = moving.move_until_settled(level, start, may_leave=True)
+    assert len(set(labels_of(settled.vertices.table).values())) == 3
+
+
+def test_every_sweep_of_local_moving_gains(spark, monkeypatch):
+    scores, store = [], moving._Standing.of
+
+    def recording(*arguments):
+        scores.append((standing := store(*arguments)).score)
+        return standing
+
+    monkeypatch.setattr(moving._Standing, "of", recording)
+    edges = shapes.clique(range(12)) | dict.fromkeys(shapes.star(0, range(20, 40)), 4)
+    edges |= {(leaf, leaf): 3 for leaf in range(20, 40)}
+    settled = labels_of(local_moving(edge_frame(spark, edges)))
+    assert len(scores) > 2 and scores == sorted(set(scores))
+    assert brute_force.serial_sweep(edges, settled) == settled
+
+
 def test_a_path_is_cut_well(spark):
     edges = shapes.path(range(1000))
     checks.assert_good_louvain(edges, labels_of(louvain(edge_frame(spark, edges))), 5, margin=0.01)
@@ -86,7 +165,8 @@ def test_target_stops_early(spark):
 
 def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, monkeypatch):
     # If everybody moves at once, the two ends of each edge merely trade places.
-    monkeypatch.setattr(sweeps, "FIRST_COOLING", ((1.0, 1.0),))
+    everybody = "if(is_tempted, rival.community, community) AS community"
+    monkeypatch.setattr(sweeps, "_moved", lambda _: everybody)
     higher = next_level(Level.bottom(edge_frame(spark, shapes.unit([(1, 2), (3, 4)]))))
     assert labels_of(higher.assignment()) == {1: 1, 2: 1, 3: 3, 4: 3}
 
@@ -115,7 +195,8 @@ def test_further_vertices_stay_alone(spark):
 
 
 def test_limits_on_levels_and_sweeps_are_kept(spark):
-    edges = edge_frame(spark, shapes.path(range(300)))
+    # Uneven weights leave no ties, so the first level starts from single vertices.
+    edges = edge_frame(spark, {(n, n + 1): 10 + n % 7 for n in range(299)})
     first_level = labels_of(next_level(Level.bottom(edges)).assignment())
     assert labels_of(louvain(edges, max_levels=1)) == first_level
     # After one sweep from single vertices, a community is at most a vertex and its neighbours.
