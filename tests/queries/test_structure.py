@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from knotwork.queries import partitions, similarity, structure
-from tests.support import brute_force
+from tests.support import brute_force, checks
 from tests.support.frames import keyed, sorted_rows
 
 
@@ -120,3 +120,21 @@ def test_local_communities_are_within_tolerance(spark, tables):
     for start, shares in brute_force.walk_shares(tables.canonical, watched, 0.15).items():
         for vertex, share in shares.items():
             assert abs(scores.get((start, vertex), 0) - share) <= 1e-4 * degree[vertex]
+
+
+def test_vertex_coloring(spark, tables):
+    result = structure.vertex_coloring(spark, tables.folder)
+    assert result.dtypes == [("id", "bigint"), ("color", "int"), ("n_colors", "int")]
+    checks.assert_greedy_coloring(tables.canonical, result.collect())
+
+
+def test_maximal_cliques(spark, tables):
+    expected = [(clique, len(clique)) for clique in brute_force.maximal_cliques(tables.canonical)]
+    assert sorted_rows(structure.maximal_cliques(spark, tables.folder)) == expected
+
+
+def test_shortest_paths(spark, tables):
+    watched = [vertex for (vertex,) in tables.rows("SELECT id FROM watchlist")]
+    result = structure.watchlist_shortest_paths(spark, tables.folder)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "int", "bigint"]
+    assert sorted_rows(result) == brute_force.shortest_paths(tables.canonical, watched)

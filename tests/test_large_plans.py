@@ -19,6 +19,9 @@ WITH_HUB = shapes.planted(3, 10, inside=0.6, between=0.05) | shapes.star(99, ran
         test_structure.test_local_communities_are_within_tolerance,
         test_structure.test_shared_neighbor_clusters,
         test_structure.test_influence_scores,
+        test_structure.test_truss_numbers,
+        test_structure.test_cycle_groups,
+        test_structure.test_shortest_paths,
         test_learning.test_embeddings_keep_linked_vertices_close,
         test_estimates.test_triangle_total,
         test_estimates.test_vertex_triangles,

@@ -6,15 +6,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from knotwork.operators import cores, cycles
+from knotwork.operators import cores, cycles, paths
+from knotwork.operators.cliques import maximal_cliques
 from knotwork.operators.components import connected_components
 from knotwork.operators.cores import core_numbers
 from knotwork.operators.label_propagation import label_propagation
 from knotwork.operators.rewiring import rewired_copies
 from knotwork.operators.similarity import similar_vertices
 from knotwork.operators.trusses import truss_edges, truss_numbers
+from knotwork.plans.joins import Lookup
+from knotwork.plans.limits import TASK_EDGES
+from knotwork.plans.pointers import with_roots
 from tests.support import brute_force, shapes
-from tests.support.frames import edge_frame, keyed, raw_frame, sorted_rows
+from tests.support.frames import edge_frame, frame, keyed, raw_frame, settings, sorted_rows
 
 WITH_HUB = shapes.planted(4, 12, inside=0.6, between=0.03) | shapes.star(99, range(48))
 
@@ -110,7 +114,7 @@ def test_shared_hubs_alone_make_no_candidates(spark):
 
 def test_rewiring_keeps_degrees_and_destroys_structure(spark):
     edges = shapes.ring_of_cliques(100, 6) | shapes.star(-1, range(0, 600, 2))
-    rows = sorted_rows(rewired_copies(edge_frame(spark, edges), n_copies=2))
+    rows = sorted_rows(rewired_copies(edge_frame(spark, edges), numbers=[1, 2]))
     first, second = ({row[1:]: 1 for row in rows if row[0] == number} for number in (1, 2))
 
     assert len(rows) == 2 * len(edges) and first != second
@@ -118,3 +122,30 @@ def test_rewiring_keeps_degrees_and_destroys_structure(spark):
         assert all(a < b for a, b in copy)
         assert brute_force.degrees(copy) == brute_force.degrees(edges)
         assert len(copy.keys() & edges.keys()) < 0.15 * len(edges)
+
+
+def test_pointers_are_followed_to_their_roots(spark):
+    chains = spark.range(3_000).selectExpr("id", "if(id % 1000 = 0, NULL, id - 1) AS parent")
+    found = keyed(with_roots(Lookup.of(chains), "id", "parent").table, "root")
+    assert found == {vertex: vertex // 1000 * 1000 for vertex in range(3_000)}
+
+
+def test_long_paths_take_a_step_per_block(spark, monkeypatch):
+    ids = shuffled(range(100, 3_100))
+    ladder = shapes.unit((ids[n], ids[n + step]) for n in range(2_998) for step in (1, 2))
+    edges, sources = WITH_HUB | ladder | shapes.path([ids[0], 7, ids[-1]]), [99, ids[900], -1]
+    monkeypatch.setattr(paths, "_PLAIN_STEPS", 2)
+    monkeypatch.setattr(paths, "_SOURCES_PER_TASK", 1)
+    starts = frame(spark, zip(sources), "id bigint")
+    with settings(spark, {TASK_EDGES.key: "2000"}):
+        found = paths.shortest_paths(edge_frame(spark, edges), starts)
+    assert sorted_rows(found) == brute_force.shortest_paths(edges, sources)
+
+
+def test_cliques_that_are_large_or_overlap_in_thousands_of_ways(spark, large_joins):
+    # One vertex from each of eight triples makes a maximal clique.
+    triples = shapes.unit((a, b) for a, b in combinations(range(200, 224), 2) if a % 8 != b % 8)
+    edges = WITH_HUB | triples | shapes.clique(range(300, 420)) | shapes.star(99, range(300, 419))
+    found = [members for members, _ in sorted_rows(maximal_cliques(edge_frame(spark, edges)))]
+    assert found == brute_force.maximal_cliques(edges)
+    assert len(found) > 3**8
