@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.reports import MEMBERS_PER_LINE
 from knotwork.louvain.method import DEFAULT_TARGET, louvain
 from knotwork.operators.graph import dense_vertex_ranges, weighted_edges
 from knotwork.operators.triangles import triangle_counts
@@ -45,7 +44,7 @@ def run_legacy_reports(
     return (
         reports.write_triangle_report(counts, f"{output_path}/{TRIANGLES}", floor_total=True),
         reports.write_community_report(
-            summary, communities, f"{output_path}/{COMMUNITIES}", MEMBERS_PER_LINE, unused
+            summary, communities, f"{output_path}/{COMMUNITIES}", isolated=unused
         ),
     )
 
@@ -56,7 +55,7 @@ def read_legacy_reports(spark: SparkSession, path: str) -> DataFrame:
     There is one row per used id, and one without a community per run of unused ids.
     """
     triangle_lines = reports.read_report(spark, f"{path}/{TRIANGLES}")
-    community_lines = reports.read_report(spark, f"{path}/{COMMUNITIES}")
+    community_lines = reports.read_report_in_pages(spark, f"{path}/{COMMUNITIES}")
     counts = reports.stated_rows(triangle_lines, reports.TRIANGLE_VERTEX_LINE, "id", "triangles")
     runs = reports.stated_rows(community_lines, reports.ISOLATED_RUN_LINE, "first_id", "last_id")
     return (

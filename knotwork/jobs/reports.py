@@ -21,9 +21,6 @@ logger = logging.getLogger(__name__)
 
 READINGS = {"simple": simple_edges, "multigraph": weighted_edges}
 
-# A larger community continues on further lines of the report.
-MEMBERS_PER_LINE = 1_000_000
-
 REFUSED_FILES = "refused"
 
 
@@ -64,7 +61,7 @@ def run_community_report(
     summary = total_weight(edges).selectExpr(
         f"{n_vertices}L AS n_vertices", "total_weight AS n_edges"
     )
-    return write_community_report(summary, assignment, output_path, MEMBERS_PER_LINE)
+    return write_community_report(summary, assignment, output_path)
 
 
 def _name_refused_files(checks: DataFrame, path: str) -> None:

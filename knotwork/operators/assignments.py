@@ -1,4 +1,4 @@
-"""Build, clean, combine and list assignments of vertices to communities.
+"""Build, clean and combine assignments of vertices to communities.
 
 Wherever an assignment has no row for a vertex, the vertex's own id is its community.
 """
@@ -84,20 +84,6 @@ def label_by_smallest_member(assignment: Assignment, by: Sequence[str] = ()) ->
     return named.selectExpr(*by, "id", "smallest AS community")
 
 
-def community_members(assignment: DataFrame, page_size: int | None = None) -> DataFrame:
-    """``(community, n_members, members)`` with the members in ascending order.
-
-    Without ``page_size`` a community is one row and has to fit into one. With it, a larger
-    community is spread over several rows of about that many members, which any size survives.
-    """
-    members = F.sort_array(F.collect_list("id")).alias("members")
-    if page_size is None:
-        return assignment.groupBy("community").agg(F.count("*").alias("n_members"), members)
-    page = F.expr(f"pmod(xxhash64(id), ceil(n_members / {page_size})) AS page")
-    sized = with_community_totals(assignment.select("id", "community"), n_members="count(1)")
-    return sized.groupBy("community", "n_members", page).agg(members).drop("page")
-
-
 def assignment_audit(ids: DataFrame, filed: DataFrame) -> DataFrame:
     """``(id, n_rows, n_communities, status)`` for every vertex and every filed id."""
     filings = (

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.operators import assignments, community_measures, graph, modularity
+from knotwork.operators import assignments, community_measures, graph, member_sets, modularity
 from knotwork.plans.checkpoints import scratch_path
 from knotwork.queries.inputs import WITH_GRAPHS, canonical_graph, editors_partition, multigraph
 from knotwork.sources import reports
 from knotwork.sources.tables import read_table
 
+_PAGE_SIZE = 1_000
+
 
 def singleton_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition that community detection starts from, with its terms of modularity."""
@@ -126,7 +128,7 @@ FROM members LEFT JOIN parents ON parents.id = members.community
 
 def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community with the whole list of its members."""
-    return assignments.community_members(_assigned_vertices(spark, data_dir))
+    return member_sets.community_members(_assigned_vertices(spark, data_dir))
 
 
 COMMUNITY_MEMBERS_SQL = f"""{WITH_GRAPHS}
@@ -135,9 +137,19 @@ FROM members GROUP BY community
 """
 
 
-def community_member_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -> DataFrame:
-    """The same members in rows of about ``page_size``, for communities too large for one row."""
-    return assignments.community_members(_assigned_vertices(spark, data_dir), page_size)
+def community_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists in numbered pages, for communities too large for one row."""
+    return member_sets.member_pages(_assigned_vertices(spark, data_dir), _PAGE_SIZE)
+
+
+COMMUNITY_MEMBER_PAGES_SQL = f"""{WITH_GRAPHS},
+paged AS (
+    SELECT id, community, count(*) OVER (PARTITION BY community) AS n_members,
+           (row_number() OVER (PARTITION BY community ORDER BY id) - 1) // {_PAGE_SIZE} AS page
+    FROM members
+)
+SELECT community, n_members, page, list(id ORDER BY id) AS members FROM paged GROUP BY ALL
+"""
 
 
 def community_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Text reports. A report is a folder of UTF-8 part files that read in the order of their names.
 
+The line of a giant community runs on through several files, so no task ever holds it whole.
 Writing a report again replaces the earlier one in a single step; see `Versions`.
 """
 
@@ -10,8 +11,10 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.operators.assignments import community_members
-from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
+from knotwork.operators.member_sets import member_pages
+from knotwork.plans.checkpoints import checkpoint_measured
+from knotwork.plans.joins import Lookup
+from knotwork.plans.ordering import with_running_sum
 from knotwork.sources.versions import Versions
 
 # The lines of the two reports, in the wording that their readers expect. The community report
@@ -27,6 +30,13 @@ MEMBER_SEPARATOR = ", "
 # "Isolated vertices A to B: a community each", for a run of ids without an edge.
 ISOLATED_RUN_LINE = "孤立节点 %s 至 %s: 各自成为一个社区"
 
+# A task builds a line in fragments of so many members. Whole lines fill files of about this size.
+_FRAGMENT_MEMBERS = 1_000_000
+_FILE_CHARACTERS = 2**26
+
+# Says which files begin with a fragment of which community. Text readers skip this folder.
+_FRAGMENT_INDEX = "_index/fragments"
+
 
 def write_triangle_report(counts: DataFrame, path: str, floor_total: bool = False) -> str:
     """Write the total and then a line per ``(id, triangles)``. Returns the report's folder.
@@ -41,7 +51,9 @@ def write_triangle_report(counts: DataFrame, path: str, floor_total: bool = Fals
         F.col("id").alias("position"),
         F.format_string(TRIANGLE_VERTEX_LINE, "id", "triangles").alias("line_text"),
     )
-    return _write_report([TRIANGLE_TOTAL_LINE % measured["total"]], body, path)
+    with Versions(counts.sparkSession, path).publish() as folder:
+        _write_lines(_headed([TRIANGLE_TOTAL_LINE % measured["total"]], body), folder)
+    return folder
 
 
 def write_community_report(
@@ -53,31 +65,60 @@ def write_community_report(
 ) -> str:
     """Write the graph's size and then each community's members. Returns the report's folder.
 
-    ``summary`` is one row ``(n_vertices, n_edges)``. With ``members_per_line``, a larger
-    community takes several lines of about that many members, so that none has to fit into one.
-    ``isolated`` has runs ``(first_id, last_id)`` of ids without an edge, which get a line each.
+    ``summary`` is one row ``(n_vertices, n_edges)``. A community of any size is one line, unless
+    ``members_per_line`` asks for several. ``isolated`` has runs ``(first_id, last_id)`` of ids
+    without an edge, which get a line each.
     """
     size = summary.first()
     head = [VERTEX_COUNT_LINE % size["n_vertices"], EDGE_COUNT_LINE % size["n_edges"]]
     members = F.array_join(F.col("members").cast("array<string>"), MEMBER_SEPARATOR)
-    body = community_members(assignment, members_per_line).select(
+    is_fragment = F.lit(members_per_line is None) & (F.col("n_members") > _FRAGMENT_MEMBERS)
+    has_more = F.expr(f"(page + 1) * {_FRAGMENT_MEMBERS} < n_members")
+    whole_line = F.format_string(COMMUNITY_LINE, "community", members)
+    body = member_pages(assignment, members_per_line or _FRAGMENT_MEMBERS).select(
         F.col("community").alias("position"),
-        F.format_string(COMMUNITY_LINE, "community", members).alias("line_text"),
+        "page",
+        F.when(is_fragment & (F.col("page") > 0), members).otherwise(whole_line).alias("line_text"),
+        F.when(is_fragment, has_more).alias("goes_on"),
     )
     if isolated is not None:
         run = F.format_string(ISOLATED_RUN_LINE, "first_id", "last_id")
-        body = body.union(isolated.select("first_id", run))
-    return _write_report([*head, PARTITION_LINE], checkpoint(body), path)
+        runs = isolated.select("first_id", run).toDF("position", "line_text")
+        body = body.unionByName(runs, allowMissingColumns=True)
+
+    body, measured = checkpoint_measured(body, size="count(1)", n_fragments="count(goes_on)")
+    lines = _headed([*head, PARTITION_LINE], body)
+    with Versions(body.sparkSession, path).publish() as folder:
+        if measured["n_fragments"]:
+            _write_fragments(Lookup(lines, measured["size"] + len(head) + 1), folder)
+        else:
+            _write_lines(lines, folder, "page")
+    return folder
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of the current report under ``path``."""
-    return spark.read.text(Versions(spark, path).current_folder()).toDF("line_text")
+    """The ``line_text`` of the current report under ``path``. Each line has to fit into a row."""
+    whole, fragments = _read_parts(spark, path)
+    if fragments is None:
+        return whole
+    in_order = "sort_array(collect_list(struct(page, line_text))).line_text"
+    joined = fragments.groupBy("community").agg(F.expr(f"array_join({in_order}, '')"))
+    return whole.union(joined.drop("community"))
+
+
+def read_report_in_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The same, but a giant community comes as several lines of bounded size."""
+    whole, fragments = _read_parts(spark, path)
+    if fragments is None:
+        return whole
+    text = F.regexp_replace("line_text", f"{MEMBER_SEPARATOR}$", "")
+    headed = F.when(F.col("page") > 0, F.format_string(COMMUNITY_LINE, "community", text))
+    return whole.union(fragments.select(headed.otherwise(text)))
 
 
 def read_community_report(spark: SparkSession, path: str) -> DataFrame:
     """The current community report as ``(id, community, n_vertices, n_edges)``."""
-    lines = read_report(spark, path)
+    lines = read_report_in_pages(spark, path)
     communities = lines.select(
         _field(COMMUNITY_LINE, 1).try_cast("bigint").alias("community"),
         F.split(_field(COMMUNITY_LINE, 2), MEMBER_SEPARATOR).alias("members"),
@@ -107,10 +148,48 @@ def _field(template: str, number: int) -> Column:
     return F.regexp_extract("line_text", f"^{pattern}$", number)
 
 
-def _write_report(head: list[str], body: DataFrame, path: str) -> str:
-    spark = body.sparkSession
-    head_lines = spark.range(1).select(F.posexplode(F.lit(head)).alias("position", "line_text"))
-    lines = head_lines.withColumn("section", F.lit(0)).union(body.withColumn("section", F.lit(1)))
-    with Versions(spark, path).publish() as folder:
-        lines.orderBy("section", "position").select("line_text").write.text(folder)
-    return folder
+def _headed(head: list[str], body: DataFrame) -> DataFrame:
+    """The head lines as ``section`` 0, and the body as section 1."""
+    numbered = F.posexplode(F.lit(head)).alias("position", "line_text")
+    head_lines = body.sparkSession.range(1).select(numbered).withColumn("section", F.lit(0))
+    return head_lines.unionByName(body.withColumn("section", F.lit(1)), allowMissingColumns=True)
+
+
+def _write_lines(lines: DataFrame, folder: str, *further_order: str) -> None:
+    lines.orderBy("section", "position", *further_order).select("line_text").write.text(folder)
+
+
+def _write_fragments(lines: Lookup, folder: str) -> None:
+    """Write lines, some of which come in fragments. Each fragment begins a file.
+
+    Spark ends every row with the same separator, so there are two writes into one series of file
+    numbers. Rows whose line ``goes_on`` end as any member does, and all others with a line break.
+    """
+    room = f"if(goes_on IS NULL, length(line_text), {_FILE_CHARACTERS}) AS room"
+    summed = with_running_sum(lines.select("*", room), [], ["section", "position", "page"], "room")
+    placed, measured = checkpoint_measured(
+        summed.selectExpr("*", f"int(running div {_FILE_CHARACTERS}) AS file_no"),
+        n_files="max(file_no) + 1",
+    )
+    for rows, ending in (("goes_on", MEMBER_SEPARATOR), ("goes_on IS NOT TRUE", "\n")):
+        dealt = placed.where(rows).repartitionById(measured["n_files"], "file_no")
+        ordered = dealt.sortWithinPartitions("running").select("line_text")
+        ordered.write.mode("append").text(folder, lineSep=ending)
+    fragments = placed.where("goes_on IS NOT NULL")
+    index = fragments.selectExpr("file_no", "position AS community", "page")
+    index.write.parquet(f"{folder}/{_FRAGMENT_INDEX}")
+
+
+def _read_parts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """A report's whole lines, and any fragments as ``(community, page, line_text)``."""
+    versions = Versions(spark, path)
+    folder = versions.current_folder()
+    texts = spark.read.text(folder)
+    if not versions.exists(f"{folder}/{_FRAGMENT_INDEX}"):
+        return texts.toDF("line_text"), None
+    file_no = "int(regexp_extract(_metadata.file_name, 'part-([0-9]+)')) AS file_no"
+    index = Lookup.of(spark.read.parquet(f"{folder}/{_FRAGMENT_INDEX}"))
+    lines = index.join(texts.selectExpr("value AS line_text", file_no), "file_no", "left")
+    # Whole lines may follow a last fragment in its file, but none begins with an id.
+    is_fragment = F.expr("page IS NOT NULL AND (page = 0 OR line_text RLIKE '^-?[0-9]')")
+    return lines.where(~is_fragment).select("line_text"), lines.where(is_fragment)

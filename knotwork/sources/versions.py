@@ -57,6 +57,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been published under {self.path}.")
         return finished[-1].folder
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path inside some version."""
+        return self._files.exists(self._hadoop_path(path))
+
     @contextmanager
     def publish(self, number: int | None = None, kind: str = WHOLE) -> Iterator[str]:
         """Yield a fresh folder, which becomes a version if the block ends without an error."""

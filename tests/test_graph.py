@@ -2,7 +2,7 @@
 
 import pytest
 
-from knotwork.operators import assignments, graph, modularity
+from knotwork.operators import assignments, graph, member_sets, modularity
 from tests.support import brute_force, shapes
 from tests.support.frames import assignment_frame, edge_frame, keyed, raw_frame, sorted_rows
 
@@ -91,8 +91,8 @@ def test_best_move_is_exact_beyond_64_bits(spark):
 
 def test_pages_hold_a_large_community_in_bounded_rows(spark, large_joins):
     assignment = spark.range(1003).selectExpr("id", "if(id < 1000, 0L, 1L) AS community")
-    pages = assignments.community_members(assignment, page_size=100).collect()
-
-    assert sorted(member for page in pages for member in page.members) == list(range(1003))
-    assert max(len(page.members) for page in pages) < 150
-    assert [tuple(page) for page in pages if page.community == 1] == [(1, 3, [1000, 1001, 1002])]
+    assert sorted_rows(member_sets.member_pages(assignment, page_size=100)) == [
+        *[(0, 1000, page, list(range(100 * page, 100 * page + 100))) for page in range(10)],
+        (1, 3, 0, [1000, 1001, 1002]),
+    ]
+    assert member_sets.member_words(assignment).count() == 17

@@ -74,6 +74,22 @@ def test_community_on_several_lines_reads_back_whole(spark, tmp_path):
     assert found == [(*row, 100, 7) for row in sorted_rows(assignment)]
 
 
+def test_a_giant_community_is_one_line_through_many_files(spark, tmp_path, monkeypatch):
+    labels = "CASE WHEN id % 7 = 0 THEN id WHEN id < 20 THEN -50 ELSE 20 END AS community"
+    assignment = spark.range(-50, 67).selectExpr("id", labels)
+    summary = frame(spark, [(117, 7)], "n_vertices bigint, n_edges bigint")
+    whole, in_fragments = str(tmp_path / "whole"), str(tmp_path / "fragments")
+    reports.write_community_report(summary, assignment, whole)
+    monkeypatch.setattr(reports, "_FRAGMENT_MEMBERS", 10)
+    monkeypatch.setattr(reports, "_FILE_CHARACTERS", 100)
+    folder = reports.write_community_report(summary, assignment, in_fragments)
+
+    assert report_lines(spark, in_fragments) == report_lines(spark, whole)
+    assert max(part.read_text("utf-8").count(",") for part in Path(folder).glob("part-*")) == 10
+    for read in (reports.read_report, reports.read_community_report):
+        assert sorted_rows(read(spark, in_fragments)) == sorted_rows(read(spark, whole))
+
+
 def test_query_command_writes_parquet(spark, odd_tables, tmp_path):
     output = str(tmp_path / "out")
     cli.main(["query", "canonical_edges", odd_tables.folder, output], spark)
