@@ -100,18 +100,21 @@ def neighbors(edges: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 def edge_weights(edges: DataFrame, pairs: DataFrame, default: float = 0) -> DataFrame:
     """Add ``has_edge`` and ``weight`` to every row of ``pairs``, whose ends are in any order."""
+    wanted = pairs.where(HAS_BOTH_ENDS).select(*unordered_pair()).distinct()
+    requested = edges.select("src", "dst", "weight").join(wanted, ["src", "dst"], "semi")
+    return with_edge_weights(Lookup.of(requested), pairs, default)
+
+
+def with_edge_weights(requested: Lookup, pairs: DataFrame, default: float = 0) -> DataFrame:
+    """The same as `edge_weights`, given those edges that are among the pairs."""
     keyed = pairs.selectExpr(
         "*",
         f"if({HAS_BOTH_ENDS}, least(src, dst), NULL) AS _low",
         "greatest(src, dst) AS _high",
     )
-    keys = ["_low", "_high"]
-    requested = edges.selectExpr("src AS _low", "dst AS _high", "weight").join(
-        keyed.select(*keys).distinct(), keys, "semi"
-    )
     return (
-        Lookup.of(requested)
-        .join(keyed, keys, "left")
+        requested.select("src AS _low", "dst AS _high", "weight")
+        .join(keyed, ["_low", "_high"], "left")
         .select(
             *pairs.columns,
             F.isnotnull("weight").alias("has_edge"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.functions.pairs import HAS_BOTH_ENDS
 from knotwork.jobs.export import export_edge_lists, read_exported_lines
+from knotwork.jobs.graph_store import GraphStore, answer_lookups
 from knotwork.jobs.loading import load_weighted_links
 from knotwork.jobs.upkeep import EdgeTable
 from knotwork.operators import graph, profile
@@ -179,3 +180,26 @@ SUBJECT_EDGE_LIST_EXPORT_SQL = f"""{WITH_GRAPHS}
 SELECT a.subject, src || chr(9) || dst AS line_text
 FROM edges JOIN papers a ON a.id = src JOIN papers b ON b.id = dst AND b.subject = a.subject
 """
+
+
+def graph_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the multigraph once, then answer the pair requests and the watchlist from the store."""
+    path = scratch_path(spark, "graph-store")
+    GraphStore.build(multigraph(spark, data_dir), path)
+    asked = (read_table(spark, data_dir, name) for name in ("pair_requests", "watchlist"))
+    return answer_lookups(path, *asked)
+
+
+GRAPH_STORE_JOB_SQL = f"""{WITH_GRAPHS},
+answers AS (
+    SELECT 'pair' AS kind, request_id, asked.src, asked.dst, coalesce(weight, 0) AS weight
+    FROM pair_requests asked LEFT JOIN multi
+        ON multi.src = least(asked.src, asked.dst) AND multi.dst = greatest(asked.src, asked.dst)
+        AND asked.src IS NOT NULL AND asked.dst IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'neighbor', NULL, id, neighbor, weight FROM arcs SEMI JOIN watchlist USING (id)
+)
+SELECT answers.*, coalesce(near.degree, 0)::bigint AS src_degree,
+       coalesce(far.degree, 0)::bigint AS dst_degree
+FROM answers LEFT JOIN members near ON near.id = src LEFT JOIN members far ON far.id = dst
+"""

@@ -18,7 +18,7 @@ DATASETS = os.environ.get("TEST_DATASETS", "sf0.001,odd,empty").split(",")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "knotwork-tests",
         {
@@ -26,6 +26,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Tiny inputs would spend their time clearing full-sized memory pages.
             "spark.buffer.pageSize": "1m",
             # A zone with daylight saving shows up any dependence on the session's clock.
