@@ -11,6 +11,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs import loading, reports
+from knotwork.jobs.coarsening import coarsen_by_matching
+from knotwork.jobs.graph_store import GraphStore
 from knotwork.jobs.hierarchy import build_hierarchy
 from knotwork.jobs.legacy_reports import run_legacy_reports
 from knotwork.jobs.upkeep import EdgeTable, TriangleCountTable
@@ -33,7 +35,8 @@ from knotwork.sources.tables import stream_table
 from knotwork.sources.versions import Versions
 from knotwork.streaming.communities import CommunityTraffic, CommunityUpkeep, ModularityMonitor
 from knotwork.streaming.edges import EdgeChangeFeed, EdgeFileIngest, HubAlerts
-from knotwork.streaming.triangles import TriangleCounts, TriangleEstimate
+from knotwork.streaming.triangle_estimate import TriangleEstimate
+from knotwork.streaming.triangles import TriangleCounts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 Query = Callable[[SparkSession, str], DataFrame]
@@ -65,6 +68,12 @@ STREAMS = {
 }
 _STREAMS_WITH_PARTITION = ("modularity", "traffic")
 
+LOOKUPS = {
+    "weights": GraphStore.edge_weights,
+    "neighbors": GraphStore.neighbors,
+    "degrees": GraphStore.degrees,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in one with the recommended settings."""
@@ -107,6 +116,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="refuse whole files, not lines")
 
     add("hierarchy", _hierarchy, input="Parquet rows (src, dst)", output="folder of the levels")
+    add("coarsen", _coarsen, input="Parquet rows (src, dst)", output="folder for both tables")
+
+    add("build-store", _build_store, input="Parquet rows (src, dst)", store="folder of the store")
+    command = add("ask-store", _ask_store, store="folder of the store")
+    command.add_argument("lookup", choices=LOOKUPS)
+    command.add_argument("input", help="Parquet rows (src, dst) for weights, else (id)")
+    command.add_argument("output", help="new folder for the answers, as Parquet")
 
     stored = {"table": "folder of the stored table", "changes": "Parquet change log"}
     for name, run in (("merge-changes", _merge_changes), ("update-triangles", _update_triangles)):
@@ -156,6 +172,23 @@ def _hierarchy(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Versions(spark, args.output).current_folder())
 
 
+def _coarsen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pair the vertices of a multigraph by modularity, and store the pairs and the halved graph."""
+    coarsen_by_matching(weighted_edges(spark.read.parquet(args.input)), args.output)
+    print(Versions(spark, args.output).current_folder())
+
+
+def _build_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a multigraph for lookups, replacing an earlier store."""
+    GraphStore.build(weighted_edges(spark.read.parquet(args.input)), args.store)
+
+
+def _ask_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up edge weights, neighbours or degrees in a stored graph."""
+    store = GraphStore.open(spark, args.store)
+    LOOKUPS[args.lookup](store, spark.read.parquet(args.input)).write.parquet(args.output)
+
+
 def _merge_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a change log into a stored edge table."""
     table = EdgeTable(spark, args.table)

@@ -1,16 +1,11 @@
-"""Count and estimate triangles while citations arrive, in any order."""
+"""Count triangles while citations arrive, in any order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from knotwork.functions.hashing import uniform
-from knotwork.operators.graph import canonical_edges, vertices, weighted_edges
-from knotwork.operators.stored_graph import StoredGraph
+from knotwork.operators.graph import canonical_edges, vertices
 from knotwork.operators.triangle_changes import triangle_count_changes
-from knotwork.operators.triangles import triangles_with_values
-from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.sources.stored_table import summed_by
 from knotwork.streaming.job import StreamJob
@@ -37,106 +32,3 @@ class TriangleCounts(StreamJob):
     def result(self) -> DataFrame:
         """``(id, triangles)`` for every vertex so far."""
         return self._counts.read()
-
-
-class TriangleEstimate(StreamJob):
-    """Estimates the triangle total from a sample of the edges.
-
-    An edge is held if its hash is below the sampling rate, so repeats change nothing and a lower
-    rate only thins the sample. Everything is held until there are ``exact_edges``. From then on
-    the rate falls to ``max_rate``, and further whenever the sample has triangles to spare, so the
-    larger the graph, the smaller the share that is kept.
-
-    An edge between two hubs may close so many triangles that leaving it to chance would swamp the
-    rest. So a share of the room goes to the edges whose lighter end has the most neighbours, by
-    what the sample and the whole new batch show. That cannot save an edge that was let go before
-    its ends began to grow, so one such edge that later lies in a large share of all triangles
-    makes the estimate miss by up to a few times that share.
-    """
-
-    # Sampled triangles that keep the standard error near one per cent.
-    ENOUGH_TRIANGLES = 20_000
-
-    # The heavy edges that are held on top of the drawn ones, as a share of those.
-    HEAVY_SHARE = 0.02
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        exact_edges: int = 48_000,
-        max_rate: float = 0.235,
-        seed: int = 0,
-    ):
-        super().__init__(spark, path)
-        self._exact_edges = exact_edges
-        self._max_rate = max_rate
-        self._seed = seed
-        self._sample = self._table("sample", "src bigint, dst bigint, chance double")
-        self._estimates = self._table(
-            "estimates", "n_rows bigint, estimate double, n_kept bigint, next_rate double"
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        last = self._estimates.read(before=batch_id).first()
-        n_rows, rate = (last["n_rows"], last["next_rate"]) if last else (0, 1.0)
-        candidates, measured = checkpoint_measured(
-            weighted_edges(batch.where("src <> dst"))
-            .withColumn("chance", F.lit(1.0))
-            .unionByName(self._sample.read(before=batch_id), allowMissingColumns=True)
-            .groupBy("src", "dst")
-            .agg(F.sum("weight").alias("n_rows"), F.max("chance").alias("chance"))
-            .withColumn("draw", uniform(self._seed, "src", "dst")),
-            n_rows="coalesce(sum(n_rows), 0)",
-            n_drawn=f"count_if(draw < {rate}D)",
-        )
-        n_edges = measured["n_drawn"] / rate
-        if measured["n_drawn"] > self._exact_edges:
-            rate = min(rate, max(self._max_rate, self._exact_edges / n_edges))
-
-        sample = StoredGraph.of(_thin(candidates, rate, self.HEAVY_SHARE * rate * n_edges))
-        n_found, estimate = (
-            triangles_with_values(sample, "chance")
-            .selectExpr("count(1)", "coalesce(sum(1 / (ab * ac * bc)), 0)")
-            .first()
-        )
-        if rate < 1 and n_found > self.ENOUGH_TRIANGLES:
-            rate *= (self.ENOUGH_TRIANGLES / n_found) ** (1 / 3)
-        self._sample.replace(batch_id, sample.edges)
-        self._estimates.replace(
-            batch_id,
-            self._spark.range(1, numPartitions=1).selectExpr(
-                f"{n_rows + measured['n_rows']}L AS n_rows",
-                f"{estimate}D AS estimate",
-                f"{sample.n_edges}L AS n_kept",
-                f"{rate}D AS next_rate",
-            ),
-        )
-
-    def result(self) -> DataFrame:
-        """One row ``(n_rows, estimate, n_kept)``, all 0 before the first batch."""
-        names = ("n_rows", "estimate", "n_kept")
-        return self._estimates.read().selectExpr(*[f"coalesce(max({n}), 0) AS {n}" for n in names])
-
-
-def _thin(candidates: DataFrame, rate: float, max_heavy: float) -> DataFrame:
-    """The edges to hold, each with the ``chance`` that it had of being held."""
-    if rate == 1:
-        return candidates.select("src", "dst", "chance")
-    # Degrees are put into bands, eight to a doubling, so their histogram has at most 512 rows.
-    bands = Lookup.of(
-        candidates.selectExpr("explode(array(src, dst)) AS id", "chance")
-        .groupBy("id")
-        .agg(F.expr("int(8 * log2(sum(bigint(1 / chance)))) AS band"))
-    )
-    banded = bands.join_ends(candidates).withColumn("band", F.least("src_band", "dst_band"))
-    too_common, n_heavy = -1, 0
-    for band, n_edges in sorted(banded.groupBy("band").count().collect(), reverse=True):
-        n_heavy += n_edges
-        if n_heavy > max_heavy:
-            too_common = band
-            break
-    is_heavy = F.col("band") > too_common
-    return banded.where(is_heavy | (F.col("draw") < rate)).select(
-        "src", "dst", F.when(is_heavy, F.col("chance")).otherwise(rate).alias("chance")
-    )

@@ -11,11 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from knotwork.louvain import cells
+from knotwork.plans.joins import Lookup
 from knotwork.sources.edge_files import stream_edge_lines
 from knotwork.sources.tables import SCHEMAS, read_table, stream_table
 from knotwork.streaming.communities import CommunityTraffic, CommunityUpkeep, ModularityMonitor
+from knotwork.streaming.edge_filter import BLOCK_SCHEMA, ERROR_RATE, EdgeFilter
 from knotwork.streaming.edges import EdgeChangeFeed, EdgeFileIngest, HubAlerts
-from knotwork.streaming.triangles import TriangleCounts, TriangleEstimate
+from knotwork.streaming.triangle_estimate import TriangleEstimate
+from knotwork.streaming.triangles import TriangleCounts
 from tests.support import brute_force, checks, shapes
 from tests.support.files import stopped_at_write, write_files
 from tests.support.frames import arrow_table, assignment_frame, frame, keyed, raw_frame, sorted_rows
@@ -144,10 +147,11 @@ def test_community_upkeep(replay, odd_tables):
 def test_small_batch_scores_only_the_vertices_it_touches(spark, tmp_path, monkeypatch):
     edges, job = shapes.ring_of_cliques(12, 5), CommunityUpkeep(spark, str(tmp_path))
     job.process(raw_frame(spark, edges), 0)
-    monkeypatch.setattr(cells, "sweep", sweep := Mock(wraps=cells.sweep))
+    lay_out = Mock(wraps=cells.weighted_adjacency)
+    monkeypatch.setattr(cells, "weighted_adjacency", lay_out)
     job.process(raw_frame(spark, [(2, 99)]), 1)
 
-    nearby, movable = sweep.call_args.args[:2]
+    nearby, movable = lay_out.call_args.args[:2]
     assert (nearby.size, sorted_rows(movable.table.select("id"))) == (5, [(2,), (99,)])
     rows, edges = job.result().collect(), edges | {(2, 99): 1}
     checks.assert_good_louvain(edges, keyed(rows, "community"), target=1, margin=0.05)
@@ -177,7 +181,7 @@ def test_triangle_estimate_holds_a_fraction_of_the_edges(replay):
     edges = shapes.ring_of_cliques(10_000, 5) | shapes.star(-1, range(50_000))
     edges |= shapes.star(-2, range(-1, 50_000))
     pairs = [*edges, *[(b, a) for a, b in edges][::3]]
-    job = replay(TriangleEstimate, shuffled([(*pair, None, NOON) for pair in pairs]), n_writes=2)
+    job = replay(TriangleEstimate, shuffled([(*pair, None, NOON) for pair in pairs]), n_writes=3)
     (row,) = job.result().collect()
 
     assert row.n_rows == len(pairs)
@@ -185,6 +189,45 @@ def test_triangle_estimate_holds_a_fraction_of_the_edges(replay):
     assert row.estimate == pytest.approx(brute_force.triangle_total(edges), rel=0.08)
 
 
+def estimates_by_seed(spark, tmp_path, batches, n_seeds):
+    frames = [raw_frame(spark, batch) for batch in batches]
+
+    def estimate(seed):
+        job = TriangleEstimate(spark, str(tmp_path / str(seed)), exact_edges=2_000, seed=seed)
+        for batch_id, batch in enumerate(frames):
+            job.process(batch, batch_id)
+        return job.result().first()
+
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(estimate, range(n_seeds)))
+
+
+def test_an_edge_is_remembered_although_its_ends_become_hubs_only_later(spark, tmp_path):
+    early = shapes.ring_of_cliques(4_000, 5) | {(-2, -1): 1}
+    late = shapes.star(-1, range(50_000, 70_000)) | shapes.star(-2, range(50_000, 70_000))
+    rows = estimates_by_seed(spark, tmp_path, [early, late], n_seeds=20)
+    assert all(row.n_kept <= len(early | late) / 4 for row in rows)
+    assert sum(abs(row.estimate / 60_000 - 1) <= 0.15 for row in rows) >= 19
+
+
+def test_unlinked_hubs_with_common_neighbours_make_no_triangles(spark, tmp_path):
+    edges = [(hub, rim) for rim in range(1_500) for hub in range(-25, 0)]
+    assert {row.estimate for row in estimates_by_seed(spark, tmp_path, [edges], n_seeds=4)} == {0}
+
+
+def test_edge_filter_forgets_nothing_and_seldom_errs_as_it_grows(spark):
+    def edges(start, end):
+        return spark.range(start, end).selectExpr("id div 7 AS src", "id AS dst")
+
+    known = EdgeFilter(frame(spark, [], BLOCK_SCHEMA))
+    for start, end in [(0, 10_000), (10_000, 11_000), (11_000, 17_000), (17_000, 40_000)]:
+        known = known.adding(Lookup(edges(start, end), end - start))
+
+    assert len(known.capacities) == 4 and known.n_bytes < 2 * 40_000
+    assert known.known(edges(0, 40_000)).count() == 40_000
+    assert known.known(edges(40_000, 80_000)).count() < ERROR_RATE * 40_000
+
+
 def test_results_are_readable_before_the_first_batch(spark, tmp_path):
     assert TriangleCounts(spark, str(tmp_path)).result().isEmpty()
     assert sorted_rows(TriangleEstimate(spark, str(tmp_path)).result()) == [(0, 0.0, 0)]
