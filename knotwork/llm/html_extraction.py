@@ -5,6 +5,9 @@ cost becomes the block's capacity to the source or to the sink. Edges between bl
 each other or lie close in the element tree make it costly to label them differently, so a short
 line stays with its article and a long teaser goes with its menu. A maximum flow then finds the
 cheapest labelling of the whole page. Extraction is one pass without a shuffle.
+
+Tags, names and places are only features, with weights that are learned from pages whose main text
+is known. Crawls seldom come with those, so `designed_pages` makes some.
 """
 
 from __future__ import annotations
@@ -15,36 +18,21 @@ from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.columns import text_or_empty
-from knotwork.llm.kernels.html_blocks import Block, parse_page
+from knotwork.llm.kernels.html_blocks import parse_page
 from knotwork.llm.kernels.min_cut import source_side
-from knotwork.llm.kernels.page_layout import BOILERPLATE, CONTENT, FEATURES, UNMARKED, Layout
+from knotwork.llm.kernels.page_designs import designed_page
+from knotwork.llm.kernels.page_layout import FEATURES, TIES, Layout
 from knotwork.llm.samples import bounded_sample
 from knotwork.llm.tasks import use_small_batches
 
-# What is believed of each feature before training, and how firmly.
-_PRIOR_WEIGHTS = {
-    "constant": -3.8,
-    "log_length": 0.3,
-    "link_share": -5.5,
-    "ends_sentence": 0.3,
-    "is_paragraph": 0.5,
-    "is_headline": 5.0,
-    "in_main_region": 4.0,
-    "sounds_like_notice": -3.0,
-}
-_PRIOR_STRENGTH = 0.05
-_NEWTON_STEPS = 12
-
-# What the markup's own word adds to a block's log-odds.
-_MARK_LOG_ODDS = {CONTENT: 2.0, UNMARKED: 0.0, BOILERPLATE: -16.0}
-
-# The cost, in log-odds, of different labels for consecutive blocks, for consecutive children of
-# one element, and for consecutive blocks that the same tags and classes lead to.
-_ADJACENT, _SIBLINGS, _SAME_KIND = 0.3, 0.5, 0.6
+# These draw the weights towards zero, so that no cue is beyond being outvoted. Ties are held back
+# more, because the true labels of a block's neighbours flatter them in training.
+_WEIGHT_DECAY, _TIE_DECAY = 1e-5, 1e-2
+_NEWTON_STEPS = 25
 
 # Capacities are whole multiples of this, so that the flow is exact.
 _CAPACITY_UNIT = 0.05
@@ -52,50 +40,91 @@ _CAPACITY_UNIT = 0.05
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """A weight for each of `knotwork.llm.kernels.page_layout.FEATURES`."""
+    """A weight for each of `knotwork.llm.kernels.page_layout.FEATURES`.
+
+    ``smoothness`` has, for each of its `TIES`, the cost in log-odds of differing labels.
+    """
+
+    weights: tuple[float, ...]
+    smoothness: tuple[float, ...]
 
-    weights: tuple[float, ...] = tuple(_PRIOR_WEIGHTS[name] for name in FEATURES)
+    def label(self, layout: Layout) -> list[bool]:
+        """For each block of a page, whether the cheapest labelling makes it content."""
+        terminals = [_capacity(sum(map(mul, self.weights, each))) for each in layout.features]
+        capacities = [_capacity(cost) for cost in self.smoothness]
+        return source_side(terminals, ((a, b, capacities[tie]) for a, b, tie in layout.ties()))
 
     def main_text(self, html: str) -> str:
         """The content blocks of one page in their order, joined by single spaces."""
-        page = parse_page(html)
-        layout = Layout(page)
-        terminals = [
-            _capacity(sum(map(mul, self.weights, features)) + _MARK_LOG_ODDS[mark])
-            for features, mark in zip(layout.features, layout.marks)
-        ]
-        is_content = source_side(terminals, _smoothness_edges(page.blocks, layout))
-        return " ".join(block.text for block, keep in zip(page.blocks, is_content) if keep)
+        layout, parts, is_glued = Layout(html), [], True
+        for block, is_content in zip(layout.blocks, self.label(layout)):
+            is_glued &= block.is_glued
+            if is_content:
+                parts.append(block.text if is_glued or not parts else f" {block.text}")
+                is_glued = True
+        return "".join(parts)
 
 
-def train_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> BlockClassifier:
-    """Learn from the blocks that their markup labels, in at most ``max_pages`` sampled by ``url``.
+def designed_pages(spark: SparkSession, n_pages: int = 1_000) -> DataFrame:
+    """``(page_id, html, text)``: made-up pages in random designs, each with its main text."""
+
+    def design(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            htmls, texts = zip(*map(designed_page, batch["id"].to_pylist()))
+            yield pa.record_batch({"page_id": batch["id"], "html": htmls, "text": texts})
+
+    return spark.range(n_pages).mapInArrow(design, "page_id bigint, html string, text string")
 
-    Sites that name their articles, menus and footers so teach the classifier what these look like
-    on sites that do not. With no such block, the weights stay at their priors.
+
+def train_block_classifier(examples: DataFrame, max_pages: int = 1_000) -> BlockClassifier:
+    """Learn from at most ``max_pages`` rows of ``(page_id, html, text)``, sampled by ``page_id``.
+
+    A block is content if its words stand in ``text``, the page's true main text, and nulls are
+    empty. Without any block all weights are zero, so that nothing is content.
     """
 
-    def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = (Layout(parse_page(html.as_py())) for html in batch["html"])
-            rows = [
-                (*features, float(mark == CONTENT))
-                for layout in layouts
-                for features, mark in zip(layout.features, layout.marks)
-                if mark != UNMARKED
-            ]
+            pages = zip(batch["html"].to_pylist(), batch["text"].to_pylist())
+            rows = [row for html, text in pages for row in labelled_blocks(Layout(html), text)]
             yield pa.record_batch({"example": pa.array(rows, pa.list_(pa.float64()))})
 
-    use_small_batches(pages.sparkSession)
-    sample = bounded_sample(pages.select("url", "html"), max_pages, "url")
-    blocks = sample.select(text_or_empty("html").alias("html")).mapInArrow(
-        labelled_blocks, "example array<double>"
-    )
+    use_small_batches(examples.sparkSession)
+    texts = [text_or_empty(name).alias(name) for name in ("html", "text")]
+    sample = bounded_sample(examples.select("page_id", *texts), max_pages, "page_id")
+    blocks = sample.mapInArrow(describe, "example array<double>")
     counted = sorted(blocks.groupBy("example").count().collect())
-    if not counted:
-        return BlockClassifier()
-    examples, counts = map(np.array, zip(*counted))
-    return BlockClassifier(_fit(examples[:, :-1], examples[:, -1], counts / counts.sum()))
+    rows = np.array([example for example, _ in counted]).reshape(-1, len(FEATURES) + len(TIES) + 1)
+    return fit_block_classifier(rows, np.array([count for _, count in counted]))
+
+
+def labelled_blocks(layout: Layout, main_text: str) -> list[tuple[float, ...]]:
+    """Per block: its features, what its tied blocks vote for, and 1 if it is content or else 0."""
+    known = f" {' '.join(main_text.split())} "
+    labels = [float(f" {block.text} " in known) for block in layout.blocks]
+    votes = [[0.0] * len(TIES) for _ in labels]
+    for a, b, tie in layout.ties():
+        votes[a][tie] += 2 * labels[b] - 1
+        votes[b][tie] += 2 * labels[a] - 1
+    return [(*own, *vote, label) for own, vote, label in zip(layout.features, votes, labels)]
+
+
+def fit_block_classifier(rows: np.ndarray, counts: np.ndarray) -> BlockClassifier:
+    """Logistic regression on counted `labelled_blocks`, by damped Newton steps from zero.
+
+    The weights of the votes are the costs of the ties. That is the pseudo-likelihood (Besag 1975).
+    """
+    features, labels, shares = rows[:, :-1], rows[:, -1], counts / counts.sum()
+    weights = np.zeros(features.shape[1])
+    decay = np.repeat([_WEIGHT_DECAY, _TIE_DECAY], [len(FEATURES), len(TIES)])
+    for _ in range(_NEWTON_STEPS):
+        predicted = 0.5 + 0.5 * np.tanh(0.5 * features @ weights)
+        slope = features.T @ (shares * (predicted - labels)) + decay * weights
+        curvature = features.T * (shares * predicted * (1 - predicted)) @ features
+        step = np.linalg.solve(curvature + np.diag(decay), slope)
+        weights -= step / max(1.0, np.abs(features @ step).max(initial=0) / 8)
+    of_features, of_ties = np.split(weights, [len(FEATURES)])
+    return BlockClassifier(tuple(of_features.tolist()), tuple(of_ties.clip(min=0).tolist()))
 
 
 def extract_main_text(
@@ -130,26 +159,3 @@ def extract_visible_text(pages: DataFrame, output: str = "text") -> DataFrame:
 
 def _capacity(log_odds: float) -> int:
     return round(log_odds / _CAPACITY_UNIT)
-
-
-def _smoothness_edges(blocks: list[Block], layout: Layout) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the last one of the page, of its parent and of its kind."""
-    capacities = [_capacity(cost) for cost in (_ADJACENT, _SIBLINGS, _SAME_KIND)]
-    latest: dict[object, int] = {}
-    for index, block in enumerate(blocks):
-        for family, capacity in zip(("page", block.element.parent, layout.kind(block)), capacities):
-            if family in latest:
-                yield latest[family], index, capacity
-            latest[family] = index
-
-
-def _fit(features: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, drawn towards the prior weights."""
-    weights = prior = np.array(BlockClassifier().weights)
-    for _ in range(_NEWTON_STEPS):
-        predicted = 0.5 + 0.5 * np.tanh(0.5 * features @ weights)
-        slope = features.T @ (shares * (predicted - labels)) + _PRIOR_STRENGTH * (weights - prior)
-        curvature = features.T * (shares * predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
-        weights = weights - step / max(1.0, np.abs(features @ step).max() / 2)
-    return tuple(weights.tolist())

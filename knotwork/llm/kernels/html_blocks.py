@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -41,6 +42,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+StandsOut = Callable[[str, dict[str, str]], bool]
+
 
 @dataclass(eq=False)
 class Element:
@@ -54,11 +57,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text with single spaces, its characters inside links, and its innermost element."""
+    """A run of text with single spaces, its characters inside links, and its innermost element.
+
+    It ``is_glued`` if it goes on from the block before in one line and without a space.
+    """
 
     text: str
     link_chars: int
     element: Element
+    is_glued: bool
 
 
 class Page(NamedTuple):
@@ -69,9 +76,12 @@ class Page(NamedTuple):
     elements: list[Element]
 
 
-def parse_page(html: str) -> Page:
-    """Leave out scripts, styles, comments and hidden elements, and decode character references."""
-    builder, title = _Builder(), ""
+def parse_page(html: str, stands_out: StandsOut | None = None) -> Page:
+    """Leave out scripts, styles, comments and hidden elements, and decode character references.
+
+    An inline element outside code is a block too if it ``stands_out`` by tag and attributes.
+    """
+    builder, title = _Builder(stands_out), ""
     parts = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.add_text(next(parts))
     for raw_tag, raw_text, slash, tag, attributes, text in zip(*[parts] * (_MARKUP.groups + 1)):
@@ -95,11 +105,14 @@ def _decode(text: str) -> str:
 class _Builder:
     """Follows the open elements and closes a block of text wherever a block-level one changes."""
 
-    def __init__(self) -> None:
+    def __init__(self, stands_out: StandsOut | None):
+        self._stands_out = stands_out
         self.blocks: list[Block] = []
         self.elements = [Element("body", {}, None, 0)]
         self._current = self.elements[0]
-        self._open: list[tuple[str, bool, bool]] = []
+        self._open: list[tuple[str, bool, bool, bool]] = []
+        self._open_blocks = ["body"]
+        self._is_in_word = False
         self._n_open: dict[str, int] = defaultdict(int)
         self._n_hiding = self._n_linking = self._link_chars = 0
         self._texts: list[str] = []
@@ -117,15 +130,20 @@ class _Builder:
             return
         found = _ATTRIBUTE.findall(source.lower()) if source else ()
         attributes = {name: "".join(values) for name, *values in found}
-        if tag in _BLOCK_TAGS:
-            while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
-                self.close(self._current.tag)
-            self._end_block()
+        is_element = tag in _BLOCK_TAGS
+        if is_element:
+            while self._open_blocks[-1] in ("p", *_IMPLIED_ENDS.get(tag, ())):
+                self.close(self._open_blocks[-1])
+            self._open_blocks.append(tag)
+        elif self._stands_out and not (self._n_open["pre"] or self._n_open["code"]):
+            is_element = self._stands_out(tag, attributes)
+        if is_element:
+            self._end_block(tag)
             self._current = Element(tag, attributes, self._current, len(self.blocks))
             self.elements.append(self._current)
         hides = tag in _UNSEEN_TAGS or bool(attributes and _is_hidden(attributes))
         links = tag == "a" and "href" in attributes
-        self._open.append((tag, hides, links))
+        self._open.append((tag, hides, links, is_element))
         self._n_open[tag] += 1
         self._n_hiding += hides
         self._n_linking += links
@@ -140,25 +158,30 @@ class _Builder:
     def finish(self) -> None:
         while self._open:
             self._close_innermost()
-        self._end_block()
+        self._end_block("body")
         self._current.end = len(self.blocks)
 
     def _close_innermost(self) -> str:
-        tag, hides, links = self._open.pop()
+        tag, hides, links, is_element = self._open.pop()
         self._n_open[tag] -= 1
         self._n_hiding -= hides
         self._n_linking -= links
         if tag in _BLOCK_TAGS:
-            self._end_block()
+            self._open_blocks.pop()
+        if is_element:
+            self._end_block(tag)
             self._current.end = len(self.blocks)
             self._current = self._current.parent
         return tag
 
-    def _end_block(self) -> None:
-        if self._texts:
-            if text := " ".join("".join(self._texts).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
-            self._texts, self._link_chars = [], 0
+    def _end_block(self, at_tag: str) -> None:
+        if source := "".join(self._texts):
+            if text := " ".join(source.split()):
+                is_glued = self._is_in_word and not source[0].isspace()
+                link_chars = min(self._link_chars, len(text))
+                self.blocks.append(Block(text, link_chars, self._current, is_glued))
+            self._texts, self._link_chars, self._is_in_word = [], 0, not source[-1].isspace()
+        self._is_in_word &= at_tag not in _BLOCK_TAGS
 
 
 def _closes_itself(attributes: str) -> bool:

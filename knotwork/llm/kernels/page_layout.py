@@ -1,236 +1,268 @@
-"""Describe a page's blocks for the classifier: what they look like, and what the markup says."""
+"""Describe a page's blocks for the classifier: their text, their markup and where they lie.
+
+Nothing is decided here. Places are measured from two points: the headline, and the *anchor*, which
+is the run of like blocks with the most prose close behind the headline.
+"""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from knotwork.llm.kernels.html_blocks import Block, Element, Page
+from knotwork.llm.kernels.html_blocks import Block, Element, parse_page
+from knotwork.llm.kernels.page_names import HEADINGS, NO_CUE, Cue, cues_of
 
-CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
+_TEXT_FEATURES = """constant log_length link_share is_link is_listed_link ends_sentence site_talk
+    legal_talk loose_legal_talk is_paragraph is_heading is_item""".split()
+_PLACE_FEATURES = """is_headline before_headline in_lead beside_anchor in_twin in_signed_box
+    under_remarks_heading vague_id_near_anchor heads_no_prose""".split()
+FEATURES = (*_TEXT_FEATURES, *(f"in_{cue.name.lower()}" for cue in Cue), *_PLACE_FEATURES)
 
-FEATURES = (
-    "constant",
-    "log_length",
-    "link_share",
-    "ends_sentence",
-    "is_paragraph",
-    "is_headline",
-    "in_main_region",
-    "sounds_like_notice",
-)
+# A block is tied to the last one before it of each of these families.
+TIES = ("page", "siblings", "same_kind", "same_box")
 
-# Elements, attributes and words in their values with which sites name the parts of a page.
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav".split())
-_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
-_BOILERPLATE_NAMES = frozenset(
-    """ad ads adsbygoogle alert aside banner complementary consent contentinfo copyright dialog
-    disclaimer discussion disqus foot gdpr legal login masthead menu modal nav notice pager
-    pagination popup promo promotion recommended related replies reply respond responses search
-    share sharing side signup skip social subscribe toolbar topbar trending widget""".split()
+# How a site addresses its readers, how it states its rights, and how it announces their remarks.
+_SITE_TALK = re.compile(
+    r"uses? cookies|accept (?:all )?cookies|our newsletter|^(?:advertisement|sponsored)\b"
+    r"|^share (?:this|on)|^leave a (?:comment|reply)|^skip to"
 )
-_BOILERPLATE_STEM = re.compile(
-    "advert|breadcrumb|comment(?!ary)|cookie|footer|navbar|navigation|newsletter|sidebar|sponsor"
+_LEGAL_TALK = re.compile("©|all rights reserved|privacy policy|terms of (?:use|service)")
+_REMARKS_HEADING = re.compile(
+    r"(?:(?:\d+|no|one|reader|user) )?(?:comments?|replies)(?: \(?\d+\)?)?:?"
+    r"|\d+ (?:responses?|reply)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you m\w+ also like",
+    re.IGNORECASE,
 )
-_HEADER_NAMES = frozenset(("head", "header"))
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-
-# Names such as "has-sidebar" or "tag-social" say what goes with an element, not what it is.
-_INCIDENTAL_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 
-# A name may be numbered, but the letters inside a generated one such as "x7ad3f" mean nothing.
-_NAME = re.compile(r"(?<![a-z\d])[a-z]+(?=\d?(?![a-z\d]))")
+# A phrase speaks for about so many characters around it.
+_PHRASE_REACH = 250
 
-_NOTICE = re.compile(
-    r"©|all rights reserved|use[s ]+cookies|accept cookies|privacy policy|terms of (?:use|service)"
-    r"|our newsletter|^advertisement|^sponsored|^share (?:this|on)|^leave a (?:comment|reply)"
-)
-_LONGEST_NOTICE = 300
+# Text this far behind the headline has half the claim to be the anchor.
+_HALVING_DISTANCE = 200
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset(("blockquote", "p", "pre"))
-_PARTS_OF_PROSE = _HEADINGS | _PARAGRAPHS | frozenset("dd dl dt figcaption figure li ol ul".split())
+_ITEMS = frozenset("caption dd dt figcaption li td th".split())
+_PARTS_OF_PROSE = HEADINGS | _PARAGRAPHS | frozenset("dd dl dt figcaption figure li ol ul".split())
 
-# Text this far behind the headline has half the claim to be the article.
-_HALVING_DISTANCE = 200
+_SURROUNDINGS = Cue.LANDMARK | Cue.FORM | Cue.HEADER | Cue.PLAIN_NAME | Cue.VAGUE_CLASS
+_CUE_VALUES = [tuple(float(cues & cue > 0) for cue in Cue) for cues in range(2 ** len(Cue))]
 
 
 class Layout:
-    """Per block of a page: its ``marks`` by the markup, its ``features``, and its `kind`."""
+    """A page's ``blocks``, the ``features`` of each, and the `ties` between them."""
 
-    def __init__(self, page: Page):
-        self._blocks, self._elements = page.blocks, page.elements
-        self._prose = [0, *accumulate(len(each.text) - each.link_chars for each in page.blocks)]
-        self._n_h1 = [0, *accumulate(each.element.tag == "h1" for each in page.blocks)]
-        self._marks: dict[Element | None, int] = {None: UNMARKED}
+    def __init__(self, html: str):
+        title, self.blocks, self._elements = parse_page(html, _stands_out)
+        self._prose = [0, *accumulate(len(each.text) - each.link_chars for each in self.blocks)]
+        self._cues: dict[Element | None, Cue] = {None: NO_CUE}
         self._kinds: dict[Element | None, int] = {None: -1}
         self._read_markup()
-        self._candidates = [
-            index for index, each in enumerate(page.blocks) if self._marks[each.element] >= UNMARKED
+        self._remarks = self._under_remarks_headings()
+        self._headline = self._find_headline(title)
+        self._anchor = self._find_anchor()
+        self.features = [
+            (*_text_features(block), *_CUE_VALUES[self._cues[block.element]], *map(float, places))
+            for block, places in zip(self.blocks, self._places())
         ]
-        self._headline = self._find_headline(page.title)
-
-        region = self._main_region() if self._candidates else set()
-        self.marks, self.features = [], []
-        for index, block in enumerate(page.blocks):
-            mark = self._marks[block.element]
-            self.marks.append(mark if index in region else min(mark, UNMARKED))
-            self.features.append(_features(block, index == self._headline, index in region))
 
-    def kind(self, block: Block) -> int:
-        """A number that blocks share if the same tags and classes lead to them."""
-        return self._kinds[block.element]
+    def ties(self) -> Iterator[tuple[int, int, int]]:
+        """``(earlier block, block, place in TIES)`` for blocks that tend to share their label.
+
+        Blocks are of one kind if the same tags and classes lead to them, and a box is the outermost
+        ``div`` beside the anchor. Where the cues change, so may the label: only a box ties across.
+        """
+        boxes: dict[Element | None, Element | None] = {None: None}
+        for each in self._elements:
+            is_box = each.tag == "div" and not each.first <= self._anchor[0] < each.end
+            boxes[each] = boxes[each.parent] or (each if is_box else None)
+        latest: dict[tuple, int] = {}
+        for index, (_, _, element, _) in enumerate(self.blocks):
+            cues, box = self._cues[element], boxes[element]
+            families = (cues, (element.parent, cues), (self._kinds[element], cues), box or index)
+            for family in enumerate(families):
+                if family in latest and (family[0] or latest[family] == index - 1):
+                    yield latest[family], index, family[0]
+                latest[family] = index
 
     def _read_markup(self) -> None:
+        """Hand cues down the tree. A name around the whole article is not about the article."""
         paths: dict[tuple, int] = {}
+        n_h1 = [0, *accumulate(each.element.tag == "h1" for each in self.blocks)]
         main = next((each for each in self._elements if each.tag == "main"), None)
         around_main = set(_ancestors(main))
         for element in self._elements:
             path = (self._kinds[element.parent], element.tag, element.attributes.get("class"))
             self._kinds[element] = paths.setdefault(path, len(paths))
-            inherited = self._marks[element.parent]
-            mark = inherited if inherited == BOILERPLATE else _own_mark(element, inherited)
-            if mark == BOILERPLATE and (element in around_main or self._wraps_page(element)):
-                mark = inherited
-            self._marks[element] = mark
-
-    def _wraps_page(self, element: Element) -> bool:
-        """Whether an element that is named like boilerplate has the article inside it."""
-        share = (self._prose[element.end] - self._prose[element.first]) / max(self._prose[-1], 1)
-        if element.tag == "form" and share > 0.8 and self._prose[-1] > _LONGEST_NOTICE:
-            return True
-        has_headline = self._n_h1[element.end] > self._n_h1[element.first]
-        return has_headline and share > 0.5 and element.tag in ("article", "div", "form", "section")
-
-    def _find_headline(self, title: str) -> int | None:
-        """The block that best repeats the title, or failing that the first top-rank heading."""
+            inherited, own = self._cues[element.parent], cues_of(element.tag, element.attributes)
+            if own:
+                prose = self._prose[element.end] - self._prose[element.first]
+                has_h1 = n_h1[element.end] > n_h1[element.first] and element.tag != "header"
+                if element in around_main or (has_h1 and 2 * prose > self._prose[-1]):
+                    own &= Cue.CONTENT
+                inherited |= own & ~Cue.HEADER if Cue.CONTENT in inherited | own else own
+            self._cues[element] = inherited
+
+    def _under_remarks_headings(self) -> set[int]:
+        """The blocks from a line such as "3 Comments" to the end of the element that it opens."""
+        found, end, rank = set(), 0, ""
+        for index, (text, link_chars, element, _) in enumerate(self.blocks):
+            if element.tag in HEADINGS and element.tag <= rank:
+                end = 0
+            is_heading = element.tag in HEADINGS and element.tag != "h1" and not link_chars
+            if is_heading and _REMARKS_HEADING.fullmatch(text):
+                holders = (each for each in _ancestors(element) if each.end > index + 1)
+                end, rank = max(end, next(holders, element).end), element.tag
+            if index < end:
+                found.add(index)
+        return found
+
+    def _find_headline(self, title: str) -> int:
+        """The block that best repeats the title, or else the first top-rank heading, or else -1."""
         claims = {}
-        for index in self._candidates:
-            text, _, element = self._blocks[index]
-            echo = len(text) if text in title else 0
-            if element.tag == "h1" or 2 * echo > len(title):
-                claims[index] = (self._marks[element], echo, element.tag == "h1", -index)
-        return max(claims, key=claims.get, default=None)
-
-    def _main_region(self) -> set[int]:
-        """The blocks around the run of like siblings that has the best claim to be the article."""
+        for index, (text, _, element, _) in enumerate(self.blocks):
+            echo = len(text) if title.startswith(text) or title.endswith(text) else 0
+            cues, is_title = self._cues[element], 2 * echo > len(title)
+            if (is_title or element.tag == "h1") and not cues & _SURROUNDINGS:
+                claims[index] = (Cue.CONTENT in cues, echo, element.tag == "h1", -index)
+        return max(claims, key=claims.get, default=-1)
+
+    def _find_anchor(self) -> list[int]:
         runs = defaultdict(list)
-        for index in self._candidates:
-            element = self._blocks[index].element
-            runs[element.parent, self._kinds[element]].append(index)
-        run = max(runs.values(), key=self._claim)
-        first, last = (self._blocks[index].element for index in (run[0], run[-1]))
-        holder = _container(first if first is last else first.parent)
-        holder = next((each for each in _ancestors(holder) if each.tag == "article"), holder)
-        if holder.parent is None:
-            loose = (each for each in self._elements if each.parent is holder)
-            return {*run, *_blocks_in([each for each in loose if each.tag in _PARTS_OF_PROSE])}
-
-        lead = range(self._headline, run[0]) if self._is_under_headline(run[0]) else ()
-        region = {*lead, *self._blocks_with_twins(holder, is_vouched_for=bool(lead))}
-        return region - self._trailing_boxes(self._kinds[first], region)
-
-    def _blocks_with_twins(self, holder: Element, is_vouched_for: bool) -> list[int]:
-        """An article may go on in further containers of one kind, with loose prose between."""
-        if not (is_vouched_for or holder.tag == "section" or "class" in holder.attributes):
-            return _blocks_in([holder])
-        twins = [each for each in self._elements if self._kinds[each] == self._kinds[holder]]
-        between = [
-            each
-            for each in self._elements
-            if each.parent is holder.parent
-            and each.tag in _PARTS_OF_PROSE
-            and twins[0].first <= each.first < twins[-1].end
-        ]
-        return _blocks_in(twins + between)
-
-    def _trailing_boxes(self, main_kind: int, region: set[int]) -> set[int]:
-        """Like boxes that repeat after the article's last paragraph, as comments and teasers do."""
-        end = max(index for index in region if self.kind(self._blocks[index]) == main_kind)
-        boxes = [
-            each
-            for each in self._elements
-            if each.tag in ("article", "div")
-            and end < each.first < each.end
-            and self._blocks[each.first].element.tag not in ("h2", "h3")
-        ]
-        n_alike, found = Counter(self._kinds[each] for each in boxes), set()
-        for each in boxes:
-            if n_alike[self._kinds[each]] > 1 and each.first not in found:
-                found.update(range(each.first, each.end))
-        return found
+        for index, (_, _, element, _) in enumerate(self.blocks):
+            runs[element.parent, self._kinds[element], self._cues[element]].append(index)
+        return max(runs.values(), key=self._claim, default=[0])
+
+    def _places(self) -> Iterator[tuple[bool, ...]]:
+        """The `_PLACE_FEATURES` of each block."""
+        anchor = self._anchor
+        first, last = (self.blocks[index].element for index in (anchor[0], anchor[-1]))
+        around = _ancestors(first if first is last else first.parent)
+        outer = [each for each in around if each.tag not in _PARTS_OF_PROSE]
+        holder = next((each for each in outer if each.tag == "article"), outer[0])
+
+        beside = _blocks_in(self._loose_prose(holder) if holder.parent is None else [holder])
+        beside.update(anchor)
+        twins, signed = self._in_twins(holder, anchor[0]), self._in_signed_boxes(anchor[-1])
+        for index, block in enumerate(self.blocks):
+            is_near = index in beside or index in twins
+            is_subheading = block.element.tag in HEADINGS and index != self._headline
+            yield (
+                index == self._headline,
+                index < self._headline,
+                0 <= self._headline < index < anchor[0] and not is_near,
+                index in beside,
+                index in twins and index not in beside,
+                index in signed,
+                index in self._remarks,
+                is_near and Cue.VAGUE_ID in self._cues[block.element],
+                is_subheading and not self._is_prose(index + 1),
+            )
+
+    def _is_prose(self, index: int) -> bool:
+        if index == len(self.blocks):
+            return False
+        text, link_chars, element, _ = self.blocks[index]
+        return 2 * link_chars < len(text) and Cue.FORM not in self._cues[element]
 
-    def _claim(self, run: list[int]) -> float:
-        """The prose of a run, counted more if it is marked as content or follows the headline."""
-        first = run[0]
+    def _claim(self, run: list[int]) -> tuple[bool, float]:
+        """The prose of a run, counted more if it is named as content or follows the headline."""
+        first, cues = run[0], self._cues[self.blocks[run[0]].element]
         claim = sum(self._prose[index + 1] - self._prose[index] for index in run)
-        if self._marks[self._blocks[first].element] == CONTENT:
+        if Cue.CONTENT in cues:
             claim *= 4
-        if self._headline is None:
-            return claim
-        if run[-1] <= self._headline:
-            return claim / 4
+        if cues & (Cue.PLAIN_WORD | Cue.VAGUE_ID) or run[-1] <= self._headline:
+            claim /= 4
         if self._is_under_headline(first):
             claim *= 8
-        distance = max(0, self._prose[first] - self._prose[self._headline + 1])
-        return claim / (1 + distance / _HALVING_DISTANCE)
+        if self._headline >= 0:
+            distance = max(0, self._prose[first] - self._prose[self._headline + 1])
+            claim /= 1 + distance / _HALVING_DISTANCE
+        return not (cues & _SURROUNDINGS or first in self._remarks), claim
 
     def _is_under_headline(self, index: int) -> bool:
         """Whether a block follows the headline inside a container short of the whole page."""
-        if self._headline is None:
+        if not 0 <= self._headline < index:
             return False
-        holder = self._blocks[self._headline].element.parent
-        if holder.tag in ("header", "hgroup"):
+        holder = self.blocks[self._headline].element.parent
+        if holder is not None and holder.tag in ("header", "hgroup"):
             holder = holder.parent
-        return holder.parent is not None and self._headline < index < holder.end
-
-
-def _own_mark(element: Element, inherited: int) -> int:
-    given = ""
-    # The id of a heading is often made from its own words.
-    if element.attributes and element.tag not in _HEADINGS:
-        given = " ".join(element.attributes.get(key, "") for key in _NAMING_ATTRIBUTES)
-        given = _INCIDENTAL_NAME.sub("", given)
-    if element.tag in _BOILERPLATE_TAGS or _BOILERPLATE_STEM.search(given):
-        return BOILERPLATE
-    names = {element.tag, *_NAME.findall(given)}
-    if names & _BOILERPLATE_NAMES:
-        return BOILERPLATE
-    if names & _HEADER_NAMES and inherited != CONTENT and not names & (_CONTENT_NAMES - {"main"}):
-        return BOILERPLATE
-    return CONTENT if names & _CONTENT_NAMES else inherited
-
-
-def _ancestors(element: Element | None) -> list[Element]:
+        return holder is not None and holder.parent is not None and index < holder.end
+
+    def _loose_prose(self, parent: Element | None) -> list[Element]:
+        children = (each for each in self._elements if each.parent is parent)
+        return [each for each in children if each.tag in _PARTS_OF_PROSE]
+
+    def _in_twins(self, holder: Element, anchor_start: int) -> set[int]:
+        """An article may go on in further containers of one kind, with loose prose between."""
+        is_marked = holder.tag == "section" or "class" in holder.attributes
+        is_vouched_for = is_marked or self._is_under_headline(anchor_start)
+        if holder.tag not in ("div", "section") or not is_vouched_for:
+            return set()
+        twins = [each for each in self._elements if self._kinds[each] == self._kinds[holder]]
+        loose = self._loose_prose(holder.parent)
+        return _blocks_in(twins + [e for e in loose if twins[0].first <= e.first < twins[-1].end])
+
+    def _in_signed_boxes(self, anchor_end: int) -> set[int]:
+        """Like boxes behind the anchor that open with a short line, as comments with a name."""
+        boxes = [
+            each
+            for each in self._elements
+            if each.tag in ("article", "div", "li")
+            and anchor_end < each.first < each.end - 1
+            and _is_signature(self.blocks[each.first])
+        ]
+        n_alike = Counter((each.parent, self._kinds[each]) for each in boxes)
+        return _blocks_in(each for each in boxes if n_alike[each.parent, self._kinds[each]] > 1)
+
+
+def _stands_out(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an inline element is named so that it should be judged as a block of its own."""
+    return bool(cues_of(tag, attributes) & (Cue.PLAIN_NAME | Cue.VAGUE_CLASS | Cue.LANDMARK))
+
+
+def _is_signature(block: Block) -> bool:
+    is_numbered = re.match(r"\d|step|part|example|figure|listing", block.text, re.IGNORECASE)
+    is_line = block.element.tag in ("article", "div", "header", "li", "p")
+    return is_line and len(block.text) < 50 and block.text[-1] not in ".!?" and not is_numbered
+
+
+def _ancestors(element: Element | None) -> Iterator[Element]:
     """An element and all around it, from the inside out."""
-    chain = []
     while element is not None:
-        chain.append(element)
+        yield element
         element = element.parent
-    return chain
-
 
-def _container(element: Element) -> Element:
-    """The innermost element from this one outwards that is more than a piece of prose."""
-    return next(each for each in _ancestors(element) if each.tag not in _PARTS_OF_PROSE)
 
+def _blocks_in(elements: Iterable[Element]) -> set[int]:
+    found: set[int] = set()
+    for element in elements:
+        if element.first not in found:
+            found.update(range(element.first, element.end))
+    return found
 
-def _blocks_in(elements: list[Element]) -> list[int]:
-    return [index for element in elements for index in range(element.first, element.end)]
 
-
-def _features(block: Block, is_headline: bool, in_main_region: bool) -> tuple[float, ...]:
-    """The `FEATURES`, coarse enough that a corpus has only a bounded number of distinct rows."""
-    text = block.text
+def _text_features(block: Block) -> tuple[float, ...]:
+    """The `_TEXT_FEATURES`, coarse enough that many blocks share a row."""
+    text, tag = block.text.lower(), block.element.tag
+    link_share = block.link_chars / len(block.text)
+    site_talk, legal_talk = (
+        round(min(1, _PHRASE_REACH * len(phrases.findall(text)) / len(text)), 1)
+        for phrases in (_SITE_TALK, _LEGAL_TALK)
+    )
     return (
         1.0,
-        round(math.log(len(text)), 1),
-        round(block.link_chars / len(text), 1),
+        round(math.log2(len(text))) / 4 - 1.5,
+        round(link_share, 1),
+        float(link_share > 0.8),
+        float(link_share > 0.8 and tag != "p"),
         float(text[-1] in ".!?。"),
-        float(block.element.tag in _PARAGRAPHS),
-        float(is_headline),
-        float(in_main_region),
-        float(len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))),
+        site_talk,
+        legal_talk,
+        legal_talk * (tag not in _PARAGRAPHS),
+        float(tag in _PARAGRAPHS),
+        float(tag in HEADINGS),
+        float(tag in _ITEMS),
     )

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm import bpe
+from knotwork.llm.columns import text_or_empty, words_of
 from knotwork.llm.exact_dedup import exact_duplicates
+from knotwork.llm.filter_audit import Repeats, audit_orders, store_failing_ids
 from knotwork.llm.html_extraction import (
+    designed_pages,
     extract_main_text,
     extract_visible_text,
     train_block_classifier,
@@ -23,6 +26,7 @@ from knotwork.llm.quality_rules import assess_quality
 from knotwork.llm.simhash import near_duplicates
 from knotwork.llm.tables import LANGUAGE_WEIGHTS, default_tokenizer, language_classifier, read_table
 from knotwork.llm.token_files import read_token_files, write_token_files
+from knotwork.llm.warc import read_warc, resolve_revisits, write_warc
 from knotwork.plans.checkpoints import checkpoint_as_table, scratch_path
 
 END_OF_DOCUMENT_ID = 2
@@ -149,8 +153,8 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without menus, notices, adverts, comments and markup."""
-    pages = read_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, train_block_classifier(pages))
+    classifier = train_block_classifier(checkpoint_as_table(designed_pages(spark)))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), classifier)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -183,6 +187,64 @@ def with_bpe_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and say from the archives how each one is stored."""
+    folder = write_warc(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    records = read_warc(spark, folder).selectExpr(
+        "record_type",
+        "record_id",
+        "refers_to",
+        "page_id",
+        "page_id AS payload_page",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+    )
+    carried = ["payload_page", "payload_bytes", "payload_digest"]
+    return resolve_revisits(checkpoint_as_table(records), carried).selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', payload_page, NULL) AS refers_to",
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH digested AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), ranked AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM digested
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM ranked
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, and which labels they cost, in any order.
+
+    A text fails A if it is short, B if it repeats its words, C if it shouts, D if it holds a
+    symbol, and E if it is a copy.
+    """
+    text = text_or_empty()
+    words = words_of(text)
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)).cast("long") < F.size(words),
+        "C": 50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats(text),
+    }
+    failing = store_failing_ids(read_table(spark, data_dir, "documents"), filters)
+    labels = read_table(spark, data_dir, "labels")
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_orders(failing, labelled)
+
+
 def _in_fold(fold: int) -> Column:
     """Folds go by a checksum of the id. A row without an id is in none."""
     return F.expr(f"crc32(string(doc_id)) % {N_FOLDS} <=> {fold}")

@@ -3,17 +3,23 @@
 import html
 import random
 import re
+import time
 from itertools import product
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from knotwork.llm import queries
-from knotwork.llm.html_extraction import BlockClassifier, extract_main_text, train_block_classifier
+from knotwork.llm.html_extraction import (
+    extract_main_text,
+    fit_block_classifier,
+    labelled_blocks,
+    train_block_classifier,
+)
 from knotwork.llm.kernels.html_blocks import parse_page
 from knotwork.llm.kernels.min_cut import source_side
-from knotwork.llm.tables import read_table
+from knotwork.llm.kernels.page_designs import designed_page
+from knotwork.llm.kernels.page_layout import FEATURES, Layout
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.frames import frame
 
@@ -49,10 +55,51 @@ DESIGNS = {
         <li>{short}</ul><blockquote>{last}</blockquote></section></article>""",
 }
 
+# What belongs to an article although it looks like boilerplate, and the other way round.
+TOPICS = "discussion related-work side-effects legal-status social-impact binary-search".split()
+BELONGING = [
+    *[f"<section id={topic}><h2>On this</h2><p>{{other}}</p></section>" for topic in TOPICS],
+    *[f"<div id={topic}><p>{{other}}</p></div>" for topic in TOPICS],
+    *[f"<div class={topic}>{{other}}</div>" for topic in TOPICS[1:]],
+    "<div class=highlight><pre>x = 1 <span class=comment># one</span></pre></div>" * 2,
+    "<div class=step><b>Step 1</b><p>{other}</div><div class=step><b>Step 2</b><p>{short}</div>",
+    "<div class=step><h4>Mix</h4><p>{other}</p></div>" * 2,
+    "<p>© 2020 Somebody. All rights reserved.</p>",
+    "<p>{remark} Every browser uses cookies. {remark}</p>",
+    "<table><tr><th>Year<th>Count<tr><td>2020<td>7</table>",
+]
+INTRUDING = [
+    "<ins class=adsbygoogle>{other}</ins>",
+    "<span class=advert>{other}</span>",
+    "<p class=advert>{remark}</p>",
+    "<comment-list class=comments><p>{remark}</p></comment-list>",
+    "<section><h3>3 Comments</h3><ol><li>{other}<li><p>{remark}</p><li>{short}</ol></section>",
+    "<p>We use cookies to improve this site. {other}</p>",
+    "<div>This site uses cookies. {first} <button>Accept</button></div>",
+    "<div class=notice>{other}</div>",
+    "<div class=related><h3>More</h3><p>{other}</p></div>",
+    "<aside><p>{remark}</p></aside>",
+]
+
+
+def designed_layouts(seeds):
+    layouts = [(Layout(source), text) for source, text in map(designed_page, seeds)]
+    return [(layout, labelled_blocks(layout, text)) for layout, text in layouts]
+
+
+def visible_words(source):
+    return re.sub("<[^>]*>", " ", source).split()
+
+
+@pytest.fixture(scope="module")
+def examples():
+    rows = [row for _, some in designed_layouts(range(1_000)) for row in some]
+    return np.unique(rows, axis=0, return_counts=True)
+
 
 @pytest.fixture(scope="module")
-def trained(spark, labelled_corpus):
-    return train_block_classifier(read_table(spark, labelled_corpus.folder, "pages"))
+def trained(examples):
+    return fit_block_classifier(*examples)
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -71,15 +118,47 @@ def test_cut_is_the_smallest_of_all_labellings(seed):
 @pytest.mark.parametrize("design", DESIGNS)
 def test_article_is_found_in_any_design(trained, design):
     page = DESIGNS[design].format(**PARTS)
-    assert trained != BlockClassifier()
-    for classifier in (trained, BlockClassifier()):
-        assert classifier.main_text(page).split() == " ".join(ARTICLE.values()).split()
+    assert trained.main_text(page).split() == " ".join(ARTICLE.values()).split()
+
+
+@pytest.mark.parametrize("part", BELONGING + INTRUDING)
+def test_parts_of_an_article_are_told_from_intrusions(trained, part):
+    for body in (BODY + "{part}", BODY.replace("<p>{last}", "{part}<p>{last}")):
+        page = f"<article><h1>{{title}}</h1>{body}</article>".format
+        expected = page(part=part.format(**PARTS) * (part in BELONGING), **PARTS)
+        found = trained.main_text(page(part=part.format(**PARTS), **PARTS))
+        assert found.split() == visible_words(expected)
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<title>Hi all</title><body><b>Hi all</b><p>Some text.</p>", "Hi all Some text."),
+        ('<h1>Hi</h1><article class="post comments-open"><p>One.<p>Two.</article>', "Hi One. Two."),
+        ("<article><p>Un<span class=advert>Buy!</span>cut <i class=ad>x</i> line.", "Uncut line."),
+        ("<article><h1>Hi</h1><p>One.<h2>3 Comments</h2><ol><li>Yes.<li>No.</ol>", "Hi One."),
+    ],
+)
+def test_small_pages(trained, page, expected):
+    assert trained.main_text(page) == expected
+
+
+def test_smoothness_edges_mend_labels_on_unseen_designs(trained, examples):
+    rows, counts = examples[0].copy(), examples[1]
+    rows[:, len(FEATURES) : -1] = 0
+    unseen = designed_layouts(range(1_000, 1_500))
+
+    def error_rate(classifier):
+        pairs = (pair for layout, rows in unseen for pair in zip(classifier.label(layout), rows))
+        return np.mean([label != row[-1] for label, row in pairs])
+
+    assert error_rate(trained) < min(0.02, 0.75 * error_rate(fit_block_classifier(rows, counts)))
 
 
-def test_neighbours_decide_a_doubtful_block():
-    link, text = "<p><a href=/x>See the other story</a></p>", f"<p>{prose(1)}</p>"
-    extract = BlockClassifier().main_text
-    assert "other story" in extract(f"<article>{text}{link}{text}</article>")
+def test_neighbours_decide_a_doubtful_block(trained):
+    link, text = "<a href=/x>See the other story</a>", f"<p>{prose(1)}</p>"
+    extract = trained.main_text
+    assert "other story" in extract(f"<article>{text}<p>{link}</p>{text}</article>")
     assert "other story" not in extract(f"<article>{text}{text}<div>{link}</div></article>")
 
 
@@ -98,16 +177,29 @@ def test_markup_is_read_as_a_browser_would(source, blocks):
 
 
 @pytest.mark.parametrize("unit", ["<div>x", "<p>x", "<a ", '<a b="', "<script ", "<!--", "</i>"])
-def test_huge_and_hostile_pages_take_linear_time(unit):
-    text = BlockClassifier().main_text("<article>" + unit * 30_000)
+def test_huge_and_hostile_pages_are_read_whole(trained, unit):
+    text = trained.main_text("<article>" + unit * 30_000)
     assert len(text.split()) == (30_000 if unit[-1] == "x" else 0)
 
 
-@given(st.lists(st.sampled_from("p div h1 header main article li td form a svg title".split())))
-@settings(deadline=None, derandomize=True)
-def test_any_tag_soup_is_survived(tags):
-    soup = "".join(f"<{'/' * (n % 3 == 2)}{tag}>{'x ' * (n % 2)}" for n, tag in enumerate(tags))
-    assert set(BlockClassifier().main_text(soup).split()) <= {"x"}
+@pytest.mark.parametrize("unit", ["<div>x", "<p>xy", "<i class=ad>x<div>", "<div><h2>Comments"])
+def test_time_grows_in_proportion_to_a_page(trained, unit):
+    def seconds(n_units):
+        start = time.thread_time()
+        trained.main_text(f"<title>{'x' * 20 * n_units}</title><article>{unit * n_units}")
+        return time.thread_time() - start
+
+    assert seconds(16_000) < 4 * 16 * seconds(1_000)
+
+
+def test_any_tag_soup_is_survived(trained):
+    tags = "p div h1 h2 header hgroup main article li td form a b svg title pre x-ad".split()
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")] + ["x ", " x x "] * 6
+    pieces += ["<title>x</title>", "<i class=ad>", "<div class=k>", " Comments "]
+    chance = random.Random(0)
+    for _ in range(10_000):
+        soup = "".join(chance.choices(pieces, k=chance.randrange(20)))
+        assert set(trained.main_text(soup).split()) <= {"x", "Comments"}
 
 
 def test_main_text_is_the_article_element(spark, corpus):
@@ -119,10 +211,17 @@ def test_main_text_is_the_article_element(spark, corpus):
     assert sorted(queries.page_main_texts(spark, corpus.folder).collect()) == expected
 
 
-def test_awkward_rows_keep_their_columns(spark):
+def test_awkward_rows_keep_their_columns(spark, trained):
     rows = [(None, None, "<p>Same."), (None, None, "<p>Same."), (1, "u", None), (1, "u", "<nav>x")]
     pages = with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string"))
     pages = pages.selectExpr("*", "7 AS text")
-    result = extract_main_text(pages, train_block_classifier(pages))
+    result = extract_main_text(pages, trained)
     assert result.columns == pages.columns
     assert [row.text for row in result.collect()] == ["Same.", "Same.", "", ""]
+
+
+def test_labelled_pages_teach_what_content_is(spark):
+    rows = [(1, "<nav>Keep this</nav><p>Drop that", "Keep  this"), (None, None, None)] * 2
+    examples = frame(spark, rows, "page_id bigint, html string, text string")
+    assert train_block_classifier(examples).main_text("<p>No.</p><nav>Yes</nav>") == "Yes"
+    assert train_block_classifier(examples.limit(0)).main_text("<p>No.") == ""
