@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.columns import id_and_text
 from knotwork.llm.kernels.near_words import Words
+from knotwork.plans.checkpoints import checkpoint_as_table, checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.pointers import with_roots
 
@@ -81,8 +82,12 @@ def spelling_variants(
         F.when(has_form, F.col("best")).alias("form"),
         F.when(has_form, F.col("best_n")).alias("form_n"),
     )
-    rooted = with_roots(Lookup.of(formed), "word", "form")
-    return rooted.table.select("word", "form", "root", "n", "n_near", "form_n")
+    formed = checkpoint_as_table(formed)
+    return (
+        _roots_of_forms(formed)
+        .join(formed, "form", "left")
+        .selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
+    )
 
 
 def nearest_words(vocabulary: Lookup, block_words: int) -> DataFrame:
@@ -103,6 +108,18 @@ def nearest_words(vocabulary: Lookup, block_words: int) -> DataFrame:
     )
 
 
+def _roots_of_forms(formed: DataFrame) -> Lookup:
+    """``(form, root)`` for the words that are a form. Long ones count as several rows."""
+    forms, measured = checkpoint_measured(
+        formed.select("word", "form").join(
+            formed.selectExpr("form AS word").distinct(), "word", "semi"
+        ),
+        size="coalesce(sum(1 + octet_length(word) div 8), 0)",
+    )
+    rooted = with_roots(Lookup(forms, measured["size"]), "word", "form")
+    return rooted.select("word AS form", "root")
+
+
 def _in_small_blocks(vocabulary: Lookup, block_words: int) -> tuple[DataFrame, int]:
     """Each word once per block that it is in, and a bound on the number of those entries.
 
