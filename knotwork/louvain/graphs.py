@@ -26,10 +26,11 @@ class Graphs(ABC):
     by: tuple[str, ...]
 
     @abstractmethod
-    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
+    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
         """Store rows of the chosen graphs, and learn the named aggregates over those of each.
 
-        A fact that is measured again keeps its last value as ``earlier_<name>``.
+        A fact that is measured again keeps its last value as ``earlier_<name>``. With ``keeping``,
+        only the graphs that then meet this condition stay chosen.
         """
 
     @abstractmethod
@@ -56,10 +57,18 @@ class Graphs(ABC):
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other graphs."""
 
+    @property
+    @abstractmethod
+    def are_all(self) -> bool:
+        """Whether every graph of the run is chosen."""
+
     @abstractmethod
     def __bool__(self) -> bool: ...
 
 
+Measured = tuple[Lookup, Graphs]
+
+
 @dataclass(frozen=True)
 class OneGraph(Graphs):
     """The only graph of a run, or none."""
@@ -70,12 +79,12 @@ class OneGraph(Graphs):
 
     by = ()
 
-    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
+    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
         stored, measured = checkpoint_measured(rows, _size="count(1)", **aggregates)
-        size = measured["_size"]
         earlier = {f"earlier_{name}": self.facts[name] for name in aggregates if name in self.facts}
         latest = {name: int(measured[name] or 0) for name in aggregates}
-        return Lookup(stored, size), replace(self, facts=self.facts | earlier | latest)
+        graph = replace(self, facts=self.facts | earlier | latest)
+        return Lookup(stored, measured["_size"]), graph.where(keeping) if keeping else graph
 
     def where(self, condition: str) -> Graphs:
         return replace(self, is_chosen=self.is_chosen and bool(self._evaluate(condition)))
@@ -96,6 +105,10 @@ class OneGraph(Graphs):
     def outside(self, rows: DataFrame) -> DataFrame:
         return rows.limit(0) if self else rows
 
+    @property
+    def are_all(self) -> bool:
+        return self.is_chosen
+
     def __bool__(self) -> bool:
         return self.is_chosen
 
@@ -118,21 +131,21 @@ class ManyGraphs(Graphs):
 
     by = ("graph",)
 
-    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
+    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
         stored = Lookup.of(rows)
         columns = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in aggregates.items()]
         latest = stored.compact().table.groupBy("graph").agg(*columns)
         if self.facts is None:
             facts = Lookup.of(latest)
-            return stored, ManyGraphs(facts, facts.size)
+            graphs = ManyGraphs(facts, facts.size)
+            return stored, graphs.where(keeping) if keeping else graphs
         renamed = {name: f"earlier_{name}" for name in aggregates}
         known = self.facts.table.drop(*renamed.values()).withColumnsRenamed(renamed)
-        facts = Lookup.of(Lookup(known, self.facts.size).join(latest, "graph"))
-        return stored, replace(self, facts=facts)
+        facts = Lookup(known, self.facts.size).join(latest, "graph").where(keeping or "true")
+        return stored, replace(self, facts=Lookup.of(facts))
 
     def where(self, condition: str) -> Graphs:
-        chosen = self.facts.compact().table.where(condition)
-        return replace(self, facts=Lookup.of(chosen))
+        return replace(self, facts=Lookup.of(self.facts.compact().table.where(condition)))
 
     def within(self, others: Graphs) -> Graphs:
         return replace(self, facts=Lookup.of(others.among(self.facts.table))) if others else others
@@ -144,16 +157,16 @@ class ManyGraphs(Graphs):
         return self.facts.select("graph", f"{expression} AS {name}").join(rows, "graph")
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return rows if self._are_all else self.facts.select("graph").join(rows, "graph", "semi")
+        return rows if self.are_all else self.facts.select("graph").join(rows, "graph", "semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        if self._are_all:
+        if self.are_all:
             return rows.limit(0)
         return self.facts.select("graph").join(rows, "graph", "anti")
 
-    def __bool__(self) -> bool:
-        return self.facts.size > 0
-
     @property
-    def _are_all(self) -> bool:
+    def are_all(self) -> bool:
         return self.facts.size == self.n_graphs
+
+    def __bool__(self) -> bool:
+        return self.facts.size > 0

@@ -68,10 +68,12 @@ class Pace:
         conditions = [self.may_move]
         if self.penalty(n_done) <= _COOL_PENALTY:
             least = f"{self.min_gain / 2}D * {UNIT}"
-            conditions.append(f"promised >= {least}")
+            conditions.append(f"promised > {least}")
             if n_done:
                 share = f"{self.min_share}D * (reached - at_start)"
-                conditions.append(f"reached - earlier_reached > greatest({least}, {share})")
+                has_gained = f"reached - earlier_reached > greatest({least}, {share})"
+                had_no_turn = "reached = earlier_reached AND promised = earlier_promised"
+                conditions.append(f"{has_gained} OR {had_no_turn}")
         return " AND ".join(f"({condition})" for condition in conditions)
 
 
@@ -94,11 +96,12 @@ def sweep(
         offered = offers(everyone.compact(), by, pace.penalty(n_done))
         judged, graphs = graphs.measure(
             compare_offers(adjacency.gather(offered), by),
+            keeping=pace.goes_on(n_done),
             promised=f"sum(if(is_tempted, greatest({ADVANTAGE}, 0), 0))",
             **dict.fromkeys(["reached"] if n_done else ["reached", "at_start"], f"sum({OWN_TERM})"),
         )
-        graphs = graphs.where(pace.goes_on(n_done))
-        ended.append(graphs.outside(judged.table.selectExpr(*by, "id", "community", "parent")))
+        if not graphs.are_all:
+            ended.append(graphs.outside(judged.table).select(*by, "id", "community", "parent"))
         if not graphs:
             break
         state = graphs.among(judged.table).selectExpr(*by, "id", "degree", _moved(n_done))

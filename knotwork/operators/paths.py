@@ -84,12 +84,14 @@ def _far_hops(graph: StoredGraph, rim: DataFrame, n_sources: int) -> DataFrame:
     known = rim.selectExpr("source", "id", "hops", f"hops = {_PLAIN_STEPS} AS is_new")
     for size in block_sizes(rim.sparkSession):
         blocked = rows.selectExpr(f"place div {size} AS block", "id", "neighbor")
-        placed = known.selectExpr("*", batch).join(blocked.select("id", "block").distinct(), "id")
+        blocks = blocked.select("id", "block").distinct()
+        placed = checkpoint(known.selectExpr("*", batch).join(blocks, "id"))
         busy = Lookup.of(placed.where("is_new").select("block", "batch").distinct())
+        task = F.col("block"), F.col("batch")
         found = (
-            busy.join(placed, ["block", "batch"], "semi", sample_by=["id"])
-            .groupBy("block", "batch")
-            .cogroup(busy.join(blocked, "block").groupBy("block", "batch"))
+            busy.join(placed, ["block", "batch"], "semi")
+            .groupBy(*task)
+            .cogroup(busy.join(blocked, "block").groupBy(*task))
             .applyInArrow(_search_block, "source bigint, id bigint, hops int")
         )
         known, measured = checkpoint_measured(

@@ -34,7 +34,7 @@ def labels_of(result):
 
 def safe_moves(spark, edges):
     level = Level.bottom(edge_frame(spark, edges))
-    return labels_of(merge_safely(level, level.graphs).table)
+    return labels_of(level.assigned(merge_safely(level, level.graphs)).table)
 
 
 def lookup(spark, labels):
@@ -167,17 +167,17 @@ def test_sweeps_that_cancel_out_give_way_to_certain_mergers(spark, monkeypatch):
     # If everybody moves at once, the two ends of each edge merely trade places.
     everybody = "if(is_tempted, rival.community, community) AS community"
     monkeypatch.setattr(sweeps, "_moved", lambda _: everybody)
-    higher = next_level(Level.bottom(edge_frame(spark, shapes.unit([(1, 2), (3, 4)]))))
+    edges = edge_frame(spark, {(1, 2): 9, (2, 2): 1, (3, 4): 9, (4, 4): 1})
+    higher = next_level(Level.bottom(edges, number=1), Stops(max_sweeps=1))
     assert labels_of(higher.assignment()) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
 def test_host_turns_guests_away_before_they_lose(spark):
     # Each leaf gains by joining the centre alone, but all of them together would score 0.
     edges = dict.fromkeys(shapes.star(0, range(1, 21)), 4) | {(n, n): 1 for n in range(1, 21)}
-    moves = safe_moves(spark, edges)
-    labels = {vertex: moves.get(vertex, vertex) for vertex in range(21)}
+    labels = safe_moves(spark, edges)
 
-    assert 1 < len(moves) < 21
+    assert 1 < len(set(labels.values())) < 21
     assert brute_force.modularity(edges, labels) == max(
         brute_force.modularity(edges, {v: v * (v > n) for v in range(21)}) for n in range(21)
     )
