@@ -26,11 +26,10 @@ class Graphs(ABC):
     by: tuple[str, ...]
 
     @abstractmethod
-    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
+    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
         """Store rows of the chosen graphs, and learn the named aggregates over those of each.
 
-        A fact that is measured again keeps its last value as ``earlier_<name>``. With ``keeping``,
-        only the graphs that then meet this condition stay chosen.
+        A fact that is measured again keeps its last value as ``earlier_<name>``.
         """
 
     @abstractmethod
@@ -66,9 +65,6 @@ class Graphs(ABC):
     def __bool__(self) -> bool: ...
 
 
-Measured = tuple[Lookup, Graphs]
-
-
 @dataclass(frozen=True)
 class OneGraph(Graphs):
     """The only graph of a run, or none."""
@@ -79,12 +75,12 @@ class OneGraph(Graphs):
 
     by = ()
 
-    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
+    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
         stored, measured = checkpoint_measured(rows, _size="count(1)", **aggregates)
         earlier = {f"earlier_{name}": self.facts[name] for name in aggregates if name in self.facts}
         latest = {name: int(measured[name] or 0) for name in aggregates}
         graph = replace(self, facts=self.facts | earlier | latest)
-        return Lookup(stored, measured["_size"]), graph.where(keeping) if keeping else graph
+        return Lookup(stored, measured["_size"]), graph
 
     def where(self, condition: str) -> Graphs:
         return replace(self, is_chosen=self.is_chosen and bool(self._evaluate(condition)))
@@ -131,17 +127,16 @@ class ManyGraphs(Graphs):
 
     by = ("graph",)
 
-    def measure(self, rows: DataFrame, keeping: str = "", **aggregates: str) -> Measured:
+    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[Lookup, Graphs]:
         stored = Lookup.of(rows)
         columns = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in aggregates.items()]
         latest = stored.compact().table.groupBy("graph").agg(*columns)
         if self.facts is None:
             facts = Lookup.of(latest)
-            graphs = ManyGraphs(facts, facts.size)
-            return stored, graphs.where(keeping) if keeping else graphs
+            return stored, ManyGraphs(facts, facts.size)
         renamed = {name: f"earlier_{name}" for name in aggregates}
         known = self.facts.table.drop(*renamed.values()).withColumnsRenamed(renamed)
-        facts = Lookup(known, self.facts.size).join(latest, "graph").where(keeping or "true")
+        facts = Lookup(known, self.facts.size).join(latest, "graph")
         return stored, replace(self, facts=Lookup.of(facts))
 
     def where(self, condition: str) -> Graphs:

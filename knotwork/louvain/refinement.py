@@ -66,7 +66,7 @@ def contract_connected(level: Level, start: Lookup, pace: Pace = STANDING_STILL)
     """The level whose vertices are the connected parts of the communities of ``start``.
 
     Pieces of one community are contracted again and again until no edge joins two of them. With a
-    ``pace``, the vertices of each of these levels may move first. Without, modularity cannot fall.
+    ``pace``, the vertices may move first. Modularity cannot fall.
     """
     graphs = level.graphs
     while True:
@@ -75,4 +75,4 @@ def contract_connected(level: Level, start: Lookup, pace: Pace = STANDING_STILL)
             return level
         level = level.merged(connected_pieces(swept, level.by))
         start = level.vertices.select(*level.by, "id", "degree", "home AS community")
-        graphs = level.graphs.where(HAS_SHRUNK)
+        graphs, pace = level.graphs.where(HAS_SHRUNK), STANDING_STILL

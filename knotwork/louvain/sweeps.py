@@ -84,9 +84,9 @@ def sweep(
 
     ``parent`` is a neighbour in the same community that has a larger degree, or an equal one and
     a smaller id, and null if there is none. Vertices of these graphs that are not in ``start``
-    must be given as ``fixed``; they are never scored.
+    must be given as ``fixed``; they are never scored. A last sweep that has lost is taken back.
     """
-    by, ended = graphs.by, []
+    by, ended, before = graphs.by, [], None
     columns = [*by, "id", "degree", "community"]
     state = graphs.among(start.table.select(columns))
     for n_done in itertools.count():
@@ -94,18 +94,24 @@ def sweep(
         if fixed is not None:
             everyone = Lookup(state.union(fixed.table.select(columns)), start.size + fixed.size)
         offered = offers(everyone.compact(), by, pace.penalty(n_done))
-        judged, graphs = graphs.measure(
+        judged, measured = graphs.measure(
             compare_offers(adjacency.gather(offered), by),
-            keeping=pace.goes_on(n_done),
             promised=f"sum(if(is_tempted, greatest({ADVANTAGE}, 0), 0))",
             **dict.fromkeys(["reached"] if n_done else ["reached", "at_start"], f"sum({OWN_TERM})"),
         )
+        graphs = measured.where(pace.goes_on(n_done))
         if not graphs.are_all:
-            ended.append(graphs.outside(judged.table).select(*by, "id", "community", "parent"))
+            stopped = graphs.outside(judged.table)
+            if before is not None and (spoiled := measured.where("reached < earlier_reached")):
+                ended.append(spoiled.among(graphs.outside(before)))
+                stopped = spoiled.outside(stopped)
+            ended.append(stopped)
         if not graphs:
             break
+        before = judged.table
         state = graphs.among(judged.table).selectExpr(*by, "id", "degree", _moved(n_done))
-    return Lookup(reduce(DataFrame.unionByName, ended), start.size)
+    swept = Lookup(reduce(DataFrame.unionByName, ended), start.size)
+    return swept.select(*by, "id", "community", "parent")
 
 
 def offers(state: Lookup, by: Sequence[str] = (), penalty: float | None = None) -> DataFrame:

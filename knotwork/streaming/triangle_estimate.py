@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.hashing import uniform
@@ -27,23 +27,14 @@ _N_HUBS, _TELLING_SHARE, _MIN_WEDGES = 32, 0.02, 10
 # Its answers are believed if errors alone would give as many with less than this probability.
 _DOUBT = 0.04
 
-# The chance that three edges are held together: the product of the two smaller chances, less the
-# cases in which the third edge's ends lie too far apart either way round the circle.
-_JOINT_CHANCE = """(
-    ab * ac * bc / greatest(ab, ac, bc)
-    - pow(greatest(0, ab + ac + bc - 2 * greatest(ab, ac, bc)), 2) / 4
-    + pow(greatest(0, ab + ac + bc - 2), 2) / 4
-)"""
-
 
 class TriangleEstimate(StreamJob):
     """Estimates the triangle total from a sample of the edges and a memory of the others.
 
-    Vertices are hashed onto a circle, and an edge is held if its ends lie close together. Two held
-    edges of a triangle then mostly bring the third along (Pagh and Tsourakakis 2012), repeats
-    change nothing, and a lower rate only thins the sample. Everything is held until there are
-    ``exact_edges``. From then on the state takes the room of that many edges or of ``max_rate`` of
-    all, and the rate falls further whenever the sample has triangles to spare.
+    An edge is held if its hash is below the sampling rate, so repeats change nothing and a lower
+    rate only thins the sample. Everything is held until there are ``exact_edges``. From then on
+    the state takes the room of that many edges or of ``max_rate`` of all, and the rate falls
+    further whenever the sample has triangles to spare.
 
     An edge between two hubs may close so many triangles that leaving it to chance would swamp the
     rest. So a share of the room goes to the edges whose lighter end has the most neighbours. That
@@ -63,7 +54,7 @@ class TriangleEstimate(StreamJob):
         spark: SparkSession,
         path: str,
         exact_edges: int = 48_000,
-        max_rate: float = 0.235,
+        max_rate: float = 0.24,
         seed: int = 0,
         remember_dropped: bool = True,
     ):
@@ -87,7 +78,7 @@ class TriangleEstimate(StreamJob):
         candidates, measured = checkpoint_measured(
             self._candidates(batch, batch_id, dropped),
             n_rows="coalesce(sum(n_rows), 0)",
-            n_drawn=f"count_if(draw <= {rate}D)",
+            n_drawn=f"count_if(draw < {rate}D)",
             n_unknown="count_if(NOT is_known)",
         )
         n_edges = measured["n_drawn"] / rate
@@ -97,7 +88,7 @@ class TriangleEstimate(StreamJob):
         sample = StoredGraph.of(_thin(candidates, rate, self.HEAVY_SHARE * rate * n_edges))
         n_found, estimate = (
             triangles_with_values(sample, "chance")
-            .selectExpr("count(1)", f"coalesce(sum(1 / {_JOINT_CHANCE}), 0)")
+            .selectExpr("count(1)", "coalesce(sum(1 / (ab * ac * bc)), 0)")
             .first()
         )
         if rate < 1 and self._remember_dropped:
@@ -139,20 +130,19 @@ class TriangleEstimate(StreamJob):
                 F.expr("max(chance) AS chance"),
                 F.expr("count(is_known) > 0 AS is_known"),
             )
-            .withColumn("draw", self._draw())
+            .withColumn("draw", uniform(self._seed, "src", "dst"))
         )
 
-    def _draw(self) -> Column:
-        """How far apart an edge's ends lie on the circle, from 0 to 1 with even odds."""
-        apart = F.abs(uniform(self._seed, "src") - uniform(self._seed, "dst"))
-        return 2 * F.least(apart, 1 - apart)
-
     def _room(self, n_edges: float, dropped: EdgeFilter, n_unknown: int) -> float:
-        """How many edges may be drawn, even if the filter had to take all that it lacks."""
-        budget = max(self._exact_edges, self._max_rate * n_edges)
+        """How many edges may be drawn, if the filter has to take the others that it lacks."""
+        budget, n_drawn = max(self._exact_edges, self._max_rate * n_edges), 0.0
         if not self._remember_dropped:
             return budget
-        return max(budget - dropped.with_room_for(n_unknown).n_bytes / _EDGE_BYTES, budget / 20)
+        # The first answer is too low, and so is safe to count on for the second.
+        for _ in range(2):
+            grown = dropped.with_room_for(n_unknown - int(0.9 * n_drawn))
+            n_drawn = max(budget - grown.n_bytes / _EDGE_BYTES, budget / 20)
+        return n_drawn
 
 
 def _thin(candidates: DataFrame, rate: float, max_heavy: float) -> DataFrame:
@@ -173,7 +163,7 @@ def _thin(candidates: DataFrame, rate: float, max_heavy: float) -> DataFrame:
             too_common = band
             break
     is_heavy = F.col("band") > too_common
-    return banded.where(is_heavy | (F.col("draw") <= rate)).select(
+    return banded.where(is_heavy | (F.col("draw") < rate)).select(
         "src", "dst", F.when(is_heavy, F.col("chance")).otherwise(rate).alias("chance")
     )
 
