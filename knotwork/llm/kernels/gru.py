@@ -1,9 +1,9 @@
 """A gated recurrent network (Cho et al. 2014) over symbols, with a class-factored softmax.
 
 A symbol's probability is that of its class times that of the symbol within the class (Goodman
-2001), which takes 64 outputs instead of 1,024. Many texts run side by side in *lanes*. A lane is
-worked off in windows, its state is carried from each window into the next, and the state is
-cleared only where a text begins.
+2001), so ``n`` classes of ``n`` symbols take ``2 * n`` outputs. Many texts run side by side in
+*lanes*. A lane is worked off in windows, its state is carried from each window into the next, and
+the state is cleared only where a text begins.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ import numpy as np
 
 from knotwork.llm.kernels.adam import Adam, Weights
 
-N_CLASSES = CLASS_SIZE = 32
-N_SYMBOLS = N_CLASSES * CLASS_SIZE
-
 # The symbol that closes every text. As an input, it says that a text begins.
 END = 0
 
@@ -46,18 +43,19 @@ class _Trace(NamedTuple):
 def initial_weights(frequencies: np.ndarray, n_units: int, seed: int) -> Weights:
     """A network that predicts the symbols by their positive ``frequencies`` whatever it reads.
 
-    The three gates are update, reset and candidate. An output layer's last column is its bias.
+    Their number must be a square. The three gates are update, reset and candidate. An output
+    layer's last column is its bias.
     """
-    random = np.random.default_rng(seed)
+    random, n_classes = np.random.default_rng(seed), math.isqrt(len(frequencies))
     weights = {
-        "input": random.normal(0, 0.1, (N_SYMBOLS, 3, n_units)),
+        "input": random.normal(0, 0.1, (len(frequencies), 3, n_units)),
         "recurrent": random.normal(0, 0.1, (3, n_units, n_units)),
-        "classes": np.zeros((N_CLASSES, n_units + 1)),
-        "members": np.zeros((N_CLASSES, CLASS_SIZE, n_units + 1)),
+        "classes": np.zeros((n_classes, n_units + 1)),
+        "members": np.zeros((n_classes, n_classes, n_units + 1)),
     }
     # The units start with memories that range from one word to dozens.
     weights["input"][:, 0] += np.linspace(-1, 3.5, n_units)
-    by_class = frequencies.reshape(N_CLASSES, CLASS_SIZE)
+    by_class = frequencies.reshape(n_classes, n_classes)
     weights["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
     weights["members"][:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
     return {name: part.astype(np.float32) for name, part in weights.items()}
@@ -150,7 +148,7 @@ def _run(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     one, half = np.array(1, state.dtype), np.array(0.5, state.dtype)
     scales = np.repeat([half, half, one], len(state))
     recurrent = np.ascontiguousarray((scales * np.hstack(weights["recurrent"])).T)
-    given = (scales * weights["input"].reshape(N_SYMBOLS, -1)).take(inputs, axis=0)
+    given = scales * weights["input"].reshape(-1, len(scales)).take(inputs, axis=0)
     gates = np.ascontiguousarray(given.swapaxes(1, 2)).reshape(len(inputs), 3, *state.shape)
     sums = np.empty_like(gates)
     before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
@@ -179,13 +177,14 @@ class _Prediction:
     """
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        classes, members = np.divmod(targets.ravel(), CLASS_SIZE)
+        n_classes = len(weights["classes"])
+        classes, members = np.divmod(targets.ravel(), n_classes)
         order = np.argsort(classes.astype(np.uint8), kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(N_CLASSES + 1)).tolist()
+        bounds = np.searchsorted(classes[order], np.arange(n_classes + 1)).tolist()
         self._n_steps, n_targets = len(states), len(order)
         self._runs = [
             (group, slice(first, min(first + _PRODUCT_ROWS, bounds[group + 1])))
-            for group in range(N_CLASSES)
+            for group in range(n_classes)
             for first in range(bounds[group], bounds[group + 1], _PRODUCT_ROWS)
         ]
         self._places = np.empty_like(order)
@@ -195,17 +194,17 @@ class _Prediction:
         self._states = with_bias.reshape(n_targets, -1).take(order, axis=0)
 
         # Per class, the layer that scores all classes beside the one that scores its members.
-        self._layers = np.empty((N_CLASSES, 2 * CLASS_SIZE, states.shape[1] + 1), states.dtype)
-        self._layers[:, :N_CLASSES] = weights["classes"]
-        self._layers[:, N_CLASSES:] = weights["members"]
-        scores = np.empty((n_targets, 2 * CLASS_SIZE), states.dtype)
+        self._layers = np.empty((n_classes, 2 * n_classes, states.shape[1] + 1), states.dtype)
+        self._layers[:, :n_classes] = weights["classes"]
+        self._layers[:, n_classes:] = weights["members"]
+        scores = np.empty((n_targets, 2 * n_classes), states.dtype)
         outward = np.ascontiguousarray(self._layers.swapaxes(1, 2))
         for group, run in self._runs:
             np.matmul(self._states[run], outward[group], scores[run])
-        self._odds = np.exp(scores, scores).reshape(-1, CLASS_SIZE)
-        self._totals = self._odds @ np.ones(CLASS_SIZE, states.dtype)
+        self._odds = np.exp(scores, scores).reshape(-1, n_classes)
+        self._totals = self._odds @ np.ones(n_classes, states.dtype)
         rights = np.column_stack([classes[order], members[order]]).ravel()
-        self._right = np.arange(0, scores.size, CLASS_SIZE) + rights
+        self._right = np.arange(0, scores.size, n_classes) + rights
 
     def logs(self) -> np.ndarray:
         """The log-probability of each target."""
@@ -218,12 +217,11 @@ class _Prediction:
         self._odds *= 1 / (len(self._states) * self._totals[:, None])
         errors = self._odds.reshape(len(self._states), -1)
         inward = np.ascontiguousarray(self._layers[:, :, :-1])
-        by_unit = np.zeros((N_CLASSES, self._states.shape[1], errors.shape[1]), errors.dtype)
+        by_unit = np.zeros_like(self._layers.swapaxes(1, 2), order="C")
         for_states = np.empty((len(errors), inward.shape[-1]), errors.dtype)
         for group, run in self._runs:
             by_unit[group] += self._states[run].T @ errors[run]
             np.dot(errors[run], inward[group], for_states[run])
-        for_layers = by_unit.swapaxes(1, 2)
-        of_classes, of_members = for_layers[:, :N_CLASSES].sum(axis=0), for_layers[:, N_CLASSES:]
+        of_classes, of_members = np.split(by_unit.swapaxes(1, 2), 2, axis=1)
         in_order = for_states.take(self._places.reshape(self._n_steps, -1), axis=0)
-        return {"classes": of_classes, "members": of_members}, in_order.swapaxes(1, 2)
+        return {"classes": of_classes.sum(axis=0), "members": of_members}, in_order.swapaxes(1, 2)

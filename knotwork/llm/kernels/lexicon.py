@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from knotwork.llm.kernels.buffers import offsets_and_bytes
-from knotwork.llm.kernels.gru import N_SYMBOLS
 
 N_SHAPES = 256
 
@@ -49,13 +48,15 @@ class Lexicon:
     the end symbol, so a class of the network holds symbols that are about equally frequent.
     """
 
-    def __init__(self, tokens: pa.Array, counts: np.ndarray, shape_masses: np.ndarray):
+    def __init__(
+        self, tokens: pa.Array, counts: np.ndarray, shape_masses: np.ndarray, n_symbols: int
+    ):
         self._tokens, self._counts = tokens, np.append(counts, -1)
-        n_own = min(len(tokens), N_SYMBOLS - N_SHAPES)
+        n_own = min(len(tokens), n_symbols - N_SHAPES)
         shapes, own_masses = shapes_of(tokens[:n_own]), counts[:n_own] + PSEUDO_COUNT
         shared = shape_masses + PSEUDO_COUNT
         shared -= np.bincount(shapes, own_masses * (counts[:n_own] > 0), N_SHAPES)
-        unused = np.full(N_SYMBOLS - N_SHAPES - n_own, 1e-6)
+        unused = np.full(n_symbols - N_SHAPES - n_own, 1e-6)
         masses = np.concatenate([own_masses, shared, unused])
 
         by_frequency = np.concatenate([[0], 1 + np.argsort(-masses[1:], kind="stable")])
@@ -63,12 +64,12 @@ class Lexicon:
         self.masses = masses[by_frequency]
         self._shape_symbols = symbols[n_own : n_own + N_SHAPES]
         self._symbols = symbols[:n_own]
-        self._own_counts = np.full(N_SYMBOLS, -1)
+        self._own_counts = np.full(n_symbols, -1)
         self._own_counts[self._symbols] = counts[:n_own]
 
     def symbols(self, tokens: pa.Array) -> np.ndarray:
         """The symbol of each token."""
-        places = _places_among(self._tokens[: N_SYMBOLS - N_SHAPES], tokens)
+        places = _places_among(self._tokens[: len(self._symbols)], tokens)
         symbols, others = self._symbols.take(places), np.flatnonzero(places < 0)
         symbols[others] = self._shape_symbols.take(shapes_of(tokens.take(others)))
         return symbols

@@ -116,14 +116,20 @@ def train_language_model(
     max_common_tokens: int = 200_000,
     seed: int = 0,
     held_out: Column | bool = False,
+    n_classes: int = 32,
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train a network of ``n_units`` on all of them.
 
+    The network has ``n_classes`` classes of as many symbols. All but `N_SHAPES` of the symbols
+    each stand for one of the most frequent tokens.
+
     Rows for which ``held_out`` is true, and not null, teach nothing but are there to be scored.
     Repeated rows count as often as they occur. ``max_common_tokens`` bounds what is broadcast.
     Without documents, the model knows no token. The weights depend on how the rows are
     partitioned, as in any data-parallel training; the counts do not.
     """
+    if not N_SHAPES < n_classes**2 <= np.iinfo(_SYMBOL).max:
+        raise ValueError("The symbols must outnumber the shapes and fit into two bytes.")
     use_small_batches(docs.sparkSession)
     texts = _marked_texts(docs, held_out)
     counts = checkpoint_as_table(
@@ -142,7 +148,7 @@ def train_language_model(
     is_common |= F.col("token") == END_TOKEN
 
     masses = np.bincount(shapes, n_tokens + PSEUDO_COUNT * n_distinct, N_SHAPES)
-    entries = (*_ranked_tokens(counts.where(is_common)), masses)
+    entries = (*_ranked_tokens(counts.where(is_common)), masses, n_classes**2)
     lexicon = PerWorker(docs.sparkSession, Lexicon, *entries)
     corpus = _encode(texts, lexicon)
     weights = _train(corpus, initial_weights(Lexicon(*entries).masses, n_units, seed))

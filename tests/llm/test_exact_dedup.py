@@ -1,14 +1,15 @@
 """Exact deduplication gives the same winners on its broadcast path and on its shuffled one."""
 
+import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from knotwork.llm import queries
 from knotwork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from knotwork.llm.heavy_hitters import misra_gries
-from tests.llm.corpus import AWKWARD_ROWS, docs_frame, with_clashing_columns
+from tests.llm.corpus import AWKWARD_ROWS, docs_frame, with_clashing_columns, words_in
 from tests.support.checks import assert_matches_sql
 from tests.support.frames import frame
 
@@ -46,3 +47,17 @@ def test_awkward_rows_have_one_winner_per_group(spark):
     assert len(judged) == len(AWKWARD_ROWS)
     winners = Counter((row.doc_id, row.group_size) for row in judged if row.kept)
     assert winners == Counter([(1, 2), (1, 1), (None, 1), (5, 2), (6, 2), (7, 1)])
+
+
+def test_groups_equal_those_of_a_plain_dictionary(spark, corpus):
+    groups = defaultdict(list)
+    for doc_id, text in corpus.texts.items():
+        groups["".join(words_in(text))].append((-len(text), doc_id))
+    expected = [
+        (doc_id, kept, len(group), doc_id == kept, hashlib.sha256(letters.encode()).hexdigest())
+        for letters, group in groups.items()
+        for _, kept in [min(group)]
+        for _, doc_id in group
+    ]
+    found = queries.exact_duplicate_groups(spark, corpus.folder).collect()
+    assert sorted(found) == sorted(expected)

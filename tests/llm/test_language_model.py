@@ -16,21 +16,23 @@ from knotwork.llm.language_model import train_language_model
 from tests.llm.corpus import AWKWARD_ROWS, docs_frame, prose, with_clashing_columns, words_in
 from tests.support.frames import sorted_rows
 
+N_SYMBOLS = 32**2
+
 
 @pytest.fixture(scope="module")
 def weights():
     chance = np.random.default_rng(0)
-    start = gru.initial_weights(np.ones(gru.N_SYMBOLS), n_units=4, seed=0)
+    start = gru.initial_weights(np.ones(N_SYMBOLS), n_units=4, seed=0)
     return {name: part + chance.normal(0, 0.5, part.shape) for name, part in start.items()}
 
 
 def plain_log_likelihood(weights, symbols):
-    state, total = np.zeros(4), 0
+    state, total = np.zeros(weights["input"].shape[-1]), 0
     for previous, symbol in zip([gru.END, *symbols], symbols):
         given, recalled = weights["input"][previous], state @ weights["recurrent"]
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
-        group, member = divmod(symbol, gru.CLASS_SIZE)
+        group, member = divmod(symbol, len(weights["classes"]))
         for layer, right in ((weights["classes"], group), (weights["members"][group], member)):
             scores = layer @ [*state, 1]
             total += scores[right] - np.log(np.exp(scores).sum())
@@ -50,7 +52,7 @@ def plain_counts(text, counts):
 def test_state_is_carried_across_windows_but_not_across_texts(weights, monkeypatch):
     monkeypatch.setattr(gru, "_SCORING_WINDOW_SYMBOLS", 16)
     chance = np.random.default_rng(1)
-    texts = [[*chance.integers(1, gru.N_SYMBOLS, n), gru.END] for n in (0, 60, 3, 41, 0, 55, 9, 30)]
+    texts = [[*chance.integers(1, N_SYMBOLS, n), gru.END] for n in (0, 60, 3, 41, 0, 55, 9, 30)]
     offsets = np.cumsum([0, *map(len, texts)])
     found = gru.log_likelihoods(weights, np.concatenate(texts).astype(np.int16), offsets)
     assert found == pytest.approx([plain_log_likelihood(weights, text) for text in texts])
@@ -74,9 +76,10 @@ def test_gradients_match_finite_differences(weights, monkeypatch, name, product_
 def test_tokens_of_a_symbol_share_exactly_its_probability():
     counts = {"": 3, **dict(Counter(prose(0, 20_000).split()).most_common())}
     tokens, n = pa.array(list(counts)), np.array(list(counts.values()))
-    lexicon = Lexicon(tokens[:900], n[:900], np.bincount(shapes_of(tokens), n + 0.5, N_SHAPES))
-    unclaimed = lexicon.masses - np.bincount(lexicon.symbols(tokens), n + 0.5, gru.N_SYMBOLS)
-    assert Counter(unclaimed) == {0: gru.N_SYMBOLS - N_SHAPES, 0.5: N_SHAPES}
+    masses = np.bincount(shapes_of(tokens), n + 0.5, N_SHAPES)
+    lexicon = Lexicon(tokens[:900], n[:900], masses, N_SYMBOLS)
+    unclaimed = lexicon.masses - np.bincount(lexicon.symbols(tokens), n + 0.5, N_SYMBOLS)
+    assert Counter(unclaimed) == {0: N_SYMBOLS - N_SHAPES, 0.5: N_SHAPES}
 
 
 def test_counts_are_exact_and_context_helps(spark, corpus):
@@ -120,3 +123,20 @@ def test_held_out_rows_teach_nothing_and_score_as_new_texts_do(spark):
     assert model.n_tokens == len(tokens_of(prose(1))) + len(tokens_of(prose(2)))
     assert stored.where("doc_id = 2").first().n_known == 1
     assert sorted_rows(stored) == [pytest.approx(row) for row in sorted_rows(model.score(docs))]
+
+
+def test_score_is_the_networks_probability_shared_out_by_counts(spark):
+    taught, probes = [prose(1, 900), prose(2, 900, "de")], [prose(3), "unheard words", None]
+    counts = Counter(token or "" for text in taught for token in tokens_of(text))
+    docs = docs_frame(spark, list(enumerate(taught)))
+    model = train_language_model(docs, max_common_tokens=100, n_classes=17)
+    lexicon = model.lexicon.get()
+
+    def plain_score(text):
+        tokens = [token or "" for token in tokens_of(text)]
+        symbols = lexicon.symbols(pa.array(tokens))
+        shares = np.array([counts[token] + 0.5 for token in tokens]) / lexicon.masses[symbols]
+        return plain_log_likelihood(model.weights, symbols) / math.log(10) + np.log10(shares).sum()
+
+    rows = sorted(model.score(docs_frame(spark, list(enumerate(probes)))).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, probes)), rel=1e-5)

@@ -87,3 +87,25 @@ def test_awkward_rows_all_count(spark, classifier):
     )
     assert expected_tokens(rows)[:2] == pytest.approx(list(mixture.wanted.values()), rel=0.01)
     assert mixture.sample(docs).count() == sum(row.n_copies for row in rows)
+
+
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    counts = {"en": Counter("a a a b c".split()), "de": Counter("b c c d d d d".split())}
+    rows = [(" ".join(words.elements()), domain) for domain, words in counts.items()]
+    trained = train_domain_classifier(frame(spark, rows, "text string, domain string"), [*counts])
+    found = trained.posteriors(docs_frame(spark, [(1, "a c c unknown")])).first().posteriors
+
+    pooled, priors = sum(counts.values(), Counter()), np.array([6, 8]) / 14
+    shares = [[words[word] / pooled[word] for words in counts.values()] for word in "acc"]
+    odds = priors * np.prod(0.1 + 0.9 * np.array(shares) / priors, axis=0)
+    assert found == pytest.approx(odds / odds.sum())
+
+
+def test_rates_are_the_least_squares_solution_nearest_to_one(classifier, blended):
+    mixture = fit_mixture(blended, classifier, {"en": 3, "de": 2}, tolerance=1e-4)
+    rows = mixture.rates().collect()
+    posteriors = np.array([row.posteriors[:2] for row in rows])
+    tokens = posteriors.T * [row.n_tokens for row in rows]
+    gaps = list(mixture.wanted.values()) - tokens.sum(axis=1)
+    expected = 1 + posteriors @ np.linalg.solve(tokens @ posteriors, gaps)
+    assert [row.rate for row in rows] == pytest.approx(expected, rel=1e-3)

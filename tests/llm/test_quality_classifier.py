@@ -69,3 +69,21 @@ def test_the_sample_keeps_its_bound(spark):
     docs = spark.range(2_000).selectExpr("id div 2 AS doc_id", "string(id) AS text")
     sample = labelled_sample(docs, spark.range(1_000).toDF("doc_id"), 50).collect()
     assert len(sample) == len({row.doc_id for row in sample}) == 50
+
+
+@pytest.mark.parametrize("n_bytes", [0, 5, 128, 129, 253, 3_000])
+def test_network_equals_a_plain_forward_pass(n_bytes):
+    chance, size, width = np.random.default_rng(0), byte_cnn.CHUNK_BYTES, byte_cnn.FILTER_WIDTH
+    weights = byte_cnn.initial_weights(0)
+    weights["output"] += chance.normal(0, 0.3, weights["output"].shape)
+    text = chance.bytes(n_bytes)
+
+    padded, active = list(text.ljust(size, b"\xff")), []
+    for start in range(0, len(padded) - width + 1, size - width + 1):
+        chunk = padded[: start + size][-size:]
+        runs = [weights["embedding"][chunk[n : n + width]].ravel() for n in range(size - width + 1)]
+        peaks = np.max([weights["filters"] @ run for run in runs], axis=0)
+        active.append(np.maximum(peaks - weights["thresholds"], 0))
+    log_odds = weights["output"] @ [*np.mean(active, axis=0), *np.max(active, axis=0), 1]
+    expected = 1 / (1 + np.exp(-log_odds))
+    assert byte_cnn.probabilities(weights, [b"other", text])[1] == pytest.approx(expected, rel=1e-4)

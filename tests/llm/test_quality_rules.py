@@ -60,3 +60,20 @@ def test_awkward_rows_each_get_a_verdict(spark):
     docs = with_clashing_columns(docs_frame(spark, AWKWARD_ROWS))
     found = assess_quality(docs).verdicts.select("doc_id", "kept").collect()
     assert Counter(found) == Counter((doc_id, bool(text)) for doc_id, text in AWKWARD_ROWS)
+
+
+def test_verdicts_equal_those_of_plain_expectation_maximisation(spark):
+    texts = [*map(prose, range(60)), *map(junk, range(20)), prose(1, 25), prose(2) + " # *" * 20]
+    rows = assess_quality(docs_frame(spark, list(enumerate(texts)))).verdicts.collect()
+    votes = np.array([row.votes for row in rows])
+    yes, no = votes > 0, votes < 0
+
+    good = bad = np.zeros(len(rows))
+    for _ in range(1_000):
+        on_good = (good @ yes + 4 * 0.98) / (good @ (yes | no) + 4)
+        on_bad = np.maximum((bad @ no + 4 * 0.35) / (bad @ (yes | no) + 4), 1 - on_good)
+        if_good = (good.sum() + 1) * np.prod(on_good**yes * (1 - on_good) ** no, axis=1)
+        if_bad = (bad.sum() + 1) * np.prod(on_bad**no * (1 - on_bad) ** yes, axis=1)
+        good, bad = if_good / (if_good + if_bad), if_bad / (if_good + if_bad)
+    assert [row.quality_probability for row in rows] == pytest.approx(good, abs=1e-5)
+    assert all(row.kept == (p >= 0.5 and not row.base_failed) for row, p in zip(rows, good))
