@@ -100,7 +100,7 @@ def sweep(
             **dict.fromkeys(["reached"] if n_done else ["reached", "at_start"], f"sum({OWN_TERM})"),
         )
         graphs = measured.where(pace.goes_on(n_done))
-        if not graphs.are_all:
+        if not (graphs and graphs.are_all):
             stopped = graphs.outside(judged.table)
             if before is not None and (spoiled := measured.where("reached < earlier_reached")):
                 ended.append(spoiled.among(graphs.outside(before)))

@@ -137,9 +137,11 @@ FROM members GROUP BY community
 """
 
 
-def community_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_member_pages(
+    spark: SparkSession, data_dir: str, page_size: int = _PAGE_SIZE
+) -> DataFrame:
     """The same lists in numbered pages, for communities too large for one row."""
-    return member_sets.member_pages(_assigned_vertices(spark, data_dir), _PAGE_SIZE)
+    return member_sets.member_pages(_assigned_vertices(spark, data_dir), page_size)
 
 
 COMMUNITY_MEMBER_PAGES_SQL = f"""{WITH_GRAPHS},

@@ -47,6 +47,8 @@ class KeyedTable:
         writer = writer.bucketBy(self.n_buckets, "key_hash").sortBy("key_hash")
         with self._catalog_entry() as name:
             writer.options(path=self._location, **_PARQUET_OPTIONS).saveAsTable(name)
+        # Without rows there are no bucket files to tell the columns.
+        hashed.limit(0).write.parquet(f"{self.folder}/schema")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key is among those of ``wanted``, which may repeat or be null."""
@@ -67,7 +69,7 @@ class KeyedTable:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        columns = self.spark.read.parquet(self.folder).schema.toDDL()
+        columns = self.spark.read.parquet(f"{self.folder}/schema").schema.toDDL()
         location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as name:
             self.spark.sql(
@@ -81,8 +83,8 @@ class KeyedTable:
 
     @property
     def _location(self) -> str:
-        """The folder in full, since the catalog would look for a relative one in its warehouse."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        """The rows' full path, since the catalog would seek a relative one in its warehouse."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/rows")
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return files.makeQualified(path).toString()
 

@@ -71,13 +71,13 @@ def test_many_keys_are_shuffled_to_the_edges(spark, store, capsys, large_joins):
 
 
 def test_a_hub_is_spread_over_sorted_files_with_bloom_filters(spark, store, folder):
-    files = list(folder.glob("*/neighbors/*.parquet"))
+    files = list(folder.glob("*/neighbors/rows/*.parquet"))
     tables = [pq.read_table(file) for file in files]
     assert len(files) == N_BUCKETS
     assert max(table["id"].to_pylist().count(-1) for table in tables) < N_SPOKES / 3
     assert all(table["key_hash"].equals(table.sort_by("key_hash")["key_hash"]) for table in tables)
     # Where keys repeat, Parquet keeps a dictionary of them instead, which answers exactly.
-    assert all(has_bloom_filter(file, "key_hash") for file in folder.glob("*/edges/*.parquet"))
+    assert all(has_bloom_filter(file, "key_hash") for file in folder.glob("*/edges/rows/part*"))
     assert store.neighbors(ids(spark, -1)).count() == N_SPOKES
 
 
