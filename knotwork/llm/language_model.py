@@ -45,6 +45,9 @@ from knotwork.plans.checkpoints import checkpoint_as_table
 # The first slices are short, so that the copies agree on their units before they drift apart.
 _SCHEDULE = ((0.1, 0.03), (0.3, 0.02), (0.6, 0.01), (1.0, 0.004))
 
+# Small partitions are joined until a copy reads so many tokens, or it would hardly meet rare ones.
+_TOKENS_PER_COPY = 4_000_000
+
 _SYMBOL = np.dtype("<i2")
 
 _ENCODED_SCHEMA = """
@@ -116,7 +119,7 @@ def train_language_model(
     max_common_tokens: int = 200_000,
     seed: int = 0,
     held_out: Column | bool = False,
-    n_classes: int = 32,
+    n_classes: int = 64,
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train a network of ``n_units`` on all of them.
 
@@ -151,7 +154,9 @@ def train_language_model(
     entries = (*_ranked_tokens(counts.where(is_common)), masses, n_classes**2)
     lexicon = PerWorker(docs.sparkSession, Lexicon, *entries)
     corpus = _encode(texts, lexicon)
-    weights = _train(corpus, initial_weights(Lexicon(*entries).masses, n_units, seed))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    copies = corpus.coalesce(max(n_cores, int(n_tokens.sum()) // _TOKENS_PER_COPY))
+    weights = _train(copies, initial_weights(Lexicon(*entries).masses, n_units, seed))
     rare_counts = counts.where(~is_common).select("token", "n")
     totals = int(n_tokens.sum()), int(n_distinct.sum())
     return LanguageModel(weights, lexicon, rare_counts, *totals, corpus)
