@@ -55,7 +55,7 @@ def descend(levels: Sequence[Level], pace: Pace) -> Lookup:
         labels = Lookup(inherited.drop("above"), step.size)
         # Just below a graph's top, its groups have only now chosen among the same communities.
         if 0 < place < len(levels) - 2:
-            graphs = levels[place + 2].graphs.where(HAS_SHRUNK)
+            graphs = levels[place].graphs.within(levels[place + 2].graphs.where(HAS_SHRUNK))
             moved = sweep_level(levels[place], labels, graphs, pace).table.drop("parent")
             others = graphs.outside(labels.table.drop("degree"))
             labels = Lookup(moved.unionByName(others), step.size)
