@@ -117,6 +117,7 @@ def test_a_community_is_contracted_into_its_connected_parts(spark):
 def test_a_whole_group_changes_sides_on_the_way_down(spark):
     # The third clique is tied to the fourth but filed with the first two. No member leaves alone.
     edges = shapes.ring_of_cliques(4, 4) | shapes.unit((n, n + 4) for n in range(12) if n % 8 < 4)
+    del edges[0, 15]
     levels = [Level.bottom(edge_frame(spark, edges))]
     for moves in ({v: v // 4 * 4 for v in range(16)}, {4: 0}, {8: 0}):
         levels.append(levels[-1].merged(lookup(spark, moves)))
