@@ -20,7 +20,7 @@ from knotwork.functions.hashing import seeded_hash
 from knotwork.operators.assignments import assign, label_by_smallest_member
 from knotwork.operators.components import locality_keys
 from knotwork.operators.graph import vertices
-from knotwork.plans.checkpoints import checkpoint_measured
+from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import partitions_for
 from knotwork.plans.tasks import ship_with_tasks
@@ -33,6 +33,9 @@ _WORTH_TRIMMING = 0.05
 # Marks that still spread after this many steps are following long paths.
 _PLAIN_STEPS = 6
 
+# Stands in a task for a vertex with nothing new to pass on; it lowers no mark.
+_NO_MARK = 2**63 - 1
+
 
 def cycle_groups(raw: DataFrame) -> DataFrame:
     """``(id, cycle_group, n_members, n_edges)``; a group is named after its smallest id.
@@ -86,48 +89,78 @@ def _trim(arcs: Lookup) -> Lookup:
 
 
 def _first_reached(arcs: Lookup, seed: int) -> Lookup:
-    """``(id, ahead, behind)``: the smallest hash among all that a vertex reaches, and reach it."""
+    """``(id, ahead, behind)``: the smallest hash among all that a vertex reaches, and reach it.
+
+    A step passes on only the marks that the step before it lowered. As soon as those are few
+    enough to broadcast, the edges are read where they lie and no longer shuffled.
+    """
     own = seeded_hash(seed, "id")
     marks = Lookup.of(vertices(arcs.table).selectExpr("id", f"{own} AS ahead", f"{own} AS behind"))
-    n_partitions, places = partitions_for(arcs.table.sparkSession, arcs.size), None
+    news, n_blocks = marks, partitions_for(arcs.table.sparkSession, arcs.size)
     for step in itertools.count():
-        rows = marks.join_ends(arcs.table)
         if step < _PLAIN_STEPS:
-            offers = rows.selectExpr("stack(2, src, dst_ahead, NULL, dst, NULL, src_behind)")
+            offers = _offers_to_neighbors(arcs.table, news)
         else:
-            if n_partitions > 1:
-                places = places or Lookup.of(locality_keys(arcs.table))
-                rows = places.join_ends(rows, ends=["src"])
-            order = ["src_locality", "src", "dst"] if places else ["src", "dst"]
-            blocks = rows.repartitionByRange(n_partitions, *order).drop("src_locality")
-            offers = blocks.mapInArrow(_spread_in_partition, marks.table.schema)
+            if step == _PLAIN_STEPS:
+                blocks = checkpoint(_into_blocks(_with_places(arcs.table, n_blocks), n_blocks))
+            rows = news.join_ends(blocks, "left")
+            rows = rows if news.is_small else _into_blocks(rows, n_blocks)
+            offers = rows.drop("src_locality").mapInArrow(_spread_in_partition, marks.table.schema)
         stored, measured = checkpoint_measured(
             marks.table.withColumn("old", F.struct("ahead", "behind"))
-            .unionByName(offers.toDF(*marks.table.columns), allowMissingColumns=True)
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.min("ahead"), F.min("behind"), F.min("old.ahead"), F.min("old.behind"))
-            .toDF("id", "ahead", "behind", "old_ahead", "old_behind"),
-            n_lowered="count_if(ahead < old_ahead OR behind < old_behind)",
+            .agg(
+                F.expr("min(ahead) AS ahead"),
+                F.expr("min(behind) AS behind"),
+                F.expr("if(min(ahead) < min(old.ahead), min(ahead), NULL) AS new_ahead"),
+                F.expr("if(min(behind) < min(old.behind), min(behind), NULL) AS new_behind"),
+            ),
+            n_lowered="count(coalesce(new_ahead, new_behind))",
         )
         marks = Lookup(stored.select(marks.table.columns), marks.size)
         if not measured["n_lowered"]:
             return marks
+        lowered = stored.selectExpr("id", "new_ahead AS ahead", "new_behind AS behind")
+        news = Lookup(lowered.dropna("all", subset=["ahead", "behind"]), measured["n_lowered"])
+
+
+def _offers_to_neighbors(arcs: DataFrame, news: Lookup) -> DataFrame:
+    """``(id, ahead, behind)``: each new mark, one edge further."""
+    return (
+        news.join_ends(arcs, "left")
+        .selectExpr("stack(2, src, dst_ahead, NULL, dst, NULL, src_behind) AS (id, ahead, behind)")
+        .dropna("all", subset=["ahead", "behind"])
+    )
+
+
+def _with_places(arcs: DataFrame, n_blocks: int) -> DataFrame:
+    """Add ``src_locality``, an order that keeps the edges of a path together."""
+    if n_blocks == 1:
+        return arcs.withColumn("src_locality", F.lit(0))
+    return Lookup.of(locality_keys(arcs)).join_ends(arcs, ends=["src"])
+
+
+def _into_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.repartitionByRange(n_blocks, "src_locality", "src", "dst")
 
 
 def _spread_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry both marks to the end of every path inside one bounded partition."""
+    """Carry the new marks to the end of every path inside one bounded partition."""
     batches = list(batches)
     if batches:
         rows = pa.Table.from_batches(batches)
 
         def of_both_ends(suffix: str) -> np.ndarray:
-            return np.concatenate([rows[f"src{suffix}"], rows[f"dst{suffix}"]])
+            columns = rows[f"src{suffix}"], rows[f"dst{suffix}"]
+            return np.concatenate([column.fill_null(_NO_MARK) for column in columns])
 
         ids, first, ends = np.unique(of_both_ends(""), return_index=True, return_inverse=True)
         src, dst = np.split(ends, 2)
         ahead = _spread(of_both_ends("_ahead")[first], dst, src)
         behind = _spread(of_both_ends("_behind")[first], src, dst)
-        yield pa.record_batch({"id": ids, "ahead": ahead, "behind": behind})
+        offers = pa.record_batch({"id": ids, "ahead": ahead, "behind": behind})
+        yield offers.filter(np.minimum(ahead, behind) < _NO_MARK)
 
 
 def _spread(marks: np.ndarray, givers: np.ndarray, takers: np.ndarray) -> np.ndarray:

@@ -24,7 +24,10 @@ _FEW_FALLEN = 0.2
 # Peeling that goes on for this many steps is following long chains of removals.
 _PLAIN_STEPS = 16
 
-# The first steps lower the bounds on truss numbers a long way; chains only matter after them.
+# While more than this share of the bounds is too high, most triangles have such a side.
+_FEW_TOO_HIGH = 0.02
+
+# Following chains reads all triangles, so this many steps on the frontier share one such pass.
 _PLAIN_LOWERINGS = 4
 
 
@@ -69,24 +72,25 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     Triangles are listed once. Every edge keeps an upper bound on ``k - 2``, at first its number
     of triangles. A triangle is as strong as its weakest side, and a bound falls to the h-index of
     the edge's triangles until none changes (Sariyüce, Seshadhri and Pinar 2018). All values of
-    ``k`` settle at the same time, and every other step follows chains of single drops.
+    ``k`` settle at the same time. Once few bounds are too high, a step shuffles only the
+    triangles around those edges, and now and then chains of single drops are followed.
     """
     numbered, listed = _numbered_triangles(edges)
     intact = Lookup.of(listed.select("a", *_SIDES))
     bounds = Lookup.of(_count_sides(intact.table).toDF("id", "bound"))
-    for step in itertools.count():
-        judged, measured = checkpoint_measured(
-            _judge_bounds(intact.table, bounds), n_too_high="count_if(slack < 0)"
-        )
-        if not measured["n_too_high"]:
+    while True:
+        judged, too_high = _with_frontier(_judge_bounds(_with_strength(intact.table, bounds)))
+        if too_high.size <= _FEW_TOO_HIGH * judged.size:
+            break
+        bounds = judged.select("id", "h_index AS bound")
+    for step in itertools.count(1):
+        if not too_high.size:
             break
-        lowered = judged.selectExpr("id", "h_index AS bound")
-        if step >= _PLAIN_LOWERINGS and step % 2 == 0:
-            fallen = _follow_equal_bounds(intact, Lookup(judged, bounds.size))
-            dropped = fallen.select("id", "1 AS drop").join(judged, "id", "left")
-            lowered = dropped.selectExpr("id", "least(bound - drop, h_index) AS bound")
-        bounds = Lookup(lowered, bounds.size)
-    return numbered.join(judged, "id", "left").selectExpr(
+        if step % _PLAIN_LOWERINGS == 0:
+            fallen = _follow_equal_bounds(intact, judged)
+            too_high = Lookup.of(fallen.union(too_high.table).distinct())
+        judged, too_high = _with_frontier(_lower_frontier(intact, judged, too_high))
+    return numbered.join(judged.table, "id", "left").selectExpr(
         "src", "dst", "coalesce(bound, 0) + 2 AS truss_number"
     )
 
@@ -124,7 +128,7 @@ def _with_strength(listed: DataFrame, bounds: Lookup) -> DataFrame:
     return bounds.join_ends(listed, ends=_SIDES).withColumn("strength", weakest)
 
 
-def _judge_bounds(listed: DataFrame, bounds: Lookup) -> DataFrame:
+def _judge_bounds(rated: DataFrame) -> DataFrame:
     """``(id, bound, h_index, slack)``; the slack is the spare triangles that reach the bound.
 
     Triangles are counted per distinct strength first, so even a hub edge's window is short.
@@ -132,8 +136,7 @@ def _judge_bounds(listed: DataFrame, bounds: Lookup) -> DataFrame:
     sides = ", ".join(f"{side}, {side}_bound" for side in _SIDES)
     from_top = Window.partitionBy("id").orderBy(F.desc("strength"))
     return (
-        _with_strength(listed, bounds)
-        .selectExpr(f"stack(3, {sides}) AS (id, bound)", "strength")
+        rated.selectExpr(f"stack(3, {sides}) AS (id, bound)", "strength")
         .groupBy("id", "bound", "strength")
         .count()
         .withColumn("reach", F.sum("count").over(from_top))
@@ -145,7 +148,45 @@ def _judge_bounds(listed: DataFrame, bounds: Lookup) -> DataFrame:
     )
 
 
-def _follow_equal_bounds(intact: Lookup, judged: Lookup) -> Lookup:
+def _with_frontier(judged: DataFrame) -> tuple[Lookup, Lookup]:
+    """The judged bounds, stored, and the ``id`` of those that are too high."""
+    stored, measured = checkpoint_measured(judged, size="count(1)", n_high="count_if(slack < 0)")
+    too_high = Lookup(stored.where("slack < 0").select("id"), measured["n_high"])
+    return Lookup(stored, measured["size"]), too_high
+
+
+def _lower_frontier(intact: Lookup, judged: Lookup, too_high: Lookup) -> DataFrame:
+    """``(id, bound, slack)`` of all edges, after the bounds that are too high have fallen.
+
+    Only a triangle with such a side can weaken. Those triangles give the new bounds, and each
+    of their sides adds to its slack what it gains or loses among them.
+    """
+    touched = Lookup.of(_mark_broken(intact.table, too_high).where("broken")).compact()
+    n_sides = min(len(_SIDES) * touched.size, judged.size)
+    sides = Lookup(_count_sides(touched.table), n_sides)
+    nearby = Lookup.of(sides.join(judged.table, "id", "semi").select("id", "bound"))
+    rated = _with_strength(touched.table, nearby)
+    lowered = Lookup.of(
+        too_high.join(_judge_bounds(rated), "id", "semi").selectExpr(
+            "id", "least(bound - 1, h_index) AS lowered"
+        )
+    )
+    cells = ", ".join(f"{s}, {s}_bound, coalesce({s}_lowered, {s}_bound)" for s in _SIDES)
+    changes = (
+        lowered.join_ends(rated, "left", ends=_SIDES)
+        .withColumn("weakened", F.least("strength", *[f"{side}_lowered" for side in _SIDES]))
+        .selectExpr(f"stack(3, {cells}) AS (id, old, new)", "strength", "weakened")
+        .groupBy("id", "old", "new")
+        .agg(F.expr("count_if(weakened = new) - count_if(strength = old) + old - new AS gain"))
+    )
+    return (
+        Lookup(changes, n_sides)
+        .join(judged.table, "id", "left")
+        .selectExpr("id", "coalesce(new, bound) AS bound", "slack + coalesce(gain, 0) AS slack")
+    )
+
+
+def _follow_equal_bounds(intact: Lookup, judged: Lookup) -> DataFrame:
     """The edges whose bounds fall when drops spread among the weakest sides of triangles.
 
     A stronger side loses nothing by such a drop, so a stand-in that never falls takes its place.
@@ -159,7 +200,7 @@ def _follow_equal_bounds(intact: Lookup, judged: Lookup) -> Lookup:
     )
     n_partitions = partitions_for(intact.table.sparkSession, intact.size)
     blocks = rows.repartitionByRange(n_partitions, "strength", "a", "ab")
-    return Lookup.of(fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES]))
+    return fallen_members(blocks, _SIDES, [f"{side}_slack" for side in _SIDES])
 
 
 def _mark_broken(listed: DataFrame, fallen: Lookup) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from knotwork.operators import cores, cycles, paths
+from knotwork.operators import cores, cycles, paths, trusses
 from knotwork.operators.cliques import maximal_cliques
 from knotwork.operators.components import connected_components
 from knotwork.operators.cores import core_numbers
@@ -42,6 +42,19 @@ def test_long_cycles_across_partitions(spark, monkeypatch):
     assert found == {vertex: min(ring) for ring in rings for vertex in ring}
 
 
+def test_cycles_in_blocks_when_new_marks_are_too_many_to_broadcast(spark, monkeypatch, large_joins):
+    monkeypatch.setattr(cycles, "_PLAIN_STEPS", 1)
+    ring = shuffled(range(40))
+    found = cycles.cycle_groups(raw_frame(spark, list(zip(ring, [*ring[1:], ring[0]]))))
+    assert sorted_rows(found) == [(vertex, 0, 40, 40) for vertex in range(40)]
+
+
+def test_only_new_marks_are_offered(spark):
+    news = Lookup.of(frame(spark, [(2, -7, None)], "id bigint, ahead bigint, behind bigint"))
+    arcs = raw_frame(spark, [(1, 2), (2, 3), (3, 1)])
+    assert sorted_rows(cycles._offers_to_neighbors(arcs, news)) == [(1, -7, None)]
+
+
 def test_cores_peel_a_long_chain(spark):
     edges = shapes.path([-1, *shuffled(range(5000))]) | shapes.clique(range(-5, 0))
     found = keyed(core_numbers(edge_frame(spark, edges)), "core_number")
@@ -67,6 +80,19 @@ def test_truss_unravels_a_long_tube_from_its_ends(spark):
     assert sorted_rows(numbers) == [(*edge, 5) for edge in solid]
 
 
+@pytest.mark.parametrize("frontier_share", [0.0, 1.0])
+def test_truss_numbers_are_the_same_on_a_frontier(spark, monkeypatch, frontier_share):
+    monkeypatch.setattr(trusses, "_FEW_TOO_HIGH", frontier_share)
+    monkeypatch.setattr(trusses, "_PLAIN_LOWERINGS", 2)
+    monkeypatch.setattr(trusses, "_lower_frontier", lower := Mock(wraps=trusses._lower_frontier))
+    expected = dict.fromkeys(WITH_HUB, 2)
+    for k in range(3, 15):
+        expected |= dict.fromkeys(brute_force.truss(WITH_HUB, k), k)
+    found = truss_numbers(edge_frame(spark, WITH_HUB))
+    assert sorted_rows(found) == sorted((*edge, k) for edge, k in expected.items())
+    assert lower.called == bool(frontier_share)
+
+
 def test_higher_truss_with_salted_joins(spark, large_joins):
     expected = sorted((*edge, n) for edge, n in brute_force.truss(WITH_HUB, 6).items())
     assert expected
