@@ -7,21 +7,33 @@ last. Of rows that tie even so, such as repeated rows, exactly one stays.
 A Misra-Gries summary names the digests that may be frequent, and an exact count verifies them.
 Their winners, never more than ``n_counters``, are broadcast, which settles their copies where
 they lie. Any other digest has at most one in ``n_counters`` rows and is shuffled as usual.
+By default the counters grow with the table, so that this share is never a hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.llm.columns import WHITE_SPACE, text_or_empty, unused_name
 from knotwork.llm.heavy_hitters import misra_gries
 from knotwork.plans.checkpoints import checkpoint, checkpoint_counted
+from knotwork.plans.joins import MAX_HOT_KEYS
+from knotwork.plans.limits import HOT_KEY_ROWS
 
-N_COUNTERS = 1_000
+MIN_COUNTERS = 1_000
 
 
-def exact_duplicates(docs: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame:
+def counters_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough counters to catch every digest with more rows than one task should get.
+
+    `MAX_HOT_KEYS` bounds the broadcast. With the default settings that binds from 5e10 rows on,
+    and the digests that it leaves out are shuffled like any other.
+    """
+    return min(max(MIN_COUNTERS, n_rows // HOT_KEY_ROWS.get(spark)), MAX_HOT_KEYS)
+
+
+def exact_duplicates(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, digest)`` for every row; other columns are ignored.
 
     ``digest`` is the binary SHA-256 of the text without white space. No text is shuffled.
@@ -41,7 +53,7 @@ def exact_duplicates(docs: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns, whatever their names."""
     digest, best, place = (unused_name(docs, name) for name in ("digest", "best", "place"))
     _, winners = _rows_and_frequent_winners(docs, n_counters)
@@ -56,10 +68,13 @@ def drop_exact_duplicates(docs: DataFrame, n_counters: int = N_COUNTERS) -> Data
     )
 
 
-def _rows_and_frequent_winners(docs: DataFrame, n_counters: int) -> tuple[DataFrame, DataFrame]:
+def _rows_and_frequent_winners(
+    docs: DataFrame, n_counters: int | None
+) -> tuple[DataFrame, DataFrame]:
     """Stored ``(digest, entry)`` per row, and ``(digest, winner, group_size)`` per frequent one."""
     entry = F.struct(_rank().alias("rank"), F.monotonically_increasing_id().alias("row_no"))
     rows, n_rows = checkpoint_counted(docs.select(_digest().alias("digest"), entry.alias("entry")))
+    n_counters = n_counters or counters_for(docs.sparkSession, n_rows)
     candidates = misra_gries(rows, "digest", "entry.row_no", n_counters)
     verified = (
         rows.join(F.broadcast(candidates), "digest", "semi")

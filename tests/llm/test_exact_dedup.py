@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from knotwork.llm import queries
-from knotwork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from knotwork.llm.exact_dedup import counters_for, drop_exact_duplicates, exact_duplicates
 from knotwork.llm.heavy_hitters import misra_gries
+from knotwork.plans.joins import MAX_HOT_KEYS
+from knotwork.plans.limits import HOT_KEY_ROWS
 from tests.llm.corpus import AWKWARD_ROWS, docs_frame, with_clashing_columns, words_in
 from tests.support.checks import assert_matches_sql
 from tests.support.frames import frame
@@ -42,6 +44,12 @@ def test_winners_do_not_depend_on_the_split(spark, n_counters):
     assert sorted(row.doc_id for row in staying) == expected
 
 
+def test_counters_grow_with_the_table_within_a_bound(spark):
+    for n_rows in (0, 10**6, 10**9, 5 * 10**10):
+        assert n_rows / (counters_for(spark, n_rows) + 1) <= HOT_KEY_ROWS.get(spark)
+    assert counters_for(spark, 10**15) == MAX_HOT_KEYS
+
+
 def test_awkward_rows_have_one_winner_per_group(spark):
     judged = exact_duplicates(with_clashing_columns(docs_frame(spark, AWKWARD_ROWS))).collect()
     assert len(judged) == len(AWKWARD_ROWS)
