@@ -2,33 +2,42 @@
 
 A row is good or bad, and nobody has said which. Each voter is right with one probability on good
 rows and with another on bad ones, or abstains, which says nothing. Expectation-maximisation
-needs only the number of rows with each pattern of votes, so the data is read once.
+needs only the number of rows with each pattern of votes, so the data is read once. Few patterns
+are weighed on Spark's driver; many stay in a table, and each step is one aggregation over it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import warnings
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.plans.checkpoints import checkpoint_counted
+from knotwork.plans.limits import Limit
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# There are at most three to this power patterns of votes, however many rows there are.
-MAX_VOTERS = 12
+# Most counted patterns of votes that are collected. The model is the same beyond it.
+COLLECTED_PATTERNS = Limit("spark.knotwork.collectedPatterns", 20_000)
 
 # Before any evidence, a voter counts as having cast so many votes on good rows and on bad ones.
 # It is taken to pass nearly all good rows, and to see only its own kind of fault.
 _PRIOR_VOTES = 4
 _PRIOR_ACCURACY = {GOOD: 0.98, BAD: 0.35}
 
-_TOLERANCE = 1e-7
-_MAX_STEPS = 1_000
+_TOLERANCE = 1e-9
 
 Patterns = Mapping[tuple[int, ...], int]
 
+# The expected number of rows by voter, its vote, and the truth.
+Tally = Counter[tuple[int, int, int]]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -51,7 +60,12 @@ class LabelModel:
         """The same probability for each pattern of votes, which is the expectation step."""
         evidence, prior = self._evidence(), _logit(self.good_share)
         totals = (sum(map(dict.get, evidence, votes)) for votes in patterns)
-        return [1 / (1 + math.exp(-prior - total)) for total in totals]
+        return [(1 + math.tanh((prior + total) / 2)) / 2 for total in totals]
+
+    @property
+    def parameters(self) -> tuple[float, ...]:
+        """The share and all accuracies."""
+        return (self.good_share, *self.accuracy_on_good, *self.accuracy_on_bad)
 
     def _evidence(self) -> list[dict[int, float]]:
         """Per voter, what each vote adds to the log-odds."""
@@ -61,37 +75,69 @@ class LabelModel:
         ]
 
 
-def fit_label_model(rows: DataFrame, n_voters: int) -> LabelModel:
-    """Fit the model to the array column ``votes`` of all rows."""
-    if not 0 < n_voters <= MAX_VOTERS:
-        raise ValueError(f"A label model takes from 1 to {MAX_VOTERS} voters.")
-    counted = sorted(rows.groupBy("votes").count().collect())
-    patterns = {tuple(votes): count for votes, count in counted}
-
-    beliefs = _most_likely({}, [], n_voters).beliefs(patterns)
-    for _ in range(_MAX_STEPS):
-        model = _most_likely(patterns, beliefs, n_voters)
-        earlier, beliefs = beliefs, model.beliefs(patterns)
-        if all(abs(old - new) < _TOLERANCE for old, new in zip(earlier, beliefs)):
-            break
+def fit_label_model(rows: DataFrame, n_voters: int, max_steps: int = 1_000) -> LabelModel:
+    """Fit the model to the array column ``votes`` of all rows, for any number of voters.
+
+    A fit that still moves after ``max_steps`` is returned with a warning.
+    """
+    if n_voters < 1:
+        raise ValueError("A label model needs at least one voter.")
+    counted, n_patterns = checkpoint_counted(rows.groupBy("votes").count())
+    if n_patterns <= COLLECTED_PATTERNS.get(rows.sparkSession):
+        patterns = {tuple(votes): count for votes, count in sorted(counted.collect())}
+        tally = partial(_tally_patterns, patterns)
+    else:
+        tally = partial(_tally_table, counted)
+
+    model = _most_likely(Counter(), n_voters)
+    for _ in range(max_steps):
+        earlier, model = model, _most_likely(tally(model), n_voters)
+        if math.dist(earlier.parameters, model.parameters) < _TOLERANCE:
+            return model
+    warnings.warn(f"The label model has not settled in {max_steps} steps.", stacklevel=2)
     return model
 
 
-def _most_likely(patterns: Patterns, beliefs: Sequence[float], n_voters: int) -> LabelModel:
-    """The maximisation step, with the probability that each pattern is good held fixed."""
-    of_good = [count * belief for count, belief in zip(patterns.values(), beliefs)]
-    of_bad = [count - good for count, good in zip(patterns.values(), of_good)]
-
-    def accuracy(voter: int, truth: int, rows: Sequence[float]) -> float:
-        n_right = sum(n for votes, n in zip(patterns, rows) if votes[voter] == truth)
-        n_cast = sum(n for votes, n in zip(patterns, rows) if votes[voter] != ABSTAIN)
+def _tally_patterns(patterns: Patterns, model: LabelModel) -> Tally:
+    """The expectation step over collected patterns."""
+    tally: Tally = Counter()
+    for (votes, count), belief in zip(patterns.items(), model.beliefs(patterns)):
+        for voter, vote in enumerate(votes):
+            tally[voter, vote, GOOD] += count * belief
+            tally[voter, vote, BAD] += count * (1 - belief)
+    return tally
+
+
+def _tally_table(counted: DataFrame, model: LabelModel) -> Tally:
+    """The expectation step over stored patterns; it collects three rows per voter at most."""
+    sums = (
+        counted.withColumn("belief", model.probability(F.col("votes")))
+        .select("count", "belief", F.posexplode("votes").alias("voter", "vote"))
+        .groupBy("voter", "vote")
+        .agg(F.expr("sum(count * belief)"), F.expr("sum(count * (1 - belief))"))
+    )
+    tally: Tally = Counter()
+    for voter, vote, n_good, n_bad in sums.collect():
+        tally[voter, vote, GOOD], tally[voter, vote, BAD] = n_good, n_bad
+    return tally
+
+
+def _most_likely(tally: Tally, n_voters: int) -> LabelModel:
+    """The maximisation step, with the expected numbers of good and bad rows held fixed."""
+
+    def accuracy(voter: int, truth: int) -> float:
+        n_right = tally[voter, truth, truth]
+        n_cast = n_right + tally[voter, -truth, truth]
         return (n_right + _PRIOR_VOTES * _PRIOR_ACCURACY[truth]) / (n_cast + _PRIOR_VOTES)
 
+    def n_rows(truth: int) -> float:
+        return sum(tally[0, vote, truth] for vote in (GOOD, ABSTAIN, BAD))
+
     voters = range(n_voters)
-    on_good = tuple(accuracy(voter, GOOD, of_good) for voter in voters)
+    on_good = tuple(accuracy(voter, GOOD) for voter in voters)
     # A voter may turn out to be useless, but its votes are never read as their opposite.
-    on_bad = tuple(max(accuracy(voter, BAD, of_bad), 1 - on_good[voter]) for voter in voters)
-    return LabelModel((sum(of_good) + 1) / (sum(patterns.values()) + 2), on_good, on_bad)
+    on_bad = tuple(max(accuracy(voter, BAD), 1 - on_good[voter]) for voter in voters)
+    return LabelModel((n_rows(GOOD) + 1) / (n_rows(GOOD) + n_rows(BAD) + 2), on_good, on_bad)
 
 
 def _logit(probability: float) -> float:

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from knotwork.llm import queries
-from knotwork.llm.label_model import BAD, fit_label_model
-from knotwork.llm.quality_rules import assess_quality
+from knotwork.llm.label_model import BAD, COLLECTED_PATTERNS, fit_label_model
+from knotwork.llm.quality_rules import RULES, Rule, assess_quality
 from tests.llm.corpus import AWKWARD_ROWS, docs_frame, junk, prose, with_clashing_columns
 from tests.support.checks import assert_matches_sql
-from tests.support.frames import keyed
+from tests.support.frames import keyed, settings
 
 
 def test_base_counts_match_their_sql(spark, corpus):
@@ -47,6 +47,27 @@ def test_planted_accuracies_are_recovered(spark):
         assert model.beliefs({tuple(pattern): 1}) == pytest.approx([probability])
 
 
+def test_many_voters_give_the_same_model_without_collecting_their_patterns(spark):
+    chance = np.random.default_rng(1)
+    truth = np.where(chance.random((1_000, 1)) < 0.6, 1, -1)
+    votes = truth * chance.choice([1, 0, -1], (1_000, 30), p=[0.7, 0.2, 0.1])
+    rows = spark.createDataFrame(zip(votes.tolist()), "votes array<int>")
+    collected = fit_label_model(rows, 30)
+    with settings(spark, {COLLECTED_PATTERNS.key: "0"}):
+        assert fit_label_model(rows, 30).parameters == pytest.approx(collected.parameters)
+    assert collected.good_share == pytest.approx(np.mean(truth > 0), abs=0.005)
+    with pytest.warns(UserWarning, match="not settled"):
+        fit_label_model(rows, 30, max_steps=1)
+
+
+def test_rules_can_be_added(spark):
+    rules = [*RULES, Rule("line_length", "n_words > 5 * n_lines", "n_words < 2 * n_lines")]
+    docs = docs_frame(spark, list(enumerate([*map(prose, range(40)), *map(junk, range(10))])))
+    verdicts, model = assess_quality(docs, rules)
+    assert len(model.accuracy_on_good) == len(rules)
+    assert keyed(verdicts, "kept", "doc_id") == {n: n < 40 for n in range(50)}
+
+
 @pytest.mark.parametrize("n_junk", [0, 30, 300])
 def test_one_objection_does_not_reject_a_clean_text(spark, n_junk):
     chorus = [prose(n, 200) + "\nLa la." * 15 for n in range(10)]
