@@ -8,6 +8,7 @@ is therefore never read. Executors reach the folder through PyArrow's file syste
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -28,6 +29,10 @@ from knotwork.llm.tokenizer_file import read_tokenizer
 from knotwork.plans.checkpoints import checkpoint
 from knotwork.sources.versions import Versions
 
+# The bytes of text that one task sorts and encodes into one file, and the fewest worth a file.
+FILE_TEXT_BYTES = 256 * 2**20
+_MIN_FILE_TEXT_BYTES = 2**20
+
 _WRITTEN_SCHEMA = "part bigint, file string, n_tokens bigint"
 _MANIFEST_SCHEMA = f"{_WRITTEN_SCHEMA}, n_sequences bigint, start bigint"
 
@@ -45,7 +50,7 @@ def write_token_files(
     Documents are written by ascending ``doc_id``, each followed by ``end_id``, so a null or empty
     text is that one id. Null ids come last, equal ids in the order of their texts' hashes, and a
     repeated row is written as often as it occurs. Other columns are ignored. An empty table gives
-    a manifest without files. There are at most ``n_files``, by default one per shuffle partition.
+    a manifest without files. There are at most ``n_files``, by default those of `files_for`.
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("sequence_length must be positive and end_id must not be negative.")
@@ -70,7 +75,7 @@ def write_token_files(
             yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [n_tokens]})
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ranged = id_and_text(docs).repartitionByRange(*([n_files] if n_files else []), *order)
+    ranged = id_and_text(docs).repartitionByRange(n_files or files_for(docs), *order)
     with Versions(spark, path).publish() as folder:
         uri = _arrow_uri(spark, folder, create=True)
         written = ranged.sortWithinPartitions(*order).mapInArrow(write_part, _WRITTEN_SCHEMA)
@@ -81,6 +86,13 @@ def write_token_files(
         manifest.write.parquet(f"{folder}/manifest")
 
 
+def files_for(docs: DataFrame, text_bytes: int = FILE_TEXT_BYTES) -> int:
+    """One file per ``text_bytes`` of text, or more where that keeps idle cores busy."""
+    n_bytes = id_and_text(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n_cores, n_bytes // _MIN_FILE_TEXT_BYTES), math.ceil(n_bytes / text_bytes))
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """``(part, file, n_tokens, n_sequences, start)`` per file; `SequenceFile` opens ``file``.
 

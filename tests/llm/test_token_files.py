@@ -12,7 +12,7 @@ from knotwork.llm import queries
 from knotwork.llm.kernels import sequence_file
 from knotwork.llm.kernels.sequence_file import Documents, SequenceFile, write_sequences
 from knotwork.llm.tables import default_tokenizer
-from knotwork.llm.token_files import read_manifest, read_token_files, write_token_files
+from knotwork.llm.token_files import files_for, read_manifest, read_token_files, write_token_files
 from knotwork.sources.versions import Versions
 from tests.llm.corpus import AWKWARD_ROWS, docs_frame, with_clashing_columns
 
@@ -28,6 +28,12 @@ def test_index_matches_the_library(spark, corpus, tokenizer):
     assert sorted(result.collect()) == expected
 
 
+def test_the_number_of_files_follows_the_bytes_of_text(spark):
+    docs = docs_frame(spark, [(1, "é" * 500), (2, None), (3, "x")])
+    assert files_for(docs, text_bytes=100) == 11
+    assert files_for(docs) == files_for(docs.limit(0)) == 1
+
+
 def test_awkward_rows_are_all_written_in_order(spark, tmp_path, tokenizer):
     path, end_id = str(tmp_path / "with space"), 70_000
     docs = with_clashing_columns(docs_frame(spark, AWKWARD_ROWS))
