@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 # The descent has come to rest when a step shifts this share of the tolerated tokens, or less.
 _AT_REST = 0.01
 
+# A step is a little arithmetic per row, so repeating a few costs less than writing each.
+_STEPS_PER_CHECKPOINT = 4
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -129,7 +132,7 @@ class _Descent:
         self._wanted = wanted
         self._scales = list(map(max, supply, wanted))
         self._max_rate = float(max_rate)
-        self._n_gains = 0
+        self._n_gains = self._n_steps = 0
 
     def is_within(self, tolerance: float) -> bool:
         """Whether every total is that close to its target, or to zero beside its supply."""
@@ -146,7 +149,7 @@ class _Descent:
         )
         moved = F.col("rate") + momentum * F.expr("rate - previous") - gradient
         projected = F.greatest(F.lit(0.0), F.least(F.lit(self._max_rate), moved))
-        self.state, measured = checkpoint_measured(
+        measured = self._advance(
             self.state.withColumns({"rate": projected, "previous": F.col("rate")}),
             shifted="sum(n_rows * n_tokens * abs(rate - previous))",
             **_totals(self._domains),
@@ -157,6 +160,15 @@ class _Descent:
         self._earlier, self.totals = self.totals, totals
         return measured["shifted"]
 
+    def _advance(self, state: DataFrame, **aggregates: str) -> dict[str, float]:
+        """Take the new rates and measure them. Steps since the last stored one are recomputed."""
+        self._n_steps += 1
+        if self._n_steps % _STEPS_PER_CHECKPOINT == 0:
+            self.state, measured = checkpoint_measured(state, **aggregates)
+            return measured
+        self.state = state
+        return dict(zip(aggregates, state.selectExpr(*aggregates.values()).first()))
+
     def _loss(self, totals: Sequence[float]) -> float:
         gaps = zip(totals, self._wanted, self._scales)
         return sum((total - aim) ** 2 / scale for total, aim, scale in gaps)
