@@ -13,7 +13,7 @@ A fingerprint is cut into three segments. By the pigeonhole principle, up to thr
   offers the nearby codewords of two segments, the other offers those of the third, and each uses
   its home for the rest. That makes a common key of 36 bits.
 
-A fingerprint has about 33 keys, and two unrelated ones share a key about once in 10**8.
+A fingerprint has about 33 keys, and about 5 in 10**8 unrelated pairs share one.
 """
 
 from __future__ import annotations
