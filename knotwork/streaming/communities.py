@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.arithmetic import per_squared_volume, product
 from knotwork.functions.pairs import from_both_ends
-from knotwork.louvain.cells import Cells, cluster_cells
+from knotwork.louvain.cells import Cells
+from knotwork.louvain.drift import ASSIGNMENT_SCHEMA, MAX_DRIFT, recluster_cells
 from knotwork.operators.assignments import Assignment, assign_ends
 from knotwork.operators.graph import weighted_edges
 from knotwork.plans.checkpoints import checkpoint
@@ -133,18 +134,17 @@ class CommunityUpkeep(StreamJob):
     """Keeps Louvain communities of the growing multigraph.
 
     Beside the edges, the job stores the graph's `Cells`. A batch scores only the vertices that it
-    touches, and the communities are then built anew from the much smaller graph of cells.
+    touches, and their cells then choose among the communities. A community is put together anew
+    from its cells once over ``max_drift`` of its degree sum has arrived since that last happened.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_drift: float = MAX_DRIFT):
         super().__init__(spark, path)
+        self._max_drift = max_drift
         edge_schema = "src bigint, dst bigint, weight bigint"
         self._edges = self._table("edges", edge_schema, summed_by("src", "dst"))
         self._cell_edges = self._table("cell_edges", edge_schema)
-        self._assignment = self._table(
-            "assignment",
-            "id bigint, degree bigint, cell bigint, community bigint, modularity double",
-        )
+        self._assignment = self._table("assignment", ASSIGNMENT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = checkpoint(weighted_edges(batch))
@@ -152,11 +152,11 @@ class CommunityUpkeep(StreamJob):
         cells = known.grown(added, self._edges.unmerged(before=batch_id))
         self._edges.upsert(batch_id, added)
         self._cell_edges.replace(batch_id, cells.edges)
-        self._assignment.replace(batch_id, cluster_cells(*cells))
+        self._assignment.replace(batch_id, recluster_cells(cells, known.members, self._max_drift))
 
     def result(self) -> DataFrame:
         """``(id, community, modularity)`` for every vertex so far."""
-        return self._assignment.read().drop("degree", "cell")
+        return self._assignment.read().select("id", "community", "modularity")
 
 
 def _running_modularity(sums: DataFrame) -> DataFrame:
