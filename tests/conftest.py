@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
 from knotwork.session import build_session
+from tests.support import shapes
 from tests.support.frames import settings
-from tests.support.tables import Tables, given_tables, odd_rows, write_tables
+from tests.support.tables import Tables, given_tables, graph_rows, odd_rows, write_tables
 
 # "odd" and "empty" are built here. Any other name is a folder under TEST_DATA_DIR.
 DATASETS = os.environ.get("TEST_DATASETS", "sf0.001,odd,empty").split(",")
 
+# Graphs in which nearly all moves gain the same.
+TIED_GRAPHS = {"cube": shapes.hypercube(9), "shuffled_grid": shapes.shuffled(shapes.grid(30))}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -52,6 +56,11 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
+@pytest.fixture(scope="session", params=TIED_GRAPHS)
+def tied_tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    return write_tables(tmp_path_factory.mktemp("tied"), graph_rows(TIED_GRAPHS[request.param]))
+
+
 @pytest.fixture
 def large_joins(spark: SparkSession) -> Iterator[None]:
     """Join small data as if it were large: no lookup is broadcast, and modest keys are hot."""

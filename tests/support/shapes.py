@@ -44,6 +44,13 @@ def renamed(edges: Edges, keep_order: bool) -> Edges:
     return {tuple(sorted((name[a], name[b]))): weight for (a, b), weight in edges.items()}
 
 
+def shuffled(edges: Edges) -> Edges:
+    """The same graph with its own ids dealt out anew."""
+    old = sorted({vertex for pair in edges for vertex in pair})
+    name = dict(zip(old, random.Random(0).sample(old, len(old))))
+    return {tuple(sorted((name[a], name[b]))): weight for (a, b), weight in edges.items()}
+
+
 def ring_of_cliques(n_cliques: int, size: int) -> Edges:
     n = n_cliques * size
     edges = unit((start - 1, start % n) for start in range(size, n + 1, size))

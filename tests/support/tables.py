@@ -65,6 +65,20 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Tables:
     return Tables(str(folder))
 
 
+def graph_rows(edges: shapes.Edges) -> dict[str, list[tuple]]:
+    """Made-up tables that all hold one graph, with one subject and no supplied partition."""
+    moment = datetime(2020, 1, 1)
+    vertices = sorted({vertex for pair in edges for vertex in pair})
+    return {
+        "citations": [
+            (*pair, moment, moment + timedelta(hours=place)) for place, pair in enumerate(edges)
+        ],
+        "edge_lines": [("a.txt", number, f"{a} {b}") for number, (a, b) in enumerate(edges, 1)],
+        "weighted_links": [(*pair, 0.3) for pair in edges],
+        "papers": [(vertex, moment.date(), "optics") for vertex in vertices],
+    }
+
+
 def odd_rows() -> dict[str, list[tuple]]:
     """Made-up tables with extreme ids, a hub, nulls, copies, conflicts and awkward text."""
     chance = random.Random(7)
