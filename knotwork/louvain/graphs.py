@@ -2,7 +2,8 @@
 
 A fact is a whole number, so no decision depends on the order of a sum. The facts of a single
 graph are observed while its rows are being stored and cost no job. Those of many graphs are a
-table, so there may be any number of graphs.
+table, so there may be any number of graphs. If they are counted as few, that table is a constant
+in the plan, and choosing among them costs no job either.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
 
+# The most graphs whose facts, one short row each, are held in the plan.
+_FEW_GRAPHS = 1_000
+
 
 class Graphs(ABC):
     """A choice among the graphs of a run, which is false if it is empty.
@@ -133,17 +137,21 @@ class ManyGraphs(Graphs):
         latest = stored.compact().table.groupBy("graph").agg(*columns)
         if self.facts is None:
             facts = Lookup.of(latest)
-            return stored, ManyGraphs(facts, facts.size)
+            graphs = ManyGraphs(facts, facts.size)
+            return stored, graphs._knowing(facts.table) if graphs._are_few else graphs
         renamed = {name: f"earlier_{name}" for name in aggregates}
         known = self.facts.table.drop(*renamed.values()).withColumnsRenamed(renamed)
         facts = Lookup(known, self.facts.size).join(latest, "graph")
-        return stored, replace(self, facts=Lookup.of(facts))
+        return stored, self._knowing(facts)
 
     def where(self, condition: str) -> Graphs:
-        return replace(self, facts=Lookup.of(self.facts.compact().table.where(condition)))
+        if not self._are_few:
+            return self._knowing(self.facts.compact().table.where(condition))
+        chosen = self.facts.table.where(condition)
+        return replace(self, facts=Lookup(chosen, len(chosen.select(F.lit(1)).collect())))
 
     def within(self, others: Graphs) -> Graphs:
-        return replace(self, facts=Lookup.of(others.among(self.facts.table))) if others else others
+        return self._knowing(others.among(self.facts.table)) if others else others
 
     def total(self, name: str) -> int:
         return self.facts.compact().table.agg(F.sum(name)).first()[0] or 0
@@ -165,3 +173,15 @@ class ManyGraphs(Graphs):
 
     def __bool__(self) -> bool:
         return self.facts.size > 0
+
+    @property
+    def _are_few(self) -> bool:
+        return self.n_graphs <= _FEW_GRAPHS and Lookup(self.facts.table, self.n_graphs).is_small
+
+    def _knowing(self, facts: DataFrame) -> Graphs:
+        """The graphs that have a row in ``facts``, which is computed once."""
+        if not self._are_few:
+            return replace(self, facts=Lookup.of(facts))
+        rows = facts.toArrow()
+        constant = facts.sparkSession.createDataFrame(rows, facts.schema)
+        return replace(self, facts=Lookup(constant, rows.num_rows))
