@@ -19,6 +19,8 @@ from knotwork.louvain.level import Level
 from knotwork.louvain.mergers import merge_safely
 from knotwork.louvain.method import Stops, next_level
 from knotwork.louvain.refinement import contract_connected, descend
+from knotwork.louvain.significance import settled_copies
+from knotwork.operators.rewiring import rewired_copies
 from knotwork.plans.joins import Lookup
 from tests.support import brute_force, checks, shapes
 from tests.support.frames import assignment_frame, edge_frame, frame, keyed, sorted_rows
@@ -82,6 +84,28 @@ def test_graphs_of_one_run_do_not_affect_each_other(spark, hub_labels):
     checks.assert_good_louvain(graphs["grid"], labels["grid"], target=5)
 
 
+def test_choosing_among_graphs_is_the_same_for_few_and_for_many(spark, request):
+    rows = [(size, *edge, 1) for size in (2, 3, 4) for edge in shapes.clique(range(size))]
+    edges = frame(spark, rows, "size int, src bigint, dst bigint, weight bigint")
+
+    def choices():
+        level = Level.bottom(edges, by="size")
+        middle = level.graphs.where("n_vertices > 2").within(level.graphs.where("volume < 12"))
+        chosen = middle.among(level.vertices.table).select("graph", "id", "volume")
+        return sorted_rows(chosen), middle.total("volume"), bool(middle.where("volume > 6"))
+
+    few = choices()
+    request.getfixturevalue("large_joins")
+    assert few == choices() == ([(3, 0, 6), (3, 1, 6), (3, 2, 6)], 6, False)
+
+
+def test_settled_copies_do_not_depend_on_their_company(spark):
+    edges = edge_frame(spark, shapes.hypercube(3) | shapes.path(range(10, 200)))
+    together, n_passes = settled_copies(edges, [1, 2], seed=0)
+    alone = rewired_copies(edges, [2], n_passes, seed=0)
+    assert sorted_rows(together.where("copy_no <> 1")) == sorted_rows(alone)
+
+
 def test_run_without_a_target_ends_without_a_gaining_merger(spark):
     labels = labels_of(louvain(edge_frame(spark, WITH_HUB), target_communities=1))
     checks.assert_good_louvain(WITH_HUB, labels, target=1)
