@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
 from knotwork.session import build_session
 from tests.support import shapes
@@ -69,6 +70,12 @@ def large_joins(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def parcels_only(large_joins: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Large joins, without the kind of step that shuffles a row per edge."""
+    monkeypatch.delattr(Adjacency, "gather")
+
+
 @pytest.fixture
 def no_single_task(spark: SparkSession) -> Iterator[None]:
     """Contract components to their very end."""
