@@ -8,14 +8,14 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.operators.components import locality_keys
 from knotwork.operators.stored_graph import Graph, StoredGraph
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
-from knotwork.plans.joins import Lookup
+from knotwork.plans.joins import Lookup, salted_join
 from knotwork.plans.limits import block_sizes
 from knotwork.plans.ordering import with_running_sum
 from knotwork.plans.tasks import ship_with_tasks
@@ -35,42 +35,86 @@ def shortest_paths(edges: Graph, sources: DataFrame) -> DataFrame:
     ``next_id`` is the smallest neighbour that is one hop nearer to the source, and null at the
     source. Repeated sources count once, and those that are no vertex have no rows.
 
-    All sources are searched breadth first in the same steps. A step shuffles only the last two
-    layers, since no earlier one can border on the next.
+    All sources are searched breadth first in the same steps. Each is one of the ``bits`` of a
+    64-bit word, so one row takes all the sources of a word along an edge. A step shuffles only the
+    last two layers, since no earlier one can border on the next.
     """
     graph = StoredGraph.of(edges)
-    starts = Lookup.of(sources.select("id").distinct().join(graph.degrees.table, "id", "semi"))
-    layers = [starts.select("id AS source", "id", "0 AS hops", "bigint(NULL) AS next_id")]
-    n_pairs = max(1, starts.size) * graph.n_vertices
-    with Adjacency(graph.neighbor_rows(), 2 * graph.n_edges, n_pairs) as adjacency:
+    starts = _with_bits(sources.select("id").distinct().join(graph.degrees.table, "id", "semi"))
+    layers = [starts.select("id", "word_no", "bits", "bigint(NULL) AS next_id", "0 AS hops")]
+    n_words = max(1, math.ceil(starts.size / 64)) * graph.n_vertices
+    with Adjacency(graph.neighbor_rows(), 2 * graph.n_edges, n_words) as adjacency:
         while layers[-1].size and len(layers) <= _PLAIN_STEPS:
             known = _together(layers[-2:])
             layers.append(Lookup.of(_next_layer(adjacency, layers[-1].table, known, len(layers))))
-        if layers[-1].size:
-            far = _far_hops(graph, _together(layers[-2:]), starts.size)
-            beyond = far.where(f"hops > {_PLAIN_STEPS}")
-            steps = _one_further(adjacency, far).groupBy("source", "id", "hops").min("next_id")
-            layers.append(Lookup.of(steps.join(beyond, ["source", "id", "hops"], "semi")))
-    return _together(layers)
+    near = _per_source(layers, starts)
+    if not layers[-1].size:
+        return near
+    rest = _unfinished_part(graph, layers)
+    far = _far_hops(rest, _per_source(layers[-2:], starts), starts.size)
+    nearer = far.selectExpr("source", "id AS neighbor", "hops + 1 AS hops")
+    steps = (
+        salted_join(rest.neighbor_rows(), nearer, "neighbor")
+        .groupBy("source", "id", "hops")
+        .agg(F.expr("min(neighbor) AS next_id"))
+    )
+    beyond = far.where(f"hops > {_PLAIN_STEPS}")
+    return near.union(checkpoint(steps.join(beyond, ["source", "id", "hops"], "semi")))
+
+
+def _with_bits(ids: DataFrame) -> Lookup:
+    """``(id, word_no, bits)``, with a bit of its own for each of the distinct ids."""
+    numbered = with_running_sum(Lookup.of(ids.selectExpr("id", "1 AS n")), [], ["id"], "n")
+    bit = "shiftleft(1L, int((running - 1) % 64))"
+    return Lookup.of(numbered.selectExpr("id", "(running - 1) div 64 AS word_no", f"{bit} AS bits"))
 
 
 def _together(layers: list[Lookup]) -> DataFrame:
     return reduce(DataFrame.union, [layer.table for layer in layers])
 
 
-def _one_further(adjacency: Adjacency, reached: DataFrame) -> DataFrame:
-    gathered = adjacency.gather(reached.select("source", "id", "hops"))
-    return gathered.selectExpr("source", "id", "hops + 1 AS hops", "neighbor AS next_id")
+def _per_source(layers: list[Lookup], starts: Lookup) -> DataFrame:
+    return (
+        starts.select("id AS source", "word_no", "bits AS own_bit")
+        .join(_together(layers), "word_no")
+        .where("bits & own_bit <> 0")
+        .select("source", "id", "hops", "next_id")
+    )
 
 
 def _next_layer(adjacency: Adjacency, last: DataFrame, known: DataFrame, hops: int) -> DataFrame:
+    """Each neighbour brings the sources that are not known and that no smaller one brings.
+
+    Neighbours that bring the same ones are reduced first, so even a hub's window is short.
+    """
+    frontier = last.groupBy("id", "word_no").agg(F.expr("bit_or(bits) AS bits"))
+    in_turn = Window.partitionBy("id", "word_no").orderBy(F.asc_nulls_first("next_id"))
+    taken = F.bit_or("bits").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _one_further(adjacency, last)
-        .union(known)
-        .groupBy("source", "id")
-        .agg(F.expr("min(hops) AS hops"), F.expr("min(next_id) AS next_id"))
-        .where(f"hops = {hops}")
+        adjacency.gather(frontier)
+        .groupBy("id", "word_no", "bits")
+        .agg(F.expr("min(neighbor) AS next_id"))
+        .union(known.selectExpr("id", "word_no", "bits", "NULL"))
+        .withColumn("taken", F.coalesce(taken, F.lit(0)))
+        .selectExpr("id", "word_no", "bits & ~taken AS bits", "next_id", f"{hops} AS hops")
+        .where("next_id IS NOT NULL AND bits <> 0")
+    )
+
+
+def _unfinished_part(graph: StoredGraph, layers: list[Lookup]) -> StoredGraph:
+    """The graph without the vertices that all searches which still go on have left behind."""
+    going = Lookup.of(layers[-1].table.groupBy("word_no").agg(F.expr("bit_or(bits) AS going")))
+    passed = Lookup.of(
+        going.join(_together(layers[:-1]), "word_no")
+        .groupBy("id", "word_no", "going")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .where("going & ~bits = 0")
+        .groupBy("id")
+        .count()
+        .where(f"count = {going.size}")
     )
+    marked = passed.join_ends(graph.edges.select("src", "dst"), "left")
+    return StoredGraph.of(marked.where("coalesce(src_count, dst_count) IS NULL")["src", "dst"])
 
 
 def _far_hops(graph: StoredGraph, rim: DataFrame, n_sources: int) -> DataFrame:
