@@ -17,16 +17,12 @@ from knotwork.llm.exact_dedup import drop_exact_duplicates
 from knotwork.llm.mixing import fit_mixture
 from knotwork.llm.quality_rules import drop_low_quality
 from knotwork.llm.queries import with_bpe_digests
-from knotwork.llm.samples import labelled_sample
 from knotwork.llm.simhash import drop_near_duplicates
 from knotwork.llm.tables import LANGUAGE_WEIGHTS, default_tokenizer, language_classifier, read_table
 from knotwork.llm.token_weights import weights_in_words
 from knotwork.plans.checkpoints import checkpoint_as_table
 from knotwork.session import build_session
 
-# The labelled documents from which the ids per word of each language are learned.
-MAX_TOKEN_EXAMPLES = 2_000
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the weighed quality rules reject. Null and empty texts go; repeats fare alike."""
@@ -53,11 +49,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out and repeat rows until each language has its weight in the ids of the last stage.
 
     The total in words stays. Null and empty texts weigh nothing, and rows with equal id and text
-    are drawn alike.
+    are drawn alike. Ids per word are counted over all rows, and languages are learned from all
+    labelled documents.
     """
-    labelled = read_table(spark, sf_dir, "labels").select("doc_id").distinct()
-    examples = labelled_sample(docs.select("doc_id", "text", "lang"), labelled, MAX_TOKEN_EXAMPLES)
-    weights = weights_in_words(LANGUAGE_WEIGHTS, examples, "lang", default_tokenizer())
+    weights = weights_in_words(LANGUAGE_WEIGHTS, docs, "lang", default_tokenizer())
     return fit_mixture(docs, language_classifier(spark, sf_dir), weights).sample(docs)
 
 

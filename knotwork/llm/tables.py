@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.llm.domains import DomainClassifier, train_domain_classifier
-from knotwork.llm.samples import labelled_sample
+from knotwork.plans.joins import Lookup
+from knotwork.plans.ordering import top_per_group
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -31,15 +32,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def language_classifier(
-    spark: SparkSession, data_dir: str, max_examples: int = 10_000
-) -> DomainClassifier:
-    """Learn the languages from at most ``max_examples`` of the documents that ``labels`` covers.
+def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """Learn the languages from all the documents that ``labels`` covers, one text per id.
 
     Somebody has read these, so their ``lang`` can be trusted. Each source holds every language,
     and some documents mix them, which is why the weights are set by language and met by degree.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    labelled = read_table(spark, data_dir, "labels").select("doc_id").distinct()
-    examples = labelled_sample(docs, labelled, max_examples)
+    labelled = Lookup.of(read_table(spark, data_dir, "labels").select("doc_id").distinct())
+    examples = top_per_group(labelled.join(docs, "doc_id", "semi"), ["doc_id"], ["text"], 1)
     return train_domain_classifier(examples, list(LANGUAGE_WEIGHTS), label="lang")

@@ -1,42 +1,32 @@
 """Turn weights that are meant for token ids into weights for words, which mixing counts.
 
 A tokenizer cuts the words of some languages into far more ids than those of others. That ratio is
-fitted per domain on a bounded sample of labelled words, so that no Python runs in any task.
+counted per domain over all documents, by built-in functions, so no Python runs in any task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from knotwork.llm.columns import id_and_text
-from knotwork.llm.samples import bounded_sample
-from knotwork.llm.tokenizer_file import read_tokenizer
-from knotwork.plans.checkpoints import checkpoint_as_table
+from knotwork.llm.columns import text_or_empty, words_of
+from knotwork.llm.token_counts import id_totals
 
 
 def weights_in_words(
-    weights: Mapping[str, float],
-    examples: DataFrame,
-    label: str,
-    tokenizer_path: str,
-    max_words: int = 40_000,
+    weights: Mapping[str, float], docs: DataFrame, label: str, tokenizer_path: str
 ) -> dict[str, float]:
-    """Each weight divided by its domain's ids per word, going by at most ``max_words`` examples.
+    """Each weight divided by the ids per word of all whole texts of its domain.
 
-    ``examples`` have ``doc_id``, ``text`` and the column ``label``. A word is encoded with the
-    white space before it. A domain without an example gets the mean of all domains.
+    ``docs`` have ``text`` and the column ``label``, and are read twice. A domain without a word
+    gets the ratio of all documents together.
     """
-    texts = checkpoint_as_table(id_and_text(examples, F.col(label).alias("domain")))
-    spaced = F.posexplode(F.regexp_extract_all("text", F.lit(r"\G\s*+\S+"), 0))
-    words = texts.select("doc_id", "domain", spaced.alias("place", "word"))
-    tokenizer, sizes = Tokenizer.from_str(read_tokenizer(tokenizer_path)), defaultdict(list)
-    for _, domain, _, word in bounded_sample(words, max_words, "doc_id", "place").collect():
-        sizes[domain].append(len(tokenizer.encode(word, add_special_tokens=False)))
-    overall = [size for some in sizes.values() for size in some] or [1]
-    return {domain: weight / fmean(sizes[domain] or overall) for domain, weight in weights.items()}
+    domain = F.when(F.col(label).isin(*weights), F.col(label))
+    texts = docs.select(domain.alias("domain"), text_or_empty().alias("text"))
+    n_words = dict(texts.groupBy("domain").agg(F.sum(F.size(words_of(F.col("text"))))).collect())
+    n_ids = dict(id_totals(texts, "domain", tokenizer_path).collect())
+    ratios = {name: n_ids[name] / n for name, n in n_words.items() if n}
+    overall = sum(n_ids.values()) / sum(n_words.values()) if ratios else 1
+    return {name: weight / ratios.get(name, overall) for name, weight in weights.items()}
