@@ -93,9 +93,8 @@ def sweep(
         everyone = Lookup(state, start.size)
         if fixed is not None:
             everyone = Lookup(state.union(fixed.table.select(columns)), start.size + fixed.size)
-        offered = offers(everyone.compact(), by, pace.penalty(n_done))
         judged, measured = graphs.measure(
-            compare_offers(adjacency.gather(offered), by),
+            compare_all_offers(adjacency, everyone.compact(), by, pace.penalty(n_done)),
             promised=f"sum(if(is_tempted, greatest({ADVANTAGE}, 0), 0))",
             **dict.fromkeys(["reached"] if n_done else ["reached", "at_start"], f"sum({OWN_TERM})"),
         )
@@ -120,14 +119,21 @@ def offers(state: Lookup, by: Sequence[str] = (), penalty: float | None = None)
     Prices are exact unless there is a ``penalty``. It is applied here, before the join, so the
     code that Spark generates for the work per edge is the same in every sweep.
     """
-    factor = "1" if penalty is None else f"{penalty}D"
     return with_community_totals(state, by, total="sum(degree)").selectExpr(
-        *by,
-        "id",
-        "community",
-        "total",
-        f"{factor} * total AS price",
-        f"{factor} * (total - degree) AS own_price",
+        *by, "id", "community", "total", *_prices(penalty)
+    )
+
+
+def compare_all_offers(
+    adjacency: Adjacency, state: Lookup, by: Sequence[str] = (), penalty: float | None = None
+) -> DataFrame:
+    """`compare_offers` for every vertex. Offers that are shuffled are priced on arrival."""
+    offered = offers(state, by, penalty)
+    if adjacency.is_broadcast:
+        return compare_offers(adjacency.gather(offered), by)
+    return adjacency.reduce(
+        offered.drop("price", "own_price"),
+        lambda rows, keys: compare_offers(rows.selectExpr("*", *_prices(penalty)), [*by, *keys]),
     )
 
 
@@ -165,6 +171,11 @@ def compare_offers(gathered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _prices(penalty: float | None) -> list[str]:
+    factor = "1" if penalty is None else f"{penalty}D"
+    return [f"{factor} * total AS price", f"{factor} * (total - degree) AS own_price"]
+
+
 def _moved(seed: int) -> str:
     """SQL for the next ``community``. Between two lone vertices, moves go only one way."""
     both = "(community, rival.community)"
