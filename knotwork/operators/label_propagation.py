@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,14 @@ def label_propagation(edges: Graph, n_steps: int = 10) -> DataFrame:
     labels = singleton_communities(graph.degrees.table)
     with graph.adjacency() as adjacency:
         for _ in range(n_steps):
-            labels = checkpoint(
-                adjacency.gather(labels)
-                .groupBy("id", "community")
-                .agg(F.expr("count(1) AS votes"))
-                .groupBy("id")
-                .agg(F.expr("max(struct(votes, community)).community AS community"))
-            )
+            labels = checkpoint(adjacency.reduce(labels, _commonest_label))
     return labels
+
+
+def _commonest_label(gathered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        gathered.groupBy("id", *keys, "community")
+        .agg(F.expr("count(1) AS votes"))
+        .groupBy("id", *keys)
+        .agg(F.expr("max(struct(votes, community)).community AS community"))
+    )
