@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.pairs import from_both_ends, unordered_pair
 from knotwork.operators.stored_graph import Graph, StoredGraph
+from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.checkpoints import checkpoint
 from knotwork.plans.joins import Lookup, grid_join
+from knotwork.plans.limits import partitions_for
 from knotwork.plans.ordering import top_per_group
 
 # Neighbours of equal degree are told apart by this many hash classes.
@@ -73,20 +75,35 @@ def pair_similarity(edges: Graph, pairs: DataFrame) -> DataFrame:
 
 def link_suggestions(edges: DataFrame, ids: DataFrame, n_suggestions: int = 10) -> DataFrame:
     """``(id, place, candidate, n_common)``: the missing edges that would close most triangles."""
-    stored = checkpoint(edges.select("src", "dst"))
-    rows = stored.select(from_both_ends())
+    graph = StoredGraph.of(edges.select("src", "dst"))
+    rows = graph.neighbor_rows()
     first_hop = Lookup.of(Lookup.of(ids.select("id").distinct()).join(rows, "id", "semi"))
-    counts = (
-        first_hop.join(rows.withColumnRenamed("id", "candidate"), "neighbor")
+    with Adjacency(rows, 2 * graph.n_edges, first_hop.size) as adjacency:
+        missing = (
+            _walks(graph, adjacency, first_hop)
+            .groupBy("id", "candidate")
+            .agg(F.expr("count(1) AS n_common"), F.expr("max(is_direct) AS is_linked"))
+            .where("NOT is_linked")
+        )
+        best = top_per_group(missing, ["id"], [F.desc("n_common"), "candidate"], n_suggestions)
+        return checkpoint(best.select("id", "place", "candidate", "n_common"))
+
+
+def _walks(graph: StoredGraph, adjacency: Adjacency, first_hop: Lookup) -> DataFrame:
+    """``(id, candidate, is_direct)`` for every walk of one or two edges to another vertex.
+
+    A hub fans few rows out into very many walks. They are counted beforehand and dealt over
+    partitions of bounded size, so the task that lists them never has to hold them.
+    """
+    middles = first_hop.table.selectExpr("id AS origin", "neighbor AS id")
+    n_walks = graph.degrees.join(middles, "id").agg(F.sum("degree")).first()[0] or 0
+    return (
+        adjacency.gather(middles)
+        .selectExpr("origin AS id", "id AS candidate", "false AS is_direct")
         .where("candidate <> id")
-        .groupBy("id", "candidate")
-        .agg(F.count("*").alias("n_common"))
-    )
-    missing = counts.join(
-        first_hop.table.withColumnRenamed("neighbor", "candidate"), ["id", "candidate"], "anti"
+        .union(first_hop.table.selectExpr("id", "neighbor", "true"))
+        .repartition(partitions_for(graph.edges.sparkSession, n_walks), "candidate", "id")
     )
-    best = top_per_group(missing, ["id"], [F.desc("n_common"), "candidate"], n_suggestions)
-    return best.select("id", "place", "candidate", "n_common")
 
 
 def similar_vertices(edges: Graph, min_jaccard: float = 0.5, min_common: int = 5) -> DataFrame:
