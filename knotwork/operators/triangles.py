@@ -16,11 +16,14 @@ from knotwork.operators.dense_cores import MIN_SAVED_ENTRIES, core_triangle_coun
 from knotwork.operators.stored_graph import Graph, StoredGraph
 from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
-from knotwork.plans.limits import ELEMENTS_PER_ROW
+from knotwork.plans.limits import ELEMENTS_PER_ROW, MAX_PARTITION_ROWS, partitions_for
 
 # The vertices that close a triangle on a row of `_meet_lists`.
 _APEXES = "array_intersect(b_out, a_out)"
 
+# If the average edge lies in a list longer than this, many edges of a list share a block.
+_LONG_LIST = 16
+
 
 def out_lists(graph: StoredGraph, value: str | None = None) -> Lookup:
     """``(id, out)``: the higher neighbours of each vertex that has any, lowest first.
@@ -32,8 +35,9 @@ def out_lists(graph: StoredGraph, value: str | None = None) -> Lookup:
 
 def triangles(edges: Graph) -> DataFrame:
     """Every triangle once, as ``id_a < id_b < id_c``."""
+    graph = StoredGraph.of(edges)
     return (
-        _meet_lists(out_lists(StoredGraph.of(edges)))
+        _meet_lists(graph, out_lists(graph))
         .selectExpr("a", "b", f"explode({_APEXES}) AS c")
         .selectExpr(
             "least(a, b, c) AS id_a",
@@ -45,8 +49,8 @@ def triangles(edges: Graph) -> DataFrame:
 
 def apex_lists(edges: Graph) -> DataFrame:
     """``(a, b, apexes)``: every triangle once, as an apex over its two lowest vertices."""
-    met = _meet_lists(out_lists(StoredGraph.of(edges)))
-    return met.selectExpr("a", "b", f"{_APEXES} AS apexes")
+    graph = StoredGraph.of(edges)
+    return _meet_lists(graph, out_lists(graph)).selectExpr("a", "b", f"{_APEXES} AS apexes")
 
 
 def triangles_with_values(edges: Graph, value: str) -> DataFrame:
@@ -54,8 +58,9 @@ def triangles_with_values(edges: Graph, value: str) -> DataFrame:
 
     The values travel in the out-lists, so triangles are never joined back to the edges.
     """
+    graph = StoredGraph.of(edges)
     return (
-        _meet_lists(out_lists(StoredGraph.of(edges), value))
+        _meet_lists(graph, out_lists(graph, value))
         .selectExpr("*", f"explode({_APEXES}) AS c")
         .selectExpr(
             "a",
@@ -78,7 +83,7 @@ def triangle_counts(edges: Graph) -> DataFrame:
     core = dense_core(graph, lists) if n_entries > MIN_SAVED_ENTRIES * graph.n_edges else None
     # The two ends of an edge lie in all the triangles found on it, and each apex in one.
     credits = (
-        _meet_lists(lists, skipped=core)
+        _meet_lists(graph, lists, skipped=core)
         .selectExpr("a", "b", f"{_APEXES} AS apexes")
         .selectExpr("posexplode(concat(array(a, b), apexes)) AS (place, id)", "size(apexes) AS n")
         .selectExpr("id", "if(place < 2, n, 1L) AS triangles")
@@ -161,7 +166,7 @@ def _measured_out_lists(graph: StoredGraph, value: str | None = None) -> tuple[L
     return Lookup(stored, size), measured["n_entries"]
 
 
-def _meet_lists(lists: Lookup, skipped: Lookup | None = None) -> DataFrame:
+def _meet_lists(graph: StoredGraph, lists: Lookup, skipped: Lookup | None = None) -> DataFrame:
     """Each edge from ``a`` up to ``b``, with the lists of both as ``a_<list>`` and ``b_<list>``.
 
     Only a vertex above ``b`` can close a triangle here, so the lists of ``a`` are cut to start at
@@ -169,7 +174,41 @@ def _meet_lists(lists: Lookup, skipped: Lookup | None = None) -> DataFrame:
     """
     names = lists.table.columns[1:]
     lows = lists.table if skipped is None else skipped.join(lists.table, "id", "anti")
-    edges = lows.selectExpr(
-        "id AS a", "posexplode(slice(out, 1, size(out) - 1)) AS (place, b)", *names
-    ).selectExpr("a", "b", *[f"slice({name}, place + 1, size(out)) AS a_{name}" for name in names])
-    return lists.select("id AS b", *[f"{name} AS b_{name}" for name in names]).join(edges, "b")
+    highs = lists.select("id AS b", *[f"{name} AS b_{name}" for name in names])
+    if lists.is_small or not _suits_blocks(graph, lists):
+        return highs.join(_listed_edges(lows, names), "b")
+
+    n_blocks = partitions_for(lows.sparkSession, lists.size)
+    block = f"int(pmod(xxhash64(b), {n_blocks}))"
+    tails = _tails_per_block(lows, names, block).repartitionById(n_blocks, "block")
+    held = highs.table.withColumn("block", F.expr(block)).repartitionById(n_blocks, "block")
+    edges = _listed_edges(tails, names, "block").where(f"block = {block}")
+    return edges.join(held.hint("shuffle_hash"), ["block", "b"]).drop("block")
+
+
+def _listed_edges(lows: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    tails = [f"slice({name}, place + 1, size(out)) AS a_{name}" for name in names]
+    return lows.selectExpr(
+        "id AS a", "posexplode(slice(out, 1, size(out) - 1)) AS (place, b)", *names, *kept
+    ).selectExpr("a", "b", *tails, *kept)
+
+
+def _suits_blocks(graph: StoredGraph, lists: Lookup) -> bool:
+    """Whether the lists are long, and no vertex has more edges than one block should get."""
+    n_entries = lists.table.selectExpr("sum(pow(size(out), 2))").first()[0] or 0
+    is_dense = n_entries > _LONG_LIST * graph.n_edges
+    return is_dense and graph.degrees.table.where(f"degree > {MAX_PARTITION_ROWS}").isEmpty()
+
+
+def _tails_per_block(lows: DataFrame, names: Sequence[str], block: str) -> DataFrame:
+    """The lists once for each ``block`` of their members ``b``, from the first of those on.
+
+    Shuffled once per edge instead, a long list would cost the square of its length.
+    """
+    first = "int(array_position(blocks, block))"
+    return (
+        lows.selectExpr("*", f"transform(slice(out, 1, size(out) - 1), b -> {block}) AS blocks")
+        .selectExpr("*", "explode_outer(array_distinct(blocks)) AS block")
+        .where("block IS NOT NULL")
+        .selectExpr("id", "block", *[f"slice({n}, {first}, size(out)) AS {n}" for n in names])
+    )
