@@ -4,6 +4,9 @@ Every vertex learns the first vertex, in a hashed order, that it reaches and the
 it. Where both are the same, it lies in that vertex's group. Members of any other group agree on
 both too, so an edge whose ends disagree is on no cycle. Dropping those splits the graph, and the
 search goes on in all pieces at once under a fresh order (after Yan et al. 2014).
+
+A large graph is first searched from a few *pivots* only, its best connected vertices (Slota,
+Rajamanickam and Madduri 2014). Their marks fit a byte, and they find the giant groups.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from knotwork.operators.graph import vertices
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import partitions_for
+from knotwork.plans.polls import Poll, suits_poll
 from knotwork.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,12 +34,18 @@ ship_with_tasks(__name__)
 # Trimming goes on for as long as it removes this share of the edges.
 _WORTH_TRIMMING = 0.05
 
+# New pivots are chosen for as long as they rule out this share of the edges.
+_WORTH_PIVOTS = 0.25
+
 # Marks that still spread after this many steps are following long paths.
 _PLAIN_STEPS = 6
 
 # Stands in a task for a vertex with nothing new to pass on; it lowers no mark.
 _NO_MARK = 2**63 - 1
 
+# The marks of pivots go from 2 up, and the highest wins. The mark 1 stands for no pivot.
+_N_PIVOTS = 126
+
 
 def cycle_groups(raw: DataFrame) -> DataFrame:
     """``(id, cycle_group, n_members, n_edges)``; a group is named after its smallest id.
@@ -45,6 +55,12 @@ def cycle_groups(raw: DataFrame) -> DataFrame:
     """
     remaining = arcs = Lookup.of(raw.where("src <> dst").select("src", "dst").distinct())
     found = arcs.table.limit(0).toDF("id", "community")
+    while suits_poll(remaining):
+        n_before = remaining.size
+        giants, remaining = _around_pivots(remaining)
+        found = found.union(giants)
+        if remaining.size > (1 - _WORTH_PIVOTS) * n_before:
+            break
     for seed in itertools.count():
         remaining = _trim(remaining)
         if not remaining.size:
@@ -72,6 +88,62 @@ def cycle_groups(raw: DataFrame) -> DataFrame:
     )
 
 
+def _around_pivots(arcs: Lookup) -> tuple[DataFrame, Lookup]:
+    """``(id, community)`` for whole groups of pivots, and the edges that may lie on other cycles.
+
+    The same steps spread the marks and trim the graph. While marks still spread along long paths,
+    the members of a group may disagree, and then only the trimming counts.
+    """
+    with Poll(arcs, ["src", "dst"]) as poll:
+        pivots = _pivots(poll)
+        outcome = poll.settle(lambda ids, _: _own_marks(ids, pivots), _pass_marks, _take_marks)
+        marks = checkpoint(
+            outcome.values.selectExpr("id", "value div 256 AS ahead", "value % 256 AS behind")
+        )
+    if outcome.n_risen:
+        marks = marks.selectExpr("id", "1L AS ahead", "1L AS behind")
+    is_settled = F.expr("ahead = behind AND ahead > 1")
+    found = label_by_smallest_member(marks.where(is_settled).selectExpr("id", "ahead AS community"))
+    undecided = Lookup.of(marks.where(~is_settled)).join_ends(arcs.table)
+    agreeing = undecided.where("src_ahead = dst_ahead AND src_behind = dst_behind")
+    return found, Lookup.of(agreeing["src", "dst"])
+
+
+def _pivots(poll: Poll) -> list[int]:
+    """The vertices with the most edges in their poorer direction, the best one last."""
+
+    def fewer(values: np.ndarray, ends: np.ndarray, sides: np.ndarray, counts: np.ndarray):
+        n_edges = [np.bincount(ends, counts * (sides == side), len(values)) for side in (1, 2)]
+        return np.minimum(*n_edges).astype(np.int64)
+
+    rated = poll.settle(lambda ids, _: 0 * ids, lambda _: np.array([[1], [2]]), fewer, n_steps=1)
+    best = rated.values.orderBy(F.desc("value"), "id").limit(_N_PIVOTS).collect()
+    return [row.id for row in reversed(best)]
+
+
+def _own_marks(ids: np.ndarray, pivots: list[int]) -> np.ndarray:
+    """A vertex's value is ``256 * ahead + behind``, or 0 once it is trimmed."""
+    marks = np.ones_like(ids)
+    for place in np.flatnonzero(np.isin(ids, pivots)):
+        marks[place] = 2 + pivots.index(ids[place])
+    return marks << 8 | marks
+
+
+def _pass_marks(values: np.ndarray) -> np.ndarray:
+    """An edge gives its start the mark ahead as an even vote, and its end the one behind as odd."""
+    src, dst = values
+    return np.stack([2 * (dst >> 8), 2 * (src & 255) + 1]) * values.all(axis=0)
+
+
+def _take_marks(values: np.ndarray, ends: np.ndarray, votes: np.ndarray, _: object) -> np.ndarray:
+    """Keep the highest marks. A vertex that hears from just one direction is trimmed."""
+    heard = np.zeros(2 * len(values), np.int64)
+    np.maximum.at(heard, 2 * ends + (votes & 1), votes >> 1)
+    ahead, behind = heard[::2], heard[1::2]
+    marks = np.maximum(ahead, values >> 8) << 8 | np.maximum(behind, values & 255)
+    return np.where((ahead > 0) & (behind > 0), marks, 0)
+
+
 def _trim(arcs: Lookup) -> Lookup:
     """Drop the edges of vertices that cite nothing or that nothing cites, while that pays."""
     while arcs.size:
