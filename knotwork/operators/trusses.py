@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from knotwork.operators.triangles import triangles_with_values
 from knotwork.plans.checkpoints import checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import partitions_for
+from knotwork.plans.polls import Poll, suits_poll
+from knotwork.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _SIDES = ("ab", "ac", "bc")
 
@@ -74,23 +79,17 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     the edge's triangles until none changes (Sariyüce, Seshadhri and Pinar 2018). All values of
     ``k`` settle at the same time. Once few bounds are too high, a step shuffles only the
     triangles around those edges, and now and then chains of single drops are followed.
+    Many triangles first settle their bounds in a `Poll`, which leaves only long chains to that.
     """
     numbered, listed = _numbered_triangles(edges)
     intact = Lookup.of(listed.select("a", *_SIDES))
-    bounds = Lookup.of(_count_sides(intact.table).toDF("id", "bound"))
-    while True:
-        judged, too_high = _with_frontier(_judge_bounds(_with_strength(intact.table, bounds)))
-        if too_high.size <= _FEW_TOO_HIGH * judged.size:
-            break
-        bounds = judged.select("id", "h_index AS bound")
-    for step in itertools.count(1):
-        if not too_high.size:
-            break
-        if step % _PLAIN_LOWERINGS == 0:
-            fallen = _follow_equal_bounds(intact, judged)
-            too_high = Lookup.of(fallen.union(too_high.table).distinct())
-        judged, too_high = _with_frontier(_lower_frontier(intact, judged, too_high))
-    return numbered.join(judged.table, "id", "left").selectExpr(
+    if suits_poll(intact):
+        bounds, are_final = _polled_bounds(intact)
+    else:
+        bounds, are_final = Lookup.of(_count_sides(intact.table).toDF("id", "bound")), False
+    if not are_final:
+        bounds = _final_bounds(intact, bounds)
+    return numbered.join(bounds.table, "id", "left").selectExpr(
         "src", "dst", "coalesce(bound, 0) + 2 AS truss_number"
     )
 
@@ -123,6 +122,45 @@ def _count_sides(listed: DataFrame) -> DataFrame:
     return sides.groupBy("id").agg(F.expr("count(1) AS n"))
 
 
+def _polled_bounds(intact: Lookup) -> tuple[Lookup, bool]:
+    """Upper bounds ``(id, bound)``, lowered where the triangles lie, and whether they are final."""
+    with Poll(intact, _SIDES) as poll:
+        outcome = poll.settle(lambda _, n: n, lambda bounds: bounds.min(axis=0), _h_indexes)
+        return Lookup.of(outcome.values.toDF("id", "bound")), not outcome.n_fallen
+
+
+def _h_indexes(
+    bounds: np.ndarray, edges: np.ndarray, strengths: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The new bounds of some edges, from how many triangles of each strength they lie in."""
+    too_high = np.bincount(edges, counts * (strengths == bounds[edges]), len(bounds)) < bounds
+    chosen = np.flatnonzero(too_high[edges])
+    chosen = chosen[np.lexsort((-strengths[chosen], edges[chosen]))]
+    edges, strengths, counts = edges[chosen], strengths[chosen], counts[chosen]
+    running = counts.cumsum()
+    reach = running - (running - counts)[edges.searchsorted(edges)]
+    lowered = np.where(too_high, 0, bounds)
+    np.maximum.at(lowered, edges, np.minimum(strengths, reach))
+    return lowered
+
+
+def _final_bounds(intact: Lookup, bounds: Lookup) -> Lookup:
+    """Lower the upper bounds ``(id, bound)`` until none is too high, however long that takes."""
+    while True:
+        judged, too_high = _with_frontier(_judge_bounds(_with_strength(intact.table, bounds)))
+        if too_high.size <= _FEW_TOO_HIGH * judged.size:
+            break
+        bounds = judged.select("id", "h_index AS bound")
+    for step in itertools.count(1):
+        if not too_high.size:
+            break
+        if step % _PLAIN_LOWERINGS == 0:
+            fallen = _follow_equal_bounds(intact, judged)
+            too_high = Lookup.of(fallen.union(too_high.table).distinct())
+        judged, too_high = _with_frontier(_lower_frontier(intact, judged, too_high))
+    return judged
+
+
 def _with_strength(listed: DataFrame, bounds: Lookup) -> DataFrame:
     weakest = F.least(*[f"{side}_bound" for side in _SIDES])
     return bounds.join_ends(listed, ends=_SIDES).withColumn("strength", weakest)
