@@ -43,11 +43,17 @@ def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
     (Cohen 2008). Triangles are listed and counted once. Then edges with too few fall, and just
     the triangles that this breaks are subtracted. As soon as few edges fall, a step only reads
     the large tables and shuffles nothing but the losses.
+    Many triangles are first peeled in a `Poll`, which leaves only long chains to that.
     """
     if k < 3:
         raise ValueError(f"A truss needs k of at least 3, not {k}.")
     numbered, listed = _numbered_triangles(edges)
     intact = Lookup.of(listed.select("a", *_SIDES))
+    if suits_poll(intact):
+        standing, is_truss = _polled_support(intact, k)
+        if is_truss:
+            return numbered.join(standing.table, "id").select("src", "dst", "triangles")
+        intact = Lookup.of(standing.select("id").join_ends(intact.table, ends=_SIDES))
     counted = _count_sides(intact.table).selectExpr("id", f"n - {k - 2} AS slack")
     has_long_chains = False
     while True:
@@ -122,6 +128,21 @@ def _count_sides(listed: DataFrame) -> DataFrame:
     return sides.groupBy("id").agg(F.expr("count(1) AS n"))
 
 
+def _polled_support(intact: Lookup, k: int) -> tuple[Lookup, bool]:
+    """``(id, triangles)`` of the edges left by peeling in place, and whether that has ended."""
+
+    def if_enough(n_triangles: np.ndarray) -> np.ndarray:
+        return np.where(n_triangles >= k - 2, n_triangles, 0).astype(np.int64)
+
+    with Poll(intact, _SIDES) as poll:
+        outcome = poll.settle(
+            lambda _, n_triangles: if_enough(n_triangles),
+            lambda support: support.all(axis=0),
+            lambda support, edges, _, counts: if_enough(np.bincount(edges, counts, len(support))),
+        )
+        return Lookup.of(outcome.values.toDF("id", "triangles")), not outcome.n_fallen
+
+
 def _polled_bounds(intact: Lookup) -> tuple[Lookup, bool]:
     """Upper bounds ``(id, bound)``, lowered where the triangles lie, and whether they are final."""
     with Poll(intact, _SIDES) as poll:

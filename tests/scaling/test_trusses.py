@@ -30,3 +30,9 @@ def test_truss_numbers_by_polling(spark, polled):
         expected |= dict.fromkeys(brute_force.truss(EDGES, k), k)
     found = trusses.truss_numbers(edge_frame(spark, EDGES))
     assert sorted_rows(found) == sorted((*edge, k) for edge, k in expected.items())
+
+
+@pytest.mark.parametrize("k", [4, 40])
+def test_truss_edges_by_polling(spark, polled, k):
+    expected = sorted((*edge, n) for edge, n in brute_force.truss(EDGES, k).items())
+    assert sorted_rows(trusses.truss_edges(edge_frame(spark, EDGES), k)) == expected
