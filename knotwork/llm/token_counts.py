@@ -11,7 +11,8 @@ import re
 import zlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.columns import once, text_or_empty
@@ -45,14 +46,16 @@ def id_totals(docs: DataFrame, by: str, tokenizer_path: str) -> DataFrame:
         .select(by, F.explode(pieces).alias("_piece"))
         .groupBy("_piece", by)
         .agg(F.count("*").alias("_n"))
+        .withColumn("_maps", _rank_maps(docs.sparkSession, merges))
+        .select(by, "_n", _n_ids(F.col("_piece"), F.col("_maps"), len(merges)).alias("_each"))
         .groupBy(by)
-        .agg(F.sum(F.col("_n") * _n_ids(F.col("_piece"), merges)).alias("n_ids"))
+        .agg(F.expr("sum(_n * _each) AS n_ids"))
     )
 
 
-def _n_ids(piece: Column, merges: Sequence[Sequence[str]]) -> Column:
+def _n_ids(piece: Column, maps: Column, n_merges: int) -> Column:
     """Make the earliest merge that applies until none does. A symbol is its bytes as ``(hex)``."""
-    rank_of = _ranks(merges)
+    rank_of = _ranks(maps, n_merges)
 
     def state(symbols: Column, is_final: bool) -> Column:
         return F.struct(symbols.alias("symbols"), F.lit(is_final).alias("is_final"))
@@ -67,7 +70,7 @@ def _n_ids(piece: Column, merges: Sequence[Sequence[str]]) -> Column:
     def merged(symbols: Column, merge: Column) -> Column:
         joined = F.replace(merge["pair"], F.lit(") ("), F.lit(""))
         fewer = F.split(F.replace(F.array_join(symbols, " "), merge["pair"], joined), " ")
-        applies = merge["rank"] < len(merges)
+        applies = merge["rank"] < n_merges
         return F.when(applies, state(fewer, False)).otherwise(state(symbols, True))
 
     def step(so_far: Column, _: Column) -> Column:
@@ -80,16 +83,27 @@ def _n_ids(piece: Column, merges: Sequence[Sequence[str]]) -> Column:
     return F.size(F.aggregate(steps, state(single_bytes, False), step)["symbols"])
 
 
-def _ranks(merges: Sequence[Sequence[str]]) -> Callable[[Column], Column]:
-    """Looks up the place of two symbols among the merges, which is past the last if not there."""
+def _rank_maps(spark: SparkSession, merges: Sequence[Sequence[str]]) -> Column:
+    """The place of each pair of symbols among the merges, as an array of maps.
+
+    It is a subquery. A literal would be spelled out in every description of the plan, of which
+    Spark's driver makes and keeps many.
+    """
     maps = [{} for _ in range(len(merges) // _MERGES_PER_MAP + 1)]
     for rank, tokens in enumerate(merges):
         pair = " ".join(f"({token.translate(_HEX_OF_LETTER)})" for token in tokens)
         maps[zlib.crc32(pair.encode()) % len(maps)][pair] = rank
-    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
+    row = pa.array([maps], pa.list_(pa.map_(pa.string(), pa.int32())))
+    return spark.createDataFrame(pa.table({"maps": row})).scalar()
+
+
+def _ranks(maps: Column, n_merges: int) -> Callable[[Column], Column]:
+    """Looks up the place of two symbols among the merges, which is past the last if not there."""
 
     def rank_of(pair: Column) -> Column:
-        ranks = F.get(table, (F.crc32(pair.cast("binary")) % len(maps)).cast("int"))
-        return F.coalesce(F.try_element_at(ranks, pair), F.lit(len(merges)))
+        place = F.crc32(pair.cast("binary")) % (n_merges // _MERGES_PER_MAP + 1)
+        # Read in this one place only, the maps are not copied into each row.
+        ranks = F.get(maps, place.cast("int"))
+        return F.coalesce(F.try_element_at(ranks, pair), F.lit(n_merges))
 
     return rank_of

@@ -29,6 +29,14 @@ def test_ids_are_counted_like_the_tokenizer_without_python(spark, tokenizer, cap
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_merges_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, capsys):
+    docs = frame(spark, [(0, "a few words")], "n bigint, text string")
+    id_totals(docs, "n", tables.default_tokenizer()).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert "_maps" not in plan
+
+
 def test_every_word_counts_towards_the_ids_per_word(spark, tokenizer):
     texts = {"en": prose(1, 100_000), "de": "Donaudampfschifffahrt"}
     rows = [(n, lang, text) for n, (lang, text) in enumerate(texts.items())]
