@@ -10,7 +10,6 @@ member before it sends them, so the rows of a hub never meet in one task.
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
 from knotwork.plans.limits import TASK_EDGES, partitions_for
+from knotwork.plans.parcels import home_of, pack, runs_of, unpack
 from knotwork.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -44,9 +44,6 @@ _OWN = -1
 _PARCELS = "home int, sender int, data binary"
 _OFFERS = f"{_PARCELS}, n_risen bigint, n_fallen bigint"
 
-# Before each packed array: its length, the bytes per number, and the compressed size.
-_HEADER = "<IBI"
-
 
 class Outcome(NamedTuple):
     """``(id, value)`` for the values other than 0, and how many the last step raised or lowered."""
@@ -138,15 +135,14 @@ def _index_blocks(
     for number, rows in enumerate(_cut(batches, n_rows)):
         block = TaskContext.get().partitionId() + number * stride
         ids, cells, counts = np.unique(rows.ravel(), return_inverse=True, return_counts=True)
-        hashes = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        shelves = hashes.astype(np.int64) * n_shelves >> 32
+        shelves = home_of(ids, n_shelves)
         order, sizes = np.argsort(shelves, kind="stable"), np.bincount(shelves)
         slots = np.argsort(order)[cells].reshape(rows.shape)
         requests = [
-            (shelf, block, _pack(np.diff(ids[order[part]], prepend=0), counts[order[part]]))
-            for shelf, part in _parts(sizes)
+            (shelf, block, pack(np.diff(ids[order[part]], prepend=0), counts[order[part]]))
+            for shelf, part in runs_of(sizes)
         ]
-        yield from _parcels([(block, _OWN, _pack(sizes, *slots)), *requests]).to_batches()
+        yield from _parcels([(block, _OWN, pack(sizes, *slots)), *requests]).to_batches()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[np.ndarray]:
@@ -169,26 +165,26 @@ def _index_shelf(requests: pa.Table) -> pa.Table:
     wanted = [gaps.cumsum() for gaps, _ in opened.values()]
     ids, places = np.unique(np.concatenate(wanted), return_inverse=True)
     n_rows = np.bincount(places, np.concatenate([counts for _, counts in opened.values()]))
-    routes = _pack(list(opened), list(map(len, wanted)), np.diff(places, prepend=0) % len(ids))
-    members = _pack(np.diff(ids, prepend=0), n_rows)
+    routes = pack(list(opened), list(map(len, wanted)), np.diff(places, prepend=0) % len(ids))
+    members = pack(np.diff(ids, prepend=0), n_rows)
     return pa.table({"home": requests["home"][:1], "routes": [routes], "members": [members]})
 
 
 def _routes(shelf: pa.Table, n_members: int) -> dict[int, np.ndarray]:
     """For each block, the places on the shelf of the members that it needs."""
-    blocks, sizes, gaps = _unpack(shelf["routes"][0])
+    blocks, sizes, gaps = unpack(shelf["routes"][0])
     places = gaps.cumsum() % n_members
-    return {int(blocks[number]): places[part] for number, part in _parts(sizes)}
+    return {int(blocks[number]): places[part] for number, part in runs_of(sizes)}
 
 
 def _begin(start: Start, shelf: pa.Table) -> pa.Table:
-    gaps, n_rows = _unpack(shelf["members"][0])
+    gaps, n_rows = unpack(shelf["members"][0])
     values = start(gaps.cumsum(), n_rows)
     return _offers(shelf, _routes(shelf, len(values)), values, values)
 
 
 def _cast_votes(vote: Vote, block: pa.Table, offers: pa.Table) -> pa.Table:
-    sizes, *columns = _unpack(block["data"][0])
+    sizes, *columns = unpack(block["data"][0])
     slots, ends = np.stack(columns), sizes.cumsum()
     values = np.concatenate([offered for (offered,) in _opened(offers).values()])
     votes = np.broadcast_to(vote(values[slots]), slots.shape)
@@ -197,8 +193,8 @@ def _cast_votes(vote: Vote, block: pa.Table, offers: pa.Table) -> pa.Table:
     slots, votes = keys >> n_bits, keys & (1 << n_bits) - 1
     sender, firsts = block["home"][0].as_py(), ends - sizes
     return _parcels(
-        (home, sender, _pack(np.diff(slots[part], prepend=firsts[home]), votes[part], counts[part]))
-        for home, part in _parts(np.diff(slots.searchsorted(ends), prepend=0))
+        (home, sender, pack(np.diff(slots[part], prepend=firsts[home]), votes[part], counts[part]))
+        for home, part in runs_of(np.diff(slots.searchsorted(ends), prepend=0))
     )
 
 
@@ -216,26 +212,19 @@ def _offers(
 ) -> pa.Table:
     """The shelf's own parcel, which also counts the changes, and one for each block."""
     home, nothing = shelf["home"][0].as_py(), [0] * len(routes)
-    offers = [(block, home, _pack(after[places])) for block, places in routes.items()]
+    offers = [(block, home, pack(after[places])) for block, places in routes.items()]
     return (
-        _parcels([(home, _OWN, _pack(after)), *offers])
+        _parcels([(home, _OWN, pack(after)), *offers])
         .append_column("n_risen", pa.array([int((after > before).sum()), *nothing]))
         .append_column("n_fallen", pa.array([int((after < before).sum()), *nothing]))
     )
 
 
 def _list_values(shelf: pa.Table, kept: pa.Table) -> pa.Table:
-    (gaps, _), (values,) = _unpack(shelf["members"][0]), _unpack(kept["data"][0])
+    (gaps, _), (values,) = unpack(shelf["members"][0]), unpack(kept["data"][0])
     return pa.table({"id": gaps.cumsum(), "value": values}).filter(values != 0)
 
 
-def _parts(sizes: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """The number and the place of each of some consecutive runs that is not empty."""
-    for number, (size, end) in enumerate(zip(sizes.tolist(), sizes.cumsum().tolist())):
-        if size:
-            yield number, slice(end - size, end)
-
-
 def _parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
     schema = pa.schema({"home": pa.int32(), "sender": pa.int32(), "data": pa.binary()})
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -244,31 +233,4 @@ def _parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
 def _opened(parcels: pa.Table) -> dict[int, list[np.ndarray]]:
     """The arrays from each sender, by ascending sender."""
     senders, data = parcels["sender"].to_pylist(), parcels["data"]
-    return {senders[row]: _unpack(data[row]) for row in np.argsort(senders).tolist()}
-
-
-def _pack(*arrays: Sequence[int] | np.ndarray) -> bytes:
-    """Compress whole numbers. Their bytes are grouped by significance, and unused ones dropped."""
-    parts = []
-    for array in arrays:
-        numbers = np.ascontiguousarray(array, "<i8")
-        width = math.ceil(int(numbers.view("<u8").max(initial=1)).bit_length() / 8)
-        planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
-        data = pa.compress(planes.tobytes(), "zstd", asbytes=True)
-        parts += [struct.pack(_HEADER, len(numbers), width, len(data)), data]
-    return b"".join(parts)
-
-
-def _unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
-    arrays, rest, start = [], memoryview(packed.as_buffer()), struct.calcsize(_HEADER)
-    while len(rest):
-        length, width, size = struct.unpack_from(_HEADER, rest)
-        data = pa.decompress(rest[start : start + size], length * width, "zstd")
-        *lower, highest = np.frombuffer(data, np.uint8).reshape(width, length)
-        numbers = highest.astype(np.int64)
-        for plane in reversed(lower):
-            numbers <<= 8
-            numbers |= plane
-        arrays.append(numbers)
-        rest = rest[start + size :]
-    return arrays
+    return {senders[row]: unpack(data[row]) for row in np.argsort(senders).tolist()}
