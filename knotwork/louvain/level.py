@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.arithmetic import EXACT, number_type, surplus_sql
 from knotwork.functions.pairs import from_both_ends
+from knotwork.louvain.blocks import Blocks
 from knotwork.louvain.graphs import Graphs, ManyGraphs, OneGraph
 from knotwork.operators.assignments import compose_steps, with_community_totals
 from knotwork.operators.graph import degrees
@@ -25,17 +26,8 @@ IS_RISING = f"(src <> dst AND {RISE} > 0)"
 # The score that stands for a modularity of 1, as an expression over a graph's facts.
 UNIT = "(double(volume) * double(degree_sum))"
 
-# Squared degrees sum to what the edges' weights times the degrees of their ends sum to.
-_SCORE = surplus_sql("volume", "if(src = dst, 2 * weight, 0)", "weight", "src_degree + dst_degree")
-
-_EDGE_FACTS = {
-    "score": f"sum({_SCORE})",
-    "n_rising": f"count_if({IS_RISING})",
-    "best_rise": f"max(if({IS_RISING}, {RISE}, NULL))",
-    "all_rises": f"sum(if({IS_RISING}, {RISE}, NULL))",
-    "link_weight": "sum(if(src <> dst, weight, 0))",
-    "tied_weight": f"sum(if({IS_RISING} AND src_degree = dst_degree, weight, 0))",
-}
+# The graphs whose scores may outgrow 64 bits. The others are measured without slow decimals.
+_IS_HEAVY = f"greatest(volume, degree_sum) >= {2**31}"
 
 # Fractional weights are scaled to whole numbers that sum to at most 2 to this power.
 _WEIGHT_BITS = 60
@@ -50,7 +42,8 @@ class Level:
     ``edges`` are ``(src, dst, weight, src_degree, dst_degree, volume)`` and ``vertices`` are
     ``(id, degree, volume)``, both with the columns ``by``. The size of a community is weighed
     against the ``volume``. ``graphs`` knows the facts of each graph, and ``steps`` are the
-    assignments that led here from the bottom.
+    assignments that led here from the bottom. Edges that are read from ``blocks`` are not stored
+    a second time.
     """
 
     def __init__(
@@ -60,13 +53,22 @@ class Level:
         graphs: Graphs,
         number: int,
         steps: Sequence[Lookup] = (),
+        blocks: Blocks | None = None,
     ):
-        self.edges, self.graphs = graphs.measure(edges, **_EDGE_FACTS)
+        facts = _edge_facts(EXACT if graphs.where(_IS_HEAVY) else "bigint")
+        if blocks is None:
+            self.edges, self.graphs = graphs.measure(edges, **facts)
+        else:
+            columns = [F.expr(f"{sql} AS {name}") for name, sql in facts.items()]
+            summed = edges.groupBy(*graphs.by).agg(*columns)
+            _, self.graphs = graphs.measure(summed, **{name: f"max({name})" for name in facts})
+            self.edges = Lookup(edges, blocks.n_edges)
         self.vertices = vertices
         self.by = graphs.by
         self.number = number
         self.steps = tuple(steps)
         self._adjacency: Adjacency | None = None
+        self._blocks, self._n_holds = blocks, 0
 
     @classmethod
     def bottom(
@@ -75,18 +77,20 @@ class Level:
         """The lowest level of one graph, or of one graph per value of the column ``by``."""
         graphs = ManyGraphs() if by else OneGraph(edges.sparkSession)
         edges = edges.selectExpr(*([f"{by} AS graph"] if by else []), "src", "dst", "weight")
-        edges = checkpoint(edges) if number_type(edges) == EXACT else _with_whole_weights(edges)
+        stored = Lookup.of(edges) if number_type(edges) == EXACT else _with_whole_weights(edges)
+        blocks = Blocks.of(stored, graphs.by)
+        summed = blocks.degrees() if blocks else degrees(stored.table, graphs.by)
         ends, graphs = graphs.measure(
-            degrees(edges, graphs.by).select(*graphs.by, "id", "degree"),
+            summed.select(*graphs.by, "id", "degree"),
             n_vertices="count(1)",
             degree_sum="sum(degree)",
             volume=volume,
         )
+        joined = blocks.edges() if blocks else ends.join_ends(stored.table, by=graphs.by)
         vertices, edges = (
-            graphs.attach(rows, "bigint(volume)", "volume")
-            for rows in (ends.table, ends.join_ends(edges, by=graphs.by))
+            graphs.attach(rows, "bigint(volume)", "volume") for rows in (ends.table, joined)
         )
-        return cls(edges, Lookup(vertices, ends.size), graphs, number)
+        return cls(edges, Lookup(vertices, ends.size), graphs, number, blocks=blocks)
 
     @classmethod
     def at_resolutions(cls, edges: DataFrame, resolutions: Sequence[float]) -> Level:
@@ -105,6 +109,23 @@ class Level:
         """One copy of `at_resolutions`, as a single graph."""
         return cls.bottom(_scaled_for([resolution], edges), volume=_volume_at(f"{resolution!r}D"))
 
+    @property
+    def blocks(self) -> Blocks | None:
+        """The `Blocks` of a large level, laid out when first asked for. Use them in `holding`."""
+        self._blocks = self._blocks or Blocks.of(self.edges, self.by)
+        return self._blocks
+
+    @contextmanager
+    def holding(self) -> Iterator[None]:
+        """Leave the `blocks` cached until the outermost such statement, or `adjacency`, ends."""
+        self._n_holds += 1
+        try:
+            yield
+        finally:
+            self._n_holds -= 1
+            if self._blocks and not self._n_holds:
+                self._blocks.unpersist()
+
     @contextmanager
     def adjacency(self) -> Iterator[Adjacency]:
         """The `weighted_adjacency`. It is laid out once for all blocks inside the outermost one."""
@@ -112,8 +133,8 @@ class Level:
             yield self._adjacency
             return
         try:
-            size = self.vertices.size
-            with weighted_adjacency(self.edges, self.vertices, size, self.by) as self._adjacency:
+            adjacency = weighted_adjacency(self.edges, self.vertices, self.vertices.size, self.by)
+            with self.holding(), adjacency as self._adjacency:
                 yield self._adjacency
         finally:
             self._adjacency = None
@@ -140,10 +161,16 @@ class Level:
         heads = heads.select(*by, "id", "total AS degree", "volume", *further)
         # A table that is counted as small must not be a filter over a large one.
         heads = heads.table if heads.is_small else checkpoint(heads.table)
-        edges = _contracted(self.edges, step.select(*by, "id", "community", "total"), by)
         steps = (*self.steps, Lookup(step.table.drop("total", *further), size))
         vertices = Lookup(heads, graphs.total("n_vertices"))
-        return Level(edges, vertices, graphs, self.number + 1, steps)
+        with self.holding():
+            # A step that can be broadcast is no reason to lay out blocks.
+            if blocks := self._blocks if step.is_small else self.blocks:
+                ends = blocks.join_ends(step.table)
+            else:
+                offered = step.select(*by, "id", "community", "total")
+                ends = offered.join_ends(self.edges.compact().table, by=by)
+            return Level(_contracted(ends, by), vertices, graphs, self.number + 1, steps)
 
     def members(self) -> DataFrame:
         """``(id, community)`` for the original vertices."""
@@ -185,12 +212,27 @@ def weighted_adjacency(
     return Adjacency(links.unionByName(own), 2 * edges.size + vertices.size, state_size, by)
 
 
-def _contracted(edges: Lookup, step: Lookup, by: Sequence[str]) -> DataFrame:
-    """The edges between the communities of ``(id, community, total)``, with their totals."""
+def _edge_facts(numbers: str) -> dict[str, str]:
+    """The aggregates that describe a graph's edges, with products in the given type."""
+    rise = surplus_sql("volume", "weight", "src_degree", "dst_degree", numbers)
+    is_rising = f"(src <> dst AND {rise} > 0)"
+    # Squared degrees sum to what the edges' weights times the degrees of their ends sum to.
+    inside, both_degrees = "if(src = dst, 2 * weight, 0)", "src_degree + dst_degree"
+    return {
+        "score": f"sum({surplus_sql('volume', inside, 'weight', both_degrees, numbers)})",
+        "n_rising": f"count_if({is_rising})",
+        "best_rise": f"max(if({is_rising}, {rise}, NULL))",
+        "all_rises": f"sum(if({is_rising}, {rise}, NULL))",
+        "link_weight": "sum(if(src <> dst, weight, 0))",
+        "tied_weight": f"sum(if({is_rising} AND src_degree = dst_degree, weight, 0))",
+    }
+
+
+def _contracted(ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The edges between communities, from edges with each end's ``community`` and ``total``."""
     in_order = "src_community <= dst_community"
     return (
-        step.join_ends(edges.compact().table, by=by)
-        .selectExpr(
+        ends.selectExpr(
             *by,
             "least(src_community, dst_community) AS src",
             "greatest(src_community, dst_community) AS dst",
@@ -208,7 +250,7 @@ def _scaled_for(resolutions: Sequence[float], edges: DataFrame) -> DataFrame:
     if not all(1 / _RESOLUTION_SCALE <= each <= _RESOLUTION_SCALE for each in resolutions):
         raise ValueError(f"A resolution must be within a factor of {_RESOLUTION_SCALE} of 1.")
     if number_type(edges) != EXACT:
-        edges = _with_whole_weights(edges, _WEIGHT_BITS - 2 * _RESOLUTION_SCALE.bit_length())
+        edges = _with_whole_weights(edges, _WEIGHT_BITS - 2 * _RESOLUTION_SCALE.bit_length()).table
     return edges.selectExpr("src", "dst", f"weight * {_RESOLUTION_SCALE}L AS weight")
 
 
@@ -216,15 +258,17 @@ def _volume_at(resolution: str) -> str:
     return f"sum(degree) div cast({resolution} AS decimal(12, 8))"
 
 
-def _with_whole_weights(edges: DataFrame, n_bits: int = _WEIGHT_BITS) -> DataFrame:
+def _with_whole_weights(edges: DataFrame, n_bits: int = _WEIGHT_BITS) -> Lookup:
     """Scale fractional weights up and drop what is left of the fractions.
 
     Modularity ignores the scale, and whole numbers add up to the same sums in any order, so
     every later decision is exact and needs no tolerance.
     """
-    stored, measured = checkpoint_measured(edges, total="coalesce(sum(double(weight)), 1)")
+    stored, measured = checkpoint_measured(
+        edges, total="coalesce(sum(double(weight)), 1)", size="count(1)"
+    )
     if not math.isfinite(measured["total"]):
         raise ValueError("The edge weights must have a finite sum.")
     unit = math.ldexp(0.5, math.frexp(measured["total"])[1])
     whole = f"greatest(1L, bigint(rint(weight / {unit!r}D * {2 ** (n_bits - 1)}D)))"
-    return stored.withColumn("weight", F.expr(whole))
+    return Lookup(stored.withColumn("weight", F.expr(whole)), measured["size"])

@@ -167,6 +167,11 @@ def next_level(
     does a graph whose moves have cancelled out.
     """
     logger.info("Level %d has %d edges", level.number, level.edges.size)
+    with level.holding():
+        return _next_level(level, stops, while_worthwhile)
+
+
+def _next_level(level: Level, stops: Stops, while_worthwhile: bool) -> Level | None:
     swept = level.graphs.where(f"{stops.unfinished} AND {stops.worth_sweeping}")
     parts = [_swept_pieces(level, swept, stops)] if swept else []
     if not while_worthwhile:
@@ -193,7 +198,8 @@ def _swept_pieces(level: Level, graphs: Graphs, stops: Stops) -> Lookup:
     """
     tied = graphs.where(_FULL_OF_TIES)
     start = level.assigned(_tied_pairs(level, tied)) if tied else _alone(level)
-    swept = sweep_level(level, start, graphs, stops.climbing(0 if level.number else FIRST_HEAT))
+    pace = stops.climbing(0 if level.number else FIRST_HEAT)
+    swept = sweep_level(level, start, graphs, pace, for_pieces=True)
     return connected_pieces(swept, level.by).select(*level.by, "id", "community")
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from knotwork.louvain.graphs import Graphs
 from knotwork.louvain.level import Level
-from knotwork.louvain.sweeps import Pace, sweep
+from knotwork.louvain.sweeps import Pace, sweep, sweep_blocks
 from knotwork.plans.joins import Lookup
 from knotwork.plans.pointers import with_roots
 
@@ -26,9 +26,16 @@ HAS_SHRUNK = "n_vertices < earlier_n_vertices"
 STANDING_STILL = Pace(min_gain=0, min_share=0, max_sweeps=0)
 
 
-def sweep_level(level: Level, start: Lookup, graphs: Graphs, pace: Pace) -> Lookup:
-    """`knotwork.louvain.sweeps.sweep` over all vertices of some of a level's graphs."""
+def sweep_level(
+    level: Level, start: Lookup, graphs: Graphs, pace: Pace, for_pieces: bool = False
+) -> Lookup:
+    """`knotwork.louvain.sweeps.sweep` over all vertices of some of a level's graphs.
+
+    With ``for_pieces``, a level in blocks finds the roots for `connected_pieces` there too.
+    """
     with level.adjacency() as adjacency:
+        if graphs and (blocks := level.blocks):
+            return sweep_blocks(blocks, start, graphs, pace, rooted=for_pieces)
         return sweep(adjacency, start, graphs, pace)
 
 
@@ -38,7 +45,7 @@ def connected_pieces(swept: Lookup, by: Sequence[str]) -> Lookup:
     Parents lie across an edge inside the community and never form a cycle, so their trees are
     connected pieces. Finding them takes no further pass over the edges.
     """
-    rooted = with_roots(swept, "id", "parent", by)
+    rooted = swept if "root" in swept.table.columns else with_roots(swept, "id", "parent", by)
     return rooted.select(*by, "id", "root AS community", "community AS home")
 
 
@@ -70,9 +77,10 @@ def contract_connected(level: Level, start: Lookup, pace: Pace = STANDING_STILL)
     """
     graphs = level.graphs
     while True:
-        swept = sweep_level(level, start, graphs, pace)
-        if swept.compact().table.where("parent IS NOT NULL").isEmpty():
-            return level
-        level = level.merged(connected_pieces(swept, level.by))
+        with level.holding():
+            swept = sweep_level(level, start, graphs, pace, for_pieces=True)
+            if swept.compact().table.where("parent IS NOT NULL").isEmpty():
+                return level
+            level = level.merged(connected_pieces(swept, level.by))
         start = level.vertices.select(*level.by, "id", "degree", "home AS community")
         graphs, pace = level.graphs.where(HAS_SHRUNK), STANDING_STILL

@@ -1,22 +1,58 @@
 """Compare the offers to many vertices in one pass over their rows, as these stream through a task.
 
-This gives the rows of `knotwork.louvain.sweeps.compare_offers` under a penalty, to the last bit.
-There, Spark fills two hash tables and a sort buffer with about a row per edge.
+This gives the rows of `knotwork.louvain.sweeps.compare_offers`, to the last bit. There, Spark
+fills two hash tables and a sort buffer with about a row per edge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from knotwork.functions.arrays import exact_surplus, numbered, opens_run
 from knotwork.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-COLUMNS = ("id", "degree", "volume", "neighbor", "neighbor_degree", "weight", "community", "total")
+
+class Offers(NamedTuple):
+    """Neighbour rows, each with its neighbour's community and that one's total."""
+
+    id: np.ndarray
+    degree: np.ndarray
+    neighbor: np.ndarray
+    neighbor_degree: np.ndarray
+    weight: np.ndarray
+    community: np.ndarray
+    total: np.ndarray
+
+
+class Choices(NamedTuple):
+    """Each vertex's own community and its best other one, the ``rival``.
+
+    A vertex without a parent is its own. One without a rival has its own community for that, with
+    the links, total and gain of an empty one.
+    """
+
+    id: np.ndarray
+    degree: np.ndarray
+    community: np.ndarray
+    parent: np.ndarray
+    own_links: np.ndarray
+    own_total: np.ndarray
+    rival: np.ndarray
+    links: np.ndarray
+    total: np.ndarray
+    gain: np.ndarray
+    is_lone: np.ndarray
+    is_tempted: np.ndarray
+
+
+COLUMNS = (*Offers._fields, "volume")
 
 
 def compare_in_order(
@@ -33,6 +69,67 @@ def compare_in_order(
         yield _compared(held, by, penalty)
 
 
+def choose(
+    rows: Offers, opens_vertex: np.ndarray, volume: np.ndarray | int, penalty: float | None
+) -> Choices:
+    """The choices of vertices whose rows follow each other. Without a penalty, gains are exact."""
+    starts, vertex = np.flatnonzero(opens_vertex), opens_vertex.cumsum() - 1
+    volume = np.broadcast_to(volume, vertex.shape)
+    selves = np.flatnonzero(rows.id == rows.neighbor)
+    own = _taken(rows, selves[opens_run(vertex[selves])])
+    if len(own.id) != len(starts):
+        raise ValueError("Each vertex needs its row to itself, beside all its other rows.")
+
+    is_inside = rows.community == own.community[vertex]
+    own_links = np.add.reduceat(rows.weight * is_inside, starts)
+    seniors = np.flatnonzero(is_inside & _is_senior(rows))
+    seniors = seniors[_is_least(rows.neighbor[seniors], vertex[seniors])]
+    parent = own.id.copy()
+    parent[vertex[seniors]] = rows.neighbor[seniors]
+
+    # An offer is a run of ``outside``: the rows of one vertex that lead into one other community.
+    outside = np.flatnonzero(~is_inside)
+    key = vertex[outside] * len(outside) + numbered(rows.community[outside])
+    order = np.argsort(key, kind="stable")
+    outside, runs = outside[order], np.flatnonzero(opens_run(key[order]))
+    first = outside[runs]
+    offers = _taken(rows, first)._replace(weight=np.add.reduceat(rows.weight[outside], runs))
+    best = _best(offers, vertex[first], volume[first], penalty)
+
+    rivals = np.stack([own.community, *np.zeros((2, len(starts)), np.int64)])
+    rivals[:, vertex[first[best]]] = offers.community[best], offers.weight[best], offers.total[best]
+    rival, links, total = rivals
+    gain = _gain(volume[starts], links, own.degree, total, penalty)
+    staying = _gain(volume[starts], own_links, own.degree, own.total - own.degree, penalty)
+    is_lone = (rows.community == rival[vertex]) & (rows.total == rows.neighbor_degree)
+    return Choices(
+        *(own.id, own.degree, own.community, parent, own_links, own.total, *rivals, gain),
+        is_lone=np.logical_or.reduceat(is_lone, starts),
+        is_tempted=(rival != own.community) & (gain > staying),
+    )
+
+
+def folded(rows: Offers) -> Offers:
+    """Sum each vertex's rows into one per community, apart from its row to itself, and sort them.
+
+    The first senior neighbour, or else the heaviest, stands for all, so no choice changes.
+    """
+    is_self, is_senior = rows.id == rows.neighbor, _is_senior(rows)
+    rank = np.where(is_senior, rows.neighbor, -rows.neighbor_degree)
+    order = np.lexsort((rank, ~is_senior, is_self, rows.community, rows.id))
+    runs = np.flatnonzero(opens_run(rows.id[order], rows.community[order], is_self[order]))
+    return _taken(rows, order[runs])._replace(weight=np.add.reduceat(rows.weight[order], runs))
+
+
+def contenders(rows: Offers, volume: int, penalty: float | None) -> Offers:
+    """Of all `folded` rows into some communities, each vertex's own and its best other one."""
+    offer = opens_run(rows.id, rows.community).cumsum()
+    is_kept = np.isin(offer, offer[rows.id == rows.neighbor])
+    others = np.flatnonzero(~is_kept)
+    is_kept[others[_best(_taken(rows, others), rows.id[others], volume, penalty)]] = True
+    return _taken(rows, is_kept)
+
+
 def _opens_vertex(rows: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
     changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in ("id", *by)]
     return np.append(True, np.any(changes, axis=0))
@@ -40,56 +137,70 @@ def _opens_vertex(rows: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
 
 def _compared(parts: list[pa.RecordBatch], by: Sequence[str], penalty: float) -> pa.RecordBatch:
     (rows,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
-    ids, degree, volume, neighbor, neighbor_degree, weight, community, total = (
-        rows[name].to_numpy() for name in COLUMNS
-    )
-    vertex = _opens_vertex(rows, by).cumsum() - 1
-
-    # An offer is a run of ``order``: the rows of one vertex that lead into one community.
-    key = vertex * len(rows) + rows["community"].dictionary_encode().indices.to_numpy()
-    order = np.argsort(key)
-    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-
-    def per_offer(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return combine.reduceat(values[order], starts)
-
-    is_self = ids == neighbor
-    is_senior = (neighbor_degree > degree) | (neighbor_degree == degree) & (neighbor < ids)
-    links, is_own = per_offer(np.add, weight), per_offer(np.logical_or, is_self)
-    is_lone = per_offer(np.logical_or, total == neighbor_degree)
-    price = per_offer(np.minimum, float(penalty) * (total - is_self * degree))
-    senior = per_offer(np.minimum, np.where(is_senior, neighbor, neighbor.max()))
-    has_senior = per_offer(np.logical_or, is_senior)
-
-    first = order[starts]
-    vertex, ids, community, total = vertex[first], ids[first], community[first], total[first]
-    gain = volume[first].astype(float) * links - degree[first] * price
-    own = np.flatnonzero(is_own)
-    if len(own) != vertex[-1] + 1:
-        raise ValueError("Each vertex needs its row to itself, beside all its other rows.")
-
-    ranks = {"loss": -gain, "distance": abs(ids.astype(float) - community), "side": ids ^ community}
-    best = np.flatnonzero(~is_own)
-    for rank in ranks.values():
-        best = best[_is_least(rank[best], vertex[best])]
-    rival = own.copy()
-    rival[vertex[best]] = best
-    fields = ranks | {"community": community, "links": links, "total": total, "is_lone": is_lone}
+    *offers, volume = (rows[name].to_numpy() for name in COLUMNS)
+    opens = _opens_vertex(rows, by)
+    chosen = choose(Offers(*offers), opens, volume, penalty)
+    community = chosen.rival.astype(chosen.community.dtype)
+    rival = {
+        "loss": -chosen.gain,
+        "distance": _distance(chosen.id, community),
+        "side": chosen.id ^ community,
+        "community": community,
+        "links": chosen.links,
+        "total": chosen.total,
+        "is_lone": chosen.is_lone,
+    }
+    has_none = pa.array(community == chosen.community)
     return pa.record_batch(
-        {name: rows[name].take(first[own]) for name in ("id", *by, "degree", "volume", "community")}
+        {name: rows[name].filter(opens) for name in ("id", *by, "degree", "volume")}
         | {
-            "parent": pa.array(senior[own], mask=~has_senior[own]),
-            "own_links": links[own],
-            "own_total": total[own],
-            "rival": pa.StructArray.from_arrays(
-                [each[rival] for each in fields.values()], list(fields), mask=pa.array(rival == own)
-            ),
-            "is_tempted": gain[rival] > gain[own],
+            "community": chosen.community,
+            "parent": pa.array(chosen.parent, mask=chosen.parent == chosen.id),
+            "own_links": chosen.own_links,
+            "own_total": chosen.own_total,
+            "rival": pa.StructArray.from_arrays(list(rival.values()), list(rival), mask=has_none),
+            "is_tempted": chosen.is_tempted,
         }
     )
 
 
+def _best(
+    offers: Offers, vertex: np.ndarray, volume: np.ndarray | int, penalty: float | None
+) -> np.ndarray:
+    """The place of each vertex's best offer."""
+    gain = _gain(volume, offers.weight, offers.degree, offers.total, penalty)
+    best = np.flatnonzero(_is_least(-gain, vertex))
+    for rank in (_distance, np.bitwise_xor):
+        best = best[_is_least(rank(offers.id[best], offers.community[best]), vertex[best])]
+    return best
+
+
+def _gain(
+    volume: np.ndarray | int,
+    links: np.ndarray,
+    degree: np.ndarray,
+    total: np.ndarray,
+    penalty: float | None,
+) -> np.ndarray:
+    if penalty is None:
+        return exact_surplus(volume, links, degree, total)
+    return np.asarray(volume, float) * links - degree * (float(penalty) * total)
+
+
+def _distance(ids: np.ndarray, community: np.ndarray) -> np.ndarray:
+    return abs(ids.astype(float) - community)
+
+
+def _is_senior(rows: Offers) -> np.ndarray:
+    is_equal = rows.neighbor_degree == rows.degree
+    return (rows.neighbor_degree > rows.degree) | is_equal & (rows.neighbor < rows.id)
+
+
+def _taken(rows: Offers, places: np.ndarray) -> Offers:
+    return Offers(*(column[places] for column in rows))
+
+
 def _is_least(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Whether each value is the least of its group. The groups are ascending and not negative."""
-    opens = np.diff(groups, prepend=-1) > 0
+    """Whether each value is the least of its group. The values of a group follow each other."""
+    opens = opens_run(groups)
     return values == np.minimum.reduceat(values, np.flatnonzero(opens))[opens.cumsum() - 1]

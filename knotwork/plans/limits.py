@@ -36,6 +36,9 @@ HOT_KEY_ROWS = Limit("spark.knotwork.hotKeyRows", 500_000)
 # Most counted rows of a graph that are not worth spreading over several tasks.
 TASK_EDGES = Limit("spark.knotwork.taskEdges", 50_000)
 
+# Most edges of a Louvain level that stay plain rows. A larger one is packed into blocks.
+UNPACKED_EDGES = Limit("spark.knotwork.unpackedEdges", 250_000)
+
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count that keeps all cores busy without making tasks tiny or huge."""

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from knotwork.louvain import blocks
 from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
+from knotwork.plans.limits import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, UNPACKED_EDGES
 from knotwork.session import build_session
 from tests.support import shapes
 from tests.support.frames import settings
@@ -76,6 +77,16 @@ def parcels_only(large_joins: None, monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.delattr(Adjacency, "gather")
 
 
+@pytest.fixture
+def in_blocks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Pack every Louvain level into three blocks, and take modest vertices for hubs."""
+    monkeypatch.setattr(blocks, "waves_for", lambda *_: 3)
+    monkeypatch.setattr(blocks, "_COMPARED_ROWS", 16)
+    monkeypatch.delattr(Adjacency, "reduce")
+    with settings(spark, {UNPACKED_EDGES.key: "0", HOT_KEY_ROWS.key: "8"}):
+        yield
+
+
 @pytest.fixture
 def no_single_task(spark: SparkSession) -> Iterator[None]:
     """Contract components to their very end."""
