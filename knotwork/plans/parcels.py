@@ -145,7 +145,9 @@ def listed(
         nothing = np.empty((len(columns), 0), np.int64)
         return _rows(work(Inbox(arrived, *others)) if len(arrived) else nothing, columns, arrived)
 
-    return _per_home(parcels, kept, answer, _row_schema(parcels, columns))
+    rows = _per_home(parcels, kept, answer, _row_schema(parcels, columns))
+    # Aliases let Spark tell the two sides apart if these rows are joined to themselves.
+    return rows.toDF(*rows.columns)
 
 
 def home_of(ids: np.ndarray, n_homes: int) -> np.ndarray:

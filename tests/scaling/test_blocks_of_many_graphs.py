@@ -1,6 +1,7 @@
 """Several large graphs lie in blocks of their own, and each stops when it is done."""
 
 from knotwork.louvain.level import Level
+from knotwork.louvain.mergers import merge_safely
 from knotwork.louvain.method import next_level
 from knotwork.plans.adjacency import Adjacency
 from tests.scaling.test_blocks import WITH_HUB
@@ -11,9 +12,20 @@ from tests.support.frames import frame, sorted_rows
 GRAPHS = {"hub": WITH_HUB, "star": shapes.star(3, range(4, 9)), "loop": {(3, 3): 1}}
 
 
+def side_by_side(spark, names):
+    rows = [(name, *pair, n) for name in names for pair, n in GRAPHS[name].items()]
+    return frame(spark, rows, "name string, src bigint, dst bigint, weight bigint")
+
+
+def test_safe_mergers_read_their_edges_from_blocks(spark, in_blocks):
+    level = Level.bottom(side_by_side(spark, ["star", "loop"]), "name")
+    with level.holding():
+        moves = sorted_rows(merge_safely(level, level.graphs).table)
+    assert moves == [("star", leaf, 3) for leaf in range(4, 9)]
+
+
 def test_graphs_in_blocks_reach_the_same_level(spark, request, monkeypatch):
-    rows = [(name, *pair, n) for name, edges in GRAPHS.items() for pair, n in edges.items()]
-    edges = frame(spark, rows, "name string, src bigint, dst bigint, weight bigint")
+    edges = side_by_side(spark, GRAPHS)
     expected = sorted_rows(next_level(Level.bottom(edges, "name")).assignment())
     request.getfixturevalue("in_blocks")
     monkeypatch.delattr(Adjacency, "gather")
