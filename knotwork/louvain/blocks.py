@@ -8,6 +8,9 @@ A partition reaches the rows in three shuffles of `knotwork.plans.parcels`. Each
 shares of the communities' totals to the homes of their labels, gets the totals back, and offers
 every block the communities of those vertices that are members there. Spokes are summed along with
 the totals, so only a hub's few best offers come to its home.
+
+Communities are merged by the same route. Each block then sums its edges between them, and these
+*links* are added up at the home of their pair, so those of a giant community are spread too.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.arrays import numbered, opens_run, sums_by
+from knotwork.functions.arrays import hash_further, numbered, opens_run, sums_by
 from knotwork.louvain.rivals import Choices, Offers, choose, contenders, folded
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup, Salting
@@ -56,6 +59,8 @@ _COMPARED_ROWS = 32_768
 # The kinds of parcel that make up a block.
 _BLOCK = ("vertices", "members", "arcs", "spokes")
 
+_EDGE = ("src", "src_degree", "dst", "dst_degree", "weight")
+
 
 class Blocks:
     """Stored graphs with whole weights. They are cached from their first use until `unpersist`."""
@@ -86,14 +91,34 @@ class Blocks:
 
     def edges(self) -> DataFrame:
         """The edges as they were given, with ``src_degree`` and ``dst_degree``."""
-        columns = ["src", "src_degree", "dst", "dst_degree", "weight"]
-        return listed(self._kept(*_BLOCK), _edges_with_degrees, columns)
+        return listed(self._kept(*_BLOCK), _edges_with_degrees, _EDGE)
 
-    def join_ends(self, partition: DataFrame) -> DataFrame:
-        """Each edge's ``weight``, with its ends' ``community`` and ``total`` in a partition."""
-        columns = ["src_community", "src_total", "dst_community", "dst_total", "weight"]
-        offered = self._offered(self.announced(partition))
-        return listed(offered, _edges_with_offers, columns, self._kept(*_BLOCK))
+    def merged(self, moves: DataFrame, further: Sequence[str] = ()) -> tuple[DataFrame, Lookup]:
+        """All vertices after the moves ``(id, community)``, and the edges between the communities.
+
+        A vertex comes as ``(id, degree, community, total)``, and a community is named after its
+        smallest member. ``further`` names 64-bit columns of the moves without nulls; they are
+        handed on, and are null for a vertex without a move. Both tables are stored as parcels.
+        """
+        columns = ["id", "community", *further]
+        rows = moves.selectExpr(*self._by, *[f"bigint({name})" for name in columns])
+        moved = packed(self._with_homes(rows), columns, _deal_moves)
+        # A step runs only at homes that get a parcel, and some may have no move.
+        calls = self._kept("vertices").withColumns({"kind": F.lit("call"), "data": F.lit(b"")})
+        claims = self._step(moved.unionByName(calls), _claim_names, "vertices")
+        names, take = self._step(claims, _give_names), partial(_take_names, n_further=len(further))
+        named = checkpoint(self._step(names, take, "vertices", "routes"))
+        shares = self._step(named.where("kind = 'offers'"), _deal_links, *_BLOCK)
+        links, measured = checkpoint_measured(
+            self._step(shares, _sum_links), size="coalesce(bigint(sum(sums[0])), 0)"
+        )
+        known = ["id", "degree", "community", "total"]
+        vertices = unpacked(named, "named", [*known, "has_moved", *further]).selectExpr(
+            *self._by, *known, *[f"if(has_moved > 0, {name}, NULL) AS {name}" for name in further]
+        )
+        edges = unpacked(links, "links", _EDGE)
+        # Aliases let Spark tell the two sides apart if these rows are joined to themselves.
+        return vertices, Lookup(edges.toDF(*edges.columns), measured["size"])
 
     def announced(self, partition: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """What the homes `announce` for ``(id, community, volume)``.
@@ -244,9 +269,10 @@ def _route(inbox: Inbox) -> Iterator[Parcel]:
         yield Parcel(block, "members", (ids[route], degree[route]))
 
 
-def _deal_moves(labels: dict, ids: np.ndarray, community: np.ndarray) -> Iterator[Parcel]:
+def _deal_moves(labels: dict, ids: np.ndarray, *values: np.ndarray) -> Iterator[Parcel]:
     order = np.argsort(ids)
-    return dealt("moves", home_of(ids[order], labels["n_homes"]), ids[order], community[order])
+    columns = [column[order] for column in (ids, *values)]
+    return dealt("moves", home_of(columns[0], labels["n_homes"]), *columns)
 
 
 def _take_moves(inbox: Inbox) -> Iterator[Parcel]:
@@ -274,10 +300,17 @@ def _sum_shares(inbox: Inbox, penalty: float | None) -> Iterator[Parcel]:
 
 
 def _offer(inbox: Inbox) -> Iterator[Parcel]:
-    """Each parcel spells out a community once, by how it differs from its first vertex alone."""
     yield from inbox.kept("bids")
-    (ids, degree), (labels, places) = inbox.joined("vertices"), inbox.joined("communities")
+    labels, places = inbox.joined("communities")
     totals = in_asked_order(home_of(labels, inbox.n_homes), *inbox.joined("totals"))
+    yield from _offers_to_blocks(inbox, labels, totals, places)
+
+
+def _offers_to_blocks(
+    inbox: Inbox, labels: np.ndarray, totals: np.ndarray, places: np.ndarray
+) -> Iterator[Parcel]:
+    """Each parcel spells out a community once, by how it differs from its first vertex alone."""
+    ids, degree = inbox.joined("vertices")
     renamed, others = labels[places] ^ ids, totals[places] - degree
     blocks, *routes = inbox.joined("routes")
     for block, route in zip(blocks.tolist(), routes):
@@ -338,8 +371,65 @@ def _edges_with_degrees(inbox: Inbox) -> list[np.ndarray]:
     return _edges_with(inbox, inbox.joined("members"))
 
 
-def _edges_with_offers(inbox: Inbox) -> list[np.ndarray]:
-    return _edges_with(inbox, _offered_members(inbox).T[2:])
+def _claim_names(inbox: Inbox) -> Iterator[Parcel]:
+    """Tell the home of each label its smallest member here, and its share of the total."""
+    ids, degree = inbox.joined("vertices")
+    community = ids.copy()
+    for _, (moved, targets, *_) in inbox.opened("moves"):
+        community[ids.searchsorted(moved)] = targets
+    if moves := inbox.joined("moves"):
+        order = np.argsort(moves[0])
+        yield Parcel(inbox.home, "moved", [column[order] for column in (moves[0], *moves[2:])])
+    labels, first, places = np.unique(community, return_index=True, return_inverse=True)
+    homes = home_of(labels, inbox.n_homes)
+    yield Parcel(inbox.home, "claimed", (homes, places))
+    yield from dealt("claims", homes, labels, ids[first], sums_by(places, degree, len(labels)))
+
+
+def _give_names(inbox: Inbox) -> Iterator[Parcel]:
+    yield from (*inbox.kept("moved"), *inbox.kept("claimed"))
+    if not (claims := inbox.joined("claims")):
+        return
+    labels, places = np.unique(claims[0], return_inverse=True)
+    names = np.full(len(labels), claims[1].max())
+    np.minimum.at(names, places, claims[1])
+    known = np.stack([names, sums_by(places, claims[2], len(labels))])
+    for sender, (asked, *_) in inbox.opened("claims"):
+        yield Parcel(sender, "names", known[:, labels.searchsorted(asked)])
+
+
+def _take_names(inbox: Inbox, n_further: int) -> Iterator[Parcel]:
+    (ids, degree), (homes, places) = inbox.joined("vertices"), inbox.joined("claimed")
+    names, totals = (in_asked_order(homes, each) for each in inbox.joined("names"))
+    of_moves = np.zeros((1 + n_further, len(ids)), np.int64)
+    for _, (moved, *further) in inbox.opened("moved"):
+        of_moves[:, ids.searchsorted(moved)] = np.ones_like(moved), *further
+    yield Parcel(inbox.home, "named", (ids, degree, names[places], totals[places], *of_moves))
+    yield from _offers_to_blocks(inbox, names, totals, places)
+
+
+def _links(
+    labels: np.ndarray, totals: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray
+) -> list[np.ndarray]:
+    """The columns `_EDGE` of summed edges whose ends are places among labels, which may repeat."""
+    labels, first, places = np.unique(labels, return_index=True, return_inverse=True)
+    totals, a, b = totals[first], places[a], places[b]
+    pairs, rows = np.unique(np.minimum(a, b) * len(labels) + np.maximum(a, b), return_inverse=True)
+    src, dst = np.divmod(pairs, len(labels))
+    return [labels[src], totals[src], labels[dst], totals[dst], sums_by(rows, weight, len(pairs))]
+
+
+def _deal_links(inbox: Inbox) -> Iterator[Parcel]:
+    community, total = _offered_members(inbox).T[2:]
+    links = _links(community, total, *_edges_with(inbox, [np.arange(len(community))]))
+    return dealt("links", home_of(hash_further(0, links[0], links[2]), inbox.n_homes), *links)
+
+
+def _sum_links(inbox: Inbox) -> Iterator[Parcel]:
+    src, src_total, dst, dst_total, weight = inbox.joined("links")
+    ends = np.arange(2 * len(src)).reshape(2, -1)
+    links = _links(np.append(src, dst), np.append(src_total, dst_total), *ends, weight)
+    yield Parcel(inbox.home, "links", links, [len(links[0])])
 
 
 def _ask(inbox: Inbox, pointers: np.ndarray, is_open: np.ndarray) -> Iterator[Parcel]:

@@ -18,6 +18,7 @@ from knotwork.operators.graph import degrees
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.checkpoints import checkpoint, checkpoint_measured
 from knotwork.plans.joins import Lookup
+from knotwork.plans.limits import UNPACKED_EDGES
 
 # What merging the two ends of an edge would add to the score, halved.
 RISE = surplus_sql("volume", "weight", "src_degree", "dst_degree")
@@ -42,13 +43,13 @@ class Level:
     ``edges`` are ``(src, dst, weight, src_degree, dst_degree, volume)`` and ``vertices`` are
     ``(id, degree, volume)``, both with the columns ``by``. The size of a community is weighed
     against the ``volume``. ``graphs`` knows the facts of each graph, and ``steps`` are the
-    assignments that led here from the bottom. Edges that are read from ``blocks`` are not stored
-    a second time.
+    assignments that led here from the bottom. Edges that come as a `Lookup` are not stored a
+    second time.
     """
 
     def __init__(
         self,
-        edges: DataFrame,
+        edges: DataFrame | Lookup,
         vertices: Lookup,
         graphs: Graphs,
         number: int,
@@ -56,13 +57,13 @@ class Level:
         blocks: Blocks | None = None,
     ):
         facts = _edge_facts(EXACT if graphs.where(_IS_HEAVY) else "bigint")
-        if blocks is None:
-            self.edges, self.graphs = graphs.measure(edges, **facts)
-        else:
+        if isinstance(edges, Lookup):
             columns = [F.expr(f"{sql} AS {name}") for name, sql in facts.items()]
-            summed = edges.groupBy(*graphs.by).agg(*columns)
+            summed = edges.table.groupBy(*graphs.by).agg(*columns)
             _, self.graphs = graphs.measure(summed, **{name: f"max({name})" for name in facts})
-            self.edges = Lookup(edges, blocks.n_edges)
+            self.edges = edges
+        else:
+            self.edges, self.graphs = graphs.measure(edges, **facts)
         self.vertices = vertices
         self.by = graphs.by
         self.number = number
@@ -90,6 +91,7 @@ class Level:
         vertices, edges = (
             graphs.attach(rows, "bigint(volume)", "volume") for rows in (ends.table, joined)
         )
+        edges = Lookup(edges, stored.size) if blocks else edges
         return cls(edges, Lookup(vertices, ends.size), graphs, number, blocks=blocks)
 
     @classmethod
@@ -149,28 +151,36 @@ class Level:
         """The next level, at which each community of `assigned` vertices is one vertex.
 
         It is named after its smallest member, from whose move it inherits any further columns.
+        These must hold ids.
         """
-        by, size = self.by, self.vertices.size
+        by = self.by
         further = [name for name in moves.table.columns if name not in (*by, "id", "community")]
-        named = with_community_totals(
-            self.assigned(moves), by, smallest="min(id)", total="sum(degree)"
-        ).selectExpr(*by, "id", "degree", "volume", "smallest AS community", "total", *further)
+        with self.holding():
+            # Vertices that can be broadcast are no reason to lay out blocks.
+            if blocks := self._blocks if self.vertices.is_small else self.blocks:
+                named, links = blocks.merged(moves.table, further)
+                named = self.graphs.attach(named, "bigint(volume)", "volume")
+            else:
+                named = with_community_totals(
+                    self.assigned(moves), by, smallest="min(id)", total="sum(degree)"
+                ).withColumn("community", F.col("smallest"))
+        named = named.select(*by, "id", "degree", "volume", "community", "total", *further)
         step, graphs = self.graphs.measure(named, n_vertices="count_if(id = community)")
 
         heads = step.where("id = community")
         heads = heads.select(*by, "id", "total AS degree", "volume", *further)
         # A table that is counted as small must not be a filter over a large one.
         heads = heads.table if heads.is_small else checkpoint(heads.table)
-        steps = (*self.steps, Lookup(step.table.drop("total", *further), size))
+        steps = (*self.steps, Lookup(step.table.drop("total", *further), self.vertices.size))
         vertices = Lookup(heads, graphs.total("n_vertices"))
-        with self.holding():
-            # A step that can be broadcast is no reason to lay out blocks.
-            if blocks := self._blocks if step.is_small else self.blocks:
-                ends = blocks.join_ends(step.table)
-            else:
-                offered = step.select(*by, "id", "community", "total")
-                ends = offered.join_ends(self.edges.compact().table, by=by)
-            return Level(_contracted(ends, by), vertices, graphs, self.number + 1, steps)
+        if blocks:
+            edges = graphs.attach(links.table, "bigint(volume)", "volume")
+            if links.size > UNPACKED_EDGES.get(edges.sparkSession):
+                edges = Lookup(edges, links.size)
+        else:
+            offered = step.select(*by, "id", "community", "total")
+            edges = _contracted(offered.join_ends(self.edges.compact().table, by=by), by)
+        return Level(edges, vertices, graphs, self.number + 1, steps)
 
     def members(self) -> DataFrame:
         """``(id, community)`` for the original vertices."""
