@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from knotwork.louvain.method import DEFAULT_TARGET, louvain
 from knotwork.operators.graph import dense_vertex_ranges, weighted_edges
 from knotwork.operators.triangles import triangle_counts
-from knotwork.plans.checkpoints import checkpoint
+from knotwork.plans.joins import Lookup
 from knotwork.sources import reports
 
 TRIANGLES, COMMUNITIES = "triangles", "communities"
@@ -33,9 +33,10 @@ def run_legacy_reports(
     the community report, which replace any earlier ones under ``output_path``.
     """
     raw = spark.read.schema("src bigint, dst bigint").parquet(input_path)
-    edges = checkpoint(weighted_edges(raw.where("src >= 0 AND dst >= 0")))
+    stored = Lookup.of(weighted_edges(raw.where("src >= 0 AND dst >= 0")))
+    edges = stored.table
     counts = triangle_counts(edges.where("src <> dst"))
-    communities = louvain(edges, target_communities, max_levels=max_levels, max_sweeps=max_sweeps)
+    communities = louvain(stored, target_communities, max_levels=max_levels, max_sweeps=max_sweeps)
     unused = dense_vertex_ranges(edges).where("degree = 0")
     summary = edges.agg(
         F.expr("coalesce(cast(max(dst) AS decimal(19)) + 1, 0) AS n_vertices"),

@@ -73,12 +73,24 @@ class Level:
 
     @classmethod
     def bottom(
-        cls, edges: DataFrame, by: str | None = None, number: int = 0, volume: str = "sum(degree)"
+        cls,
+        edges: DataFrame | Lookup,
+        by: str | None = None,
+        number: int = 0,
+        volume: str = "sum(degree)",
     ) -> Level:
-        """The lowest level of one graph, or of one graph per value of the column ``by``."""
-        graphs = ManyGraphs() if by else OneGraph(edges.sparkSession)
-        edges = edges.selectExpr(*([f"{by} AS graph"] if by else []), "src", "dst", "weight")
-        stored = Lookup.of(edges) if number_type(edges) == EXACT else _with_whole_weights(edges)
+        """The lowest level of one graph, or of one graph per value of the column ``by``.
+
+        A `Lookup` of edges with whole weights is taken to be stored already.
+        """
+        columns = [*([f"{by} AS graph"] if by else []), "src", "dst", "weight"]
+        is_stored = isinstance(edges, Lookup)
+        rows = (edges.table if is_stored else edges).selectExpr(*columns)
+        graphs = ManyGraphs() if by else OneGraph(rows.sparkSession)
+        if number_type(rows) != EXACT:
+            stored = _with_whole_weights(rows)
+        else:
+            stored = Lookup(rows, edges.size) if is_stored else Lookup.of(rows)
         blocks = Blocks.of(stored, graphs.by)
         summed = blocks.degrees() if blocks else degrees(stored.table, graphs.by)
         ends, graphs = graphs.measure(

@@ -79,7 +79,7 @@ class Stops:
 
 
 def louvain(
-    edges: DataFrame,
+    edges: DataFrame | Lookup,
     target_communities: int = DEFAULT_TARGET,
     start: DataFrame | None = None,
     by: str | None = None,
@@ -94,7 +94,7 @@ def louvain(
     Levels are added until no merger of two communities raises modularity, or until at most
     ``target_communities`` remain and no merger raises it by more than 0.005. The target is an
     early stop, not an exact count; for that see `exact_communities`. The result does not depend
-    on row order or partitioning.
+    on row order or partitioning. Give stored ``edges`` as a `Lookup` to save a second copy.
 
     ``start`` is an assignment to improve on instead of starting from single vertices.
     ``by`` names a column without nulls that has one graph per value. These are all clustered
