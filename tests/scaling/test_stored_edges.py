@@ -3,8 +3,9 @@
 from knotwork.louvain.level import Level
 from knotwork.plans import joins
 from knotwork.plans.joins import Lookup
+from knotwork.queries import communities
 from tests.scaling.test_blocks import WITH_HUB, described
-from tests.support.frames import edge_frame
+from tests.support.frames import edge_frame, keyed
 
 
 def test_the_lowest_level_reads_stored_edges_where_they_are(spark, monkeypatch):
@@ -12,3 +13,25 @@ def test_the_lowest_level_reads_stored_edges_where_they_are(spark, monkeypatch):
     expected = described(Level.bottom(stored.table))
     monkeypatch.delattr(joins, "checkpoint_counted")
     assert described(Level.bottom(stored)) == expected
+
+
+def test_triangle_weights_are_stored_once(spark, monkeypatch):
+    store, weighted = joins.checkpoint_counted, []
+
+    def recording(rows):
+        stored, size = store(rows)
+        if "weight" in stored.columns and not stored.where("weight = 2").isEmpty():
+            weighted.append(stored)
+        return stored, size
+
+    def lowest_level(edges):
+        assert edges.table is weighted[0]
+        return Level.bottom(edges).assignment()
+
+    triangle = edge_frame(spark, {(1, 2): 1, (1, 3): 1, (2, 3): 1, (3, 4): 1})
+    monkeypatch.setattr(communities, "canonical_graph", lambda *_: triangle)
+    monkeypatch.setattr(communities.method, "louvain", lowest_level)
+    monkeypatch.setattr(joins, "checkpoint_counted", recording)
+    found = communities.louvain_triangle_weighted(spark, "unused")
+    assert keyed(found, "degree") == {1: 4, 2: 4, 3: 5, 4: 1}
+    assert len(weighted) == 1
