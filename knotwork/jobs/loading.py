@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.functions.pairs import HAS_BOTH_ENDS
 from knotwork.operators.links import rejected_links, supplied_edges
 from knotwork.plans.joins import Lookup
 from knotwork.sources.edge_files import check_files, read_edge_lines
@@ -32,7 +33,9 @@ def screen_edge_files(spark: SparkSession, input_path: str) -> tuple[DataFrame,
     lines = read_edge_lines(spark, input_path)
     files = Lookup.of(check_files(lines))
     clean = files.where("n_malformed = 0").select("file_path")
-    accepted = clean.join(lines.where("kind = 'edge'"), "file_path", "semi")
+    # Spark would copy plain columns into the filter, and so parse each line once more.
+    parsed = lines.selectExpr("file_path", "file_name", "inline(array(struct(src, dst)))")
+    accepted = clean.join(parsed.where(HAS_BOTH_ENDS), "file_path", "semi")
     return accepted.select("file_name", "src", "dst"), files.table.drop("file_path")
 
 

@@ -12,7 +12,8 @@ from knotwork.jobs.loading import screen_edge_files
 from knotwork.louvain.method import DEFAULT_TARGET, louvain
 from knotwork.operators.graph import canonical_edges, simple_edges, total_weight, weighted_edges
 from knotwork.operators.triangles import triangle_counts
-from knotwork.plans.checkpoints import checkpoint, checkpoint_counted
+from knotwork.plans.checkpoints import checkpoint_counted
+from knotwork.plans.joins import Lookup
 from knotwork.sources.edge_files import read_edge_list
 from knotwork.sources.reports import write_community_report, write_triangle_report
 from knotwork.sources.versions import Versions
@@ -54,11 +55,11 @@ def run_community_report(
     raw, checks = screen_edge_files(spark, input_path)
     _name_refused_files(checks, f"{output_path}/{REFUSED_FILES}")
 
-    edges = checkpoint(READINGS[reading](raw))
+    edges = Lookup.of(READINGS[reading](raw))
     assignment, n_vertices = checkpoint_counted(
         louvain(edges, target_communities).select("id", "community")
     )
-    summary = total_weight(edges).selectExpr(
+    summary = total_weight(edges.table).selectExpr(
         f"{n_vertices}L AS n_vertices", "total_weight AS n_edges"
     )
     return write_community_report(summary, assignment, output_path)
