@@ -66,7 +66,8 @@ def with_community_totals(
     """Add aggregates over each row's community, given as SQL.
 
     A window does that only if the whole table is counted as small. Otherwise the aggregates are
-    joined back, so that a giant community is never held by one task.
+    joined back, so that a giant community is never held by one task. They are counted first: the
+    members of few communities stay where they are.
     """
     members = Lookup.of(assignment)
     keys = ["community", *by]
@@ -75,7 +76,7 @@ def with_community_totals(
     if members.is_small:
         return members.table.select("*", *columns)
     totals = members.table.groupBy(*keys).agg(*columns)
-    return Lookup(totals, members.size).join(members.table, keys)
+    return Lookup.of(totals).join(members.table, keys)
 
 
 def label_by_smallest_member(assignment: Assignment, by: Sequence[str] = ()) -> DataFrame:
