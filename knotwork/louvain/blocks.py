@@ -440,25 +440,38 @@ def _take_names(inbox: Inbox, n_further: int) -> Iterator[Parcel]:
 def _links(
     labels: np.ndarray, totals: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray
 ) -> list[np.ndarray]:
-    """The columns `_EDGE` of summed edges whose ends are places among labels, which may repeat."""
+    """Sum edges whose ends are places among labels. They return alike, but without repeats."""
     labels, first, places = np.unique(labels, return_index=True, return_inverse=True)
-    totals, a, b = totals[first], places[a], places[b]
+    a, b = places[a], places[b]
     pairs, rows = np.unique(np.minimum(a, b) * len(labels) + np.maximum(a, b), return_inverse=True)
     src, dst = np.divmod(pairs, len(labels))
-    return [labels[src], totals[src], labels[dst], totals[dst], sums_by(rows, weight, len(pairs))]
+    return [labels, totals[first], src, dst, sums_by(rows, weight, len(pairs))]
 
 
 def _deal_links(inbox: Inbox) -> Iterator[Parcel]:
     community, total = _offered_members(inbox).T[2:]
-    links = _links(community, total, *_edges_with(inbox, [np.arange(len(community))]))
-    return dealt("links", home_of(hash_further(0, links[0], links[2]), inbox.n_homes), *links)
+    edges = _edges_with(inbox, [np.arange(len(community))])
+    return _dealt_links(inbox.n_homes, *_links(community, total, *edges))
+
+
+def _dealt_links(
+    n_homes: int, labels: np.ndarray, totals: np.ndarray, *links: np.ndarray
+) -> Iterator[Parcel]:
+    """Each parcel spells out a total once. Those of fractional weights are long and look random."""
+    homes = home_of(hash_further(0, labels[links[0]], labels[links[1]]), n_homes)
+    for home, kind, (*ends, weight), _ in dealt("links", homes, *links):
+        used, places = np.unique(np.concatenate(ends), return_inverse=True)
+        yield Parcel(home, kind, [labels[used], totals[used], *np.split(places, 2), weight])
 
 
 def _sum_links(inbox: Inbox) -> Iterator[Parcel]:
-    src, src_total, dst, dst_total, weight = inbox.joined("links")
-    ends = np.arange(2 * len(src)).reshape(2, -1)
-    links = _links(np.append(src, dst), np.append(src_total, dst_total), *ends, weight)
-    yield Parcel(inbox.home, "links", links, [len(links[0])])
+    arrived, n_labels = [], 0
+    for _, (labels, totals, src, dst, weight) in inbox.opened("links"):
+        arrived.append((labels, totals, src + n_labels, dst + n_labels, weight))
+        n_labels += len(labels)
+    labels, totals, src, dst, weight = _links(*map(np.concatenate, zip(*arrived)))
+    edges = labels[src], totals[src], labels[dst], totals[dst], weight
+    yield Parcel(inbox.home, "links", edges, [len(weight)])
 
 
 def _mark(inbox: Inbox) -> Iterator[Parcel]:

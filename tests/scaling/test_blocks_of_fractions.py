@@ -1,8 +1,12 @@
 """Fractional weights become huge whole numbers, whose scores stay exact in blocks."""
 
+import numpy as np
+
+from knotwork.louvain import blocks
 from knotwork.louvain.level import Level
 from knotwork.louvain.method import next_level
 from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.parcels import pack
 from tests.scaling.test_blocks import WITH_HUB, described
 from tests.support.frames import frame
 
@@ -15,3 +19,17 @@ def test_scores_beyond_64_bits_are_the_same_in_blocks(spark, request, monkeypatc
     request.getfixturevalue("in_blocks")
     monkeypatch.delattr(Adjacency, "gather")
     assert described(next_level(Level.bottom(edges, number=1))) == described(expected)
+
+
+def test_long_totals_do_not_travel_with_every_link():
+    random = np.random.default_rng(0)
+    labels, totals = np.sort(random.integers(2**62, size=200)), random.integers(2**56, size=200)
+    src, dst = np.nonzero(np.triu(random.random((200, 200)) < 0.3))
+    parcels = list(blocks._dealt_links(3, labels, totals, src, dst, np.ones_like(src)))
+    assert sum(len(pack(*parcel.arrays)) for parcel in parcels) < 4 * len(src)
+    sent = [
+        link
+        for names, sums, a, b, _ in (parcel.arrays for parcel in parcels)
+        for link in zip(names[a], sums[a], names[b], sums[b])
+    ]
+    assert sorted(sent) == sorted(zip(labels[src], totals[src], labels[dst], totals[dst]))
